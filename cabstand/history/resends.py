@@ -49,10 +49,14 @@ def near_duplicate_groups(
 
     merged = connected_components(_links_between_runs(trips, tolerance)).toDF("run", "component")
     grouped = trips.join(merged, "run", "left").withColumn("group", F.coalesce("component", "run"))
-    sizes = grouped.groupBy("group").agg(F.count("*").alias("group_size")).where("group_size > 1")
-    first = F.col("group.times")
+    groups = (
+        grouped.groupBy("group")
+        .agg(F.count("*").alias("group_size"), F.min("times").alias("first"))
+        .where("group_size > 1")
+    )
+    first = F.col("first")
     return (
-        grouped.join(sizes, "group")
+        grouped.join(groups, "group")
         .select("*", "ride.*", "times.*")
         .select(
             *CLEAN_KEY,
@@ -65,7 +69,7 @@ def near_duplicate_groups(
 
 
 def _cells_in_runs(points: DataFrame, tolerance: int) -> DataFrame:
-    """The cells that may hold a linked trip, each with its `run`, named by that run's first trip."""
+    """The cells that may hold a linked trip, each with its `run`, named after one of its trips."""
     x, first = F.col("x"), F.col("first")
     block = Window.partitionBy(F.floor(x / _CELLS_PER_BLOCK), "ride").orderBy("x", "y")
     so_far = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -61,6 +61,16 @@ def read_model(warehouse: Warehouse, model: str) -> DataFrame:
     return warehouse.spark.table(model)
 
 
+def publish_views(warehouse: Warehouse, models: Collection[str] = MODELS) -> dict[str, DataFrame]:
+    """Make the models of a built warehouse readable by name in this session's SQL."""
+    if CLEAN_VIEW in models:
+        publish_clean_view(warehouse.raw.read(), warehouse.zones.read(), warehouse.rules)
+    tables = {model: read_model(warehouse, model) for model in models}
+    for mart in set(tables) - {CLEAN_VIEW}:
+        tables[mart].createOrReplaceTempView(mart)
+    return tables
+
+
 def rebuild_zone_table(warehouse: Warehouse, zones: DataFrame) -> None:
     """Replace the zone table from the stored monthly totals, without reading a trip."""
     warehouse.zone_analysis.replace(summaries.zone_analysis(warehouse.zone_totals.read(), zones))

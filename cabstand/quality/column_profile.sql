@@ -2,7 +2,7 @@ WITH cells AS (
     SELECT
         _source_file,
         column_name,
-        if(printed = '-0.0', '0.0', printed) AS value,
+        if(printed IN ('-0.0', '-nan'), printed[2:], printed) AS value,
         if(column_name = 'store_and_fwd_flag', NULL, nullif(TRY_CAST(printed AS DOUBLE), 'NaN'))
             AS number
     FROM (SELECT COLUMNS(* EXCLUDE (_loaded_at))::VARCHAR FROM raw_trips)
