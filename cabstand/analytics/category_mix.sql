@@ -1,6 +1,7 @@
 -- uses: clean_trips
 WITH counted AS (
-    SELECT date_trunc('month', pickup_date)::DATE AS pickup_month, dimension, label, count(*) AS trips
+    SELECT
+        date_trunc('month', pickup_date)::DATE AS pickup_month, dimension, label, count(*) AS trips
     FROM clean_trips
     UNPIVOT (label FOR dimension IN (COLUMNS('_category$'), party_size))
     GROUP BY ALL

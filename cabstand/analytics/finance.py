@@ -2,12 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.metrics import tip_percentage
 from cabstand.functions.numbers import nan_to_null
 from cabstand.functions.sums import decimal_mean, exact_sum, mean_of, merge_sums, total_of
+from cabstand.functions.windows import count_distinct_over
 from cabstand.operators.joins import join_null_safe
 from cabstand.operators.quantiles import lower_median, values_at_ranks
 from cabstand.rules import CARD
@@ -95,10 +96,9 @@ def congestion_fee_impact(trips: DataFrame, start: date = CONGESTION_FEE_START)
         exact_sum(F.col("total_amount")).alias("billed"),
         exact_sum(F.when(charged, fee)).alias("fees"),
     )
-    period_days = F.size(F.collect_set("pickup_date").over(Window.partitionBy("period")))
     km, billed, fees = (merge_sums(F.col(name)) for name in ("km", "billed", "fees"))
     return (
-        per_date.withColumn("period_days", period_days)
+        per_date.withColumn("period_days", count_distinct_over("pickup_date", "period"))
         .groupBy("period", *group)
         .agg(
             F.sum("trips").alias("trips"),

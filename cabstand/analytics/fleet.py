@@ -19,7 +19,7 @@ def zone_hour_demand(trips: DataFrame) -> DataFrame:
     ]
     hourly = (
         trips.select(F.inline(F.array(*ends)))
-        .dropna(subset="location_id")
+        .where(F.isnotnull("location_id"))
         .groupBy("location_id", "hour")
         .agg(
             F.count_if("is_pickup").alias("pickups"),
@@ -58,7 +58,7 @@ def peak_concurrent_trips(trips: DataFrame) -> DataFrame:
         trips.withColumn("nights", F.explode(F.sequence(F.lit(0), F.datediff(last_day, first_day))))
         .select(start.alias("start"), end.alias("end"))
         .unpivot([], ["start", "end"], "edge", "at")
-        .dropna(subset="at")
+        .where(F.isnotnull("at"))
         .groupBy("at")
         .agg(F.sum(F.when(F.col("edge") == "start", 1).otherwise(-1)).alias("step"))
         .withColumn("minute", slot_of(F.col("at"), MINUTE))

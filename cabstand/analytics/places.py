@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.cleaning.zones import ENDS, attach_zone, is_airport, trip_ends
+from cabstand.functions.keys import present
 from cabstand.functions.sums import decimal_mean, decimal_sum
 from cabstand.operators.quantiles import few_values_at_ranks, nearest_rank
 from cabstand.schemas import ROUTE
@@ -38,7 +39,7 @@ def zone_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
     both_ways = F.sum(count).over(Window.partitionBy(F.least(*ROUTE), F.greatest(*ROUTE)))
     way_back = F.when(origin == destination, count).otherwise(both_ways - count)
     flows = (
-        trips.dropna(subset=ROUTE)
+        trips.where(present(*ROUTE))
         .groupBy(*ROUTE)
         .agg(
             F.count("*").alias("trips"),
@@ -59,7 +60,7 @@ def route_travel_times(trips: DataFrame, percents: Sequence[int] = (50, 90, 99))
     group = (*ROUTE, "is_rush_hour")
     minutes = "trip_duration_minutes"
     # Valid durations are whole minutes up to the cap, so even the busiest route has few rows here.
-    counts = trips.dropna(subset=ROUTE).groupBy(*group, minutes).count()
+    counts = trips.where(present(*ROUTE)).groupBy(*group, minutes).count()
     ranks = {f"p{percent}_minutes": nearest_rank(percent) for percent in percents}
     mean = (F.sum(F.col(minutes) * F.col("count")) / F.sum("count")).alias("avg_minutes")
     times = few_values_at_ranks(counts, group, minutes, ranks, mean)
@@ -81,7 +82,7 @@ def airport_traffic(trips: DataFrame) -> DataFrame:
     ]
     return (
         trips.select("*", F.inline(F.array(*visits)))
-        .dropna(subset="airport_id")
+        .where(F.isnotnull("airport_id"))
         .groupBy("airport_id", "direction", "other_borough", "time_of_day")
         .agg(
             F.count("*").alias("trips"),

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.functions.sums import decimal_mean, decimal_sum, exact_sum, mean_of, merge_sums
+from cabstand.functions.windows import count_distinct_over
 from cabstand.schemas import CATEGORIES
 
 # A year back on the same day of the week.
@@ -64,7 +65,7 @@ def category_mix(trips: DataFrame) -> DataFrame:
 
     return (
         trips.unpivot("pickup_month", list(CATEGORIES), "dimension", "label")
-        .dropna(subset="label")
+        .where(F.isnotnull("label"))
         .groupBy("pickup_month", "dimension", "label")
         .agg(F.count("*").alias("trips"))
         .withColumn("all_trips", trips_per())
@@ -82,13 +83,12 @@ def weekday_profile(trips: DataFrame) -> DataFrame:
         F.count_if("is_airport_trip").alias("airport_trips"),
         exact_sum(F.col("trip_distance_km")).alias("km"),
     )
-    weekday = Window.partitionBy("pickup_day_of_week")
+    service_days = count_distinct_over("pickup_date", "pickup_day_of_week")
     same_hour = Window.partitionBy(*group, "pickup_hour")
     count, days = F.sum("trips"), F.max("service_days").cast("bigint")
     busiest_then_earliest = F.struct("hour_trips", -F.col("pickup_hour"))
     return (
-        per_clock_hour.withColumn("day_number", F.dense_rank().over(weekday.orderBy("pickup_date")))
-        .withColumn("service_days", F.max("day_number").over(weekday))
+        per_clock_hour.withColumn("service_days", service_days)
         .withColumn("hour_trips", count.over(same_hour))
         .groupBy(*group)
         .agg(

@@ -60,7 +60,7 @@ def weather_demand_impact(
         )
         .agg(F.count("*").alias("hours"), F.sum(F.zeroifnull("count")).alias("trips"))
         .withColumn("baseline", F.max(dry_demand).over(comparable))
-        .dropna(subset="baseline")
+        .where(F.isnotnull("baseline"))
         .groupBy("borough", "weather")
         .agg(
             F.sum("hours").alias("hours"),

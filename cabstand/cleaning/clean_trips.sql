@@ -21,7 +21,7 @@ WITH unrounded AS (
 )
 SELECT
     md5(concat(
-        vendor_id, '|', pickup_datetime, '|', dropoff_datetime, '|',
+        vendor_id, '|', epoch_us(pickup_datetime), '|', epoch_us(dropoff_datetime), '|',
         pickup_location_id, '|', dropoff_location_id, '|', abs(fare_amount)
     )) AS trip_id,
     vendor_id, pickup_location_id, dropoff_location_id,

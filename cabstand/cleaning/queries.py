@@ -18,7 +18,7 @@ def valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_trips(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Quarantine the invalid raw rows, each with the rules that it breaks."""
     rejected = validity.rejected_trips(Dataset(spark, data_dir).raw_trips())
-    return Warehouse(spark, location).quarantine.replace(rejected)
+    return Warehouse(spark, location).quarantine.replace(rejected).read()
 
 
 def latest_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from cabstand.cleaning.zones import ENDS, ZONE_ATTRIBUTES, attach_zone, is_airpo
 from cabstand.functions import clock, labels, metrics
 from cabstand.functions.keys import trip_id
 from cabstand.functions.numbers import to_int
+from cabstand.functions.reuse import built_once
 from cabstand.rules import DEFAULT_RULES, CleaningRules
 from cabstand.schemas import CLEAN_KEY, CLEAN_TRIPS, DROPOFF, FEES, LINEAGE, PICKUP, RAW_KEY
 
@@ -103,8 +104,10 @@ def _inputs(definitions: _Definitions, names: Collection[str]) -> set[str]:
 
 
 def _derive(definitions: _Definitions, names: Collection[str]) -> list[Column]:
-    return [
-        function(*map(F.col, inputs)).alias(name)
-        for name, (function, inputs) in definitions.items()
-        if name in names
-    ]
+    return [_expression(name) for name in definitions if name in names]
+
+
+@built_once
+def _expression(name: str, /) -> Column:
+    function, inputs = _FROM_RAW.get(name) or _LABELS[name]
+    return function(*map(F.col, inputs)).alias(name)

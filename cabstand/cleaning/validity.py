@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.clock import minutes_between, wall_clock
 from cabstand.functions.metrics import kilometres
+from cabstand.functions.reuse import built_once
 from cabstand.rules import DEFAULT_RULES, CleaningRules
 from cabstand.schemas import DROPOFF, PICKUP
 
@@ -29,14 +30,17 @@ def validity_rules(rules: CleaningRules = DEFAULT_RULES) -> dict[str, Column]:
     }
 
 
-def is_valid(rules: CleaningRules = DEFAULT_RULES) -> Column:
+@built_once
+def is_valid(rules: CleaningRules, /) -> Column:
     """True for a raw row that passes every rule; false or null for the others."""
     return reduce(and_, validity_rules(rules).values())
 
 
-def broken_rules(rules: CleaningRules = DEFAULT_RULES) -> list[Column]:
+@built_once
+def broken_rules(rules: CleaningRules, /) -> tuple[Column, ...]:
     """One column per rule: its name if the row breaks it, else null."""
-    return [F.when(passes, None).otherwise(name) for name, passes in validity_rules(rules).items()]
+    conditions = validity_rules(rules)
+    return tuple(F.when(passes, None).otherwise(name) for name, passes in conditions.items())
 
 
 def valid_trips(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.rules import AIRPORT_SERVICE_ZONE
+from cabstand.schemas import RAW_ROUTE, ROUTE
 
 ENDS = ("pickup", "dropoff")
 ZONE_ATTRIBUTES = ("borough", "zone", "service_zone")
@@ -12,12 +13,14 @@ ZONE_ATTRIBUTES = ("borough", "zone", "service_zone")
 def attach_zone(trips: DataFrame, zones: DataFrame, end: str) -> DataFrame:
     """Add borough, zone and service zone of the `pickup` or `dropoff` end; null if unlisted.
 
-    The join carries no hint: Spark broadcasts the lookup after checking its size against
-    `spark.sql.autoBroadcastJoinThreshold`, and otherwise shuffles and splits the busy zones.
+    The trips may have raw or clean column names. The join carries no hint: Spark broadcasts the
+    lookup after checking its size against `spark.sql.autoBroadcastJoinThreshold`, and otherwise
+    shuffles and splits the busy zones.
     """
     names = {attribute: f"{end}_{attribute}" for attribute in ZONE_ATTRIBUTES}
-    lookup = zones.withColumnsRenamed({"locationid": f"{end}_location_id", **names})
-    return trips.join(lookup, f"{end}_location_id", "left")
+    id_column = (ROUTE if f"{end}_location_id" in trips.columns else RAW_ROUTE)[ENDS.index(end)]
+    lookup = zones.withColumnsRenamed({"locationid": id_column, **names})
+    return trips.join(lookup, id_column, "left")
 
 
 def is_airport(service_zone: Column) -> Column:
@@ -31,6 +34,7 @@ def is_airport_trip(pickup_service_zone: Column, dropoff_service_zone: Column) -
 
 
 def trip_ends(trips: DataFrame, *carried: str) -> DataFrame:
-    """One row per end of a trip that has a zone id: the `carried` columns, `role`, `location_id`."""
+    """One row per trip end with a zone id: the `carried` columns, `role` and `location_id`."""
     ids = [F.col(f"{end}_location_id").alias(end) for end in ENDS]
-    return trips.unpivot(list(carried), ids, "role", "location_id").dropna(subset="location_id")
+    ends = trips.unpivot(list(carried), ids, "role", "location_id")
+    return ends.where(F.isnotnull("location_id"))

@@ -42,15 +42,14 @@ def slot_start(slot: Column, length: int) -> Column:
 
 def epoch_micros(time: Column) -> Column:
     """Microseconds since 1970 on the wall clock."""
-    elapsed = (time - wall_clock(_EPOCH)).cast("decimal(18,6)")
-    return (elapsed * MICROS_PER_SECOND).cast("bigint")
+    return F.call_function("div", time - wall_clock(_EPOCH), F.expr("INTERVAL 1 MICROSECOND"))
 
 
 def minutes_between(start: Column, end: Column) -> Column:
     """Minute boundaries crossed: 08:00:50 to 08:01:10 is 1, and 08:00:10 to 08:00:50 is 0."""
-    # Counting from year 1 keeps the spans positive, so that cutting them rounds down.
-    origin = wall_clock(datetime.min)
-    first, last = ((time - origin).cast("interval minute").cast("bigint") for time in (start, end))
+    # Counting from year 1 keeps the spans positive, so that dividing them rounds down.
+    origin, minute = wall_clock(datetime.min), seconds(MINUTE)
+    first, last = (F.call_function("div", time - origin, minute) for time in (start, end))
     return last - first
 
 

@@ -1,8 +1,13 @@
-"""Digests of composite keys in which null is a value like any other."""
+"""Composite keys, any part of which may be null."""
+
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cabstand.functions.clock import epoch_micros
+
 
 def trip_id(
     vendor: Column,
@@ -14,9 +19,14 @@ def trip_id(
 ) -> Column:
     """The surrogate key of a trip: 32 hex digits that depend on these six values alone."""
     # Adding 0.0 turns a fare of -0.0, which equals 0.0 but prints differently, into 0.0.
-    values = (vendor, pickup, dropoff, origin, destination, fare + 0.0)
-    missing = F.lit("")
-    return F.md5(F.concat_ws("|", *(F.coalesce(value.cast("string"), missing) for value in values)))
+    values = (vendor, epoch_micros(pickup), epoch_micros(dropoff), origin, destination, fare + 0.0)
+    texts = F.array(*(value.cast("string") for value in values))
+    return F.md5(F.array_join(texts, "|", null_replacement=""))
+
+
+def present(*columns: str) -> Column:
+    """Whether none of the named columns is null. Unlike `dropna`, this reaches a Parquet scan."""
+    return reduce(and_, map(F.isnotnull, columns))
 
 
 def key_hash(*columns: str, seed: int = 0) -> Column:

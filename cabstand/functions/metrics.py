@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cabstand.functions.clock import minutes_between
-from cabstand.functions.numbers import divide_or_zero, to_int, two_places
+from cabstand.functions.numbers import ratio_or_zero, to_int, two_places
 from cabstand.rules import CARD, KM_PER_MILE
 
 
@@ -20,22 +20,22 @@ def distance_km(miles: Column) -> Column:
 
 def speed_kmh(miles: Column, pickup: Column, dropoff: Column) -> Column:
     """The mean speed; 0 for a trip that starts and ends in the same minute."""
-    return two_places(divide_or_zero(kilometres(miles), minutes_between(pickup, dropoff) / 60))
+    return ratio_or_zero(kilometres(miles), minutes_between(pickup, dropoff) / 60)
 
 
 def fare_per_km(fare: Column, miles: Column) -> Column:
     """The metered fare per kilometre."""
-    return two_places(divide_or_zero(fare, kilometres(miles)))
+    return ratio_or_zero(fare, kilometres(miles))
 
 
 def tip_percentage(tip: Column, fare: Column) -> Column:
     """The tip as a percentage of the fare; 0 for a free trip, and null for an unknown tip."""
-    return two_places(divide_or_zero(tip, fare) * 100)
+    return ratio_or_zero(tip, fare, scale=100)
 
 
 def card_tip_percentage(tip: Column, fare: Column, payment_type: Column) -> Column:
     """`tip_percentage` for card payments and null for the others, whose tips are not recorded."""
-    return F.when(payment_type == CARD, tip_percentage(tip, fare))
+    return tip_percentage(F.when(payment_type == CARD, tip), fare)
 
 
 def passengers(entered: Column) -> Column:

@@ -3,34 +3,32 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# From here on every double is a whole number, and `floor` could overflow its 64-bit result.
-_ALWAYS_WHOLE = float(2**52)
 
+def to_int(value: Column, sql_type: str = "int") -> Column:
+    """`value` rounded half away from zero to an integer type, or null if it does not fit."""
+    # The cast cuts towards zero. Spark's own `round` would go through a decimal for every row.
+    return (value + F.signum(value) * 0.5).try_cast(sql_type)
 
-def nearest_whole(value: Column) -> Column:
-    """The nearest whole number as a double, with halves going away from zero."""
-    shifted = F.abs(value) + 0.5
-    return F.signum(value) * F.when(shifted < _ALWAYS_WHOLE, F.floor(shifted)).otherwise(shifted)
+
+def to_cents(amount: Column) -> Column:
+    """An amount of money in whole cents, or null if that is no 64-bit integer."""
+    return to_int(amount * 100, "bigint")
 
 
 def two_places(value: Column) -> Column:
     """`value` rounded half away from zero to two decimals, in floating point throughout."""
-    return nearest_whole(value * 100) / 100
-
+    return F.coalesce(to_cents(value) / 100, value)
 
-def to_int(value: Column) -> Column:
-    """`value` rounded to a 32-bit integer, or null if it does not fit one."""
-    return nearest_whole(value).try_cast("int")
-
-
-def to_cents(amount: Column) -> Column:
-    """An amount of money in whole cents, or null if that is no 64-bit integer."""
-    return nearest_whole(amount * 100).try_cast("bigint")
 
+def ratio_or_zero(numerator: Column, divisor: Column, scale: int = 1) -> Column:
+    """The quotient times `scale`, to two places.
 
-def divide_or_zero(numerator: Column, divisor: Column) -> Column:
-    """The quotient; 0 for a zero or null divisor, but null for a null numerator."""
-    return F.when(divisor != 0, numerator / divisor).when(numerator.isNotNull(), 0.0)
+    It is 0 for a zero or null divisor, but null for a null numerator.
+    """
+    # The guard stays outside the rounding. Inside, Spark would copy it for each use of the value,
+    # and the clean layer's generated code would grow past what the JVM compiles.
+    quotient = two_places(F.try_divide(numerator, divisor) * scale)
+    return F.coalesce(quotient, F.when(numerator.isNotNull(), 0.0))
 
 
 def nan_to_null(value: Column) -> Column:

@@ -21,6 +21,7 @@ from cabstand.schemas import PICKUP, RAW_KEY, TRIP_DETAILS, TRIP_RECORD
 
 def trip_versions(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """One row per trip and load, with the span in which it was the current version."""
+    # Copies go first, so that the window below sees at most one row of a trip per load.
     per_load = keep_greatest(valid_trips(raw, rules), [*GROUPING_KEY, "_loaded_at"], PRECEDENCE)
     loads = Window.partitionBy(*GROUPING_KEY).orderBy("_loaded_at")
     details = F.struct(*TRIP_DETAILS)
@@ -53,7 +54,7 @@ def reissue_diff(old: DataFrame, new: DataFrame) -> DataFrame:
             F.sum("old").alias("old_rows"),
             F.sum("new").alias("new_rows"),
         )
-        .dropna(subset="change")
+        .where(F.isnotnull("change"))
     )
 
 
@@ -93,7 +94,6 @@ def daily_restatements(
             winning_version(known, ["total_amount"])["total_amount"].alias("then"),
             winning_version(~known, ["total_amount"])["total_amount"].alias("since"),
         )
-        .withColumnRenamed("pulocationid", "pickup_location_id")
     )
     date_was_known = F.max("trips_then").over(Window.partitionBy("pickup_date")) > 0
     return (

@@ -24,7 +24,7 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_versions(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store and return the history of every trip across loads."""
     history = changes.trip_versions(Dataset(spark, data_dir).raw_trips())
-    return Warehouse(spark, location).versions.replace(history)
+    return Warehouse(spark, location).versions.replace(history).read()
 
 
 def reissue_diff(spark: SparkSession, data_dir: str, month: date = date(2025, 11, 1)) -> DataFrame:

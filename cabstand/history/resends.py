@@ -3,8 +3,8 @@
 Two trips are linked if they are the same ride (vendor, zones and fare) and both their pickups and
 their dropoffs are within the tolerance. A group is everything that a chain of links connects.
 
-Trips are never compared in pairs. Pickup and dropoff time span a plane, which is cut into square
-cells as wide as the tolerance:
+Trips are never compared in pairs. A cheap count sets aside the many that are far from any other.
+For the rest, the plane of pickup and dropoff time is cut into cells as wide as the tolerance:
 
 1. All trips in a cell are linked, so the cell stands for them, however many they are.
 2. Cells that follow each other in time and are plainly linked are joined into runs. Most groups
@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 from cabstand.cleaning.validity import valid_trips
 from cabstand.functions.clock import MICROS_PER_SECOND, epoch_micros, seconds, slot_of
 from cabstand.operators.components import connected_components
+from cabstand.operators.dedup import without_loners
 from cabstand.rules import DEFAULT_RULES, CleaningRules
 from cabstand.schemas import CLEAN_KEY, RAW_KEY, ROUTE
 from cabstand.session import materialize
 
+_RIDE = ("vendor_id", *ROUTE, "fare_amount")
 _TIMES = ("pickup_datetime", "dropoff_datetime")
 _CELL = ["x", "y", "ride"]
 
@@ -37,15 +39,15 @@ def near_duplicate_groups(
     raw: DataFrame, tolerance: int = 10, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
     """Every clean trip in a group of two or more, with the group's size and its first trip."""
-    points = valid_trips(raw, rules).select(*RAW_KEY).toDF(*CLEAN_KEY)
-    points = points.select(
+    valid = valid_trips(raw, rules).select(*RAW_KEY).toDF(*CLEAN_KEY)
+    points = _close_to_another(valid, tolerance).select(
         slot_of(F.col("pickup_datetime"), tolerance).alias("x"),
         slot_of(F.col("dropoff_datetime"), tolerance).alias("y"),
-        F.struct("vendor_id", *ROUTE, "fare_amount").alias("ride"),
+        F.struct(*_RIDE).alias("ride"),
         F.struct(*_TIMES).alias("times"),
     )
-    cells = materialize(_cells_in_runs(points, tolerance), "resend-cells")
-    trips = materialize(points.join(cells, _CELL).distinct(), "resend-trips")
+    points = materialize(points, "resend-candidates")
+    trips = materialize(points.join(_cells_in_runs(points, tolerance), _CELL), "resend-runs")
 
     merged = connected_components(_links_between_runs(trips, tolerance)).toDF("run", "component")
     grouped = trips.join(merged, "run", "left").withColumn("group", F.coalesce("component", "run"))
@@ -68,6 +70,17 @@ def near_duplicate_groups(
     )
 
 
+def _close_to_another(valid: DataFrame, tolerance: int) -> DataFrame:
+    """The distinct trips that have another row of the same ride at about the same pickup time.
+
+    A row is filed under its own time slot, and under the next if it is within reach of that.
+    """
+    pickup, length = F.col("pickup_datetime"), 5 * tolerance
+    slots = F.sequence(slot_of(pickup, length), slot_of(pickup + seconds(tolerance), length))
+    filed = valid.withColumn("slot", F.explode(slots))
+    return without_loners(filed, [*_RIDE, "slot"]).drop("slot").distinct()
+
+
 def _cells_in_runs(points: DataFrame, tolerance: int) -> DataFrame:
     """The cells that may hold a linked trip, each with its `run`, named after one of its trips."""
     x, first = F.col("x"), F.col("first")

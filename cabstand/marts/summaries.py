@@ -4,13 +4,14 @@
 trips weigh heavily; the hourly and zone tables divide all fares by all kilometres.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.cleaning.trips import clean_trips
 from cabstand.functions import clock, labels
+from cabstand.functions.reuse import built_once
 from cabstand.functions.sums import rounded_mean, rounded_quotient, rounded_ratio, rounded_total
 from cabstand.marts.totals import TRIP_COLUMNS, trip_totals, whole_period, zone_totals
 from cabstand.rules import DEFAULT_RULES, CleaningRules
@@ -43,6 +44,9 @@ def compute_marts(
 ) -> dict[str, DataFrame]:
     """The named summary tables of a raw table, without publishing them."""
     totals = mart_totals(raw, zones, marts, rules)
+    if list(marts) == ["zone_analysis"]:
+        # Even alone, this table reads the totals twice: for origins and for destinations.
+        totals = materialize(totals, "mart-totals")
     builders = {
         "daily_summary": lambda: daily_summary(totals),
         "hourly_patterns": lambda: hourly_patterns(totals).orderBy(*HOURLY_ORDER),
@@ -60,18 +64,20 @@ def daily_summary(totals: DataFrame) -> DataFrame:
         clock.day_of_week(day).alias("pickup_day_of_week"),
         clock.is_weekend(day).alias("is_weekend"),
         "pickup_borough",
-        F.col("trips").alias("total_trips"),
-        F.col("passengers").alias("total_passengers"),
-        _per_trip(F.col("passengers")).alias("avg_nb_passengers"),
-        rounded_mean(F.col("km")).alias("avg_distance_km"),
-        _per_trip(F.col("minutes"), places=1).alias("avg_duration_min"),
-        rounded_mean(F.col("fare_per_km")).alias("avg_fare_per_km"),
-        rounded_mean(F.col("card_tip")).alias("avg_tip_amount_card"),
-        rounded_mean(F.col("tip_pct")).alias("avg_tip_pct_card"),
-        rounded_mean(F.col("revenue")).alias("avg_total_amount"),
-        rounded_total(F.col("revenue")).alias("total_revenue"),
-        "airport_trips",
-        _per_trip(F.col("airport_trips") * 100).alias("airport_trip_pct"),
+        *_named(
+            total_trips="trips",
+            total_passengers="passengers",
+            avg_nb_passengers="mean_passengers",
+            avg_distance_km="mean_km",
+            avg_duration_min="mean_minutes",
+            avg_fare_per_km="mean_of_fares_per_km",
+            avg_tip_amount_card="mean_card_tip",
+            avg_tip_pct_card="mean_tip_pct",
+            avg_total_amount="mean_total",
+            total_revenue="revenue",
+            airport_trips="airport_trips",
+            airport_trip_pct="airport_pct",
+        ),
     )
 
 
@@ -84,45 +90,47 @@ def hourly_patterns(totals: DataFrame) -> DataFrame:
         labels.time_of_day(hour).alias("time_of_day"),
         labels.is_rush_hour(hour).alias("is_rush_hour"),
         "is_weekend",
-        F.col("trips").alias("total_trips"),
-        F.col("passengers").alias("total_passengers"),
-        rounded_mean(F.col("km")).alias("avg_distance_km"),
-        _per_trip(F.col("minutes"), places=1).alias("avg_duration_min"),
-        rounded_mean(F.col("speed"), places=1).alias("avg_speed_kmh"),
-        rounded_mean(F.col("fare")).alias("avg_fare"),
-        rounded_ratio(F.col("fare"), F.col("km")).alias("avg_fare_per_km"),
-        rounded_mean(F.col("revenue")).alias("avg_total_amount"),
-        rounded_total(F.col("revenue")).alias("total_revenue"),
-        rounded_mean(F.col("tip_pct")).alias("avg_tip_pct_card"),
-        "airport_trips",
-        _per_trip(F.col("airport_trips") * 100).alias("airport_trip_pct"),
+        *_named(
+            total_trips="trips",
+            total_passengers="passengers",
+            avg_distance_km="mean_km",
+            avg_duration_min="mean_minutes",
+            avg_speed_kmh="mean_speed",
+            avg_fare="mean_fare",
+            avg_fare_per_km="fares_over_km",
+            avg_total_amount="mean_total",
+            total_revenue="revenue",
+            avg_tip_pct_card="mean_tip_pct",
+            airport_trips="airport_trips",
+            airport_trip_pct="airport_pct",
+        ),
     )
 
 
 def zone_origins(monthly: DataFrame) -> DataFrame:
     """From the monthly `zone_totals`, the figures of the trips that start in each zone."""
-    return whole_period(monthly, "origin").select(
-        "location_id",
-        F.col("trips").alias("trips_as_origin"),
-        F.col("passengers").alias("passengers_as_origin"),
-        rounded_mean(F.col("km")).alias("avg_trip_distance_km"),
-        _per_trip(F.col("minutes"), places=1).alias("avg_trip_duration_min"),
-        rounded_mean(F.col("fare")).alias("avg_fare"),
-        rounded_ratio(F.col("fare"), F.col("km")).alias("avg_fare_per_km"),
-        rounded_total(F.col("revenue")).alias("total_revenue_as_origin"),
-        "airport_trips",
-        rounded_mean(F.col("tip_pct")).alias("avg_tip_pct_card"),
+    figures = _named(
+        trips_as_origin="trips",
+        passengers_as_origin="passengers",
+        avg_trip_distance_km="mean_km",
+        avg_trip_duration_min="mean_minutes",
+        avg_fare="mean_fare",
+        avg_fare_per_km="fares_over_km",
+        total_revenue_as_origin="revenue",
+        airport_trips="airport_trips",
+        avg_tip_pct_card="mean_tip_pct",
     )
+    return whole_period(monthly, "origin").select("location_id", *figures)
 
 
 def zone_destinations(monthly: DataFrame) -> DataFrame:
     """From the monthly `zone_totals`, the figures of the trips that end in each zone."""
-    return whole_period(monthly, "destination").select(
-        "location_id",
-        F.col("trips").alias("trips_as_destination"),
-        F.col("passengers").alias("passengers_as_destination"),
-        rounded_total(F.col("revenue")).alias("total_revenue_as_destination"),
+    figures = _named(
+        trips_as_destination="trips",
+        passengers_as_destination="passengers",
+        total_revenue_as_destination="revenue",
     )
+    return whole_period(monthly, "destination").select("location_id", *figures)
 
 
 def zone_analysis(monthly: DataFrame, zones: DataFrame) -> DataFrame:
@@ -146,5 +154,28 @@ def busiest_first(zone_table: DataFrame) -> DataFrame:
     return zone_table.orderBy(F.desc("total_zone_activity"), "location_id")
 
 
-def _per_trip(count: Column, places: int = 2) -> Column:
-    return rounded_quotient(count, F.col("trips"), places)
+def _named(**figure_by_column: str) -> list[Column]:
+    return [_figures()[figure].alias(column) for column, figure in figure_by_column.items()]
+
+
+@built_once
+def _figures() -> Mapping[str, Column]:
+    """Every figure that can be had from a row of totals."""
+    trips, fare, km, revenue = map(F.col, ("trips", "fare", "km", "revenue"))
+    return {
+        "trips": trips,
+        "passengers": F.col("passengers"),
+        "airport_trips": F.col("airport_trips"),
+        "revenue": rounded_total(revenue),
+        "airport_pct": rounded_quotient(F.col("airport_trips") * 100, trips),
+        "mean_passengers": rounded_quotient(F.col("passengers"), trips),
+        "mean_minutes": rounded_quotient(F.col("minutes"), trips, places=1),
+        "mean_km": rounded_mean(km),
+        "mean_speed": rounded_mean(F.col("speed"), places=1),
+        "mean_fare": rounded_mean(fare),
+        "mean_total": rounded_mean(revenue),
+        "mean_card_tip": rounded_mean(F.col("card_tip")),
+        "mean_tip_pct": rounded_mean(F.col("tip_pct")),
+        "mean_of_fares_per_km": rounded_mean(F.col("fare_per_km")),
+        "fares_over_km": rounded_ratio(fare, km),
+    }

@@ -9,6 +9,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabstand.functions.reuse import built_once
 from cabstand.functions.sums import EXACT_SUM_TYPE, exact_sum, merge_sums
 from cabstand.rules import CARD
 from cabstand.schemas import Schema
@@ -66,12 +67,19 @@ def zone_totals(totals: DataFrame) -> DataFrame:
 
 def whole_period(monthly: DataFrame, grain: str) -> DataFrame:
     """The `zone_totals` of one grain, merged over all months."""
-    counts = [F.sum(name).alias(name) for name in _ZONE_COUNTS]
-    sums = [merge_sums(F.col(name)).alias(name) for name in _ZONE_SUMS]
-    return monthly.where(F.col("grain") == grain).groupBy("location_id").agg(*counts, *sums)
+    return monthly.where(F.col("grain") == grain).groupBy("location_id").agg(*_merged_measures())
 
 
-def _measures() -> list[Column]:
+@built_once
+def _merged_measures() -> tuple[Column, ...]:
+    return (
+        *(F.sum(name).alias(name) for name in _ZONE_COUNTS),
+        *(merge_sums(F.col(name)).alias(name) for name in _ZONE_SUMS),
+    )
+
+
+@built_once
+def _measures() -> tuple[Column, ...]:
     amounts = {
         "km": F.col("trip_distance_km"),
         "speed": F.col("speed_kmh"),
@@ -81,10 +89,10 @@ def _measures() -> list[Column]:
         "tip_pct": F.col("tip_percentage"),
         "revenue": F.col("total_amount"),
     }
-    return [
+    return (
         F.count("*").alias("trips"),
         F.sum("passenger_count").alias("passengers"),
         F.sum("trip_duration_minutes").alias("minutes"),
         F.count_if("is_airport_trip").alias("airport_trips"),
         *(exact_sum(amount).alias(name) for name, amount in amounts.items()),
-    ]
+    )

@@ -55,7 +55,9 @@ _MIN_CONTEXT_TRIPS = 20
 _DEVIATIONS_IN_RANGE = 3.29
 
 
-def learn_norms(raw: DataFrame, zones: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def learn_norms(
+    raw: DataFrame, zones: DataFrame, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
     """Per `aspect` and `context`, its `usual` value and `spread`. A null context is all trips."""
     uncapped = replace(rules, max_km=math.inf, max_minutes=2**62)
     observations = [
@@ -70,7 +72,7 @@ def learn_norms(raw: DataFrame, zones: DataFrame, rules: CleaningRules = DEFAULT
     counts = (
         _describe(latest_trips(raw, rules=uncapped), zones)
         .select(F.inline(F.array(*observations)))
-        .dropna(subset="steps")
+        .where(F.isnotnull("steps"))
         .groupBy("aspect", "context", "steps")
         .count()
     )
@@ -132,9 +134,7 @@ def anomaly_scores(
 
 def _describe(raw: DataFrame, zones: DataFrame) -> DataFrame:
     """Add a column for each aspect, and the columns that contexts are made of."""
-    rows = raw.withColumns(
-        {"pickup_location_id": F.col("pulocationid"), "dropoff_location_id": F.col("dolocationid")}
-    )
+    rows = raw
     for end in ENDS:
         rows = attach_zone(rows, zones, end)
     parts = F.col("fare_amount") + sum(F.zeroifnull(name) for name in ("tip_amount", *FEES))

@@ -86,7 +86,8 @@ def _learn_factors(past: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     days_seen = F.lit([sum(day.weekday() == index for day in normal_days) for index in range(7)])
     prior_days = _PRIOR_TRIPS / (usual_day / 24)
     per_day = (F.sum("trips") + _PRIOR_TRIPS) / (days_seen[F.col("weekday")] + prior_days)
-    city = history.groupBy("weekday", "pickup_hour").agg((per_day * recent_level).alias("city_trips"))
+    city_trips = (per_day * recent_level).alias("city_trips")
+    city = history.groupBy("weekday", "pickup_hour").agg(city_trips)
 
     long_run_share = F.sum("trips") / all_trips
     lately = F.sum(F.when(on_dates("pickup_date", recent_days), F.col("trips")).otherwise(0))

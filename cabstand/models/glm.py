@@ -39,7 +39,7 @@ class FittedModel:
         """Add the mean and the prediction under the given names; no rows if nothing was learned."""
         rows = features.withColumn(baseline, F.lit(self.mean).cast("double"))
         if self.pipeline is None:
-            return rows.withColumn(prediction, F.col(baseline)).dropna(subset=baseline)
+            return rows.withColumn(prediction, F.col(baseline)).where(F.isnotnull(baseline))
         predicted = F.round("prediction", _PREDICTION_PLACES)
         return self.pipeline.transform(rows).select(*rows.columns, predicted.alias(prediction))
 

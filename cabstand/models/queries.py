@@ -74,8 +74,8 @@ def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def _publish(scored: DataFrame, location: str | None, name: str) -> DataFrame:
     """Store rows that end in actual, baseline and prediction; store and log the errors."""
     warehouse = Warehouse(scored.sparkSession, location)
-    stored = warehouse.report(name).replace(scored)
+    stored = warehouse.report(name).replace(scored).read()
     errors = prediction_errors(stored, *stored.columns[-3:])
-    for predictor in warehouse.report(f"{name}_errors").replace(errors).collect():
+    for predictor in warehouse.report(f"{name}_errors").replace(errors).read().collect():
         log.info("%s: %s", name, predictor.asDict())
     return stored

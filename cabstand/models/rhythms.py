@@ -27,7 +27,7 @@ def zone_profiles(trips: DataFrame, min_trips: int = 20) -> DataFrame:
     slot = F.col("pickup_hour") + 24 * F.col("is_weekend").cast("int")
     shares = f"transform(sequence(0, {_SLOTS - 1}), slot -> coalesce(counts[slot], 0) / trips)"
     return (
-        trips.dropna(subset="pickup_location_id")
+        trips.where(F.isnotnull("pickup_location_id"))
         .groupBy(F.col("pickup_location_id").alias("location_id"), slot.alias("slot"))
         .count()
         .groupBy("location_id")
@@ -41,7 +41,7 @@ def zone_profiles(trips: DataFrame, min_trips: int = 20) -> DataFrame:
 
 
 def cluster_zones(profiles: DataFrame, clusters: int = 4) -> DataFrame:
-    """Each zone's cluster, named by its least zone id, and the distance to that cluster's centre."""
+    """Each zone's cluster, named by its least zone id, and its distance from the centre."""
     profiles = materialize(profiles, "zone-profiles")
     centres: list[Centre] = []
     while True:
@@ -63,10 +63,11 @@ def cluster_zones(profiles: DataFrame, clusters: int = 4) -> DataFrame:
 
 def _assign(profiles: DataFrame, centres: list[Centre]) -> DataFrame:
     """Add the nearest centre's position as `cluster`, and its squared distance as `misfit`."""
-    distances = """transform(centres, centre ->
-        aggregate(zip_with(profile, centre, (a, b) -> (a - b) * (a - b)), 0D, (sum, x) -> sum + x))"""
+    squares = "zip_with(profile, centre, (a, b) -> (a - b) * (a - b))"
+    distances = f"transform(centres, centre -> aggregate({squares}, 0D, (sum, x) -> sum + x))"
+    literal = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
     return (
-        profiles.withColumn("centres", F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"))
+        profiles.withColumn("centres", literal)
         .selectExpr("location_id", "trips", "profile", f"{distances} AS distances")
         .selectExpr(
             "*",
@@ -89,5 +90,6 @@ def _cluster_means(assigned: DataFrame) -> dict[int, Centre]:
         f"sum(CAST(rint(profile[{slot}] * {_UNITS_PER_SHARE}) AS bigint)) / count(*)"
         for slot in range(_SLOTS)
     )
-    rows = assigned.groupBy("cluster").agg(F.min("location_id"), F.expr(f"array({means})")).collect()
-    return {name: [units / _UNITS_PER_SHARE for units in mean] for _, name, mean in sorted(rows)}
+    clusters = assigned.groupBy("cluster").agg(F.min("location_id"), F.expr(f"array({means})"))
+    rows = sorted(clusters.collect())
+    return {name: [units / _UNITS_PER_SHARE for units in mean] for _, name, mean in rows}

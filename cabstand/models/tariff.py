@@ -29,11 +29,12 @@ def fit_tariff(trips: DataFrame, min_trips: int = 30) -> DataFrame:
     )
     determinant = F.expr("km_km * min_min - km_min * km_min")
     divisor = F.when(determinant > _COLLINEAR * F.expr("km_km * min_min"), determinant)
+    # A perfect fit can leave a variance a hair below zero.
+    unexplained = F.expr("abs(fare_fare - per_km * km_fare - per_minute * min_fare)")
     return (
         moments.withColumn("per_km", F.expr("km_fare * min_min - min_fare * km_min") / divisor)
         .withColumn("per_minute", F.expr("min_fare * km_km - km_fare * km_min") / divisor)
         .withColumn("base_fare", F.expr("mean_fare - per_km * mean_km - per_minute * mean_min"))
-        # A perfect fit can leave a variance a hair below zero.
-        .withColumn("rmse", F.expr("sqrt(abs(fare_fare - per_km * km_fare - per_minute * min_fare))"))
+        .withColumn("rmse", F.sqrt(unexplained))
         .select("pickup_month", "trips", "base_fare", "per_km", "per_minute", "rmse")
     )

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabstand.functions.keys import present
 from cabstand.schemas import ROUTE
 
 # A dense matrix of this many zones takes 8 MB.
@@ -22,7 +23,8 @@ class DenseGraph:
 
 def route_counts(trips: DataFrame) -> DataFrame:
     """Edges as `origin`, `destination` and `weight`, the number of trips between known zones."""
-    return trips.dropna(subset=ROUTE).groupBy(*ROUTE).count().toDF("origin", "destination", "weight")
+    routes = trips.where(present(*ROUTE)).groupBy(*ROUTE).count()
+    return routes.toDF("origin", "destination", "weight")
 
 
 def zone_degrees(edges: DataFrame) -> DataFrame:
@@ -33,13 +35,12 @@ def zone_degrees(edges: DataFrame) -> DataFrame:
 
 
 def dense_if_small(edges: DataFrame, max_zones: int, no_edge: int = 0) -> DenseGraph | None:
-    """The edges as a matrix, or None if they touch more than `max_zones` zones."""
-    # More edges than a full matrix has cells prove that there are too many zones.
-    fetched = edges.select("origin", "destination", "weight").limit(max_zones**2 + 1).toArrow()
+    """Edges, one per pair of zones, as a matrix; or None if there are over `max_zones` zones."""
+    if zone_degrees(edges).count() > max_zones:
+        return None
+    fetched = edges.select("origin", "destination", "weight").toArrow()
     origins, destinations, weights = (column.to_numpy() for column in fetched.columns)
     ids = np.union1d(origins, destinations)
-    if len(ids) > max_zones:
-        return None
     matrix = np.full((len(ids), len(ids)), no_edge, dtype=np.int64)
     matrix[ids.searchsorted(origins), ids.searchsorted(destinations)] = weights
     return DenseGraph(ids, matrix)

@@ -1,10 +1,14 @@
-"""Keeping one row per key."""
+"""Rows that share a key: finding them, and keeping one of them."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabstand.functions.keys import key_hash
+from cabstand.functions.reuse import built_once
+from cabstand.session import materialize
+
 
 def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the one row that is greatest in the `order` columns.
@@ -13,6 +17,20 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     on both sides of the shuffle, so each task sends at most one row per key, however many copies
     of it there are.
     """
-    greatest_first = Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, order))
-    ranked = rows.withColumn("_rank", F.row_number().over(greatest_first))
+    ranked = rows.withColumn("_rank", _rank(tuple(keys), tuple(order)))
     return ranked.where("_rank = 1").drop("_rank")
+
+
+def without_loners(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every row whose key occurs more than once, and perhaps a few whose hashes merely collide.
+
+    Only hashes are counted. Where most keys are unique, that spares a costly step most of its rows.
+    """
+    hashed = rows.withColumn("_hash", key_hash(*keys))
+    repeated = hashed.groupBy("_hash").count().where("count > 1").select("_hash")
+    return hashed.join(materialize(repeated, "repeated-keys"), "_hash", "semi").drop("_hash")
+
+
+@built_once
+def _rank(keys: tuple[str, ...], order: tuple[str, ...], /) -> Column:
+    return F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, order)))

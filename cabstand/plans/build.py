@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +14,10 @@ from cabstand.functions.sums import decimal_sum
 from cabstand.marts import summaries
 from cabstand.marts.summaries import MARTS, mart_totals
 from cabstand.marts.totals import zone_totals
+from cabstand.operators.unions import union_all
 from cabstand.plans.ingest import ingest, ingest_months, load_zones
 from cabstand.quality.suite import REPORT_COLUMNS, evaluate_models
-from cabstand.session import materialize, run_together, small_frame
+from cabstand.session import run_together, small_frame
 from cabstand.sources.landing import Landing
 from cabstand.sources.warehouse import Warehouse
 
@@ -85,11 +86,11 @@ def run_checks(models: Mapping[str, DataFrame]) -> list[CheckOutcome]:
     return outcomes
 
 
-def store_quality_report(warehouse: Warehouse, outcomes: Sequence[CheckOutcome]) -> DataFrame:
+def store_quality_report(warehouse: Warehouse, outcomes: Sequence[CheckOutcome]) -> None:
     """Keep the outcomes of a run as the warehouse's quality report."""
     schema = dict(zip(CheckOutcome._fields, ("string", "string", "bigint", "string", "bigint")))
     report = small_frame(warehouse.spark, outcomes, schema).select(*REPORT_COLUMNS)
-    return warehouse.report("quality_report").replace(report)
+    warehouse.report("quality_report").replace(report)
 
 
 def build_with_checks(warehouse: Warehouse, raw: DataFrame, zones: DataFrame) -> list[CheckOutcome]:
@@ -112,9 +113,15 @@ def monthly_refresh(
     """The scheduled run: load the newest available month, rebuild everything, report the checks."""
     zones = warehouse.zones.read()
     ingest(warehouse.raw, landing, run_at, last_available_in=uploads)
-    outcomes = run_checks(build(warehouse, warehouse.raw.read(), zones))
-    store_quality_report(warehouse, outcomes)
-    return outcomes
+    raw = warehouse.raw.read()
+    view = build(warehouse, raw, zones, [CLEAN_VIEW])
+    # The checks block nothing here, so the clean layer is checked while the tables are built.
+    on_view, on_marts = run_together(
+        warehouse.spark,
+        [lambda: run_checks(view), lambda: run_checks(build(warehouse, raw, zones, MARTS))],
+    )
+    store_quality_report(warehouse, on_view + on_marts)
+    return on_view + on_marts
 
 
 def set_up(
@@ -150,7 +157,7 @@ def describe_models(models: Mapping[str, DataFrame]) -> DataFrame:
                 F.zeroifnull(decimal_sum(revenue)).alias("revenue"),
             )
         )
-    return reduce(lambda left, right: left.unionByName(right), parts)
+    return union_all(parts)
 
 
 def describe_checked_build(spark: SparkSession, outcomes: Sequence[CheckOutcome]) -> DataFrame:

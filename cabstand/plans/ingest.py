@@ -95,7 +95,7 @@ def ingest(
 def load_zones(warehouse: Warehouse, csv_lines: DataFrame) -> DataFrame:
     """Replace the stored lookup with a CSV edition, and set its malformed lines aside."""
     warehouse.malformed_zone_lines.replace(malformed_lines(csv_lines))
-    return warehouse.zones.replace(parse_zones(csv_lines))
+    return warehouse.zones.replace(parse_zones(csv_lines)).read()
 
 
 def outcome_frame(spark: SparkSession, outcomes: Sequence[LoadOutcome]) -> DataFrame:

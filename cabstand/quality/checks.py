@@ -2,54 +2,54 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabstand.operators.unions import union_all
+
 
 @dataclass(frozen=True)
 class Check:
-    """A named rule. `violations` finds what breaks it in a table.
+    """A named rule, violated by every row for which `suspect` is true.
 
-    `tally` is an aggregate that counts the same violations, for rules that need no grouping of
-    their own. All such rules on a table are counted together, in one pass.
+    With `per`, suspect rows are grouped by those columns, and each group of at least `min_rows` is
+    one violation. With `subject`, the rule is put on what that function makes of the table.
     """
 
     name: str
-    violations: Callable[[DataFrame], DataFrame]
-    tally: Column | None = None
-
+    suspect: Column
+    per: tuple[str, ...] = ()
+    min_rows: int = 1
+    subject: Callable[[DataFrame], DataFrame] | None = None
 
-def no_rows_where(name: str, broken: Column) -> Check:
-    """Violated by every row for which `broken` is true."""
-    return Check(name, lambda table: table.where(broken), F.count_if(broken))
+    def violations(self, table: DataFrame) -> DataFrame:
+        """The violating rows, or groups with their `row_count`."""
+        rows = (self.subject(table) if self.subject else table).where(self.suspect)
+        if not self.per:
+            return rows
+        groups = rows.groupBy(*self.per).agg(F.count("*").alias("row_count"))
+        return groups.where(F.col("row_count") >= self.min_rows)
 
 
 def not_null(column: str) -> Check:
     """Violated by every row in which the column is null."""
-    return no_rows_where(f"not_null_{column}", F.isnull(column))
-
-
-def unique_together(name: str, *columns: str) -> Check:
-    """Violated by every combination of values that occurs more than once, nulls being equal."""
-    return Check(name, lambda table: _value_counts(table, *columns).where("row_count > 1"))
+    return Check(f"not_null_{column}", F.isnull(column))
 
 
 def unique(column: str) -> Check:
     """Violated by every value other than null that occurs more than once."""
-    repeats = unique_together(f"unique_{column}", column)
-    return Check(repeats.name, lambda table: repeats.violations(table.dropna(subset=column)))
+    return Check(f"unique_{column}", F.isnotnull(column), per=(column,), min_rows=2)
+
+
+def unique_together(name: str, *columns: str) -> Check:
+    """Violated by every combination of values that occurs more than once, nulls being equal."""
+    return Check(name, F.lit(True), per=columns, min_rows=2)
 
 
 def accepted_values(name: str, column: str, values: Sequence[int | str]) -> Check:
     """Violated by every distinct value outside `values`. Null is not a violation."""
-    unaccepted = ~F.col(column).isin(*values)
-    return Check(
-        name,
-        lambda table: _value_counts(table.where(unaccepted), column),
-        F.count_distinct(F.when(unaccepted, F.col(column))),
-    )
+    return Check(name, ~F.col(column).isin(*values), per=(column,))
 
 
 def orphans(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
@@ -61,22 +61,39 @@ def orphans(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataF
 def evaluate(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per check: `check_name`, its `failures`, and its `status`, `pass` or `fail`.
 
-    Checks with a tally also give the table's `row_count`, which their pass yields for free.
+    All checks with the same subject are counted in one pass. Those on the table itself also give
+    its `row_count`.
     """
-    parts = [
-        check.violations(table).select(
-            F.lit(check.name).alias("check_name"), F.count("*").alias("failures")
-        )
-        for check in checks
-        if check.tally is None
-    ]
-    tallies = [check.tally.alias(check.name) for check in checks if check.tally is not None]
-    if tallies:
-        counted = table.agg(F.count("*").alias("row_count"), *tallies)
-        parts.append(counted.unpivot("row_count", None, "check_name", "failures"))
-    outcomes = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    return outcomes.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
-
-
-def _value_counts(table: DataFrame, *columns: str) -> DataFrame:
-    return table.groupBy(*columns).agg(F.count("*").alias("row_count"))
+    parts = []
+    for subject in dict.fromkeys(check.subject for check in checks):
+        together = [check for check in checks if check.subject is subject]
+        part = _count_violations(subject(table) if subject else table, together)
+        parts.append(part.withColumn("row_count", F.lit(None).cast("bigint")) if subject else part)
+    return union_all(parts).withColumn("status", F.expr("if(failures = 0, 'pass', 'fail')"))
+
+
+def _count_violations(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Have each row name the groups in which it is suspect, and count the rows of every group."""
+    groups, failures = [], []
+    for number, check in enumerate([Check("row_count", F.lit(True)), *checks]):
+        groups.append(F.when(check.suspect, _as_text(check.per)).alias(str(number)))
+        violating = f"check = '{number}' AND count >= {check.min_rows}"
+        total = f"sum({1 if check.per else 'count'}) FILTER (WHERE {violating})"
+        failures.append(F.expr(f"coalesce({total}, 0) AS `{check.name}`"))
+    return (
+        table.unpivot([], groups, "check", "group")
+        .where(F.isnotnull("group"))
+        .groupBy("check", "group")
+        .count()
+        .agg(*failures)
+        .unpivot("row_count", None, "check_name", "failures")
+    )
+
+
+def _as_text(columns: Sequence[str]) -> Column:
+    """Text that differs whenever the values do, so that the groups of all checks fit one column."""
+    texts = [F.col(name).cast("string") for name in columns]
+    if len(texts) > 1:
+        return F.to_json(F.array(*texts))
+    # The separator is left out before a null, which tells it from empty text.
+    return F.concat_ws("=", F.lit(""), *texts)

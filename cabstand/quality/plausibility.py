@@ -1,6 +1,6 @@
 """Things that hold for real taxi traffic, tested month by month on the summary tables.
 
-Each function returns every month it can judge, with the figures compared and `is_violation`. A
+Each function returns every month it can test, with the figures compared and `is_violation`. A
 month that lacks one side of a comparison is no violation.
 """
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.cleaning.trips import CLEAN_VIEW, clean_trips
 from cabstand.marts.summaries import compute_marts
-from cabstand.quality import plausibility, raw_audits, suite, trip_audits, volume
+from cabstand.quality import clocks, plausibility, raw_audits, suite, trip_audits, volume
 from cabstand.schedule import scheduled_run
 from cabstand.schemas import ROUTE
 from cabstand.sources.dataset import Dataset
@@ -16,10 +16,13 @@ _FRESHNESS_CHECKS = tuple(scheduled_run(date(2026, month, 1)) for month in (2, 3
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The failures of all 35 checks. `suite.violations` gives the rows behind any of them."""
-    data = Dataset(spark, data_dir)
-    raw, zones = data.raw_trips(), data.zones()
-    return suite.quality_report({CLEAN_VIEW: clean_trips(raw, zones), **compute_marts(raw, zones)})
+    """The failures of all 35 checks. `quality_violations` gives the rows behind them."""
+    return suite.quality_report(_models(Dataset(spark, data_dir)))
+
+
+def quality_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row, group or month that makes one of the 35 checks fail, for someone to look at."""
+    return suite.all_violations(_models(Dataset(spark, data_dir)))
 
 
 def source_freshness(
@@ -70,6 +73,14 @@ def check_card_tip_floor(spark: SparkSession, data_dir: str) -> DataFrame:
     return plausibility.card_tip_floor(Dataset(spark, data_dir).mart("daily_summary"))
 
 
+def check_zone_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone, whether its total activity is at least the trips that start there."""
+    counts = ("trips_as_origin", "trips_as_destination", "total_zone_activity")
+    zones = Dataset(spark, data_dir).mart("zone_analysis")
+    is_violation = suite.has_incoherent_activity().alias("is_violation")
+    return zones.select("location_id", *counts, is_violation)
+
+
 def check_zone_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone ids that clean trips use and the lookup lacks."""
     data = Dataset(spark, data_dir)
@@ -90,6 +101,11 @@ def volume_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume.volume_gaps(volume.trips_per_date(trips))
 
 
+def clock_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, by how many hours the meters' clocks seem to have been ahead or behind."""
+    return clocks.clock_shifts(Dataset(spark, data_dir).clean_trips("pickup_month", "pickup_hour"))
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and range of every raw column, per source file."""
     return raw_audits.column_profile(Dataset(spark, data_dir).raw_trips())
@@ -111,3 +127,8 @@ def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     marts = compute_marts(data.raw_trips(), data.zones())
     return trip_audits.mart_reconciliation(data.clean_trips("passenger_count"), marts)
+
+
+def _models(data: Dataset) -> dict[str, DataFrame]:
+    raw, zones = data.raw_trips(), data.zones()
+    return {CLEAN_VIEW: clean_trips(raw, zones), **compute_marts(raw, zones)}

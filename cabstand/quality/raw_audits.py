@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.clock import DAY, MICROS_PER_SECOND, epoch_micros, wall_clock
 from cabstand.functions.numbers import nan_to_null
+from cabstand.operators.dedup import without_loners
+from cabstand.operators.unions import union_all
 from cabstand.quality.suite import has_negative_amount
 from cabstand.rules import PAYMENT_TYPES, RATE_CODES, STORE_AND_FORWARD_FLAGS
 from cabstand.schemas import RAW_KEY, TRIP_DETAILS, TRIP_RECORD
@@ -40,7 +41,8 @@ def source_freshness(
 def repeated_trips(raw: DataFrame) -> DataFrame:
     """Trip keys with several rows: how many, in how many distinct versions, from how many loads."""
     return (
-        raw.groupBy(*RAW_KEY)
+        without_loners(raw, RAW_KEY)
+        .groupBy(*RAW_KEY)
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct(F.struct(*TRIP_DETAILS)).alias("versions"),
@@ -63,7 +65,7 @@ def unaccepted_codes(raw: DataFrame) -> DataFrame:
         findings.append(F.when(~value.isin(*accepted), finding))
     return (
         raw.select(F.inline(F.array(*findings)))
-        .dropna(subset="column_name")
+        .where(F.isnotnull("column_name"))
         .groupBy("column_name", "bad_number", "bad_text")
         .agg(F.count("*").alias("row_count"))
     )
@@ -78,7 +80,7 @@ def negative_amounts(raw: DataFrame) -> DataFrame:
 def column_profile(raw: DataFrame) -> DataFrame:
     """Per source file and data column: nulls, exact distinct values, and the range of numbers."""
     profiles = (_profile_type(raw, sql_type) for sql_type in dict.fromkeys(TRIP_RECORD.values()))
-    return reduce(lambda left, right: left.unionByName(right), profiles)
+    return union_all(profiles)
 
 
 def _profile_type(raw: DataFrame, sql_type: str) -> DataFrame:

@@ -1,22 +1,22 @@
 """The 35 checks that guard the clean layer and the three summary tables."""
 
 from collections.abc import Callable, Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabstand.operators.unions import union_all
 from cabstand.quality import plausibility
 from cabstand.quality.checks import (
     Check,
     accepted_values,
     evaluate,
-    no_rows_where,
     not_null,
     unique,
     unique_together,
 )
 from cabstand.rules import PAYMENT_TYPES
+from cabstand.session import small_frame
 
 REPORT_COLUMNS = ("model", "check_name", "failures", "status")
 
@@ -43,8 +43,13 @@ def has_negative_amount() -> Column:
     return (F.col("fare_amount") < 0) | (F.col("total_amount") < 0)
 
 
-def _monthly(name: str, judge: Callable[[DataFrame], DataFrame]) -> Check:
-    return Check(name, lambda table: judge(table).where("is_violation"))
+def has_incoherent_activity() -> Column:
+    """Whether a zone's total activity is less than the part of it that starts there."""
+    return F.col("total_zone_activity") < F.col("trips_as_origin")
+
+
+def _monthly(name: str, per_month: Callable[[DataFrame], DataFrame]) -> Check:
+    return Check(name, F.col("is_violation"), subject=per_month)
 
 
 def _clean_trips_checks() -> list[Check]:
@@ -52,7 +57,7 @@ def _clean_trips_checks() -> list[Check]:
         *map(not_null, REQUIRED_TRIP_COLUMNS),
         unique("trip_id"),
         accepted_values("accepted_payment_type", "payment_type_id", PAYMENT_TYPES),
-        no_rows_where("no_negative_amounts", has_negative_amount()),
+        Check("no_negative_amounts", has_negative_amount()),
     ]
 
 
@@ -75,11 +80,10 @@ def _hourly_patterns_checks() -> list[Check]:
 
 
 def _zone_analysis_checks() -> list[Check]:
-    incoherent = F.col("total_zone_activity") < F.col("trips_as_origin")
     return [
         *map(not_null, ("location_id", "trips_as_origin")),
         unique("location_id"),
-        no_rows_where("zone_activity_coherent", incoherent),
+        Check("zone_activity_coherent", has_incoherent_activity()),
     ]
 
 
@@ -98,11 +102,10 @@ def checks_of(model: str) -> list[Check]:
 
 def evaluate_models(models: Mapping[str, DataFrame]) -> DataFrame:
     """The outcome of every check on the given models, as `evaluate` gives it, with its `model`."""
-    parts = (
+    return union_all(
         evaluate(table, checks_of(model)).withColumn("model", F.lit(model))
         for model, table in models.items()
     )
-    return reduce(lambda left, right: left.unionByName(right), parts)
 
 
 def quality_report(models: Mapping[str, DataFrame]) -> DataFrame:
@@ -110,6 +113,24 @@ def quality_report(models: Mapping[str, DataFrame]) -> DataFrame:
     return evaluate_models(models).select(*REPORT_COLUMNS)
 
 
+def all_violations(models: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per violation of any check, with the offending row or group as JSON.
+
+    Violations are counted first, so that only the checks that fail read their table again.
+    """
+    report = quality_report(models)
+    found = (
+        violations(model, check_name, models[model]).select(
+            F.lit(model).alias("model"),
+            F.lit(check_name).alias("check_name"),
+            F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("violation"),
+        )
+        for model, check_name, *_ in report.where("failures > 0").collect()
+    )
+    columns = dict.fromkeys(("model", "check_name", "violation"), "string")
+    return union_all([small_frame(report.sparkSession, [], columns), *found])
+
+
 def violations(model: str, check_name: str, table: DataFrame) -> DataFrame:
     """The rows behind one line of the report."""
     checks = {check.name: check for check in checks_of(model)}

@@ -1,7 +1,6 @@
 """Audits of clean trips: what is missing, unlisted, does not add up, or costs too much."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +8,10 @@ from pyspark.sql import functions as F
 from cabstand.cleaning.trips import clean_trips
 from cabstand.cleaning.validity import valid_trips
 from cabstand.cleaning.zones import trip_ends
+from cabstand.functions.keys import present
 from cabstand.functions.numbers import to_cents
 from cabstand.operators.quantiles import lower_median, values_at_ranks
+from cabstand.operators.unions import union_all
 from cabstand.quality.checks import orphans
 from cabstand.quality.suite import REQUIRED_TRIP_COLUMNS
 from cabstand.rules import DEFAULT_RULES, CleaningRules
@@ -63,7 +64,7 @@ def route_fare_outliers(
     raw: DataFrame, min_trips: int = 5, factor: float = 2.0, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
     """The clean trips that cost more than `factor` times the exact median fare of their route."""
-    fares = clean_trips(raw, None, CLEAN_KEY, rules).dropna(subset=ROUTE)
+    fares = clean_trips(raw, None, CLEAN_KEY, rules).where(present(*ROUTE))
     counts = fares.groupBy(*ROUTE, "fare_amount").count()
     medians = (
         values_at_ranks(counts, ROUTE, "fare_amount", {"median_fare": lower_median})
@@ -104,7 +105,7 @@ def mart_reconciliation(trips: DataFrame, marts: Mapping[str, DataFrame]) -> Dat
         marts[mart].select(F.lit(source), *columns).toDF("source", "trips", "passengers")
         for source, (mart, *columns) in _RECONCILED.items()
     )
-    both = reduce(lambda left, right: left.unionByName(right, True), found, expected)
+    both = union_all([expected, *found], fill_missing=True)
     total = {name: F.zeroifnull(F.sum(name)) for name in both.columns if name != "source"}
     return (
         both.groupBy("source")

@@ -48,6 +48,7 @@ CLEAN_KEY = (
     "dropoff_location_id",
     "fare_amount",
 )
+RAW_ROUTE = ("pulocationid", "dolocationid")
 ROUTE = ("pickup_location_id", "dropoff_location_id")
 
 FEES = (

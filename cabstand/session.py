@@ -26,6 +26,8 @@ def session_builder(app_name: str = "cabstand") -> SparkSession.Builder:
         .config("spark.sql.adaptive.enabled", "true")
         # Recording the Python call site of every expression doubles the time to build a plan.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # A checked build generates more classes than the default cache of 100 holds.
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
     )
 
 

@@ -6,28 +6,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.cleaning.audit import capped_metrics
-from cabstand.functions.keys import key_hash
-from cabstand.schemas import PICKUP, RAW_KEY
+from cabstand.functions.keys import key_hash, present
+from cabstand.schemas import PICKUP, RAW_KEY, RAW_ROUTE
 
-# The rank of an estimated percentile is off by at most one part in this many.
-_PERCENTILE_ACCURACY = 5_000
+# A KLL sketch of this size takes about 200 kB. Its ranks are off by under 0.04 percent.
+_KLL_SIZE = 8_192
 
 # 2**14 HyperLogLog registers take at most 16 kB, for a standard error of 0.8 percent.
 _LOG_REGISTERS = 14
 
+# Every reading task makes a sketch. They are merged in this many lanes first, so that no single
+# task receives all the sketches of a huge file.
+_LANES = 256
+
 _COUNTERS = 2**16
-_RAW_ROUTE = ("pulocationid", "dolocationid")
 
 
 def approx_percentiles(raw: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Estimated percentiles of distance and duration per source file; a null file means all."""
-    fractions = [percent / 100 for percent in percents]
-    estimates = F.percentile_approx("value", fractions, _PERCENTILE_ACCURACY)
+    fractions = F.lit([percent / 100 for percent in percents])
+    estimates = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch"), fractions)
     return (
-        capped_metrics(raw, "_source_file")
+        capped_metrics(_in_lanes(raw), "_source_file", "lane")
+        .groupBy("_source_file", "metric", "lane")
+        .agg(
+            F.count("*").alias("count"),
+            F.kll_sketch_agg_double("value", _KLL_SIZE).alias("sketch"),
+        )
         .groupingSets([["_source_file", "metric"], ["metric"]], "_source_file", "metric")
         .agg(
-            F.count("*").alias("value_count"),
+            F.sum("count").alias("value_count"),
             *(estimates[index].alias(f"p{percent}") for index, percent in enumerate(percents)),
         )
     )
@@ -35,10 +43,20 @@ def approx_percentiles(raw: DataFrame, percents: Sequence[int] = (50, 90, 99)) -
 
 def file_sketches(raw: DataFrame) -> DataFrame:
     """Per source file, its row count and mergeable sketches of its distinct trips and routes."""
-    return raw.groupBy("_source_file").agg(
-        F.count("*").alias("row_count"),
-        F.hll_sketch_agg(key_hash(*RAW_KEY), _LOG_REGISTERS).alias("trips"),
-        F.hll_sketch_agg(key_hash(*_RAW_ROUTE), _LOG_REGISTERS).alias("routes"),
+    keys = {"trips": key_hash(*RAW_KEY), "routes": key_hash(*RAW_ROUTE)}
+    return (
+        _in_lanes(raw)
+        .select("_source_file", "lane", *(key.alias(name) for name, key in keys.items()))
+        .groupBy("_source_file", "lane")
+        .agg(
+            F.count("*").alias("count"),
+            *(F.hll_sketch_agg(name, _LOG_REGISTERS).alias(name) for name in keys),
+        )
+        .groupBy("_source_file")
+        .agg(
+            F.sum("count").alias("row_count"),
+            *(F.hll_union_agg(name).alias(name) for name in keys),
+        )
     )
 
 
@@ -60,7 +78,7 @@ def heavy_routes(valid: DataFrame, min_share: float = 0.0005) -> DataFrame:
     in a heavy counter, of which there are at most `1 / min_share`, and a second pass counts just
     the combinations in those. Nothing is missed, and the counts come out exact.
     """
-    items = valid.dropna(subset=_RAW_ROUTE).select(*_RAW_ROUTE, F.hour(PICKUP).alias("pickup_hour"))
+    items = valid.where(present(*RAW_ROUTE)).select(*RAW_ROUTE, F.hour(PICKUP).alias("pickup_hour"))
     hashed = items.withColumn("counter", F.pmod(F.xxhash64(*items.columns), _COUNTERS))
 
     counters, counts = (column.to_numpy() for column in hashed.groupBy("counter").count().toArrow())
@@ -76,3 +94,7 @@ def heavy_routes(valid: DataFrame, min_share: float = 0.0005) -> DataFrame:
         .where(F.col("estimated_rows") >= threshold)
         .withColumn("total_rows", F.lit(total).cast("bigint"))
     )
+
+
+def _in_lanes(raw: DataFrame) -> DataFrame:
+    return raw.withColumn("lane", F.spark_partition_id() % _LANES)

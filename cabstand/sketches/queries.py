@@ -18,7 +18,7 @@ def approx_distinct_trips(
 ) -> DataFrame:
     """Distinct trips and routes per file and overall, estimated from small stored sketches."""
     sketches = estimates.file_sketches(Dataset(spark, data_dir).raw_trips())
-    stored = Warehouse(spark, location).report("file_sketches").replace(sketches)
+    stored = Warehouse(spark, location).report("file_sketches").replace(sketches).read()
     return estimates.distinct_estimates(stored)
 
 
@@ -33,4 +33,4 @@ def exploration_sample(
     """Store and return a weighted one-percent sample that covers every month and borough."""
     data = Dataset(spark, data_dir)
     sample = sampling.stratified_sample(data.raw_trips(), data.zones())
-    return Warehouse(spark, location).report("exploration_sample").replace(sample)
+    return Warehouse(spark, location).report("exploration_sample").replace(sample).read()

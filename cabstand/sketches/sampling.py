@@ -53,12 +53,7 @@ def stratified_sample(
     )
     batches = materialize(batches, "drawn-batches")
 
-    placed = raw.select(
-        "*",
-        F.col("pulocationid").alias("pickup_location_id"),
-        month_of(F.col(PICKUP)).alias("pickup_month"),
-        batch_of(RAW_KEY),
-    )
+    placed = raw.select("*", month_of(F.col(PICKUP)).alias("pickup_month"), batch_of(RAW_KEY))
     drawn = join_null_safe(attach_zone(placed, zones, "pickup"), batches, _BATCH, "semi")
     shown = (*CLEAN_KEY, *_STRATUM, *columns)
     candidates = clean_trips(drawn, zones, shown, rules).select("*", batch_of(CLEAN_KEY))

@@ -4,13 +4,14 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.functions.clock import wall_clock
 from cabstand.functions.file_names import MONTHLY_FILE, file_name
+from cabstand.operators.unions import union_all
 from cabstand.schemas import RAW_TRIPS, TRIP_RECORD, Schema
 from cabstand.session import run_together, small_frame
 from cabstand.sources.folders import list_names
@@ -83,7 +84,6 @@ class Landing:
         if not months:
             return small_frame(self.spark, [], RAW_TRIPS)
         files = run_together(self.spark, [partial(self.read_month, month) for month in months])
-        stamped = (
+        return union_all(
             stamp_lineage(rows, file_name(month), loaded_at) for month, rows in zip(months, files)
         )
-        return reduce(lambda left, right: left.unionByName(right), stamped)

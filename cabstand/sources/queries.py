@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cabstand.months import month_range
 from cabstand.schedule import CURRENT_RUN, scheduled_run
 from cabstand.session import small_frame
-from cabstand.sources import publications
+from cabstand.sources import drift, publications
 from cabstand.sources.dataset import Dataset
 
 
@@ -19,6 +19,11 @@ def conform_landed_files(
     return landing.read_as_raw(landing.months, loaded_at)
 
 
+def layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each delivered file departs from the raw schema, and how many values that concerns."""
+    return drift.layout_drift(Dataset(spark, data_dir).landing())
+
+
 def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which published months the raw table lacks, and which were reissued after their load."""
     data = Dataset(spark, data_dir)

@@ -58,8 +58,7 @@ class RawTable(PartitionedTable):
 
     def read_months(self, months: Collection[date]) -> DataFrame:
         """The rows that came from the files of `months`."""
-        partitions = self._partitions_of(months)
-        return self.scan().where(F.col("file_months").isin(*partitions)).select(*self.schema)
+        return self._read_partitions(self._partitions_of(months))
 
     def read_dates(self, dates: Collection[date]) -> DataFrame:
         """The rows with a pickup on one of `dates`, whichever file they came from."""
@@ -70,7 +69,9 @@ class RawTable(PartitionedTable):
 
         Rows that an earlier attempt at the same load has stored are not added again.
         """
-        attempted = self.read().where(F.col("_loaded_at") == wall_clock(loaded_at))
+        targets = self._lay_out(rows).select("file_months").distinct().collect()
+        stored = self._read_partitions({target.file_months for target in targets})
+        attempted = stored.where(F.col("_loaded_at") == wall_clock(loaded_at))
         if not attempted.isEmpty():
             rows = rows.select(*self.schema).exceptAll(attempted)
         self._append(self._lay_out(rows))
@@ -101,6 +102,9 @@ class RawTable(PartitionedTable):
     def _append(self, laid_out: DataFrame) -> None:
         laid_out.write.parquet(self.path, mode="append", partitionBy=self.partition_column)
 
+    def _read_partitions(self, partitions: Collection[str]) -> DataFrame:
+        return self.scan().where(F.col("file_months").isin(*partitions)).select(*self.schema)
+
     def _partitions_of(self, months: Collection[date]) -> set[str]:
         labels = {_label(month) for month in months}
         return {partition for partition in self.partitions() if labels & set(partition.split("_"))}

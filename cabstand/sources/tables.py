@@ -21,6 +21,8 @@ from cabstand.sources.folders import list_names
 # Works out the rows that a table should hold for the given dates.
 RowsForDates = Callable[[Collection[date]], DataFrame]
 
+_MONTH_WRITERS = 8
+
 
 class Table:
     """A table that is always replaced in full."""
@@ -40,17 +42,18 @@ class Table:
         reader = self.spark.read.schema(ddl(self.schema)) if self.schema else self.spark.read
         return reader.parquet(self.path)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole content of the table, and return them as stored."""
+    def replace(self, rows: DataFrame) -> "Table":
+        """Make `rows` the whole content of the table, and return the table."""
         rows.write.parquet(self.path, mode="overwrite")
-        return self.spark.read.schema(rows.schema).parquet(self.path)
+        return Table(self.spark, self.path, dict(rows.dtypes))
 
 
 class PartitionedTable(Table, ABC):
     """A table whose partitions can be replaced one by one. It is empty until first written."""
 
     partition_column: str
-    # Columns that are stored to organise the files: the partition column, and any for skipping.
+    subpartition_columns: tuple[str, ...] = ()
+    # Columns that are stored to organise the files: those above, and any for skipping row groups.
     layout_columns: Schema
 
     @abstractmethod
@@ -73,9 +76,9 @@ class PartitionedTable(Table, ABC):
     def read(self) -> DataFrame:
         return self.scan().select(*self.schema)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame) -> "PartitionedTable":
         self._write(rows, "static")
-        return self.read()
+        return self
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions into which `rows` fall, and leave the others unwritten."""
@@ -99,7 +102,8 @@ class PartitionedTable(Table, ABC):
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         writer = self._lay_out(rows).write.option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(self.path, mode="overwrite", partitionBy=self.partition_column)
+        writer = writer.partitionBy(self.partition_column, *self.subpartition_columns)
+        writer.parquet(self.path, mode="overwrite")
 
 
 class TableByDate(PartitionedTable):
@@ -118,7 +122,7 @@ class TableByDate(PartitionedTable):
 
 
 class TableByMonth(PartitionedTable):
-    """A table with one partition per month of the date or time column `dated_by`."""
+    """A table of aggregates, with one partition per month of the date or time column `dated_by`."""
 
     partition_column = "month"
     layout_columns = {"month": "date"}
@@ -136,11 +140,12 @@ class TableByMonth(PartitionedTable):
         self.sorted_by = sorted_by
 
     def _lay_out(self, rows: DataFrame) -> DataFrame:
-        return (
-            rows.withColumn("month", month_of(F.col(self.dated_by)))
-            .hint("rebalance", "month")
-            .sortWithinPartitions("month", self.dated_by, *self.sorted_by)
-        )
+        by_month = self._distribute(rows.withColumn("month", month_of(F.col(self.dated_by))))
+        return by_month.sortWithinPartitions("month", self.dated_by, *self.sorted_by)
+
+    def _distribute(self, rows: DataFrame) -> DataFrame:
+        # One file per month. The stated number of tasks keeps Spark from writing them one by one.
+        return rows.repartition(_MONTH_WRITERS, "month")
 
     def refresh_dates(self, dates: Collection[date], rows_for: RowsForDates) -> None:
         """Replace the rows of `dates`, and carry over the other days of their months.
@@ -157,3 +162,11 @@ class TableByMonth(PartitionedTable):
             .select(*self.schema)
         )
         self.replace_partitions(rows_for(fresh).unionByName(carried_over))
+
+
+class TripsByMonth(TableByMonth):
+    """A table by month that holds single trips, and so is too large for one file per month."""
+
+    def _distribute(self, rows: DataFrame) -> DataFrame:
+        # Months are few, so each task writing a file for each is cheaper than another shuffle.
+        return rows

@@ -7,7 +7,7 @@ from cabstand.marts.totals import ZONE_TOTALS
 from cabstand.rules import DEFAULT_RULES, CleaningRules
 from cabstand.session import scratch_path
 from cabstand.sources.raw_table import RawTable
-from cabstand.sources.tables import Table, TableByDate, TableByMonth
+from cabstand.sources.tables import Table, TableByDate, TableByMonth, TripsByMonth
 
 
 class Warehouse:
@@ -30,7 +30,7 @@ class Warehouse:
         self.malformed_zone_lines = Table(spark, f"{raw}/malformed_zone_lines", schemas.CSV_LINES)
 
         self.clean = TableByDate(spark, f"{clean}/trips", schemas.CLEAN_TRIPS)
-        self.latest = TableByMonth(spark, f"{clean}/latest", schemas.RAW_TRIPS, schemas.PICKUP)
+        self.latest = TripsByMonth(spark, f"{clean}/latest", schemas.RAW_TRIPS, schemas.PICKUP)
         self.quarantine = Table(spark, f"{clean}/quarantine")
         self.versions = Table(spark, f"{clean}/versions")
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cabstand.functions.clock import on_dates
+from cabstand.functions.clock import month_of, on_dates
+from cabstand.months import months_of
 from cabstand.schemas import PICKUP, RAW_TRIPS, ddl
 from cabstand.sources.tables import PartitionedTable
 
@@ -74,14 +75,17 @@ class BatchTable(PartitionedTable):
 
 
 class TripJournal(BatchTable):
-    """Raw rows by batch, sorted by pickup date so that reading a few dates skips the rest."""
+    """Valid rows by pickup month and batch, sorted so that reading a few dates skips the rest."""
 
-    layout_columns = {"pickup_date": "date", "batch_id": "bigint"}
+    partition_column = "month"
+    subpartition_columns = ("batch_id",)
+    layout_columns = {"pickup_date": "date", "month": "date", "batch_id": "bigint"}
 
     def _lay_out(self, rows: DataFrame) -> DataFrame:
-        dated = rows.withColumn("pickup_date", F.to_date(PICKUP))
-        return dated.sortWithinPartitions("batch_id", "pickup_date")
+        layout = {"pickup_date": F.to_date(PICKUP), "month": month_of(F.col(PICKUP))}
+        return rows.withColumns(layout).sortWithinPartitions("month", "batch_id", "pickup_date")
 
     def read_dates(self, dates: Collection[date]) -> DataFrame:
         """The rows of all batches with a pickup on one of `dates`."""
-        return self.scan().where(on_dates("pickup_date", dates)).select(*self.schema)
+        wanted = on_dates("month", months_of(dates)) & on_dates("pickup_date", dates)
+        return self.scan().where(wanted).select(*self.schema)

@@ -18,7 +18,7 @@ from cabstand.functions.clock import HOUR, MINUTE, seconds, slot_of, slot_start
 from cabstand.functions.sums import EXACT_SUM_TYPE, exact_sum, merge_sums, total_of
 from cabstand.marts.summaries import compute_marts
 from cabstand.rules import DEFAULT_RULES, CleaningRules
-from cabstand.schemas import CLEAN_KEY, CLEAN_TRIPS, DAILY_SUMMARY, PICKUP, RAW_KEY, RAW_TRIPS
+from cabstand.schemas import CLEAN_TRIPS, DAILY_SUMMARY, PICKUP, RAW_KEY, RAW_TRIPS
 from cabstand.sources.tables import TableByDate, TableByMonth
 from cabstand.streaming.job import StreamJob, TripJournal
 
@@ -104,15 +104,16 @@ class DemandWindows(UpsertByDate):
         return TableByMonth(self.spark, path, schema, "slide_start")
 
     def compute(self, valid: DataFrame) -> DataFrame:
-        start = slot_start(slot_of(F.col("pickup_datetime"), self.slide), self.slide)
+        start = slot_start(slot_of(F.col(PICKUP), self.slide), self.slide)
         return (
-            attach_zone(valid.distinct().toDF(*CLEAN_KEY), self.zones, "pickup")
+            attach_zone(valid.distinct(), self.zones, "pickup")
             .groupBy(start.alias("slide_start"), "pickup_borough")
             .agg(F.count("*").alias("trips"), exact_sum(F.col("fare_amount")).alias("fares"))
         )
 
     def result(self) -> DataFrame:
-        starts = (F.col("slide_start") - seconds(lead) for lead in range(0, self.length, self.slide))
+        leads = range(0, self.length, self.slide)
+        starts = (F.col("slide_start") - seconds(lead) for lead in leads)
         window_end = F.col("window_start") + seconds(self.length)
         return (
             self.table.read()
@@ -145,7 +146,7 @@ class ZoneSpells(UpsertByDate):
     def compute(self, valid: DataFrame) -> DataFrame:
         slot = (F.to_date(PICKUP), slot_of(F.col(PICKUP), self.max_gap))
         return (
-            valid.dropna(subset="pulocationid")
+            valid.where(F.isnotnull("pulocationid"))
             .distinct()
             .groupBy(F.col("pulocationid").alias("location_id"), *slot)
             .agg(

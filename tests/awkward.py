@@ -116,7 +116,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
         "landed_2025_11": (november[30:] + november[-30:] + new_rows[80:200], TRIP_RECORD),
         "landed_2025_12": (
             new_rows[180:] + raw[:40],
-            {"dispatch_note": "string"} | _without(dict(sorted(TRIP_RECORD.items())), "airport_fee"),
+            {"note": "string"} | _without(dict(sorted(TRIP_RECORD.items())), "airport_fee"),
         ),
         "taxi_zones": (_named(ZONE_ROWS, schemas.ZONES), schemas.ZONES),
         "zone_csv": (_named(enumerate(_CSV_LINES, start=1), schemas.CSV_LINES), schemas.CSV_LINES),

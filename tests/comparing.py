@@ -33,7 +33,7 @@ def assert_same_rows(
             )
         elif not found.equals(wanted):
             pairs = zip(actual.to_pylist(), expected.to_pylist())
-            raise AssertionError(name, next(pair for pair in pairs if pair[0][name] != pair[1][name]))
+            raise AssertionError(name, next((a, b) for a, b in pairs if a[name] != b[name]))
 
 
 def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:

@@ -36,8 +36,8 @@ VALIDITY_CASES = {
     "76 boundaries in barely 75 minutes": (between("08:00:59", "09:16:00"), "duration_cap"),
     "free trip": (trip(fare_amount=0.0, total_amount=0.0), ""),
     "negative amounts": (trip(fare_amount=-0.01, total_amount=-0.01), "fare,total"),
-    "amounts that are no numbers": (trip(fare_amount=math.nan, total_amount=math.nan), "fare,total"),
-    "distance that is no number": (trip(trip_distance=math.nan), "distance,distance_cap"),
+    "NaN amounts": (trip(fare_amount=math.nan, total_amount=math.nan), "fare,total"),
+    "NaN distance": (trip(trip_distance=math.nan), "distance,distance_cap"),
     "no pickup time": (trip() | {PICKUP: None}, "period,ordering,duration_cap"),
     "payment code 0": (trip(payment_type=0), "payment"),
     "no payment code": (trip(payment_type=None), "payment"),
@@ -70,20 +70,26 @@ DERIVATION_CASES = {
             **dict.fromkeys(FEES, 0.0),
         },
     ),
-    "twenty seconds across a minute": (between("08:00:50", "08:01:10"), {"trip_duration_minutes": 1}),
-    "forty seconds within a minute": (
+    "seconds across a minute": (between("08:00:50", "08:01:10"), {"trip_duration_minutes": 1}),
+    "seconds within a minute": (
         between("08:00:10", "08:00:50"),
         {"trip_duration_minutes": 0, "speed_kmh": 0.0, "speed_category": "Crawl (0-10)"},
     ),
-    "into the skipped hour": (trip(datetime(2024, 3, 10, 1, 50), 40), {"trip_duration_minutes": 40}),
+    "into the skipped hour": (
+        trip(datetime(2024, 3, 10, 1, 50), minutes=40),
+        {"trip_duration_minutes": 40},
+    ),
     "within the skipped hour": (trip(datetime(2024, 3, 10, 2, 30)), {"pickup_hour": 2}),
     "zero fare": (
         trip(fare_amount=0.0),
         {"tip_percentage": 0.0, "tip_category": "No tip", "fare_per_km": 0.0},
     ),
     "unknown tip": (trip(tip_amount=None), {"tip_percentage": None, "tip_category": "No tip"}),
-    "unknown tip on a zero fare": (trip(tip_amount=None, fare_amount=0.0), {"tip_percentage": None}),
-    "negative tip": (trip(tip_amount=-1.0), {"tip_percentage": -5.0, "tip_category": "Low (1-10%)"}),
+    "unknown tip, zero fare": (trip(tip_amount=None, fare_amount=0.0), {"tip_percentage": None}),
+    "negative tip": (
+        trip(tip_amount=-1.0),
+        {"tip_percentage": -5.0, "tip_category": "Low (1-10%)"},
+    ),
     "cash": (trip(payment_type=2), {"tip_percentage": None, "tip_category": None}),
     "no passengers": (trip(passenger_count=None), {"passenger_count": 0, "party_size": "Unknown"}),
     "halves": (
@@ -172,7 +178,7 @@ def test_trip_id_depends_on_the_key_alone(spark):
 def test_limits_can_be_changed(spark):
     raw = raw_frame(spark, trip(datetime(2026, 5, 1), 100, trip_distance=30.0), trip())
     rules = CleaningRules(datetime(2026, 1, 1), datetime(2027, 1, 1), max_km=50, max_minutes=120)
-    assert values(clean_trips(raw, None, ["pickup_date"], rules), "pickup_date") == [date(2026, 5, 1)]
+    assert clean_trips(raw, None, ["pickup_date"], rules).collect() == [(date(2026, 5, 1),)]
 
 
 def test_view_is_readable_by_name_and_has_the_declared_schema(spark, zones):

@@ -44,7 +44,12 @@ def test_sums_and_means_round_like_decimals(spark, groups):
 
 @pytest.mark.parametrize(
     ("group", "mean"),
-    [([None, None], None), ([1e300, 0.0], 5e299), ([math.inf, 1.0], math.inf), ([1e12, 0.02], 5e11 + 0.01)],
+    [
+        ([None, None], None),
+        ([1e12, 0.02], 5e11 + 0.01),
+        ([1e300, 0.0], 5e299),
+        ([math.inf, 1.0], math.inf),
+    ],
 )
 def test_extreme_amounts_do_not_break_a_mean(spark, group, mean):
     rows = small_frame(spark, [(value,) for value in group], {"value": "double"})
@@ -68,7 +73,8 @@ def test_wall_clock_arithmetic_is_exact_for_any_time(spark, pairs):
 
 def test_slots_keep_the_hour_that_daylight_saving_skips(spark):
     slot = clock.slot_of(clock.wall_clock(datetime(2024, 3, 10, 2, 44, 59, 999_999)), 900)
-    assert spark.range(1).select(clock.slot_start(slot, 900)).first()[0] == datetime(2024, 3, 10, 2, 30)
+    (start,) = spark.range(1).select(clock.slot_start(slot, 900)).first()
+    assert start == datetime(2024, 3, 10, 2, 30)
 
 
 def test_a_time_with_a_zone_is_no_wall_clock_time():

@@ -11,6 +11,7 @@ from pyspark.errors import NumberFormatException
 from cabstand.plans.ingest import ingest, ingest_months, load_zones
 from cabstand.schemas import PICKUP, PUBLISHED_FILES, RAW_TRIPS, TRIP_RECORD
 from cabstand.session import small_frame
+from cabstand.sources.drift import layout_drift
 from cabstand.sources.landing import Landing, conform
 from cabstand.sources.publications import NoMonthAvailable, choose_month, uploads_in_folder
 from cabstand.sources.zone_csv import read_csv_lines
@@ -58,6 +59,16 @@ def test_layouts_are_matched_to_the_raw_schema(warehouse, landing):
     ]
 
 
+def test_drift_report_names_what_a_load_would_drop_fill_or_cast(landing):
+    assert values(layout_drift(landing), "file_name", "column_name", "change", "value_count") == [
+        ("yellow_tripdata_2024-01.parquet", "cbd_congestion_fee", "missing", 0),
+        ("yellow_tripdata_2024-01.parquet", "passenger_count", "retyped", 2),
+        ("yellow_tripdata_2025-02.parquet", "airport_fee", "missing", 0),
+        ("yellow_tripdata_2025-02.parquet", "note", "unknown", 0),
+        ("yellow_tripdata_2025-02.parquet", "vendorid", "retyped", 1),
+    ]
+
+
 def test_second_load_of_a_month_writes_nothing(warehouse, landing):
     ingest(warehouse.raw, landing, FIRST_LOAD, year=2024, month=1)
     before = data_files(warehouse.raw.path)
@@ -112,7 +123,7 @@ def test_a_folder_can_stand_in_for_the_upload_log(spark, folder):
     assert choose_month(uploads_in_folder(spark, str(folder)), datetime(2025, 5, 15)) == JANUARY
 
 
-def test_restart_after_a_failure_in_mid_file_loads_only_what_is_unfinished(warehouse, folder, landing):
+def test_restart_after_failing_in_mid_file_loads_only_the_rest(warehouse, folder, landing):
     as_text = TRIP_RECORD | {"fare_amount": "string"}
     good_rows = [trip(fare_amount="20.0")] * 5_000
     # The last fare is corrupted on purpose, so that the load fails after writing the other rows.
@@ -154,5 +165,8 @@ def test_zone_file_replaces_the_lookup_and_sets_bad_lines_aside(spark, warehouse
     lines = ['1,"N/A","Île, ""Old""",', '2,"unclosed,b,c', "3,first,b,c", "3,last,b,c"]
     path.write_bytes("\r\n".join([*lines, ""]).encode("utf-8-sig"))
     stored = load_zones(warehouse, read_csv_lines(spark, str(path)))
-    assert values(stored, *stored.columns) == [(1, "N/A", 'Île, "Old"', None), (3, "last", "b", "c")]
+    assert values(stored, *stored.columns) == [
+        (1, "N/A", 'Île, "Old"', None),
+        (3, "last", "b", "c"),
+    ]
     assert warehouse.malformed_zone_lines.read().collect() == [(2, lines[1])]

@@ -77,7 +77,7 @@ def test_scant_history_and_unseen_zones_are_scored(spark, zones, model, history)
 def test_forecast_covers_every_zone_and_hour_and_ignores_the_future(spark, small_dir, city_trips):
     cut_off, lookup = date(2025, 11, 1), Dataset(spark, small_dir).zones()
     past = city_trips.where(F.col("pickup_date") < cut_off)
-    full, blind = (forecast_demand(trips, lookup, cut_off).toArrow() for trips in (city_trips, past))
+    full, blind = (forecast_demand(rows, lookup, cut_off).toArrow() for rows in (city_trips, past))
     assert full.num_rows == lookup.count() * 336
     assert_same_rows(full.drop("actual_trips"), blind.drop("actual_trips"), tolerance=0)
 
@@ -111,7 +111,8 @@ def test_tariff_is_null_where_distance_and_time_move_together(spark):
 
 def test_every_zone_is_nearest_to_the_centre_of_its_own_cluster(city_trips):
     counts: dict[int, np.ndarray] = {}
-    for zone, weekend, hour in values(city_trips, "pickup_location_id", "is_weekend", "pickup_hour"):
+    pickups = values(city_trips, "pickup_location_id", "is_weekend", "pickup_hour")
+    for zone, weekend, hour in pickups:
         counts.setdefault(zone, np.zeros(48))[24 * weekend + hour] += 1
     profiles = {z: n / n.sum() for z, n in counts.items() if z is not None and n.sum() >= 20}
 

@@ -46,7 +46,8 @@ def assert_good_division(rows, routes: Counter, boroughs: dict) -> None:
         for kept, gone in itertools.combinations(areas, 2)
     )
     by_borough = {zone: boroughs.get(zone) for zone in area_of}
-    assert max(modularity(routes, other) for other in (*moves, *mergers, by_borough)) < score + 0.001
+    best_other = max(modularity(routes, other) for other in (*moves, *mergers, by_borough))
+    assert best_other < score + 0.001
 
 
 @both_ways
@@ -66,12 +67,14 @@ def test_centrality_is_the_long_run_share_of_a_walk(spark, limit):
     trips = trips_frame(spark, [(*route, 5) for route in (*routes, (None, 7))])
     found = zone_centrality(trips, max_dense_zones=limit)
     assert dict(values(found, "location_id", "score")) == pytest.approx(share, abs=1e-9)
-    assert values(found, "location_id", "trips_out", "trips_in")[:3] == [(1, 4, 2), (2, 3, 3), (3, 0, 2)]
+    degrees = values(found, "location_id", "trips_out", "trips_in")
+    assert degrees[:3] == [(1, 4, 2), (2, 3, 3), (3, 0, 2)]
 
 
 @both_ways
 def test_fastest_paths_equal_the_best_of_all_chains(spark, limit):
-    legs = {(1, 2): 5, (2, 3): 5, (1, 3): 10, (3, 4): 0, (1, 4): 30, (4, 5): 7, (5, 2): 1, (6, 1): 2}
+    legs = {(1, 2): 5, (2, 3): 5, (1, 3): 10, (3, 4): 0, (1, 4): 30}
+    legs |= {(4, 5): 7, (5, 2): 1, (6, 1): 2}
     rows = [(*leg, minutes + spread) for leg, minutes in legs.items() for spread in (0, 0, 1, 9)]
     too_rare_or_local = [(5, 6, 1)] * 2 + [(2, 2, 1)] * 3
 

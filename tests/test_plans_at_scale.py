@@ -17,9 +17,9 @@ from tests.comparing import assert_same_rows
 from tests.rows import data_files
 
 
-def plan_of(rows) -> str:
+def plan_of(rows, mode: str = "formatted") -> str:
     with contextlib.redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
+        rows.explain(mode)
     return text.getvalue()
 
 
@@ -37,6 +37,16 @@ def test_clean_layer_takes_one_shuffle_and_thins_out_copies_before_it(spark, sma
     assert "GreaterThanOrEqual(fare_amount,0.0)" in plan
 
 
+def test_clean_layer_generates_no_method_too_long_for_the_jvm_to_compile(spark, small_dir):
+    # Beyond 8,000 bytes a method is only ever interpreted, which triples the layer's cost.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        code = plan_of(QUERIES["clean_trips"](spark, small_dir), "codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= 8_000
+
+
 def test_report_on_trip_keys_shuffles_only_the_keys(spark, small_dir):
     plan = plan_of(QUERIES["trip_times"](spark, small_dir))
     assert re.findall(r"\) Exchange\nInput \[(\d+)\]", plan) == [str(len(RAW_KEY))]

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from cabstand.cleaning.trips import clean_trips
 from cabstand.marts.summaries import compute_marts
 from cabstand.quality import plausibility, volume
+from cabstand.quality.clocks import clock_shifts
 from cabstand.quality.raw_audits import source_freshness
-from cabstand.quality.suite import quality_report, violations
+from cabstand.quality.suite import all_violations, quality_report, violations
 from cabstand.rules import CleaningRules
+from cabstand.schemas import DAILY_SUMMARY
 from cabstand.session import materialize, small_frame
 from tests.rows import FIRST_LOAD, MONDAY, raw_frame, trip, values
 
@@ -52,9 +54,9 @@ def test_all_checks_fail_on_damaged_tables(damaged):
 
 
 def test_violating_rows_are_as_many_as_reported(damaged):
-    table = damaged["clean_trips"]
-    for line in quality_report({"clean_trips": table}).collect():
-        assert violations("clean_trips", line.check_name, table).count() == line.failures
+    listed = all_violations(damaged).groupBy("model", "check_name").count()
+    reported = values(quality_report(damaged), "model", "check_name", "failures")
+    assert values(listed, *listed.columns) == reported
 
 
 def test_unknown_check_is_refused(healthy):
@@ -70,10 +72,11 @@ def test_month_that_lacks_one_side_is_no_violation(healthy):
 
 def test_tips_that_average_exactly_the_floor_pass(spark):
     # Added as doubles in this order, these come to a hair under 45.
-    days = [(datetime(2024, 1, 1), "Manhattan", rate) for rate in (16.08, 16.33, 12.59)]
-    schema = {"pickup_month": "timestamp_ntz", "pickup_borough": "string", "avg_tip_pct_card": "double"}
-    judged = plausibility.card_tip_floor(small_frame(spark, days, schema))
-    assert values(judged, "monthly_avg_tip_pct", "is_violation") == [(15.0, False)]
+    days = [(datetime(2024, 1, 1), "Manhattan", rate) for rate in (16.0, 16.13, 12.87)]
+    columns = ("pickup_month", "pickup_borough", "avg_tip_pct_card")
+    schema = {name: DAILY_SUMMARY[name] for name in columns}
+    months = plausibility.card_tip_floor(small_frame(spark, days, schema))
+    assert values(months, "monthly_avg_tip_pct", "is_violation") == [(15.0, False)]
 
 
 def test_freshness_warns_only_beyond_the_limit_or_without_loads(spark):
@@ -96,3 +99,13 @@ def test_gaps_are_the_runs_of_low_days(spark):
         (date(2024, 1, 4), date(2024, 1, 6), 3, 2, 8),
     ]
     assert volume.daily_volume(dates, floor=8).where("is_violation").count() == 5
+
+
+def test_month_with_shifted_clocks_is_found_with_its_shift(spark):
+    usual_hours = [7] * 10 + [8] * 40 + [12] * 5 + [18] * 25 + [22] * 10
+    shifts = {1: 0, 2: 5, 3: 0, 4: 0, 5: -1, 6: 0}
+    rows = [(date(2024, m, 1), (hour + shifts[m]) % 24) for m in shifts for hour in usual_hours]
+    found = clock_shifts(small_frame(spark, rows, {"pickup_month": "date", "pickup_hour": "int"}))
+    assert values(found, "pickup_month", "hours_ahead", "is_violation") == [
+        (date(2024, month, 1), shift, shift != 0) for month, shift in shifts.items()
+    ]

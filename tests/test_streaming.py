@@ -51,9 +51,10 @@ def send_twice(send, monkeypatch):
             process(batch, batch_id)
             raise RuntimeError("planned stop")
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="planned"):
+        with monkeypatch.context() as patch:
             patch.setattr(job, "process", process_and_stop)
-            send(job, *rows)
+            with pytest.raises(StreamingQueryException, match="planned stop"):
+                send(job, *rows)
         return send(job)
 
     return send_twice
@@ -65,7 +66,8 @@ def test_watcher_loads_each_arriving_month_once(warehouse, tmp_path):
     watcher = LandingWatcher(warehouse, str(folder))
     watcher.catch_up(watcher.arrivals())
 
-    deliver(folder, "2024-01", trip(passenger_count=3), layout=TRIP_RECORD | {"passenger_count": "int"})
+    old_layout = TRIP_RECORD | {"passenger_count": "int"}
+    deliver(folder, "2024-01", trip(passenger_count=3), layout=old_layout)
     os.utime(folder / "yellow_tripdata_2024-01.parquet", (1e9, 1e9))
     (folder / "notes.txt").write_text("not a monthly file")
     for _ in range(2):
@@ -95,7 +97,7 @@ def test_newest_load_wins_whenever_it_arrives(spark, zones, location, send, send
     assert values(stored, "vendor_id", "tip_amount") == [(None, 4.0), (1, 5.0)]
 
 
-def test_daily_table_equals_the_batch_table_after_every_batch(spark, zones, location, send, send_twice):
+def test_daily_table_is_right_after_every_batch(spark, zones, location, send, send_twice):
     job = upserts.DailySummary(spark, location, zones)
     first = [trip(), trip(MONDAY + timedelta(days=1)), trip(MONDAY + timedelta(days=300))]
     second = [trip(_loaded_at=SECOND_LOAD, total_amount=30.0), trip(after(5))]
@@ -118,7 +120,8 @@ def test_trip_counts_once_in_each_of_its_four_windows(spark, zones, location, se
 
 
 def test_late_pickup_joins_two_spells_across_a_month_end(spark, location, send, send_twice):
-    first, bridge, last = (datetime(2024, 1, 31, 23, 20) + timedelta(minutes=m) for m in (0, 30, 60))
+    first = datetime(2024, 1, 31, 23, 20)
+    bridge, last = first + timedelta(minutes=30), first + timedelta(minutes=60)
     apart = last + timedelta(minutes=30, microseconds=1)
     job = upserts.ZoneSpells(spark, location)
     assert send(job, trip(first), trip(last), trip(apart), trip(pulocationid=None)).count() == 3
