@@ -1,5 +1,6 @@
 """The eight rules that a raw row must pass to count as a trip."""
 
+from collections.abc import Collection
 from datetime import date
 from functools import reduce
 from operator import and_
@@ -7,7 +8,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.functions.clock import minutes_between, wall_clock
+from cabstand.functions.clock import minutes_between, on_dates, wall_clock
 from cabstand.functions.metrics import kilometres
 from cabstand.functions.reuse import built_once
 from cabstand.rules import DEFAULT_RULES, CleaningRules
@@ -54,6 +55,11 @@ def pickup_dates(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> set[da
     return {day for (day,) in dates.collect()}
 
 
+def pickups_on(raw: DataFrame, dates: Collection[date]) -> DataFrame:
+    """The raw rows with a pickup on one of `dates`."""
+    return raw.withColumn("_date", F.to_date(PICKUP)).where(on_dates("_date", dates)).drop("_date")
+
+
 def rejected_trips(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The other raw rows, each with the comma-separated names of its `failed_rules`."""
     invalid = raw.where(~is_valid(rules).eqNullSafe(True))

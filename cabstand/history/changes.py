@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabstand.cleaning.validity import is_valid, valid_trips
+from cabstand.cleaning.validity import is_valid, pickup_dates, pickups_on, valid_trips
 from cabstand.cleaning.versions import GROUPING_KEY, PRECEDENCE, winning_version
 from cabstand.cleaning.zones import ZONE_ATTRIBUTES, attach_zone, trip_ends
 from cabstand.functions.clock import wall_clock
@@ -87,8 +87,10 @@ def daily_restatements(
 ) -> DataFrame:
     """The daily trips and revenue per borough, as known before `cut_off`, that changed since."""
     known = F.col("_loaded_at") < wall_clock(cut_off)
+    # Only a date with rows from both sides of the cut-off can have been restated.
+    dates = pickup_dates(raw.where(known), rules) & pickup_dates(raw.where(~known), rules)
     trips = (
-        valid_trips(raw, rules)
+        valid_trips(pickups_on(raw, dates), rules)
         .groupBy(*GROUPING_KEY)
         .agg(
             winning_version(known, ["total_amount"])["total_amount"].alias("then"),

@@ -112,16 +112,14 @@ def score_rows(
         spread = F.greatest(norm["spread"], F.lit(aspect.least_spread))
         deviations[f"{name}_deviation"] = (F.col(name) - norm["usual"]) / spread
 
-    sizes = {name: F.zeroifnull(F.abs(f"{name}_deviation")) for name in _ASPECTS}
-    largest = F.greatest(
-        *(F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in sizes.items())
-    )
+    sizes = F.array(*(F.zeroifnull(F.abs(deviation)) for deviation in deviations))
+    score = F.sqrt(F.aggregate(sizes, F.lit(0.0), lambda squares, size: squares + size * size))
+    largest = F.lit(list(_ASPECTS))[F.array_position(sizes, F.array_max(sizes)) - 1]
     return (
         rows.withColumns(deviations)
-        .select(*raw.columns, *deviations)
-        .withColumn("anomaly_score", F.sqrt(sum(size * size for size in sizes.values())))
+        .select(*raw.columns, *deviations, score.alias("anomaly_score"))
         .withColumn("is_anomaly", F.col("anomaly_score") > threshold)
-        .withColumn("main_cause", F.when(F.col("is_anomaly"), largest["name"]))
+        .withColumn("main_cause", F.when(F.col("is_anomaly"), largest))
     )
 
 
@@ -139,14 +137,15 @@ def _describe(raw: DataFrame, zones: DataFrame) -> DataFrame:
         rows = attach_zone(rows, zones, end)
     parts = F.col("fare_amount") + sum(F.zeroifnull(name) for name in ("tip_amount", *FEES))
     aspects = {
-        "distance": _signed_log(kilometres(F.col("trip_distance"))),
+        # In hundreds of metres, which puts no distance at all well apart from a short hop.
+        "distance": _signed_log(kilometres(F.col("trip_distance")) * 10),
         "duration": _signed_log((F.unix_timestamp(DROPOFF) - F.unix_timestamp(PICKUP)) / 60),
         "fare": _signed_log(F.col("fare_amount")),
         "tip": _signed_log(F.col("tip_amount")),
         "total": _signed_log(F.col("total_amount")) - _signed_log(parts),
     }
     contexts = {
-        "distance_band": F.floor(F.col("distance") * 8),
+        "distance_band": F.floor(F.col("distance") * 6),
         "fare_band": F.floor(F.col("fare") * 4),
         "time_of_day": time_of_day(F.hour(PICKUP)),
         "is_weekend": is_weekend(F.col(PICKUP)),

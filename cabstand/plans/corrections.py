@@ -10,16 +10,11 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.cleaning.validity import pickup_dates
+from cabstand.cleaning.validity import pickup_dates, pickups_on
 from cabstand.functions.clock import wall_clock
 from cabstand.functions.file_names import from_month
 from cabstand.history.changes import rollback_changes, zone_changes
-from cabstand.plans.incremental import (
-    clear_vacated,
-    has_derived_tables,
-    pickups_on,
-    refresh_derived,
-)
+from cabstand.plans.incremental import clear_vacated, has_derived_tables, refresh_derived
 from cabstand.plans.ingest import load_zones
 from cabstand.session import materialize
 from cabstand.sources.landing import Landing

@@ -10,7 +10,6 @@ from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cabstand.cleaning.trips import clean_trips
 from cabstand.cleaning.validity import pickup_dates
@@ -20,17 +19,11 @@ from cabstand.marts import summaries
 from cabstand.marts.totals import zone_totals
 from cabstand.months import days_of, months_of
 from cabstand.plans.build import rebuild_zone_table
-from cabstand.schemas import PICKUP
 from cabstand.session import run_together
 from cabstand.sources.tables import RowsForDates
 from cabstand.sources.warehouse import Warehouse
 
 
-def pickups_on(raw: DataFrame, dates: Collection[date]) -> DataFrame:
-    """The raw rows with a pickup on one of `dates`."""
-    return raw.withColumn("_date", F.to_date(PICKUP)).where(on_dates("_date", dates)).drop("_date")
-
-
 def store_clean_trips(warehouse: Warehouse) -> None:
     """Store the whole clean layer by pickup date. Later loads then keep it current."""
     raw, zones = warehouse.raw.read(), warehouse.zones.read()

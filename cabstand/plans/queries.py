@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.cleaning.validity import pickup_dates
+from cabstand.cleaning.validity import pickup_dates, pickups_on
 from cabstand.history.loads import billed_per_file
 from cabstand.marts.summaries import MARTS
 from cabstand.months import month_range
@@ -138,7 +138,7 @@ def incremental_marts(
     raw, zones = data.raw_trips(), data.zones()
     build.build(warehouse, raw, zones, set(MARTS) - set(incremental.stored_marts(warehouse)))
     arrived = data.landing().read_as_raw([month], loaded_at)
-    raw_on = partial(incremental.pickups_on, raw.unionByName(arrived))
+    raw_on = partial(pickups_on, raw.unionByName(arrived))
     incremental.refresh_marts(warehouse, raw_on, zones, pickup_dates(arrived))
     return build.read_model(warehouse, "hourly_patterns")
 

@@ -4,13 +4,17 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabstand.cleaning.trips import CLEAN_VIEW, clean_trips
-from cabstand.marts.summaries import compute_marts
+from cabstand.functions.keys import present
+from cabstand.marts.summaries import MARTS, compute_marts
+from cabstand.plans.build import build
 from cabstand.quality import clocks, plausibility, raw_audits, suite, trip_audits, volume
 from cabstand.schedule import scheduled_run
-from cabstand.schemas import ROUTE
+from cabstand.schemas import DAILY_SUMMARY, HOURLY_PATTERNS, RAW_KEY, ROUTE, Schema
 from cabstand.sources.dataset import Dataset
+from cabstand.sources.warehouse import Warehouse
 
 _FRESHNESS_CHECKS = tuple(scheduled_run(date(2026, month, 1)) for month in (2, 3, 4))
 
@@ -34,8 +38,10 @@ def source_freshness(
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean trips that lack a required value, and which value it is."""
-    trips = Dataset(spark, data_dir).clean_trips(*suite.REQUIRED_TRIP_COLUMNS)
-    return trip_audits.missing_values(trips)
+    # Loading and the validity rules vouch for every required value outside the trip key, so only
+    # rows with an incomplete key need to be de-duplicated.
+    suspects = Dataset(spark, data_dir).raw_trips().where(~present(*RAW_KEY))
+    return trip_audits.missing_values(clean_trips(suspects, None, suite.REQUIRED_TRIP_COLUMNS))
 
 
 def check_unique_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,17 +61,20 @@ def check_negative_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_rush_hour_busier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, whether weekday rush hours are busier than other weekday hours."""
-    return plausibility.rush_hour_busier(Dataset(spark, data_dir).mart("hourly_patterns"))
+    hours = ("pickup_hour", "is_rush_hour", "is_weekend")
+    return plausibility.rush_hour_busier(_trip_counts(spark, data_dir, HOURLY_PATTERNS, *hours))
 
 
 def check_busiest_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, whether the leading borough has more pickups than any other."""
-    return plausibility.busiest_borough(Dataset(spark, data_dir).mart("daily_summary"))
+    boroughs = _trip_counts(spark, data_dir, DAILY_SUMMARY, "pickup_borough")
+    return plausibility.busiest_borough(boroughs)
 
 
 def check_weekday_exceeds_weekend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, whether weekdays have more trips than weekends."""
-    return plausibility.weekday_exceeds_weekend(Dataset(spark, data_dir).mart("daily_summary"))
+    days = _trip_counts(spark, data_dir, DAILY_SUMMARY, "is_weekend")
+    return plausibility.weekday_exceeds_weekend(days)
 
 
 def check_card_tip_floor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,13 +131,22 @@ def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_audits.route_fare_outliers(Dataset(spark, data_dir).raw_trips())
 
 
-def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each summary table adds up to the trips and passengers of the clean layer."""
+def mart_reconciliation(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Whether each summary table, once built, has the trips and passengers of the clean layer."""
     data = Dataset(spark, data_dir)
-    marts = compute_marts(data.raw_trips(), data.zones())
+    marts = build(Warehouse(spark, location), data.raw_trips(), data.zones(), MARTS)
     return trip_audits.mart_reconciliation(data.clean_trips("passenger_count"), marts)
 
 
 def _models(data: Dataset) -> dict[str, DataFrame]:
     raw, zones = data.raw_trips(), data.zones()
     return {CLEAN_VIEW: clean_trips(raw, zones), **compute_marts(raw, zones)}
+
+
+def _trip_counts(spark: SparkSession, data_dir: str, mart: Schema, *columns: str) -> DataFrame:
+    """A summary table's `total_trips` per month and `columns`, which takes only the trip keys."""
+    month = F.col("pickup_month").cast(mart["pickup_month"]).alias("pickup_month")
+    trips = Dataset(spark, data_dir).clean_trips("pickup_month", *columns)
+    return trips.groupBy(month, *columns).agg(F.count("*").alias("total_trips"))
