@@ -215,7 +215,7 @@ def _parser() -> argparse.ArgumentParser:
     add("freshness", _freshness, *stored, "--run-at")
     add("reload", _reload, *loading).add_argument("month", **month)
     add("rollback", _rollback, *stored, "--output").add_argument("loaded_at", **time)
-    command = add("watch", _watch, *loading)
+    command = add("watch", _watch, *stored, "--landing")
     command.add_argument("--every", help='such as "10 minutes"; default: catch up and stop')
     command = add("query", _query, "--output")
     command.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))

@@ -20,6 +20,7 @@ from cabstand.cleaning.validity import valid_trips
 from cabstand.functions.clock import MICROS_PER_SECOND, epoch_micros, seconds, slot_of
 from cabstand.operators.components import connected_components
 from cabstand.operators.dedup import without_loners
+from cabstand.operators.joins import join_aggregate
 from cabstand.rules import DEFAULT_RULES, CleaningRules
 from cabstand.schemas import CLEAN_KEY, RAW_KEY, ROUTE
 from cabstand.session import materialize
@@ -58,7 +59,7 @@ def near_duplicate_groups(
     )
     first = F.col("first")
     return (
-        grouped.join(groups, "group")
+        join_aggregate(grouped, groups, "group")
         .select("*", "ride.*", "times.*")
         .select(
             *CLEAN_KEY,

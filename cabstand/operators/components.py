@@ -7,6 +7,7 @@ number of passes grows with the logarithm of a component's size, and edges never
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabstand.operators.joins import join_aggregate
 from cabstand.session import materialize
 
 
@@ -30,14 +31,14 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every edge past its lesser end, at that end's own least neighbour."""
     onward = _least_neighbours(edges).withColumnRenamed("node", "lesser")
-    joined = edges.join(onward, "lesser", "left")
+    joined = join_aggregate(edges, onward, "lesser", "left")
     return joined.select("node", F.coalesce("least", "lesser").alias("lesser"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node, and all its lesser neighbours, to the least of them."""
     moved = F.when(F.col("lesser") == F.col("least"), F.col("node")).otherwise(F.col("lesser"))
-    joined = edges.join(_least_neighbours(edges), "node")
+    joined = join_aggregate(edges, _least_neighbours(edges), "node")
     return joined.select(moved.alias("node"), F.col("least").alias("lesser")).distinct()
 
 

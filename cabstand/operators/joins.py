@@ -21,6 +21,17 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def join_aggregate(
+    rows: DataFrame, aggregate: DataFrame, key: str, how: str = "inner"
+) -> DataFrame:
+    """Join rows, of which one key may hold a great many, to an aggregate by that key.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. An aggregate would
+    be joined where it lies, and all rows of a hot key sent to one task, so it is shuffled anew.
+    """
+    return rows.join(aggregate.hint("rebalance"), key, how)
+
+
 def join_as_of(
     events: DataFrame,
     readings: DataFrame,

@@ -39,6 +39,7 @@ def newest_load(raw: DataFrame) -> datetime | None:
 
 def rollback_load(warehouse: Warehouse, loaded_at: datetime) -> DataFrame:
     """Undo one load, and return the trips that this deleted or restored to an older version."""
+    warehouse.raw.recover()
     in_load = F.col("_loaded_at") == wall_clock(loaded_at)
     dates = pickup_dates(warehouse.raw.read().where(in_load), warehouse.rules)
     changes = rollback_changes(warehouse.raw.read_dates(dates), in_load, warehouse.rules)

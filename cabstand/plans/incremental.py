@@ -53,12 +53,7 @@ def has_derived_tables(warehouse: Warehouse) -> bool:
 
 def stored_marts(warehouse: Warehouse) -> list[str]:
     """The summary tables that have been built."""
-    tables = {
-        "daily_summary": warehouse.daily,
-        "hourly_patterns": warehouse.hourly,
-        "zone_analysis": warehouse.zone_totals,
-    }
-    return [mart for mart, table in tables.items() if table.exists()]
+    return [mart for mart, table in warehouse.by_month.items() if table.exists()]
 
 
 def refresh_derived(warehouse: Warehouse, raw_on: RowsForDates, dates: Collection[date]) -> None:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from cabstand.cleaning.validity import pickup_dates, pickups_on
 from cabstand.history.loads import billed_per_file
-from cabstand.marts.summaries import MARTS
 from cabstand.months import month_range
 from cabstand.plans import build, corrections, incremental, ingest
 from cabstand.schedule import CURRENT_RUN
@@ -119,7 +118,7 @@ def incremental_clean_trips(
     """Upsert all delivered files into the stored clean table, date by date, and return it."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse(spark, location).adopt(data.raw_trips(), data.zones())
-    if not warehouse.clean.exists():
+    if not warehouse.clean.is_built():
         incremental.store_clean_trips(warehouse)
     landing = data.landing()
     incremental.apply_load(warehouse, landing.read_as_raw(landing.months, loaded_at), loaded_at)
@@ -136,7 +135,8 @@ def incremental_marts(
     """Merge a new month's file into the stored summary tables, and return the hourly one."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, location)
     raw, zones = data.raw_trips(), data.zones()
-    build.build(warehouse, raw, zones, set(MARTS) - set(incremental.stored_marts(warehouse)))
+    unbuilt = [mart for mart, table in warehouse.by_month.items() if not table.is_built()]
+    build.build(warehouse, raw, zones, unbuilt)
     arrived = data.landing().read_as_raw([month], loaded_at)
     raw_on = partial(pickups_on, raw.unionByName(arrived))
     incremental.refresh_marts(warehouse, raw_on, zones, pickup_dates(arrived))
@@ -161,7 +161,7 @@ def rollback_load(spark: SparkSession, data_dir: str, location: str | None = Non
     """Undo the folder's newest load in stored copies, and return the trips deleted or restored."""
     raw = Dataset(spark, data_dir).raw_trips()
     warehouse = Warehouse(spark, location).adopt(raw)
-    if not warehouse.latest.exists():
+    if not warehouse.latest.is_built():
         incremental.store_latest_trips(warehouse)
     return corrections.rollback_load(warehouse, corrections.newest_load(raw) or datetime.min)
 

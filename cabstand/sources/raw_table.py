@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from cabstand.functions.clock import on_dates, wall_clock
 from cabstand.functions.file_names import months_named
 from cabstand.schemas import PICKUP, RAW_TRIPS
-from cabstand.session import materialize
-from cabstand.sources.tables import PartitionedTable
+from cabstand.session import small_frame
+from cabstand.sources.tables import PartitionedTable, Table
 
 _NO_MONTH = "other"
 
@@ -31,6 +31,7 @@ class RawTable(PartitionedTable):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, RAW_TRIPS)
+        self._saved = Table(spark, f"{path}_saved", RAW_TRIPS)
 
     def _lay_out(self, rows: DataFrame) -> DataFrame:
         named = F.array_join(months_named(F.col("_source_file")), "_")
@@ -47,9 +48,9 @@ class RawTable(PartitionedTable):
 
     def adopt(self, history: DataFrame) -> None:
         """Take over raw rows that were loaded elsewhere, except for files that are here already."""
-        stored = self.partitions()
-        missing = self._lay_out(history).where(~F.col("file_months").isin(*stored))
-        self.replace_partitions(missing if stored else history)
+        if stored := self.partitions():
+            history = self._lay_out(history).where(~F.col("file_months").isin(*stored))
+        self.replace_partitions(history)
 
     def loaded_months(self, months: Collection[date]) -> set[date]:
         """Those of `months` whose file name occurs in the source of some stored row."""
@@ -94,11 +95,21 @@ class RawTable(PartitionedTable):
         )
         shared = [partition.file_months for partition in touched if not partition.alone]
         if shared:
-            # These rows exist nowhere else, so they are copied before their files are swapped.
-            others = stored.where(F.col("file_months").isin(shared) & ~in_load)
-            self.replace_partitions(materialize(others, "kept-raw-rows"))
+            # These rows exist nowhere else, so they are saved before their files are swapped.
+            self._saved.replace(self._read_partitions(shared).where(~in_load))
+            self.replace_partitions(self._saved.read())
+            self._release_saved()
         self.empty_partitions(partition.file_months for partition in touched if partition.alone)
 
+    def recover(self) -> None:
+        """Put back any partition that a stop in the middle of `delete_load` has left missing."""
+        if self._saved.exists() and not self._saved.read().isEmpty():
+            self.adopt(self._saved.read())
+            self._release_saved()
+
+    def _release_saved(self) -> None:
+        self._saved.replace(small_frame(self.spark, [], self.schema))
+
     def _append(self, laid_out: DataFrame) -> None:
         laid_out.write.parquet(self.path, mode="append", partitionBy=self.partition_column)
 

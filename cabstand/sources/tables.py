@@ -2,6 +2,7 @@
 
 A table expects one writer at a time. Replacing partitions stages the new files and swaps them in
 when the job has succeeded, so a job that fails or is stopped while writing changes nothing.
+Replacing a whole table clears it first, so a job that is stopped then must be run again.
 """
 
 import uuid
@@ -21,6 +22,10 @@ from cabstand.sources.folders import list_names
 # Works out the rows that a table should hold for the given dates.
 RowsForDates = Callable[[Collection[date]], DataFrame]
 
+# Spark writes the marker last in a commit, and its readers ignore hidden names.
+_MARKER = "_SUCCESS"
+_HIDDEN = ("_", ".")
+
 _MONTH_WRITERS = 8
 
 
@@ -33,20 +38,33 @@ class Table:
         self.schema = schema
 
     def exists(self) -> bool:
-        """Whether a write has been committed. Leftovers of an unfinished one do not count."""
+        """Whether anything has been committed. Leftovers of an unfinished write do not count."""
         names = list_names(self.spark, self.path)
-        return any(name == "_SUCCESS" or not name.startswith(("_", ".")) for name in names)
+        return any(name == _MARKER or not name.startswith(_HIDDEN) for name in names)
+
+    def is_built(self) -> bool:
+        """Whether `replace` has run to its very end, so that the table can be built upon."""
+        return _MARKER in list_names(self.spark, self.path)
 
     def read(self) -> DataFrame:
         """The rows stored now. Read again after a write: the list of files is taken here."""
+        if not self.exists():
+            raise FileNotFoundError(f"no table has been stored at {self.path}")
         reader = self.spark.read.schema(ddl(self.schema)) if self.schema else self.spark.read
         return reader.parquet(self.path)
 
     def replace(self, rows: DataFrame) -> "Table":
         """Make `rows` the whole content of the table, and return the table."""
+        self._refuse_foreign_files("part-")
         rows.write.parquet(self.path, mode="overwrite")
         return Table(self.spark, self.path, dict(rows.dtypes))
 
+    def _refuse_foreign_files(self, own_prefix: str) -> None:
+        """Keep a mistaken location from costing files that are no part of this table."""
+        for name in list_names(self.spark, self.path):
+            if not name.startswith((own_prefix, *_HIDDEN)):
+                raise ValueError(f"{self.path} holds {name}, so it is not replaced as a table")
+
 
 class PartitionedTable(Table, ABC):
     """A table whose partitions can be replaced one by one. It is empty until first written."""
@@ -77,6 +95,7 @@ class PartitionedTable(Table, ABC):
         return self.scan().select(*self.schema)
 
     def replace(self, rows: DataFrame) -> "PartitionedTable":
+        self._refuse_foreign_files(f"{self.partition_column}=")
         self._write(rows, "static")
         return self
 

@@ -46,6 +46,12 @@ class Warehouse:
         )
         self.zone_totals = TableByMonth(spark, f"{final}/zone_totals", ZONE_TOTALS, "pickup_month")
         self.zone_analysis = Table(spark, f"{final}/zone_analysis", schemas.ZONE_ANALYSIS)
+        # For each summary table, the table that holds it, or its totals, month by month.
+        self.by_month = {
+            "daily_summary": self.daily,
+            "hourly_patterns": self.hourly,
+            "zone_analysis": self.zone_totals,
+        }
 
     def report(self, name: str) -> Table:
         """The table in which the result of a further job is kept."""

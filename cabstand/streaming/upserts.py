@@ -29,15 +29,8 @@ class UpsertByDate(StreamJob):
     # The raw columns that `compute` needs, which are the ones journaled.
     columns: Collection[str] = tuple(RAW_TRIPS)
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        zones: DataFrame | None = None,
-        rules: CleaningRules = DEFAULT_RULES,
-    ):
+    def __init__(self, spark: SparkSession, location: str, rules: CleaningRules = DEFAULT_RULES):
         super().__init__(spark, location)
-        self.zones = zones
         self.rules = rules
         journaled = {name: RAW_TRIPS[name] for name in self.columns}
         self.journal = TripJournal(spark, f"{self.location}/journal", journaled)
@@ -63,7 +56,21 @@ class UpsertByDate(StreamJob):
         return self.table.read()
 
 
-class CleanTrips(UpsertByDate):
+class UpsertWithZones(UpsertByDate):
+    """A job that also looks up zones. A date keeps the names it had when it was last refreshed."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        zones: DataFrame,
+        rules: CleaningRules = DEFAULT_RULES,
+    ):
+        super().__init__(spark, location, rules)
+        self.zones = zones
+
+
+class CleanTrips(UpsertWithZones):
     """The clean layer, in which the newest load of a trip wins whenever it arrives."""
 
     def open_table(self, path: str) -> TableByDate:
@@ -73,7 +80,7 @@ class CleanTrips(UpsertByDate):
         return clean_trips(valid, self.zones, rules=self.rules)
 
 
-class DailySummary(UpsertByDate):
+class DailySummary(UpsertWithZones):
     """The daily table, in which a correction takes back what the older version had added."""
 
     def open_table(self, path: str) -> TableByMonth:
@@ -83,7 +90,7 @@ class DailySummary(UpsertByDate):
         return compute_marts(valid, self.zones, ["daily_summary"], self.rules)["daily_summary"]
 
 
-class DemandWindows(UpsertByDate):
+class DemandWindows(UpsertWithZones):
     """Trips and fares per borough in sliding windows of pickup time.
 
     The table holds totals per slide. Windows are put together from those on reading, so that a trip

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cabstand.catalog import QUERIES
+from cabstand.operators.joins import join_aggregate
 from cabstand.schemas import RAW_KEY
 from cabstand.session import CHECKPOINT_DIR, materialize, shared_folder
 from cabstand.sources.dataset import Dataset
@@ -37,13 +38,10 @@ def test_clean_layer_takes_one_shuffle_and_thins_out_copies_before_it(spark, sma
     assert "GreaterThanOrEqual(fare_amount,0.0)" in plan
 
 
-def test_clean_layer_generates_no_method_too_long_for_the_jvm_to_compile(spark, small_dir):
-    # Beyond 8,000 bytes a method is only ever interpreted, which triples the layer's cost.
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        code = plan_of(QUERIES["clean_trips"](spark, small_dir), "codegen")
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
+def test_clean_layer_generates_no_method_too_long_to_compile(spark, small_dir, configure):
+    # The JVM only ever interprets a method of over 8,000 bytes, which triples the layer's cost.
+    configure("spark.sql.adaptive.enabled", "false")
+    code = plan_of(QUERIES["clean_trips"](spark, small_dir), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= 8_000
 
 
@@ -76,15 +74,23 @@ def test_report_reads_the_trips_once_without_python_or_all_pairs(spark, small_di
 
 
 @pytest.mark.parametrize("name", ["trip_zones", "trip_weather"])
-def test_lookups_too_large_to_broadcast_are_shuffled(spark, awkward_dir, name):
+def test_lookups_too_large_to_broadcast_are_shuffled(spark, awkward_dir, configure, name):
     broadcast = QUERIES[name](spark, awkward_dir).toArrow()
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
-    try:
-        shuffled = QUERIES[name](spark, awkward_dir)
-        assert "Broadcast" not in plan_of(shuffled)
-        assert_same_rows(shuffled, broadcast)
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    configure("spark.sql.autoBroadcastJoinThreshold", "1")
+    shuffled = QUERIES[name](spark, awkward_dir)
+    assert "Broadcast" not in plan_of(shuffled)
+    assert_same_rows(shuffled, broadcast)
+
+
+def test_hot_key_is_split_over_tasks_when_joined_to_its_aggregate(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = spark.range(40_000, numPartitions=8).selectExpr("id", "if(id % 10 = 0, id, -1) AS key")
+    joined = join_aggregate(rows, rows.groupBy("key").count(), "key")
+    placed = joined.selectExpr("*", "spark_partition_id() AS task").toArrow().to_pandas()
+    assert len(placed) == 40_000
+    assert placed["task"][placed["count"] == 36_000].nunique() > 1
 
 
 def test_raw_files_are_sorted_by_date_and_date_filters_reach_them(spark, small_dir, warehouse):

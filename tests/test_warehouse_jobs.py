@@ -1,6 +1,7 @@
 """Builds, incremental refreshes and corrections: what they store, and what they leave alone."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -61,17 +62,24 @@ def assert_equals_a_full_rebuild(warehouse):
         assert_same_rows(build.read_model(warehouse, name), table, tolerance=0)
 
 
-def test_rebuild_of_one_model_leaves_no_old_rows_and_touches_no_other(spark, filled, zones):
+def test_rebuild_of_a_model_leaves_no_old_rows_and_spares_others(spark, filled, zones, configure):
     hourly_before = data_files(filled.hourly.path)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        built = build.build(filled, raw_frame(spark, trip()), zones, ["daily_summary"])
-    finally:
-        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    configure("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    built = build.build(filled, raw_frame(spark, trip()), zones, ["daily_summary"])
     assert values(built["daily_summary"], "pickup_date") == [date(2024, 1, 8)]
     assert data_files(filled.hourly.path) == hourly_before
 
 
+@pytest.mark.parametrize("model", ["daily_summary", "zone_analysis"])
+def test_folder_with_other_files_is_never_replaced(spark, warehouse, zones, model):
+    notes = Path(warehouse.location, "final", model, "notes.txt")
+    notes.parent.mkdir(parents=True)
+    notes.write_text("no part of the table")
+    with pytest.raises(ValueError, match="notes.txt"):
+        build.build(warehouse, raw_frame(spark, trip()), zones, [model])
+    assert notes.exists()
+
+
 def test_unknown_model_is_refused(spark, warehouse, zones):
     with pytest.raises(ValueError, match="weekly"):
         build.build(warehouse, raw_frame(spark), zones, ["weekly"])
@@ -103,6 +111,7 @@ def test_load_rewrites_only_the_dates_and_months_it_touches(spark, filled):
     assert incremental.apply_load(filled, load, THIRD_LOAD) == {date(2024, 1, 8), date(2024, 3, 1)}
 
     assert_equals_a_full_rebuild(filled)
+    assert all(table.is_built() for table in tables)
     unwritten = [
         sorted(name.split("/")[0] for name, _ in files.items() & data_files(table.path).items())
         for table, files in zip(tables, before)
@@ -146,6 +155,21 @@ def test_rollback_of_a_repeated_load_keeps_the_files_first_load(spark, warehouse
     corrections.rollback_load(warehouse, SECOND_LOAD)
     assert values(warehouse.raw.read(), "_loaded_at") == [FIRST_LOAD]
 
+    for undone in (FIRST_LOAD, SECOND_LOAD):
+        corrections.rollback_load(warehouse, undone)
+    assert warehouse.raw.read().isEmpty()
+
+
+def test_rollback_stopped_while_swapping_a_shared_month_loses_no_row(spark, warehouse, monkeypatch):
+    raw = warehouse.adopt(raw_frame(spark, trip(), trip(_loaded_at=SECOND_LOAD))).raw
+    with monkeypatch.context() as patch, pytest.raises(PlannedStop):
+        patch.setattr(raw, "replace_partitions", lambda _: stop(raw.empty_partitions(["2024-01"])))
+        corrections.rollback_load(warehouse, SECOND_LOAD)
+    assert raw.read().isEmpty()
+
+    corrections.rollback_load(warehouse, SECOND_LOAD)
+    assert values(raw.read(), "_loaded_at") == [FIRST_LOAD]
+
 
 def test_reissue_replaces_its_files_rows_everywhere(spark, filled, tmp_path):
     deliver(tmp_path / "landing", "2024-02", trip(datetime(2024, 2, 6, 9)))
