@@ -1,16 +1,30 @@
 """What each source file brought into the raw table."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.cleaning.validity import is_valid
 from cabstand.functions.clock import month_of
-from cabstand.functions.file_names import file_month
+from cabstand.functions.file_names import file_month, from_month
 from cabstand.functions.numbers import to_cents
 from cabstand.rules import DEFAULT_RULES, CleaningRules
 from cabstand.schemas import PICKUP
 
 
+def rows_from_month(raw: DataFrame, month: date) -> DataFrame:
+    """The raw rows that came from a month's file, under whatever path and case it was loaded.
+
+    Parquet cannot skip on a substring. The names are looked up first, from that one column, so that
+    the full rows are read only where a name in their range occurs.
+    """
+    source = F.col("_source_file")
+    matching = raw.where(from_month(source, month))
+    first, last = matching.agg(F.min(source), F.max(source)).first()
+    return matching.where(source.between(first, last))
+
+
 def load_report(raw: DataFrame) -> DataFrame:
     """Per source file, its month, its rows, and how often and when it was loaded."""
     return raw.groupBy("_source_file").agg(

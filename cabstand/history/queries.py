@@ -3,9 +3,7 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cabstand.functions.file_names import from_month
 from cabstand.history import changes, loads, resends
 from cabstand.sources.dataset import Dataset
 from cabstand.sources.warehouse import Warehouse
@@ -30,7 +28,7 @@ def trip_versions(spark: SparkSession, data_dir: str, location: str | None = Non
 def reissue_diff(spark: SparkSession, data_dir: str, month: date = date(2025, 11, 1)) -> DataFrame:
     """The trips that a month's reissued file adds, removes or changes."""
     data = Dataset(spark, data_dir)
-    loaded = data.raw_trips().where(from_month(F.col("_source_file"), month))
+    loaded = loads.rows_from_month(data.raw_trips(), month)
     return changes.reissue_diff(loaded, data.landing().read_month(month))
 
 

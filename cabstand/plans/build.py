@@ -82,7 +82,8 @@ def run_checks(models: Mapping[str, DataFrame]) -> list[CheckOutcome]:
     rows = evaluate_models(models).select(*CheckOutcome._fields).collect()
     outcomes = sorted(CheckOutcome(*row) for row in rows)
     for model, check_name, failures, status, _ in outcomes:
-        log.info("%s %s: %s, %d failures", model, check_name, status, failures)
+        level = logging.WARNING if failures else logging.INFO
+        log.log(level, "%s %s: %s, %d failures", model, check_name, status, failures)
     return outcomes
 
 

@@ -23,7 +23,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "OFF")
         .config(CHECKPOINT_DIR, str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()
