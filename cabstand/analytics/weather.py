@@ -45,8 +45,8 @@ def weather_demand_impact(
         .otherwise("dry")
     )
     comparable = Window.partitionBy("borough", "hour_of_day", "is_weekend")
-    dry_demand = F.when(F.col("weather") == "dry", F.col("trips") / F.col("hours"))
-    expected = F.sum(F.col("hours") * F.col("baseline"))
+    dry = F.max(F.when(F.col("weather") == "dry", F.struct("trips", "hours"))).over(comparable)
+    expected = F.sum("expected")
     return (
         current_readings(weather)
         .where(F.isnotnull("rain_mm") & F.isnotnull("snow_cm"))
@@ -59,8 +59,8 @@ def weather_demand_impact(
             kind.alias("weather"),
         )
         .agg(F.count("*").alias("hours"), F.sum(F.zeroifnull("count")).alias("trips"))
-        .withColumn("baseline", F.max(dry_demand).over(comparable))
-        .where(F.isnotnull("baseline"))
+        .withColumn("expected", F.col("hours") * dry["trips"] / dry["hours"])
+        .where(F.isnotnull("expected"))
         .groupBy("borough", "weather")
         .agg(
             F.sum("hours").alias("hours"),

@@ -73,15 +73,20 @@ def clean_trips(
     with a `select` afterwards, but naming them here is cheaper: the shuffle carries only the raw
     columns that can affect them, and `zones` is joined only if they need it.
     """
-    needed = set(columns) | _inputs(_LABELS, columns)
-    ends = ends_looked_up(columns)
-    needed |= {f"{end}_location_id" for end in ends}
+    raw_columns = sorted(_inputs(_FROM_RAW, _needed_for(columns)))
+    return _describe(latest_trips(raw, raw_columns, rules), zones, columns)
 
-    trips = latest_trips(raw, sorted(_inputs(_FROM_RAW, needed)), rules)
-    trips = trips.select(*_derive(_FROM_RAW, needed))
-    for end in ends:
-        trips = attach_zone(trips, zones, end)
-    return trips.select("*", *_derive(_LABELS, needed)).select(*columns)
+
+def clean_trips_by_date(
+    raw: DataFrame, zones: DataFrame, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
+    """The whole clean layer, with each date's trips together, ready to be stored by date.
+
+    Rebalancing merges quiet dates into one task and splits a busy date over several. It is done
+    before the derived columns are added, which would double what is shuffled.
+    """
+    latest = latest_trips(raw, rules=rules).withColumn("_day", F.to_date(PICKUP))
+    return _describe(latest.hint("rebalance", "_day"), zones, CLEAN_TRIPS)
 
 
 def ends_looked_up(columns: Collection[str]) -> list[str]:
@@ -99,6 +104,20 @@ def publish_clean_view(
     return trips
 
 
+def _describe(latest: DataFrame, zones: DataFrame | None, columns: Collection[str]) -> DataFrame:
+    needed = _needed_for(columns)
+    trips = latest.select(*_derive(_FROM_RAW, needed))
+    for end in ends_looked_up(columns):
+        trips = attach_zone(trips, zones, end)
+    return trips.select("*", *_derive(_LABELS, needed)).select(*columns)
+
+
+def _needed_for(columns: Collection[str]) -> set[str]:
+    """The clean columns together with those that they are made from."""
+    zone_ids = {f"{end}_location_id" for end in ends_looked_up(columns)}
+    return set(columns) | _inputs(_LABELS, columns) | zone_ids
+
+
 def _inputs(definitions: _Definitions, names: Collection[str]) -> set[str]:
     return {source for name in names if name in definitions for source in definitions[name][1]}
 

@@ -47,6 +47,13 @@ def compute_marts(
     if list(marts) == ["zone_analysis"]:
         # Even alone, this table reads the totals twice: for origins and for destinations.
         totals = materialize(totals, "mart-totals")
+    return marts_from_totals(totals, zones, marts)
+
+
+def marts_from_totals(
+    totals: DataFrame, zones: DataFrame, marts: Collection[str] = MARTS
+) -> dict[str, DataFrame]:
+    """The named summary tables, each in its reading order."""
     builders = {
         "daily_summary": lambda: daily_summary(totals),
         "hourly_patterns": lambda: hourly_patterns(totals).orderBy(*HOURLY_ORDER),

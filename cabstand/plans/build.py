@@ -16,7 +16,7 @@ from cabstand.marts.summaries import MARTS, mart_totals
 from cabstand.marts.totals import zone_totals
 from cabstand.operators.unions import union_all
 from cabstand.plans.ingest import ingest, ingest_months, load_zones
-from cabstand.quality.suite import REPORT_COLUMNS, evaluate_models
+from cabstand.quality.suite import REPORT_COLUMNS, evaluate_models, totals_with_checks
 from cabstand.session import run_together, small_frame
 from cabstand.sources.landing import Landing
 from cabstand.sources.warehouse import Warehouse
@@ -45,9 +45,7 @@ def build(
     if CLEAN_VIEW in models:
         publish_clean_view(raw, zones, warehouse.rules)
     if marts := [mart for mart in MARTS if mart in models]:
-        totals = mart_totals(raw, zones, marts, warehouse.rules)
-        writes = [partial(_replace_mart, warehouse, mart, totals, zones) for mart in marts]
-        run_together(warehouse.spark, writes)
+        _replace_marts(warehouse, marts, mart_totals(raw, zones, marts, warehouse.rules), zones)
     return {model: read_model(warehouse, model) for model in MODELS if model in models}
 
 
@@ -79,12 +77,7 @@ def rebuild_zone_table(warehouse: Warehouse, zones: DataFrame) -> None:
 
 def run_checks(models: Mapping[str, DataFrame]) -> list[CheckOutcome]:
     """Evaluate every check on `models`, and log each outcome."""
-    rows = evaluate_models(models).select(*CheckOutcome._fields).collect()
-    outcomes = sorted(CheckOutcome(*row) for row in rows)
-    for model, check_name, failures, status, _ in outcomes:
-        level = logging.WARNING if failures else logging.INFO
-        log.log(level, "%s %s: %s, %d failures", model, check_name, status, failures)
-    return outcomes
+    return _collect_outcomes(evaluate_models(models))
 
 
 def store_quality_report(warehouse: Warehouse, outcomes: Sequence[CheckOutcome]) -> None:
@@ -115,22 +108,22 @@ def monthly_refresh(
     zones = warehouse.zones.read()
     ingest(warehouse.raw, landing, run_at, last_available_in=uploads)
     raw = warehouse.raw.read()
-    view = build(warehouse, raw, zones, [CLEAN_VIEW])
-    # The checks block nothing here, so the clean layer is checked while the tables are built.
-    on_view, on_marts = run_together(
-        warehouse.spark,
-        [lambda: run_checks(view), lambda: run_checks(build(warehouse, raw, zones, MARTS))],
-    )
-    store_quality_report(warehouse, on_view + on_marts)
-    return on_view + on_marts
+    publish_clean_view(raw, zones, warehouse.rules)
+    # The checks block nothing here, so the trips are checked in the pass that totals them.
+    totals, on_trips = totals_with_checks(raw, zones, warehouse.rules)
+    _replace_marts(warehouse, MARTS, totals, zones)
+    marts = {mart: read_model(warehouse, mart) for mart in MARTS}
+    outcomes = _collect_outcomes(on_trips.unionByName(evaluate_models(marts)))
+    store_quality_report(warehouse, outcomes)
+    return outcomes
 
 
 def set_up(
     warehouse: Warehouse, landing: Landing, zone_csv: DataFrame, run_at: datetime
 ) -> list[CheckOutcome]:
     """Fill a new warehouse from files alone: the lookup, every month, then a checked build."""
+    warehouse.create()
     zones = load_zones(warehouse, zone_csv)
-    warehouse.raw.create_if_absent()
     ingest_months(warehouse.raw, landing, landing.months, run_at)
     return build_with_checks(warehouse, warehouse.raw.read(), zones)
 
@@ -177,11 +170,25 @@ def describe_checked_build(spark: SparkSession, outcomes: Sequence[CheckOutcome]
     return small_frame(spark, rows, {"model": "string", "status": "string", **counts})
 
 
-def _replace_mart(warehouse: Warehouse, mart: str, totals: DataFrame, zones: DataFrame) -> None:
-    if mart == "daily_summary":
-        warehouse.daily.replace(summaries.daily_summary(totals))
-    elif mart == "hourly_patterns":
-        warehouse.hourly.replace(summaries.hourly_patterns(totals))
-    else:
-        warehouse.zone_totals.replace(zone_totals(totals))
-        rebuild_zone_table(warehouse, zones)
+def _collect_outcomes(evaluated: DataFrame) -> list[CheckOutcome]:
+    rows = evaluated.select(*CheckOutcome._fields).collect()
+    outcomes = sorted(CheckOutcome(*row) for row in rows)
+    for model, check_name, failures, status, _ in outcomes:
+        level = logging.WARNING if failures else logging.INFO
+        log.log(level, "%s %s: %s, %d failures", model, check_name, status, failures)
+    return outcomes
+
+
+def _replace_marts(
+    warehouse: Warehouse, marts: Collection[str], totals: DataFrame, zones: DataFrame
+) -> None:
+    def replace(mart: str) -> None:
+        if mart == "daily_summary":
+            warehouse.daily.replace(summaries.daily_summary(totals))
+        elif mart == "hourly_patterns":
+            warehouse.hourly.replace(summaries.hourly_patterns(totals))
+        else:
+            warehouse.zone_totals.replace(zone_totals(totals))
+            rebuild_zone_table(warehouse, zones)
+
+    run_together(warehouse.spark, [partial(replace, mart) for mart in marts])

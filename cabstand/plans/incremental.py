@@ -11,7 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from cabstand.cleaning.trips import clean_trips
+from cabstand.cleaning.trips import clean_trips_by_date
 from cabstand.cleaning.validity import pickup_dates
 from cabstand.cleaning.versions import latest_trips
 from cabstand.functions.clock import on_dates
@@ -27,7 +27,7 @@ from cabstand.sources.warehouse import Warehouse
 def store_clean_trips(warehouse: Warehouse) -> None:
     """Store the whole clean layer by pickup date. Later loads then keep it current."""
     raw, zones = warehouse.raw.read(), warehouse.zones.read()
-    warehouse.clean.replace(clean_trips(raw, zones, rules=warehouse.rules))
+    warehouse.clean.replace(clean_trips_by_date(raw, zones, warehouse.rules))
 
 
 def store_latest_trips(warehouse: Warehouse) -> None:
@@ -64,7 +64,7 @@ def refresh_derived(warehouse: Warehouse, raw_on: RowsForDates, dates: Collectio
     if warehouse.latest.exists():
         warehouse.latest.refresh_dates(dates, lambda days: latest_trips(raw_on(days), rules=rules))
     if warehouse.clean.exists():
-        clean = partial(clean_trips, zones=warehouse.zones.read(), rules=rules)
+        clean = partial(clean_trips_by_date, zones=warehouse.zones.read(), rules=rules)
         warehouse.clean.refresh_dates(dates, lambda days: clean(raw_on(days)))
     if stored_marts(warehouse):
         refresh_marts(warehouse, raw_on, warehouse.zones.read(), dates)

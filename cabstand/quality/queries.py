@@ -21,12 +21,15 @@ _FRESHNESS_CHECKS = tuple(scheduled_run(date(2026, month, 1)) for month in (2, 3
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of all 35 checks. `quality_violations` gives the rows behind them."""
-    return suite.quality_report(_models(Dataset(spark, data_dir)))
+    data = Dataset(spark, data_dir)
+    return suite.full_quality_report(data.raw_trips(), data.zones())
 
 
 def quality_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row, group or month that makes one of the 35 checks fail, for someone to look at."""
-    return suite.all_violations(_models(Dataset(spark, data_dir)))
+    data = Dataset(spark, data_dir)
+    raw, zones = data.raw_trips(), data.zones()
+    return suite.all_violations({CLEAN_VIEW: clean_trips(raw, zones), **compute_marts(raw, zones)})
 
 
 def source_freshness(
@@ -140,11 +143,6 @@ def mart_reconciliation(
     return trip_audits.mart_reconciliation(data.clean_trips("passenger_count"), marts)
 
 
-def _models(data: Dataset) -> dict[str, DataFrame]:
-    raw, zones = data.raw_trips(), data.zones()
-    return {CLEAN_VIEW: clean_trips(raw, zones), **compute_marts(raw, zones)}
-
-
 def _trip_counts(spark: SparkSession, data_dir: str, mart: Schema, *columns: str) -> DataFrame:
     """A summary table's `total_trips` per month and `columns`, which takes only the trip keys."""
     month = F.col("pickup_month").cast(mart["pickup_month"]).alias("pickup_month")

@@ -5,6 +5,9 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabstand.cleaning.trips import CLEAN_VIEW, clean_trips
+from cabstand.marts.summaries import marts_from_totals
+from cabstand.marts.totals import TRIP_COLUMNS, trip_totals
 from cabstand.operators.unions import union_all
 from cabstand.quality import plausibility
 from cabstand.quality.checks import (
@@ -15,8 +18,8 @@ from cabstand.quality.checks import (
     unique,
     unique_together,
 )
-from cabstand.rules import PAYMENT_TYPES
-from cabstand.session import small_frame
+from cabstand.rules import DEFAULT_RULES, PAYMENT_TYPES, CleaningRules
+from cabstand.session import materialize_together, small_frame
 
 REPORT_COLUMNS = ("model", "check_name", "failures", "status")
 
@@ -88,7 +91,7 @@ def _zone_analysis_checks() -> list[Check]:
 
 
 _SUITES = {
-    "clean_trips": _clean_trips_checks,
+    CLEAN_VIEW: _clean_trips_checks,
     "daily_summary": _daily_summary_checks,
     "hourly_patterns": _hourly_patterns_checks,
     "zone_analysis": _zone_analysis_checks,
@@ -108,6 +111,28 @@ def evaluate_models(models: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def totals_with_checks(
+    raw: DataFrame, zones: DataFrame, rules: CleaningRules = DEFAULT_RULES
+) -> tuple[DataFrame, DataFrame]:
+    """The totals behind all summary tables, and the outcomes of the clean layer's checks.
+
+    The raw table is read and de-duplicated once for both.
+    """
+    trips = clean_trips(raw, zones, sorted({*TRIP_COLUMNS, *REQUIRED_TRIP_COLUMNS}), rules)
+    both = [trip_totals(trips), evaluate_models({CLEAN_VIEW: trips})]
+    totals, outcomes = materialize_together(both, "checked-totals")
+    return totals, outcomes
+
+
+def full_quality_report(
+    raw: DataFrame, zones: DataFrame, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
+    """The `quality_report` of all four models of a raw table, none of which is published."""
+    totals, on_trips = totals_with_checks(raw, zones, rules)
+    on_marts = evaluate_models(marts_from_totals(totals, zones))
+    return on_trips.unionByName(on_marts).select(*REPORT_COLUMNS)
+
+
 def quality_report(models: Mapping[str, DataFrame]) -> DataFrame:
     """One row per model and check, with its number of failures. A failure stops nothing."""
     return evaluate_models(models).select(*REPORT_COLUMNS)

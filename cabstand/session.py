@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from cabstand.operators.unions import union_all
 from cabstand.schemas import Schema, ddl
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -63,6 +64,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_together(frames: Sequence[DataFrame], label: str) -> list[DataFrame]:
+    """`materialize` several frames in one query, so that a shuffle common to them runs only once.
+
+    Columns of the same name must have the same type.
+    """
+    tagged = (frame.selectExpr("*", f"{n} AS _part") for n, frame in enumerate(frames))
+    stored = materialize(union_all(tagged, fill_missing=True), label)
+    return [stored.where(f"_part = {n}").select(frame.columns) for n, frame in enumerate(frames)]
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: Schema) -> DataFrame:
     """A DataFrame of a few parameters or outcomes, which needs no Python worker to be read."""
     columns = {name: [row[index] for row in rows] for index, name in enumerate(schema)}

@@ -1,13 +1,26 @@
-"""Listing folders on whichever file system Spark is configured for."""
+"""Folders on whichever file system Spark is configured for.
 
+PySpark has no public call to list or make a folder, so these go through Hadoop's own client.
+"""
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside `folder`; none if it does not exist."""
-    # PySpark has no public call for a shallow listing, so this goes through Hadoop's own client.
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    file_system, path = _locate(spark, folder)
     if not file_system.exists(path):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create `folder` and its parents, unless they exist."""
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+
+
+def _locate(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObject]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

@@ -6,7 +6,6 @@ Replacing a whole table clears it first, so a job that is stopped then must be r
 """
 
 import uuid
-from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
 
@@ -66,7 +65,7 @@ class Table:
                 raise ValueError(f"{self.path} holds {name}, so it is not replaced as a table")
 
 
-class PartitionedTable(Table, ABC):
+class PartitionedTable(Table):
     """A table whose partitions can be replaced one by one. It is empty until first written."""
 
     partition_column: str
@@ -74,9 +73,9 @@ class PartitionedTable(Table, ABC):
     # Columns that are stored to organise the files: those above, and any for skipping row groups.
     layout_columns: Schema
 
-    @abstractmethod
     def _lay_out(self, rows: DataFrame) -> DataFrame:
-        """Add the layout columns, and arrange the rows for writing."""
+        """Add any layout columns that the rows lack, and arrange the rows for writing."""
+        return rows
 
     def partitions(self) -> set[str]:
         """The values of the committed partitions, as text. No data is read."""
@@ -126,15 +125,14 @@ class PartitionedTable(Table, ABC):
 
 
 class TableByDate(PartitionedTable):
-    """A large table with one partition per `pickup_date`."""
+    """A large table with one partition per `pickup_date`.
+
+    Rows should come with each date's together, or every task will write a file for every date.
+    """
 
     partition_column = "pickup_date"
     layout_columns = {"pickup_date": "date"}
 
-    def _lay_out(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing merges small dates into one task, and splits a busy date over several.
-        return rows.hint("rebalance", "pickup_date")
-
     def refresh_dates(self, dates: Collection[date], rows_for: RowsForDates) -> None:
         """Replace the rows of `dates`."""
         self.replace_partitions(rows_for(dates))

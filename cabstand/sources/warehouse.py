@@ -6,6 +6,7 @@ from cabstand import schemas
 from cabstand.marts.totals import ZONE_TOTALS
 from cabstand.rules import DEFAULT_RULES, CleaningRules
 from cabstand.session import scratch_path
+from cabstand.sources.folders import make_folder
 from cabstand.sources.raw_table import RawTable
 from cabstand.sources.tables import Table, TableByDate, TableByMonth, TripsByMonth
 
@@ -23,7 +24,8 @@ class Warehouse:
         self.spark = spark
         self.rules = rules
         self.location = (location or scratch_path(spark, "warehouse")).rstrip("/")
-        raw, clean, final = (f"{self.location}/{area}" for area in ("raw", "clean", "final"))
+        self.areas = [f"{self.location}/{area}" for area in ("raw", "clean", "final")]
+        raw, clean, final = self.areas
 
         self.raw = RawTable(spark, f"{raw}/trips")
         self.zones = Table(spark, f"{raw}/zones", schemas.ZONES)
@@ -53,6 +55,12 @@ class Warehouse:
             "zone_analysis": self.zone_totals,
         }
 
+    def create(self) -> None:
+        """Lay out the three areas and an empty raw table, keeping whatever is there already."""
+        for area in self.areas:
+            make_folder(self.spark, area)
+        self.raw.create_if_absent()
+
     def report(self, name: str) -> Table:
         """The table in which the result of a further job is kept."""
         return Table(self.spark, f"{self.location}/final/reports/{name}")

@@ -65,9 +65,6 @@ class BatchTable(PartitionedTable):
     partition_column = "batch_id"
     layout_columns = {"batch_id": "bigint"}
 
-    def _lay_out(self, rows: DataFrame) -> DataFrame:
-        return rows
-
     def write_batch(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows of one batch, and return them as stored."""
         self.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)))

@@ -11,7 +11,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabstand.cleaning.trips import clean_trips
+from cabstand.cleaning.trips import clean_trips_by_date
 from cabstand.cleaning.validity import valid_trips
 from cabstand.cleaning.zones import attach_zone
 from cabstand.functions.clock import HOUR, MINUTE, seconds, slot_of, slot_start
@@ -77,7 +77,7 @@ class CleanTrips(UpsertWithZones):
         return TableByDate(self.spark, path, CLEAN_TRIPS)
 
     def compute(self, valid: DataFrame) -> DataFrame:
-        return clean_trips(valid, self.zones, rules=self.rules)
+        return clean_trips_by_date(valid, self.zones, self.rules)
 
 
 class DailySummary(UpsertWithZones):

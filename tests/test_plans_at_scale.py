@@ -9,8 +9,11 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
+from cabstand import session
 from cabstand.catalog import QUERIES
+from cabstand.cleaning.trips import clean_trips, clean_trips_by_date
 from cabstand.operators.joins import join_aggregate
+from cabstand.quality.suite import totals_with_checks
 from cabstand.schemas import RAW_KEY
 from cabstand.session import CHECKPOINT_DIR, materialize, shared_folder
 from cabstand.sources.dataset import Dataset
@@ -38,13 +41,24 @@ def test_clean_layer_takes_one_shuffle_and_thins_out_copies_before_it(spark, sma
     assert "GreaterThanOrEqual(fare_amount,0.0)" in plan
 
 
-def test_clean_layer_generates_no_method_too_long_to_compile(spark, small_dir, configure):
+@pytest.mark.parametrize("layer", [clean_trips, clean_trips_by_date])
+def test_clean_layer_generates_no_method_too_long_to_compile(spark, small_dir, configure, layer):
     # The JVM only ever interprets a method of over 8,000 bytes, which triples the layer's cost.
     configure("spark.sql.adaptive.enabled", "false")
-    code = plan_of(QUERIES["clean_trips"](spark, small_dir), "codegen")
+    data = Dataset(spark, small_dir)
+    code = plan_of(layer(data.raw_trips(), data.zones()), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= 8_000
 
 
+def test_totals_and_checks_share_one_reading_of_the_trips(spark, small_dir, configure, monkeypatch):
+    configure("spark.sql.adaptive.enabled", "false")
+    written = []
+    monkeypatch.setattr(session, "materialize", lambda rows, _: written.append(rows) or rows)
+    data = Dataset(spark, small_dir)
+    totals_with_checks(data.raw_trips(), data.zones())
+    assert [plan_of(rows).count("raw_trips.parquet") for rows in written] == [1]
+
+
 def test_report_on_trip_keys_shuffles_only_the_keys(spark, small_dir):
     plan = plan_of(QUERIES["trip_times"](spark, small_dir))
     assert re.findall(r"\) Exchange\nInput \[(\d+)\]", plan) == [str(len(RAW_KEY))]

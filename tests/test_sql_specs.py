@@ -56,6 +56,7 @@ def test_setup_builds_the_zone_table_from_files_alone(spark, small_dir, tmp_path
     for _ in range(2):
         stored = QUERIES["setup_from_scratch"](spark, small_dir, str(tmp_path))
         assert_same_rows(stored, expected(connection, "zone_analysis"), tolerance=0)
+    assert {area.name for area in tmp_path.iterdir()} == {"raw", "clean", "final"}
 
 
 def test_setup_returns_nothing_if_the_clean_layer_fails_its_checks(spark, awkward_dir, warehouse):
