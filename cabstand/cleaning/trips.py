@@ -108,6 +108,8 @@ def _describe(latest: DataFrame, zones: DataFrame | None, columns: Collection[st
     needed = _needed_for(columns)
     trips = latest.select(*_derive(_FROM_RAW, needed))
     for end in ends_looked_up(columns):
+        if zones is None:
+            raise ValueError(f"these columns need the zone lookup for the {end} end")
         trips = attach_zone(trips, zones, end)
     return trips.select("*", *_derive(_LABELS, needed)).select(*columns)
 

@@ -8,7 +8,7 @@ The forecast is the product of four factors, each a ratio of counts:
 - the zone's own rhythm: how it departs from the city in this hour on this kind of day.
 
 Every ratio is pulled towards the simpler guess by a few imagined trips, so quiet zones and short
-histories get smooth forecasts instead of noise. Days on which the feed failed are left out.
+histories get smooth forecasts instead of noise. Days with feed incidents teach it nothing.
 """
 
 from datetime import date, datetime, timedelta
@@ -21,8 +21,8 @@ from cabstand.functions.clock import HOUR, is_weekend, on_dates, slot_of, slot_s
 from cabstand.session import materialize
 
 _RECENT_DAYS = 28
-# A day with less than this part of the median day's trips is an outage.
-_OUTAGE_SHARE = 0.25
+# A day that is this many times quieter or busier than usual had an outage or a flood of resends.
+_INCIDENT_FACTOR = 4
 _PRIOR_TRIPS = 10.0
 _PRIOR_ZONE_TRIPS = 500.0
 
@@ -103,10 +103,13 @@ def _learn_factors(past: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 
 def _normal_days(past: DataFrame) -> dict[date, int]:
-    """The trips of each date that was no outage: at most one entry per day of the period."""
+    """The trips of each date without an incident: at most one entry per day of the period."""
     days = dict(past.groupBy("pickup_date").sum("trips").collect())
-    floor = _OUTAGE_SHARE * median(days.values() or [0])
-    return {day: trips for day, trips in days.items() if trips >= floor}
+    counts = [days[day] for day in sorted(days)] or [0]
+    # Measuring busy days against recent ones too keeps real growth from passing for a flood.
+    fewest = median(counts) / _INCIDENT_FACTOR
+    most = max(median(counts), median(counts[-_RECENT_DAYS:])) * _INCIDENT_FACTOR
+    return {day: trips for day, trips in days.items() if fewest <= trips <= most}
 
 
 def _with_kind_of_day(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Generalised linear models, fitted on cells of trips that share all their features.
 
-A cell's mean outcome, weighted by its number of trips, gives the same fit as the trips themselves.
+A cell's mean outcome, weighted by its number of trips, stands in for the trips themselves.
 The iterations then run on a table whose size is set by the features and not by the data.
 """
 
@@ -21,6 +21,9 @@ AREA_COLUMNS = ("pickup_borough", "pickup_service_zone", "dropoff_borough", "dro
 # The ridge penalty, in trips: it holds back rare levels, and fades as the data grows.
 _PRIOR_TRIPS = 2.0
 
+# No cell weighs more than this share of all trips, so that a flood of resends cannot bend the fit.
+_MAX_CELL_SHARE = 0.005
+
 # The order of summation moves a fit's last digits. Rounding makes reruns agree.
 _PREDICTION_PLACES = 4
 
@@ -60,6 +63,7 @@ def fit(
     if not varies:
         return FittedModel(outcome / trips if trips else None, None)
 
+    cells = cells.withColumn("weight", F.least("trips", F.lit(max(_MAX_CELL_SHARE * trips, 1.0))))
     indexed = [f"{name}_index" for name in categories]
     encoded = [f"{name}_flags" for name in categories]
     stages = [
@@ -73,7 +77,7 @@ def fit(
         OneHotEncoder(inputCols=indexed, outputCols=encoded),
         VectorAssembler(inputCols=[*encoded, *numbers], outputCol="features"),
         GeneralizedLinearRegression(
-            family=family, weightCol="trips", regParam=_PRIOR_TRIPS / trips, tol=1e-3
+            family=family, weightCol="weight", regParam=_PRIOR_TRIPS / trips, tol=1e-3
         ),
     ]
     return FittedModel(outcome / trips, Pipeline(stages=stages).fit(cells))

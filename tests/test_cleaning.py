@@ -181,6 +181,17 @@ def test_limits_can_be_changed(spark):
     assert clean_trips(raw, None, ["pickup_date"], rules).collect() == [(date(2026, 5, 1),)]
 
 
+def test_zone_columns_cannot_be_had_without_a_lookup(spark):
+    with pytest.raises(ValueError, match="zone lookup"):
+        clean_trips(raw_frame(spark), None, ["is_airport_trip"])
+
+
+def test_two_clean_layers_can_be_joined_although_they_share_expressions(spark, zones):
+    old, new = (clean_trips(raw_frame(spark, trip(tip_amount=tip)), zones) for tip in (2.0, 4.0))
+    joined = old.join(new, old.trip_id == new.trip_id)
+    assert joined.select(old.tip_percentage, new.tip_percentage).collect() == [(10.0, 20.0)]
+
+
 def test_view_is_readable_by_name_and_has_the_declared_schema(spark, zones):
     publish_clean_view(raw_frame(spark, trip()), zones)
     assert spark.table("clean_trips").dtypes == list(CLEAN_TRIPS.items())

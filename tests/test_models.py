@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from cabstand.cleaning.trips import clean_trips
 from cabstand.models import anomalies, duration, queries, rhythms, tipping
 from cabstand.models.demand import forecast_demand
+from cabstand.models.evaluation import prediction_errors
 from cabstand.models.tariff import fit_tariff
-from cabstand.schemas import CLEAN_TRIPS
+from cabstand.schemas import CLEAN_TRIPS, PICKUP
 from cabstand.session import materialize, small_frame
 from cabstand.sources.dataset import Dataset
 from tests.comparing import assert_same_rows
@@ -184,3 +185,21 @@ def test_every_raw_row_is_scored_and_few_valid_ones_are_anomalies(spark, small_d
     assert scored["is_anomaly"].mean() < 0.1
     assert scored["is_anomaly"][scored["trip_distance"] > 1_000].all()
     assert scored["is_anomaly"][scored["fare_amount"] < -1].mean() > 0.95
+
+
+def test_flood_of_resends_in_the_history_does_not_spoil_the_models(spark, small_dir, city_trips):
+    lookup = Dataset(spark, small_dir).zones()
+    busiest = city_trips.groupBy("pickup_location_id").count().orderBy(F.desc("count")).first()[0]
+    stuck = trip(datetime(2025, 4, 1, 8), minutes=70, pulocationid=busiest, dolocationid=busiest)
+    resends = [stuck | {PICKUP: stuck[PICKUP] + timedelta(microseconds=n)} for n in range(2_000)]
+    flood = clean_trips(raw_frame(spark, *resends), lookup, ALL_COLUMNS)
+    trips = materialize(city_trips.unionByName(flood), "trips")
+
+    def relative_error(scored, error: str) -> float:
+        errors = prediction_errors(scored, *scored.columns[-3:])
+        (_, baseline), (_, model) = values(errors, "predictor", error)
+        return model / baseline
+
+    forecast = forecast_demand(trips, lookup, date(2025, 11, 1))
+    assert relative_error(duration.backtest(trips, CUT_OFF), "mean_absolute_error") <= 0.6
+    assert relative_error(forecast, "mean_squared_error") <= 1.05
