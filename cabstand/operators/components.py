@@ -20,7 +20,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("lesser"))
     edges = materialize(edges.where("node != lesser").distinct(), "component-edges")
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)), "component-edges")
+        # Each large star halves a chain, and costs less than writing and testing the edges again.
+        edges = materialize(_small_star(_large_star(_large_star(edges))), "component-edges")
     return edges.withColumnRenamed("lesser", "component")
 
 
