@@ -33,6 +33,22 @@ def keyed_rows(documents: DataFrame, *further: Column | str) -> DataFrame:
     return documents.select(row_key(*further).alias("key"), F.struct("*").alias("row"))
 
 
+def one_per_key(rows: DataFrame) -> DataFrame:
+    """One row for each `key`. Copies are thinned out before they are shuffled."""
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    return rows.withColumn("copy", copy).where("copy = 1").drop("copy")
+
+
+def with_text(rows: DataFrame, new_text: Column) -> DataFrame:
+    """The documents inside `keyed_rows`, with `new_text` and its `n_chars` where that is not null."""
+    fields = rows.schema["row"].dataType
+    row = F.col("row").withField("text", F.coalesce("new_text", "row.text"))
+    if "n_chars" in fields.names:
+        length = F.length("new_text").cast(fields["n_chars"].dataType)
+        row = row.withField("n_chars", F.coalesce(length, "row.n_chars"))
+    return rows.withColumn("new_text", new_text).select(row.alias("row")).select("row.*")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once. Spark recomputes it for each turn of a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -1,9 +1,20 @@
 """Ready-made corpus queries over the tables `documents`, `labels` and `embeddings` of a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.llm import packing, repeats, search, simhash, token_files, tokens
+from cabstand.llm import (
+    licenses,
+    mixing,
+    packing,
+    privacy,
+    repeats,
+    search,
+    simhash,
+    token_files,
+    tokens,
+    toxicity,
+)
 from cabstand.session import scratch_path
 
 VOCABULARY = "word_bpe_49k.json"
@@ -15,6 +26,34 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document the training mix takes."""
+    return training_mix(read_table(spark, data_dir, "documents")).report()
+
+
+def training_mix(documents: DataFrame) -> mixing.Mix:
+    """150% of the corpus, with sources weighing 3, 1, 2 in turn and none read more than twice."""
+    weights = mixing.cycling_weights(documents, (3, 1, 2))
+    return mixing.plan_mix(documents, weights, volume=1.5, max_epochs=2)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out of training."""
+    documents = read_table(spark, data_dir, "documents")
+    scores = toxicity_model(documents, read_table(spark, data_dir, "labels")).score(documents)
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
+    return scores.select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """A model that has not seen the labels of a third of the ids, which are left to measure it."""
+    return toxicity.fit(documents, labels.where(~_held_out()))
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of at most 2,048 tokens."""
     return packing_plan(read_table(spark, data_dir, "documents"))
@@ -27,6 +66,44 @@ def packing_plan(documents: DataFrame) -> DataFrame:
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def license_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document the places of the base phrases, all labels, and the best confidence as score."""
+    scanned = licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+    base = F.filter("detections", lambda detection: detection.tier == "base")
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base.start).alias("first_word"),
+        F.array_max(base.start).alias("last_word"),
+        listed(base.label).alias("base_labels"),
+        listed(F.col("detections.label")).alias("labels"),
+        F.coalesce(F.array_max("detections.confidence"), F.lit(0.0)).alias("score"),
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document the identifiers of each kind, a digest of their places, and all marked spans."""
+    found = privacy.find_personal_data(read_table(spark, data_dir, "documents"))
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in privacy.IDENTIFIERS),
+        F.sha2(listed(of_kind(*privacy.IDENTIFIERS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document once repeats of 100 bytes or more are removed."""
     return repeats.remove_repeats(read_table(spark, data_dir, "documents"), 100).select(

@@ -13,11 +13,11 @@ from itertools import combinations, islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.llm.batches import by_bytes, run_starts, whole_groups
-from cabstand.llm.frames import keyed_rows, row_key, store, whole_text
+from cabstand.llm.frames import keyed_rows, one_per_key, row_key, store, whole_text
 from cabstand.operators.components import connected_components
 
 BITS = 64
@@ -62,8 +62,7 @@ def drop_near_duplicates(
     """One row of each class, that with the least `doc_id`, with all its columns."""
     leaders = _classes(documents, shingle_words, radius).where("key = leader").select("key")
     kept = keyed_rows(documents).join(store(leaders, "leaders"), "key", "left_semi")
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    return kept.withColumn("copy", copy).where("copy = 1").select("row.*")
+    return one_per_key(kept).select("row.*")
 
 
 def links(fingerprints: DataFrame, radius: int = 4, bucket_variants: int = 1 << 21) -> DataFrame:

@@ -1,6 +1,7 @@
 """Small corpora for the tests. All their texts are made up."""
 
 import random
+import re
 from collections import Counter
 from collections.abc import Iterable
 
@@ -57,5 +58,9 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
+def words_of(text: str | None) -> list[str]:
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
 def nulls_last(value: int | str | None) -> tuple:
     return value is None, value
