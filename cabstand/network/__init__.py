@@ -1,6 +1,5 @@
 """The city as a graph, with zones as nodes and routes as edges.
 
-Spark reduces the trips to one edge per route, which is nearly all of the work. A city's few hundred
-zones then make a small matrix, on which linear algebra beats dozens of Spark jobs. Nothing bounds
-the ids in the data, though, so the size is checked, and a larger graph is solved with joins.
+The trips are first reduced to one edge per route. Each analysis then iterates with joins until it
+has converged, and stores its state in the shared folder every few steps.
 """

@@ -1,55 +1,65 @@
 """Where a cab that keeps following passenger trips spends its stops: weighted PageRank.
 
-Jumps go to every zone alike, also out of a zone that no trip leaves. The scores are therefore
-proportional to the solution of `visits = 1 + damping * (visits carried along the trips)`.
+A jump goes to every zone alike. It is routed through one extra node, so that a step of the walk is
+one join along stored edges and no share is ever lost. The walk then settles as fast as the city
+mixes, which takes far fewer steps than the damping alone would.
 """
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.network.graph import MAX_DENSE_ZONES, dense_if_small, route_counts, zone_degrees
-from cabstand.session import materialize, small_frame
+from cabstand.network.graph import route_counts, zone_degrees
+from cabstand.session import materialize
 
-_SCHEMA = {"location_id": "bigint", "score": "double", "trips_out": "bigint", "trips_in": "bigint"}
 _TOLERANCE = 1e-10
-_STEPS_PER_CHECK = 8
+_STEPS_PER_CHECK = 10
+# Lingering in the jump node changes no zone's score, and keeps the walk from oscillating.
+_LINGER = 0.25
 
 
-def zone_centrality(
-    trips: DataFrame, damping: float = 0.85, max_dense_zones: int = MAX_DENSE_ZONES
-) -> DataFrame:
+def zone_centrality(trips: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each zone's long-run share of stops, with the trips that start and end there."""
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     edges = materialize(route_counts(trips), "routes")
-    graph = dense_if_small(edges, max_dense_zones)
-    if graph is None:
-        return _iterate_with_joins(edges, damping)
+    zones = materialize(zone_degrees(edges), "zones")
+    count = max(zones.count(), 1)
+    chances = materialize(_chances(edges, zones, count, damping), "chances")
 
-    outgoing, incoming = graph.weights.sum(axis=1), graph.weights.sum(axis=0)
-    follow = damping * graph.weights / np.maximum(outgoing, 1)[:, None]
-    visits = np.linalg.solve(np.eye(len(follow)) - follow.T, np.ones(len(follow)))
-    rows = zip(graph.ids, visits / visits.sum(), outgoing, incoming)
-    return small_frame(trips.sparkSession, list(rows), _SCHEMA)
+    shares = zones.select(F.struct("zone").alias("node"), F.lit(1 / count).alias("share"))
+    change = 1.0
+    while change > _TOLERANCE:
+        walked = shares
+        for _ in range(_STEPS_PER_CHECK - 1):
+            walked = _step(walked, chances).groupBy("node").agg(F.sum("share").alias("share"))
+        before = shares.select("node", F.col("share").alias("before"))
+        both = _step(walked, chances).unionByName(before, allowMissingColumns=True).groupBy("node")
+        totals = (F.sum(name).alias(name) for name in ("share", "before"))
+        shares = materialize(both.agg(*totals), "shares")
+        change, in_zones = shares.selectExpr(
+            "coalesce(sum(abs(share - before)), 0)", "sum(share) FILTER (WHERE node.zone IS NOT NULL)"
+        ).first()
+    return shares.join(zones, F.col("node.zone") == F.col("zone")).select(
+        F.col("zone").alias("location_id"),
+        (F.col("share") / in_zones).alias("score"),
+        F.col("outgoing").alias("trips_out"),
+        F.col("incoming").alias("trips_in"),
+    )
 
 
-def _iterate_with_joins(edges: DataFrame, damping: float) -> DataFrame:
-    zones = materialize(zone_degrees(edges), "zones")
-    chances = edges.join(zones, F.col("origin") == F.col("zone")).select(
-        "zone", "destination", (damping * F.col("weight") / F.col("outgoing")).alias("chance")
+def _chances(edges: DataFrame, zones: DataFrame, count: int, damping: float) -> DataFrame:
+    """The `chance` of going from each `node` to the `next`. The jump node's zone is null."""
+    along_trips = edges.join(zones, F.col("origin") == F.col("zone")).select(
+        "origin", "destination", damping * F.col("weight") / F.col("outgoing")
     )
-    chances = materialize(chances, "chances")
-    jumps = zones.select("zone", F.lit(1.0).alias("visits"))
-
-    # Visits only grow from step to step, so the growth of their total measures all change.
-    visits, total, growth = jumps, 0.0, 1.0
-    while growth > _TOLERANCE * total:
-        for _ in range(_STEPS_PER_CHECK):
-            carried = visits.join(chances, "zone").selectExpr("destination", "visits * chance")
-            visits = jumps.union(carried).groupBy("zone").agg(F.sum("visits").alias("visits"))
-        visits = materialize(visits, "visits")
-        growth = visits.agg(F.sum("visits")).first()[0] - total
-        total += growth
-    scored = visits.join(zones, "zone")
-    return scored.select("zone", F.col("visits") / total, "outgoing", "incoming").toDF(*_SCHEMA)
+    jumps = zones.selectExpr(
+        f"stack(3, zone, NULL, if(outgoing = 0, 1D, {1 - damping}D), "
+        f"NULL, zone, {(1 - _LINGER) / count}D, NULL, NULL, {_LINGER / count}D)"
+    )
+    nodes = (F.struct(F.col(end).alias("zone")) for end in ("origin", "destination"))
+    moves = along_trips.union(jumps).toDF("origin", "destination", "chance")
+    return moves.select(*nodes, "chance").toDF("node", "next", "chance")
+
+
+def _step(shares: DataFrame, chances: DataFrame) -> DataFrame:
+    return shares.join(chances, "node").selectExpr("next AS node", "share * chance AS share")

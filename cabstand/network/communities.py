@@ -4,28 +4,17 @@ The measure is modularity. Starting from the boroughs, zones are moved and areas
 as that raises it, so the result is never worse than the boroughs themselves.
 """
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabstand.network.graph import MAX_DENSE_ZONES, DenseGraph, dense_if_small, route_counts
-from cabstand.session import materialize, small_frame
+from cabstand.network.graph import route_counts
+from cabstand.session import materialize
 
-_SCHEMA = {
-    "location_id": "bigint",
-    "trip_ends": "bigint",
-    "community_id": "bigint",
-    "modularity": "double",
-}
+# The least gain in modularity for which a step is taken.
+_MIN_GAIN = 0.0009
 
-# The least gain in modularity that is worth a step on a matrix, and worth a pass of joins.
-_MIN_DENSE_GAIN = 1e-9
-_MIN_JOIN_GAIN = 0.0009
 
-
-def zone_communities(
-    trips: DataFrame, zones: DataFrame, max_dense_zones: int = MAX_DENSE_ZONES
-) -> DataFrame:
+def zone_communities(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Each zone's service area, named by its least zone id, and the modularity of the division.
 
     No move of one zone and no merger of two areas would raise modularity by 0.001.
@@ -34,116 +23,81 @@ def zone_communities(
     both_ways = "stack(2, origin, destination, destination, origin) AS (origin, destination)"
     edges = routes.selectExpr(both_ways, "weight").groupBy("origin", "destination")
     edges = materialize(edges.agg(F.sum("weight").alias("weight")), "links")
-    by_borough = (
+    labelled = (
         edges.groupBy(F.col("origin").alias("locationid"))
         .agg(F.sum("weight").alias("ends"))
         .join(zones, "locationid", "left")
         .select(F.col("locationid").alias("zone"), "ends", F.struct("borough").alias("label"))
     )
-    graph = dense_if_small(edges, max_dense_zones)
-    if graph is None:
-        return _improve_with_joins(edges, by_borough)
-    boroughs = [row.label for row in sorted(by_borough.collect())]
-    return small_frame(trips.sparkSession, _divide_dense(graph, boroughs), _SCHEMA)
-
-
-def _divide_dense(graph: DenseGraph, boroughs: list) -> list[tuple]:
-    """The better of the divisions reached from the boroughs and from single zones."""
-    if not boroughs:
-        return []
-    ends = graph.weights.sum(axis=1)
-    surplus = graph.weights / ends.sum() - np.outer(ends / ends.sum(), ends / ends.sum())
-
-    def modularity(areas: np.ndarray) -> float:
-        return surplus[areas[:, None] == areas].sum()
-
-    starts = (np.array([boroughs.index(borough) for borough in boroughs]), np.arange(len(ends)))
-    areas = max((_improve_dense(surplus, start) for start in starts), key=modularity)
-    score = modularity(areas)
-    least_zone = [graph.ids[areas == area].min() for area in areas]
-    return [(*zone, score) for zone in zip(graph.ids, ends, least_zone)]
-
-
-def _improve_dense(surplus: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Areas are numbered below the number of zones; an unused number is a new, empty area."""
-    areas, size = start.copy(), len(start)
-    gain_together = 2 * (surplus - np.diag(np.diag(surplus)))
-    while True:
-        before = areas.copy()
-        for zone in range(size):
-            gains = np.bincount(areas, gain_together[zone], size)
-            if gains.max() - gains[areas[zone]] > _MIN_DENSE_GAIN:
-                areas[zone] = gains.argmax()
-        if np.array_equal(areas, before):
-            mergers = np.zeros((size, size))
-            np.add.at(mergers, (areas[:, None], areas), gain_together)
-            np.fill_diagonal(mergers, 0)
-            if mergers.max() <= _MIN_DENSE_GAIN:
-                return areas
-            kept, absorbed = np.unravel_index(mergers.argmax(), mergers.shape)
-            areas[areas == absorbed] = kept
-
-
-def _improve_with_joins(edges: DataFrame, labelled: DataFrame) -> DataFrame:
-    """In each pass, take the best steps that share no area, since their gains simply add up."""
-    all_ends = float(edges.agg(F.sum("weight")).first()[0])
-    while True:
-        areas = labelled.groupBy("label").agg(
-            F.min("zone").alias("area"), (F.sum("ends") / all_ends).alias("area_share")
-        )
-        members = materialize(labelled.join(areas, "label").drop("label"), "areas")
-        ties = materialize(_ties(edges, members, all_ends), "ties")
-        steps = materialize(_disjoint_steps(_possible_steps(ties, all_ends)), "steps")
-        if steps.isEmpty():
-            break
-        moves = F.isnotnull("gain") & (F.coalesce("mover", "zone") == F.col("zone"))
-        label = F.struct(
-            F.when(moves, F.coalesce("target", "zone")).otherwise(F.col("area")).alias("area"),
-            (moves & F.isnull("target")).alias("is_new"),
-        )
-        labelled = members.join(steps, "area", "left").select("zone", "ends", label.alias("label"))
-
-    own_term = F.col("tie") - F.col("ends") / all_ends * F.col("area_share")
-    modularity = ties.where("target = area").agg(F.round(F.sum(own_term), 12)).first()[0]
-    return members.select("zone", "ends", "area", F.lit(modularity)).toDF(*_SCHEMA)
-
-
-def _ties(edges: DataFrame, members: DataFrame, all_ends: float) -> DataFrame:
-    """Each zone's `tie`, as a share of all trip ends, to its own area and each that it borders."""
+    all_ends = float(edges.agg(F.sum("weight")).first()[0] or 1)
+    moving = True
+    while moving:
+        labelled = materialize(_improve(labelled, edges, all_ends), "areas")
+        moving, modularity = labelled.agg(F.bool_or("moves"), F.round(F.sum("term"), 12)).first()
+    return labelled.select(
+        F.col("zone").alias("location_id"),
+        F.col("ends").alias("trip_ends"),
+        F.col("area").alias("community_id"),
+        F.lit(modularity).cast("double").alias("modularity"),
+    )
+
+
+def _improve(labelled: DataFrame, edges: DataFrame, all_ends: float) -> DataFrame:
+    """One pass: each zone's `area` and `term` of the modularity, and its `label` for the next."""
+    alike = Window.partitionBy("label")
+    members = labelled.select(
+        "zone",
+        "ends",
+        F.min("zone").over(alike).alias("area"),
+        (F.sum("ends").over(alike) / all_ends).alias("area_share"),
+    )
+    ties = _ties(edges, members)
+    steps = _disjoint_steps(_possible_steps(ties, all_ends))
+    moves = F.isnotnull("gain") & (F.coalesce("mover", "zone") == F.col("zone"))
+    label = F.struct(
+        F.when(moves, F.coalesce("target", "zone")).otherwise(F.col("area")).alias("area"),
+        (moves & F.isnull("target")).alias("is_new"),
+    )
+    term = F.col("tie") / all_ends - F.col("ends") / all_ends * F.col("area_share")
+    at_home = ties.where("target = area").drop("target").join(steps, "area", "left")
+    return at_home.withColumns({"term": term, "moves": moves, "label": label}).select(
+        "zone", "ends", "area", "term", "moves", "label"
+    )
+
+
+def _ties(edges: DataFrame, members: DataFrame) -> DataFrame:
+    """Each zone's `tie`, in trip ends, to its own area and to each that it borders."""
     with_itself = edges.union(members.selectExpr("zone", "zone", "0L"))
     targets = members.selectExpr("zone AS destination", "area AS target", "area_share AS size")
     return (
         with_itself.join(targets, "destination")
         .groupBy(F.col("origin").alias("zone"), "target")
-        .agg((F.sum("weight") / all_ends).alias("tie"), F.max("size").alias("target_share"))
+        .agg(F.sum("weight").alias("tie"), F.max("size").alias("target_share"))
         .join(members, "zone")
     )
 
 
 def _possible_steps(ties: DataFrame, all_ends: float) -> DataFrame:
     """The `gain` of each step. A null `mover` is the whole area, and a null `target` a new one."""
-    share = F.col("ends") / all_ends
-    nobody = F.lit(None).cast("bigint")
+    share, tie = F.col("ends") / all_ends, F.col("tie") / all_ends
+    abroad = F.col("target") != F.col("area")
 
     def steps(rows: DataFrame, gain: Column, mover: Column, target: Column) -> DataFrame:
         return rows.select(2 * gain, "area", mover, target).toDF("gain", "area", "mover", "target")
 
-    held = F.col("tie") - share * (F.col("area_share") - share)
-    staying = ties.where("target = area").select("zone", "area", held.alias("held"))
-    abroad = ties.where("target != area")
-    drawn = F.col("tie") - share * F.col("target_share") - F.col("held")
-    borders = abroad.groupBy("area", "target", "area_share", "target_share").sum("tie")
-    merged = F.col("sum(tie)") - F.col("area_share") * F.col("target_share")
-    return (
-        steps(staying, -F.col("held"), F.col("zone"), nobody)
-        .union(steps(abroad.join(staying, ["zone", "area"]), drawn, F.col("zone"), F.col("target")))
-        .union(steps(borders, merged, nobody, F.col("target")))
-        .where(F.col("gain") > _MIN_JOIN_GAIN)
-    )
+    at_home = F.when(~abroad, tie - share * (F.col("area_share") - share))
+    held = F.max(at_home).over(Window.partitionBy("zone"))
+    drawn = F.when(abroad, tie - share * F.col("target_share")).otherwise(0)
+    moves = steps(ties, drawn - held, F.col("zone"), F.when(abroad, F.col("target")))
+
+    borders = ties.where(abroad).groupBy("area", "target", "area_share", "target_share")
+    merged = tie - F.col("area_share") * F.col("target_share")
+    mergers = steps(borders.agg(F.sum("tie").alias("tie")), merged, F.lit(None), F.col("target"))
+    return moves.union(mergers).where(F.col("gain") > _MIN_GAIN)
 
 
 def _disjoint_steps(steps: DataFrame) -> DataFrame:
-    """The steps that are the best choice of every area they touch."""
+    """The steps that are the best choice of every area they touch. Their gains simply add up."""
     touched = F.array_compact(F.array("area", "target"))
     return (
         steps.select(F.struct(*steps.columns).alias("step"), F.explode(touched).alias("voter"))

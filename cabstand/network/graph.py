@@ -1,25 +1,11 @@
-"""Routes as edges, and the check of whether they fit a dense matrix."""
+"""Routes as edges."""
 
-from dataclasses import dataclass
-
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.keys import present
 from cabstand.schemas import ROUTE
 
-# A dense matrix of this many zones takes 8 MB.
-MAX_DENSE_ZONES = 1_000
-
-
-@dataclass(frozen=True)
-class DenseGraph:
-    """`weights[i, j]` belongs to the edge from zone `ids[i]` to zone `ids[j]`; ids ascend."""
-
-    ids: np.ndarray
-    weights: np.ndarray
-
 
 def route_counts(trips: DataFrame) -> DataFrame:
     """Edges as `origin`, `destination` and `weight`, the number of trips between known zones."""
@@ -32,15 +18,3 @@ def zone_degrees(edges: DataFrame) -> DataFrame:
     ends = "stack(2, origin, weight, 0L, destination, 0L, weight) AS (zone, outgoing, incoming)"
     totals = (F.sum(name).alias(name) for name in ("outgoing", "incoming"))
     return edges.selectExpr(ends).groupBy("zone").agg(*totals)
-
-
-def dense_if_small(edges: DataFrame, max_zones: int, no_edge: int = 0) -> DenseGraph | None:
-    """Edges, one per pair of zones, as a matrix; or None if there are over `max_zones` zones."""
-    if zone_degrees(edges).count() > max_zones:
-        return None
-    fetched = edges.select("origin", "destination", "weight").toArrow()
-    origins, destinations, weights = (column.to_numpy() for column in fetched.columns)
-    ids = np.union1d(origins, destinations)
-    matrix = np.full((len(ids), len(ids)), no_edge, dtype=np.int64)
-    matrix[ids.searchsorted(origins), ids.searchsorted(destinations)] = weights
-    return DenseGraph(ids, matrix)

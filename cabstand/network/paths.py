@@ -1,11 +1,8 @@
 """Travel times between all zones, found by chaining the routes that have been driven."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.network.graph import MAX_DENSE_ZONES, DenseGraph, dense_if_small
 from cabstand.operators.quantiles import few_values_at_ranks, lower_median
 from cabstand.schemas import ROUTE
 from cabstand.session import materialize
@@ -13,23 +10,21 @@ from cabstand.session import materialize
 # A chain's weight is its minutes in these units plus its number of legs. The least weight then
 # means the least time and, among equally fast chains, the fewest legs.
 _MINUTE = 2**28
-_UNREACHABLE = 2**61
+_LEGS_PER_CHECK = 3
 _PAIR = ["origin", "destination"]
 
 
-def zone_fastest_paths(
-    trips: DataFrame, min_trips: int = 3, max_dense_zones: int = MAX_DENSE_ZONES
-) -> DataFrame:
+def zone_fastest_paths(trips: DataFrame, min_trips: int = 3) -> DataFrame:
     """For every two zones that a chain of legs connects, its least time and the legs it takes.
 
     A leg is a route with at least `min_trips` trips, and takes their exact median duration.
     """
     legs = materialize(_legs(trips, min_trips), "legs")
-    graph = dense_if_small(legs, max_dense_zones, no_edge=_UNREACHABLE)
-    if graph is None:
-        chains = _extend_with_joins(legs)
-    else:
-        chains = trips.sparkSession.createDataFrame(_floyd_warshall(graph))
+    chains = legs.withColumn("improved", F.lit(True))
+    while not chains.where("improved").isEmpty():
+        for _ in range(_LEGS_PER_CHECK):
+            chains = _extend(chains, legs)
+        chains = materialize(chains, "chains")
     return chains.join(legs.withColumnRenamed("weight", "direct"), _PAIR, "left").selectExpr(
         "origin AS origin_id",
         "destination AS destination_id",
@@ -49,30 +44,14 @@ def _legs(trips: DataFrame, min_trips: int) -> DataFrame:
     )
 
 
-def _floyd_warshall(graph: DenseGraph) -> pa.Table:
-    best = graph.weights.copy()
-    for via in range(len(best)):
-        np.minimum(best, best[:, [via]] + best[[via], :], out=best)
-    np.fill_diagonal(best, _UNREACHABLE)
-    origins, destinations = np.nonzero(best < _UNREACHABLE)
-    columns = [graph.ids[origins], graph.ids[destinations], best[origins, destinations]]
-    return pa.table(columns, names=[*_PAIR, "weight"])
-
-
-def _extend_with_joins(legs: DataFrame) -> DataFrame:
-    """Add one leg to each chain that has just improved, until none does."""
-    onward = legs.toDF("destination", "next_stop", "leg_weight")
-    chains = legs.withColumn("improved", F.lit(True))
-    while not chains.where("improved").isEmpty():
-        longer = (
-            chains.where("improved")
-            .join(onward, "destination")
-            .where("origin != next_stop")
-            .selectExpr("origin", "next_stop", "weight + leg_weight", "NULL")
-        )
-        known = chains.selectExpr(*_PAIR, "weight", "weight AS before")
-        best = known.union(longer).groupBy(*_PAIR)
-        improved = ~F.min("weight").eqNullSafe(F.min("before"))
-        chains = best.agg(F.min("weight").alias("weight"), improved.alias("improved"))
-        chains = materialize(chains, "chains")
-    return chains.drop("improved")
+def _extend(chains: DataFrame, legs: DataFrame) -> DataFrame:
+    """Add one leg to each chain that has just `improved`, and keep the best for every pair."""
+    longer = (
+        chains.where("improved")
+        .join(legs.toDF("destination", "next_stop", "leg_weight"), "destination")
+        .where("origin != next_stop")
+        .selectExpr("origin", "next_stop", "weight + leg_weight", "NULL")
+    )
+    best = chains.selectExpr(*_PAIR, "weight", "weight AS before").union(longer).groupBy(*_PAIR)
+    improved = ~F.min("weight").eqNullSafe(F.min("before"))
+    return best.agg(F.min("weight").alias("weight"), improved.alias("improved"))

@@ -1,4 +1,4 @@
-"""Graph analyses against brute force, both on a matrix and with joins."""
+"""Graph analyses against brute force."""
 
 import itertools
 import random
@@ -9,15 +9,12 @@ import pytest
 from cabstand.network import queries
 from cabstand.network.centrality import zone_centrality
 from cabstand.network.communities import zone_communities
-from cabstand.network.graph import MAX_DENSE_ZONES
 from cabstand.network.paths import zone_fastest_paths
 from cabstand.schemas import ROUTE
 from cabstand.session import small_frame
 from cabstand.sources.dataset import Dataset
 from tests.rows import ZONE_ROWS, values
 
-both_ways = pytest.mark.parametrize("limit", [MAX_DENSE_ZONES, 2], ids=["matrix", "joins"])
-
 
 def trips_frame(spark, rows):
     return small_frame(spark, rows, dict.fromkeys((*ROUTE, "trip_duration_minutes"), "bigint"))
@@ -50,8 +47,7 @@ def assert_good_division(rows, routes: Counter, boroughs: dict) -> None:
     assert best_other < score + 0.001
 
 
-@both_ways
-def test_centrality_is_the_long_run_share_of_a_walk(spark, limit):
+def test_centrality_is_the_long_run_share_of_a_walk(spark):
     routes = [(1, 2)] * 3 + [(1, 1), (2, 3), (2, 1), (4, 3), (2, 99)]
     zones = sorted({zone for route in routes for zone in route})
     share = dict.fromkeys(zones, 1 / len(zones))
@@ -65,14 +61,13 @@ def test_centrality_is_the_long_run_share_of_a_walk(spark, limit):
         share = step
 
     trips = trips_frame(spark, [(*route, 5) for route in (*routes, (None, 7))])
-    found = zone_centrality(trips, max_dense_zones=limit)
+    found = zone_centrality(trips)
     assert dict(values(found, "location_id", "score")) == pytest.approx(share, abs=1e-9)
     degrees = values(found, "location_id", "trips_out", "trips_in")
     assert degrees[:3] == [(1, 4, 2), (2, 3, 3), (3, 0, 2)]
 
 
-@both_ways
-def test_fastest_paths_equal_the_best_of_all_chains(spark, limit):
+def test_fastest_paths_equal_the_best_of_all_chains(spark):
     legs = {(1, 2): 5, (2, 3): 5, (1, 3): 10, (3, 4): 0, (1, 4): 30}
     legs |= {(4, 5): 7, (5, 2): 1, (6, 1): 2}
     rows = [(*leg, minutes + spread) for leg, minutes in legs.items() for spread in (0, 0, 1, 9)]
@@ -85,30 +80,29 @@ def test_fastest_paths_equal_the_best_of_all_chains(spark, limit):
                 cost = (sum(legs[leg] for leg in itertools.pairwise(chain)), stops - 1)
                 best[chain[0], chain[-1]] = min(cost, best.get((chain[0], chain[-1]), cost))
 
-    found = zone_fastest_paths(trips_frame(spark, rows + too_rare_or_local), max_dense_zones=limit)
+    found = zone_fastest_paths(trips_frame(spark, rows + too_rare_or_local))
     wanted = sorted((*pair, *cost, legs.get(pair)) for pair, cost in best.items())
     assert values(found, *found.columns) == wanted
 
 
-@both_ways
-def test_communities_cut_across_boroughs_where_the_trips_do(spark, zones, limit):
+def test_communities_cut_across_boroughs_where_the_trips_do(spark, zones):
     chance = random.Random(4)
     districts = [(2, 4, 8), (3, 5, 6), (9, 1, 999)]
     pairs = [tuple(chance.sample(district, 2)) for district in districts for _ in range(60)]
     pairs += [tuple(chance.sample(sum(districts, ()), 2)) for _ in range(15)]
     trips = trips_frame(spark, [(*pair, 5) for pair in (*pairs, (7, 7), (7, None))])
 
-    rows = zone_communities(trips, zones, max_dense_zones=limit).collect()
+    rows = zone_communities(trips, zones).collect()
     assert_good_division(rows, Counter(pairs), {zone[0]: zone[1] for zone in ZONE_ROWS})
     wanted = {zone: min(district) for district in districts for zone in district}
     assert {row.location_id: row.community_id for row in rows} == wanted
 
 
-def test_communities_of_the_city_cannot_be_improved_by_one_step(spark, small_dir):
-    data = Dataset(spark, small_dir)
+def test_communities_of_the_city_cannot_be_improved_by_one_step(spark, medium_dir):
+    data = Dataset(spark, medium_dir)
     routes = data.clean_trips(*ROUTE).where("pickup_location_id != dropoff_location_id")
     boroughs = dict(values(data.zones(), "locationid", "borough"))
-    rows = queries.zone_communities(spark, small_dir).collect()
+    rows = queries.zone_communities(spark, medium_dir).collect()
     assert_good_division(rows, Counter(values(routes, *ROUTE)), boroughs)
 
 
