@@ -2,13 +2,15 @@
 
 A cap cannot see that 3 km in 70 minutes, or 200 dollars for 2 km, is wrong, and it drops the honest
 40 km airport run. Here each aspect of a trip is judged in the context of the others: distance given
-the route, duration and fare given the distance, the tip given the fare, the total given its parts.
+the route, duration and fare given the distance, the tip given the fare, the total given its parts,
+the date given the month of its file.
 
 What is normal is learned from de-duplicated trips without any cap, as a median and a spread, which
-the outliers among them barely move. Values are compared on a log scale.
+the outliers among them barely move. Amounts are compared on a log scale.
 """
 
 import math
+import sys
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from cabstand.cleaning.versions import latest_trips
 from cabstand.cleaning.zones import ENDS, attach_zone
 from cabstand.functions.clock import is_weekend
+from cabstand.functions.file_names import file_month
 from cabstand.functions.keys import key_hash
 from cabstand.functions.labels import time_of_day
 from cabstand.functions.metrics import kilometres
@@ -35,21 +38,27 @@ class _Aspect(NamedTuple):
     contexts: tuple[tuple[str, ...], ...]
     # Keeps a flat fare or an exact total from making every small departure look extreme.
     least_spread: float
+    # The values that no real trip has, however close they lie to the usual ones.
+    impossible: str = "false"
 
 
+_ROUTES = (("pulocationid", "dolocationid"), ("pickup_borough", "dropoff_borough"))
+_TRAFFIC = (("distance_band", "time_of_day", "is_weekend"), ("distance_band",))
 _ASPECTS = {
-    "distance": _Aspect(
-        (("pulocationid", "dolocationid"), ("pickup_borough", "dropoff_borough")), 0.15
-    ),
-    "duration": _Aspect((("distance_band", "time_of_day", "is_weekend"), ("distance_band",)), 0.15),
-    "fare": _Aspect((("distance_band", "ratecodeid"), ("ratecodeid",)), 0.15),
-    "tip": _Aspect((("fare_band", "by_card"),), 0.3),
+    "distance": _Aspect(_ROUTES, 0.15, "distance <= 0"),
+    "duration": _Aspect(_TRAFFIC, 0.15, "duration <= 0"),
+    "fare": _Aspect((("distance_band", "ratecodeid"), ("ratecodeid",)), 0.15, "fare < 0"),
+    "tip": _Aspect((("fare_band", "by_card"),), 0.3, "tip < 0"),
     "total": _Aspect((), 0.1),
+    # In years. Trips that come up to half a year late are ordinary.
+    "date": _Aspect((), 0.12),
 }
 
+# The least deviation of an aspect whose value is missing or impossible.
+_FAULT_DEVIATION = 10.0
+
 # Log values are counted in steps of this size, which leaves few of them per context.
 _STEP = 0.02
-_LARGEST_LOG = 25.0
 _MIN_CONTEXT_TRIPS = 20
 # The 5th and 95th percentiles of a normal distribution lie this many deviations apart.
 _DEVIATIONS_IN_RANGE = 3.29
@@ -94,7 +103,8 @@ def score_rows(
 ) -> DataFrame:
     """Every raw row with its signed deviation per aspect, their combined size, and the largest.
 
-    An aspect that a row lacks the values for is null, and adds nothing to its `anomaly_score`.
+    An aspect whose value is missing or impossible deviates by -10 or more. One that nothing has been
+    learned about is null, and adds nothing to the `anomaly_score`.
     """
     overall = {row.aspect: row for row in norms.where(F.isnull("context")).collect()}
     rows, deviations = _describe(raw, zones), {}
@@ -110,7 +120,9 @@ def score_rows(
         )
         norm = F.coalesce(*found, F.struct(*fallback))
         spread = F.greatest(norm["spread"], F.lit(aspect.least_spread))
-        deviations[f"{name}_deviation"] = (F.col(name) - norm["usual"]) / spread
+        deviation = (F.col(name) - norm["usual"]) / spread
+        faulty = F.isnull(name) | F.expr(aspect.impossible)
+        deviations[f"{name}_deviation"] = F.least(deviation, F.when(faulty, -_FAULT_DEVIATION))
 
     sizes = F.array(*(F.zeroifnull(F.abs(deviation)) for deviation in deviations))
     score = F.sqrt(F.aggregate(sizes, F.lit(0.0), lambda squares, size: squares + size * size))
@@ -136,6 +148,7 @@ def _describe(raw: DataFrame, zones: DataFrame) -> DataFrame:
     for end in ENDS:
         rows = attach_zone(rows, zones, end)
     parts = F.col("fare_amount") + sum(F.zeroifnull(name) for name in ("tip_amount", *FEES))
+    delivered = F.coalesce(file_month(F.col("_source_file")), F.to_date("_loaded_at"))
     aspects = {
         # In hundreds of metres, which puts no distance at all well apart from a short hop.
         "distance": _signed_log(kilometres(F.col("trip_distance")) * 10),
@@ -143,6 +156,7 @@ def _describe(raw: DataFrame, zones: DataFrame) -> DataFrame:
         "fare": _signed_log(F.col("fare_amount")),
         "tip": _signed_log(F.col("tip_amount")),
         "total": _signed_log(F.col("total_amount")) - _signed_log(parts),
+        "date": F.datediff(F.to_date(PICKUP), delivered) / 365,
     }
     contexts = {
         "distance_band": F.floor(F.col("distance") * 6),
@@ -156,7 +170,7 @@ def _describe(raw: DataFrame, zones: DataFrame) -> DataFrame:
 
 def _signed_log(value: Column) -> Column:
     """A log scale that also takes zero, negative and infinite values."""
-    return F.signum(nan_to_null(value)) * F.least(F.log1p(F.abs(value)), F.lit(_LARGEST_LOG))
+    return F.signum(nan_to_null(value)) * F.log1p(F.least(F.abs(value), F.lit(sys.float_info.max)))
 
 
 def _context_id(columns: tuple[str, ...]) -> Column:

@@ -8,21 +8,21 @@ The forecast is the product of four factors, each a ratio of counts:
 - the zone's own rhythm: how it departs from the city in this hour on this kind of day.
 
 Every ratio is pulled towards the simpler guess by a few imagined trips, so quiet zones and short
-histories get smooth forecasts instead of noise. Days with feed incidents teach it nothing.
+histories get smooth forecasts instead of noise. All days are learned from, under a robust loss that
+keeps an outage or a flood of resends from outweighing the others.
 """
 
 from datetime import date, datetime, timedelta
-from statistics import mean, median
+from math import fsum
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.functions.clock import HOUR, is_weekend, on_dates, slot_of, slot_start, wall_clock
+from cabstand.models.incidents import ordinariness, trips_per_day, with_day_values
 from cabstand.session import materialize
 
 _RECENT_DAYS = 28
-# A day that is this many times quieter or busier than usual had an outage or a flood of resends.
-_INCIDENT_FACTOR = 4
 _PRIOR_TRIPS = 10.0
 _PRIOR_ZONE_TRIPS = 500.0
 
@@ -75,26 +75,30 @@ def forecast_demand(
 
 def _learn_factors(past: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The tables of `city_trips`, `zone_share` and `rhythm`."""
-    normal_days = _normal_days(past)
-    recent_days = sorted(normal_days)[-_RECENT_DAYS:]
-    all_trips = sum(normal_days.values()) or 1
-    recent_trips = sum(normal_days[day] for day in recent_days) or 1
-    history = _with_kind_of_day(past.where(on_dates("pickup_date", normal_days)))
-
-    usual_day = mean(normal_days.values() or [1])
-    recent_level = recent_trips / max(len(recent_days), 1) / usual_day
-    days_seen = F.lit([sum(day.weekday() == index for day in normal_days) for index in range(7)])
+    days = trips_per_day(past)
+    weights = ordinariness(days)
+    recent_days = list(days)[-_RECENT_DAYS:]
+    all_trips = sum(days[day] * weights[day] for day in days) or 1
+    recent_trips = sum(days[day] * weights[day] for day in recent_days) or 1
+    # Sums of decimals are exact, so the forecast does not depend on the order of the rows.
+    weighted = (F.col("trips") * F.col("weight")).cast("decimal(18,6)")
+    history = with_day_values(past, "weight", weights).withColumn("trips", weighted)
+    history = _with_kind_of_day(history)
+
+    usual_day = all_trips / (sum(weights.values()) or 1)
+    recent_level = recent_trips / (sum(map(weights.get, recent_days)) or 1) / usual_day
+    days_seen = F.lit([fsum(weights[day] for day in days if day.weekday() == n) for n in range(7)])
     prior_days = _PRIOR_TRIPS / (usual_day / 24)
     per_day = (F.sum("trips") + _PRIOR_TRIPS) / (days_seen[F.col("weekday")] + prior_days)
     city_trips = (per_day * recent_level).alias("city_trips")
     city = history.groupBy("weekday", "pickup_hour").agg(city_trips)
 
-    long_run_share = F.sum("trips") / all_trips
+    long_run_share = F.sum("trips").cast("double") / all_trips
     lately = F.sum(F.when(on_dates("pickup_date", recent_days), F.col("trips")).otherwise(0))
     drift = (lately + _PRIOR_ZONE_TRIPS) / (long_run_share * recent_trips + _PRIOR_ZONE_TRIPS)
     shares = history.groupBy("location_id").agg((long_run_share * drift).alias("zone_share"))
 
-    zone_trips = F.sum("trips").over(Window.partitionBy("location_id"))
+    zone_trips = F.sum("trips").over(Window.partitionBy("location_id")).cast("double")
     hour_trips = F.sum("trips").over(Window.partitionBy("is_weekend", "pickup_hour"))
     rhythm = (F.col("trips") + _PRIOR_TRIPS) / (zone_trips / all_trips * hour_trips + _PRIOR_TRIPS)
     slot = ("location_id", "is_weekend", "pickup_hour")
@@ -102,16 +106,6 @@ def _learn_factors(past: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return city, shares, per_slot.select(*slot, rhythm.alias("rhythm"))
 
 
-def _normal_days(past: DataFrame) -> dict[date, int]:
-    """The trips of each date without an incident: at most one entry per day of the period."""
-    days = dict(past.groupBy("pickup_date").sum("trips").collect())
-    counts = [days[day] for day in sorted(days)] or [0]
-    # Measuring busy days against recent ones too keeps real growth from passing for a flood.
-    fewest = median(counts) / _INCIDENT_FACTOR
-    most = max(median(counts), median(counts[-_RECENT_DAYS:])) * _INCIDENT_FACTOR
-    return {day: trips for day, trips in days.items() if fewest <= trips <= most}
-
-
 def _with_kind_of_day(rows: DataFrame) -> DataFrame:
     day = F.col("pickup_date")
     return rows.withColumns({"weekday": F.weekday(day), "is_weekend": is_weekend(day)})

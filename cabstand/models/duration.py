@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.clock import wall_clock
 from cabstand.models import glm
+from cabstand.models.incidents import with_incident_effect
 from cabstand.schemas import CLEAN_KEY
+from cabstand.session import materialize
 
 # The columns of the clean layer that are read.
 TRIP_COLUMNS = (
     *CLEAN_KEY,
     *glm.AREA_COLUMNS,
+    "pickup_date",
     "pickup_hour",
     "is_weekend",
     "trip_distance_km",
@@ -24,19 +27,23 @@ _NUMBERS = ("log_km", "log_km_squared")
 
 
 def train(trips: DataFrame) -> glm.FittedModel:
-    """Learn minutes as a curve in distance, times a factor for the hour and for each end's area."""
-    cells = (
+    """Learn minutes as a curve in distance, times a factor for the hour and for each end's area.
+
+    Every trip counts fully. Days with an outage or a flood of resends get a factor of their own.
+    """
+    daily = (
         _with_features(trips)
-        .groupBy(*_CATEGORIES, *_NUMBERS)
+        .groupBy("pickup_date", *_CATEGORIES, *_NUMBERS)
         .agg(F.count("*").alias("trips"), F.sum("trip_duration_minutes").alias("outcome"))
     )
-    return glm.fit(cells, "poisson", _CATEGORIES, _NUMBERS)
+    cells = with_incident_effect(materialize(daily, "duration-cells"))
+    return glm.fit(cells, "poisson", _CATEGORIES, (*_NUMBERS, "incident"))
 
 
 def score(model: glm.FittedModel, trips: DataFrame) -> DataFrame:
     """Each trip's real minutes, beside the training mean and the model's prediction."""
     outputs = ("baseline_minutes", "predicted_minutes")
-    scored = model.score(_with_features(trips), *outputs)
+    scored = model.score(_with_features(trips).withColumn("incident", F.lit(0.0)), *outputs)
     return scored.select(*CLEAN_KEY, "trip_duration_minutes", *outputs)
 
 

@@ -21,9 +21,6 @@ AREA_COLUMNS = ("pickup_borough", "pickup_service_zone", "dropoff_borough", "dro
 # The ridge penalty, in trips: it holds back rare levels, and fades as the data grows.
 _PRIOR_TRIPS = 2.0
 
-# No cell weighs more than this share of all trips, so that a flood of resends cannot bend the fit.
-_MAX_CELL_SHARE = 0.005
-
 # The order of summation moves a fit's last digits. Rounding makes reruns agree.
 _PREDICTION_PLACES = 4
 
@@ -56,6 +53,8 @@ def fit(
     cells: DataFrame, family: str, categories: Sequence[str], numbers: Sequence[str] = ()
 ) -> FittedModel:
     """Fit a model to cells that hold the features, their `trips`, and the summed `outcome`."""
+    sums = (F.sum(name).alias(name) for name in ("trips", "outcome"))
+    cells = cells.groupBy(*categories, *numbers).agg(*sums)
     cells = materialize(cells.withColumn("label", F.col("outcome") / F.col("trips")), "cells")
     trips, outcome, varies = cells.agg(
         F.sum("trips"), F.sum("outcome"), F.min("label") < F.max("label")
@@ -63,7 +62,6 @@ def fit(
     if not varies:
         return FittedModel(outcome / trips if trips else None, None)
 
-    cells = cells.withColumn("weight", F.least("trips", F.lit(max(_MAX_CELL_SHARE * trips, 1.0))))
     indexed = [f"{name}_index" for name in categories]
     encoded = [f"{name}_flags" for name in categories]
     stages = [
@@ -77,7 +75,7 @@ def fit(
         OneHotEncoder(inputCols=indexed, outputCols=encoded),
         VectorAssembler(inputCols=[*encoded, *numbers], outputCol="features"),
         GeneralizedLinearRegression(
-            family=family, weightCol="weight", regParam=_PRIOR_TRIPS / trips, tol=1e-3
+            family=family, weightCol="trips", regParam=_PRIOR_TRIPS / trips, tol=1e-3
         ),
     ]
     return FittedModel(outcome / trips, Pipeline(stages=stages).fit(cells))

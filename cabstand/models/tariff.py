@@ -1,12 +1,17 @@
 """Recovering the standard tariff from the fares that were charged."""
 
-from pyspark.sql import DataFrame
+from itertools import combinations_with_replacement
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.rules import STANDARD_RATE
 
-# Distance and time count as lying on one line if less than this part of their variation is apart.
-_COLLINEAR = 1e-12
+# The products in the determinant are exact but for their last rounding, which is smaller than this.
+_COLLINEAR = 1e-14
+# Kilometres have two decimals and minutes none, so these scales make whole numbers of them.
+_SCALES = {"km": 100, "min": 1}
+_COLUMNS = {"km": "trip_distance_km", "min": "trip_duration_minutes", "fare": "fare_amount"}
 
 
 def fit_tariff(trips: DataFrame, min_trips: int = 30) -> DataFrame:
@@ -15,15 +20,14 @@ def fit_tariff(trips: DataFrame, min_trips: int = 30) -> DataFrame:
     Two predictors have a closed-form solution in means and covariances, so one aggregation fits all
     months. The figures are null where the trips cannot tell distance from time.
     """
-    variables = {"km": "trip_distance_km", "min": "trip_duration_minutes", "fare": "fare_amount"}
-    pairs = [(a, b) for index, a in enumerate(variables) for b in list(variables)[index:]]
+    pairs = combinations_with_replacement(_COLUMNS, 2)
     moments = (
         trips.where((F.col("rate_code_id") == STANDARD_RATE) & (F.col("fare_amount") > 0))
         .groupBy("pickup_month")
         .agg(
             F.count("*").alias("trips"),
-            *(F.avg(column).alias(f"mean_{name}") for name, column in variables.items()),
-            *(F.covar_pop(variables[a], variables[b]).alias(f"{a}_{b}") for a, b in pairs),
+            *(F.avg(column).alias(f"mean_{name}") for name, column in _COLUMNS.items()),
+            *(_covariance(a, b).alias(f"{a}_{b}") for a, b in pairs),
         )
         .where(F.col("trips") >= min_trips)
     )
@@ -38,3 +42,13 @@ def fit_tariff(trips: DataFrame, min_trips: int = 30) -> DataFrame:
         .withColumn("rmse", F.sqrt(unexplained))
         .select("pickup_month", "trips", "base_fare", "per_km", "per_minute", "rmse")
     )
+
+
+def _covariance(first: str, second: str) -> Column:
+    """Between predictors it comes from exact sums, so that a constant's is 0 in any row order."""
+    if second not in _SCALES:
+        return F.covar_pop(_COLUMNS[first], _COLUMNS[second])
+    x, y = (F.rint(F.col(_COLUMNS[name]) * _SCALES[name]).cast("long") for name in (first, second))
+    count, sum_x, sum_y, sum_xy = (F.sum(v.cast("decimal(28,0)")) for v in (F.lit(1), x, y, x * y))
+    scale = F.pow(count, 2) * _SCALES[first] * _SCALES[second]
+    return (count * sum_xy - sum_x * sum_y).cast("double") / scale

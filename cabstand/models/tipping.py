@@ -9,18 +9,21 @@ from pyspark.sql import functions as F
 from cabstand.functions.clock import on_dates, wall_clock
 from cabstand.functions.numbers import nan_to_null
 from cabstand.models import glm
+from cabstand.models.incidents import with_incident_effect
 from cabstand.rules import CARD, RATE_CODES
 from cabstand.schemas import CLEAN_KEY
 from cabstand.session import materialize
 
 _LABELS = ("time_of_day", "distance_category", "fare_category")
 _CATEGORIES = ("origin", "destination", "rate", *_LABELS)
+_FEED_EFFECTS = ("tips_lost", "incident")
 
 # The columns of the clean layer that are read.
 TRIP_COLUMNS = (
     *CLEAN_KEY,
     *glm.AREA_COLUMNS,
     *_LABELS,
+    "pickup_date",
     "pickup_month",
     "rate_code_id",
     "payment_type_id",
@@ -34,27 +37,25 @@ _LOST_TIPS_RATIO = 0.5
 def train(trips: DataFrame) -> glm.FittedModel:
     """Learn the odds of a tip from the areas, rate, time of day, distance and fare of card trips.
 
-    Months in which the feed lost most tips get an effect of their own, which is off when scoring.
-    They would otherwise teach the model that passengers tip less than they do.
+    Every trip counts fully. Months in which the feed lost most tips, and days with an outage or a
+    flood of resends, get effects of their own, which are off when scoring.
     """
-    monthly = (
+    daily = (
         _card_trips(trips)
-        .groupBy("pickup_month", *_CATEGORIES)
+        .groupBy("pickup_month", "pickup_date", *_CATEGORIES)
         .agg(F.count("*").alias("trips"), F.count_if("tipped").alias("outcome"))
     )
-    monthly = materialize(monthly, "tip-cells")
-    tips_lost = on_dates("pickup_month", _months_with_lost_tips(monthly)).cast("double")
-    cells = monthly.groupBy(*_CATEGORIES, tips_lost.alias("tips_lost")).agg(
-        F.sum("trips").alias("trips"), F.sum("outcome").alias("outcome")
-    )
-    return glm.fit(cells, "binomial", _CATEGORIES, ["tips_lost"])
+    daily = materialize(daily, "tip-cells")
+    tips_lost = on_dates("pickup_month", _months_with_lost_tips(daily)).cast("double")
+    cells = with_incident_effect(daily).withColumn("tips_lost", tips_lost)
+    return glm.fit(cells, "binomial", _CATEGORIES, _FEED_EFFECTS)
 
 
 def score(model: glm.FittedModel, trips: DataFrame) -> DataFrame:
     """Whether each card trip was tipped, beside the training rate and the model's probability."""
     outputs = ("base_rate", "tip_probability")
-    scored = model.score(_card_trips(trips).withColumn("tips_lost", F.lit(0.0)), *outputs)
-    return scored.select(*CLEAN_KEY, "tipped", *outputs)
+    features = _card_trips(trips).withColumns(dict.fromkeys(_FEED_EFFECTS, F.lit(0.0)))
+    return model.score(features, *outputs).select(*CLEAN_KEY, "tipped", *outputs)
 
 
 def backtest(trips: DataFrame, cut_off: datetime) -> DataFrame:
@@ -77,6 +78,6 @@ def _card_trips(trips: DataFrame) -> DataFrame:
     )
 
 
-def _months_with_lost_tips(monthly: DataFrame) -> list[date]:
-    rates = dict(monthly.groupBy("pickup_month").agg(F.sum("outcome") / F.sum("trips")).collect())
+def _months_with_lost_tips(cells: DataFrame) -> list[date]:
+    rates = dict(cells.groupBy("pickup_month").agg(F.sum("outcome") / F.sum("trips")).collect())
     return [month for month in rates if rates[month] < _LOST_TIPS_RATIO * median(rates.values())]

@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabstand.cleaning.trips import clean_trips
+from cabstand.cleaning.validity import is_valid
 from cabstand.models import anomalies, duration, queries, rhythms, tipping
 from cabstand.models.demand import forecast_demand
 from cabstand.models.evaluation import prediction_errors
 from cabstand.models.tariff import fit_tariff
+from cabstand.rules import DEFAULT_RULES
 from cabstand.schemas import CLEAN_TRIPS, PICKUP
 from cabstand.session import materialize, small_frame
 from cabstand.sources.dataset import Dataset
@@ -101,13 +103,20 @@ def test_tariff_equals_least_squares(city_trips):
         assert figures == pytest.approx([*solution, math.sqrt(residual / count)], rel=1e-8)
 
 
-def test_tariff_is_null_where_distance_and_time_move_together(spark):
-    rows = [(date(2024, 1, 1), 1, 3.0 + n % 7, 0.37 * n + 0.1, n) for n in range(40)]
-    rows += [(date(2024, 2, 1), 1, 3.0 + n, 1.1, n) for n in range(40)]
+@pytest.mark.parametrize("partitions", [1, 3, 7])
+def test_tariff_is_null_where_distance_cannot_be_told_from_time(spark, configure, partitions):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    shapes = (lambda n: (0.37 * n + 0.1, n), lambda n: (3.22, n), lambda n: (0.11 * n, 7))
+    rows = [
+        (date(2024 + year, month, 1), 1, 3.0 + n % 7, *shape(n))
+        for year, shape in enumerate(shapes)
+        for month in range(1, 13)
+        for n in range(40 + month)
+    ]
     names = ("rate_code_id", "fare_amount", "trip_distance_km", "trip_duration_minutes")
     schema = {"pickup_month": "date", **{name: CLEAN_TRIPS[name] for name in names}}
-    fits = fit_tariff(small_frame(spark, rows, schema))
-    assert values(fits, "trips", "base_fare", "per_km", "rmse") == [(40, None, None, None)] * 2
+    fits = fit_tariff(small_frame(spark, rows, schema).repartition(partitions))
+    assert values(fits, "base_fare", "per_km", "per_minute", "rmse") == [(None,) * 4] * 36
 
 
 def test_every_zone_is_nearest_to_the_centre_of_its_own_cluster(city_trips):
@@ -176,15 +185,27 @@ def test_planted_faults_are_found_and_named_and_honest_long_trips_are_not(spark,
 
     assert len(scored) == 306 and all(math.isfinite(row.anomaly_score) for row in scored)
     found = sorted((row["_source_file"], row.main_cause) for row in scored if row.is_anomaly)
-    assert found == [(cause, cause) for cause in faults]
+    assert found == [("blank", "distance"), *((cause, cause) for cause in faults)]
 
 
-def test_every_raw_row_is_scored_and_few_valid_ones_are_anomalies(spark, small_dir):
-    scored = queries.trip_anomaly_scores(spark, small_dir).toArrow().to_pandas()
-    assert len(scored) == Dataset(spark, small_dir).raw_trips().count()
-    assert scored["is_anomaly"].mean() < 0.1
-    assert scored["is_anomaly"][scored["trip_distance"] > 1_000].all()
-    assert scored["is_anomaly"][scored["fare_amount"] < -1].mean() > 0.95
+def test_every_kind_of_fault_is_recalled_and_few_valid_rows_are_anomalies(spark, medium_dir):
+    faults = {
+        "huge distance": "trip_distance > 1000",
+        "no distance": "trip_distance <= 0",
+        "negative fare": "fare_amount < 0",
+        "negative tip": "tip_amount < 0 AND fare_amount > 0",
+        "missing value": f"isnull(trip_distance) OR isnull(fare_amount) OR isnull({PICKUP})",
+        "wrong year": f"year({PICKUP}) NOT BETWEEN 2023 AND 2026",
+    }
+    kinds = {"all": F.lit(True), "valid": is_valid(DEFAULT_RULES)}
+    kinds |= {name: F.expr(sql) for name, sql in faults.items()}
+    flagged = F.col("is_anomaly").cast("int")
+    shares = (F.avg(F.when(holds, flagged)).alias(name) for name, holds in kinds.items())
+    scored = queries.trip_anomaly_scores(spark, medium_dir)
+    found = scored.agg(F.count("anomaly_score").alias("rows"), *shares).first()
+    assert found.rows == Dataset(spark, medium_dir).raw_trips().count()
+    assert found["all"] < 0.1 and found["valid"] < 0.03
+    assert {name: found[name] for name in faults} == dict.fromkeys(faults, 1.0)
 
 
 def test_flood_of_resends_in_the_history_does_not_spoil_the_models(spark, small_dir, city_trips):
