@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabstand.functions.keys import key_hash
 from cabstand.operators.unions import union_all
 
 
@@ -72,28 +73,46 @@ def evaluate(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return union_all(parts).withColumn("status", F.expr("if(failures = 0, 'pass', 'fail')"))
 
 
+def list_violations(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """One row per violation: `check_name`, and the offending row or group as a JSON `violation`.
+
+    All checks on single rows share one pass, however many of them fail.
+    """
+    violation = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("violation")
+    parts = [
+        check.violations(table).select(F.lit(check.name).alias("check_name"), violation)
+        for check in checks
+        if check.per or check.subject
+    ]
+    if failed := [F.when(c.suspect, c.name) for c in checks if not (c.per or c.subject)]:
+        names = F.explode(F.array_compact(F.array(*failed))).alias("check_name")
+        parts.append(table.where(F.coalesce(*failed).isNotNull()).select(names, violation))
+    return union_all(parts)
+
+
 def _count_violations(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Have each row name the groups in which it is suspect, and count the rows of every group."""
-    groups, failures = [], []
-    for number, check in enumerate([Check("row_count", F.lit(True)), *checks]):
-        groups.append(F.when(check.suspect, _as_text(check.per)).alias(str(number)))
-        violating = f"check = '{number}' AND count >= {check.min_rows}"
-        total = f"sum({1 if check.per else 'count'}) FILTER (WHERE {violating})"
-        failures.append(F.expr(f"coalesce({total}, 0) AS `{check.name}`"))
+    """Count all checks in one pass that shuffles only numbers.
+
+    Each row is counted under a bit mask of the checks on single rows that it fails. For each other
+    check in which it is suspect, it is also counted under a 128-bit digest of its group.
+    """
+    grouped = [check for check in checks if check.per]
+    mask, failures = F.lit(0).cast("bigint"), {}
+    for bit, check in enumerate(check for check in checks if not check.per):
+        mask += F.when(check.suspect, 1 << bit).otherwise(0)
+        failures[check.name] = f"sum(count) FILTER (WHERE part = 0 AND getbit(high, {bit}) = 1)"
+    entries = [F.lit(0), mask, F.lit(0).cast("bigint")]
+    for part, check in enumerate(grouped, start=1):
+        digest = (F.when(check.suspect, key_hash(*check.per, seed=seed)) for seed in (0, 1))
+        entries += [F.lit(part), *digest]
+        failures[check.name] = f"count_if(part = {part} AND count >= {check.min_rows})"
+    totals = {"row_count": "sum(count) FILTER (WHERE part = 0)"}
+    totals |= {check.name: failures[check.name] for check in checks}
     return (
-        table.unpivot([], groups, "check", "group")
-        .where(F.isnotnull("group"))
-        .groupBy("check", "group")
+        table.select(F.stack(F.lit(len(grouped) + 1), *entries).alias("part", "high", "low"))
+        .where(F.isnotnull("high"))
+        .groupBy("part", "high", "low")
         .count()
-        .agg(*failures)
+        .agg(*(F.expr(f"coalesce({total}, 0) AS `{name}`") for name, total in totals.items()))
         .unpivot("row_count", None, "check_name", "failures")
     )
-
-
-def _as_text(columns: Sequence[str]) -> Column:
-    """Text that differs whenever the values do, so that the groups of all checks fit one column."""
-    texts = [F.col(name).cast("string") for name in columns]
-    if len(texts) > 1:
-        return F.to_json(F.array(*texts))
-    # The separator is left out before a null, which tells it from empty text.
-    return F.concat_ws("=", F.lit(""), *texts)

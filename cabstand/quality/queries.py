@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.cleaning.trips import CLEAN_VIEW, clean_trips
-from cabstand.functions.keys import present
 from cabstand.marts.summaries import MARTS, compute_marts
 from cabstand.plans.build import build
 from cabstand.quality import clocks, plausibility, raw_audits, suite, trip_audits, volume
 from cabstand.schedule import scheduled_run
-from cabstand.schemas import DAILY_SUMMARY, HOURLY_PATTERNS, RAW_KEY, ROUTE, Schema
+from cabstand.schemas import DAILY_SUMMARY, HOURLY_PATTERNS, ROUTE, Schema
 from cabstand.sources.dataset import Dataset
 from cabstand.sources.warehouse import Warehouse
 
@@ -41,10 +40,8 @@ def source_freshness(
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean trips that lack a required value, and which value it is."""
-    # Loading and the validity rules vouch for every required value outside the trip key, so only
-    # rows with an incomplete key need to be de-duplicated.
-    suspects = Dataset(spark, data_dir).raw_trips().where(~present(*RAW_KEY))
-    return trip_audits.missing_values(clean_trips(suspects, None, suite.REQUIRED_TRIP_COLUMNS))
+    trips = Dataset(spark, data_dir).clean_trips(*suite.REQUIRED_TRIP_COLUMNS)
+    return trip_audits.missing_values(trips)
 
 
 def check_unique_trips(spark: SparkSession, data_dir: str) -> DataFrame:

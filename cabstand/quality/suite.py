@@ -14,12 +14,13 @@ from cabstand.quality.checks import (
     Check,
     accepted_values,
     evaluate,
+    list_violations,
     not_null,
     unique,
     unique_together,
 )
 from cabstand.rules import DEFAULT_RULES, PAYMENT_TYPES, CleaningRules
-from cabstand.session import materialize_together, small_frame
+from cabstand.session import materialize_together
 
 REPORT_COLUMNS = ("model", "check_name", "failures", "status")
 
@@ -139,21 +140,11 @@ def quality_report(models: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def all_violations(models: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per violation of any check, with the offending row or group as JSON.
-
-    Violations are counted first, so that only the checks that fail read their table again.
-    """
-    report = quality_report(models)
-    found = (
-        violations(model, check_name, models[model]).select(
-            F.lit(model).alias("model"),
-            F.lit(check_name).alias("check_name"),
-            F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("violation"),
-        )
-        for model, check_name, *_ in report.where("failures > 0").collect()
+    """One row per violation of any check, with the offending row or group as JSON."""
+    return union_all(
+        list_violations(table, checks_of(model)).select(F.lit(model).alias("model"), "*")
+        for model, table in models.items()
     )
-    columns = dict.fromkeys(("model", "check_name", "violation"), "string")
-    return union_all([small_frame(report.sparkSession, [], columns), *found])
 
 
 def violations(model: str, check_name: str, table: DataFrame) -> DataFrame:
