@@ -74,7 +74,7 @@ def clean_trips(
     columns that can affect them, and `zones` is joined only if they need it.
     """
     raw_columns = sorted(_inputs(_FROM_RAW, _needed_for(columns)))
-    return _describe(latest_trips(raw, raw_columns, rules), zones, columns)
+    return describe_trips(latest_trips(raw, raw_columns, rules), zones, columns)
 
 
 def clean_trips_by_date(
@@ -86,7 +86,7 @@ def clean_trips_by_date(
     before the derived columns are added, which would double what is shuffled.
     """
     latest = latest_trips(raw, rules=rules).withColumn("_day", F.to_date(PICKUP))
-    return _describe(latest.hint("rebalance", "_day"), zones, CLEAN_TRIPS)
+    return describe_trips(latest.hint("rebalance", "_day"), zones, CLEAN_TRIPS)
 
 
 def ends_looked_up(columns: Collection[str]) -> list[str]:
@@ -98,13 +98,20 @@ def ends_looked_up(columns: Collection[str]) -> list[str]:
 def publish_clean_view(
     raw: DataFrame, zones: DataFrame, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Make the clean layer readable as the view `clean_trips`, and return it. Nothing is stored."""
+    """Make the clean layer readable as the view `clean_trips`, and return it. Nothing is stored.
+
+    Other sessions of the application read it as `global_temp.clean_trips`.
+    """
     trips = clean_trips(raw, zones, rules=rules)
     trips.createOrReplaceTempView(CLEAN_VIEW)
+    trips.createOrReplaceGlobalTempView(CLEAN_VIEW)
     return trips
 
 
-def _describe(latest: DataFrame, zones: DataFrame | None, columns: Collection[str]) -> DataFrame:
+def describe_trips(
+    latest: DataFrame, zones: DataFrame | None, columns: Collection[str]
+) -> DataFrame:
+    """The clean `columns` of raw rows that are valid and de-duplicated already."""
     needed = _needed_for(columns)
     trips = latest.select(*_derive(_FROM_RAW, needed))
     for end in ends_looked_up(columns):

@@ -36,8 +36,13 @@ def latest_trips(
     rules: CleaningRules = DEFAULT_RULES,
 ) -> DataFrame:
     """The `columns` of each trip's winning valid row. An invalid row displaces nothing."""
+    return latest_versions(valid_trips(raw, rules), columns)
+
+
+def latest_versions(valid: DataFrame, columns: Collection[str]) -> DataFrame:
+    """`latest_trips` for rows that are known to be valid."""
     deciding = deciding_columns(columns)
-    valid = valid_trips(raw, rules).select(*GROUPING_KEY, *deciding)
+    valid = valid.select(*GROUPING_KEY, *deciding)
     winners = keep_greatest(valid, GROUPING_KEY, deciding) if deciding else valid.distinct()
     return winners.select(*columns)
 

@@ -9,7 +9,6 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.catalog import QUERIES
-from cabstand.cleaning.validity import pickup_dates
 from cabstand.months import month_range
 from cabstand.plans import build, corrections, incremental, ingest
 from cabstand.quality.raw_audits import source_freshness
@@ -56,21 +55,25 @@ def _zones(spark: SparkSession, args: Args) -> None:
 
 
 def _ingest(spark: SparkSession, args: Args) -> None:
-    """Load one month: the one named by --year and --month, or --last-available."""
-    ingest.ingest(
-        _warehouse(spark, args).raw,
+    """Load the month of --year and --month, or the --last-available, and update stored tables."""
+    warehouse = _warehouse(spark, args)
+    outcome = ingest.ingest(
+        warehouse.raw,
         Landing.in_folder(spark, args.landing),
         args.run_at,
         year=args.year,
         month=args.month,
         last_available_in=_uploads(spark, args) if args.last_available else None,
     )
+    incremental.follow_months(warehouse, [outcome.file_month])
 
 
 def _backfill(spark: SparkSession, args: Args) -> None:
-    """Load every month of a range that is delivered and not loaded yet."""
+    """Load every month of a range that is delivered and not loaded yet, and update stored tables."""
     landing, months = Landing.in_folder(spark, args.landing), month_range(args.first, args.last)
-    ingest.ingest_months(_warehouse(spark, args).raw, landing, months, args.run_at)
+    warehouse = _warehouse(spark, args)
+    ingest.ingest_months(warehouse.raw, landing, months, args.run_at)
+    incremental.follow_months(warehouse, months)
 
 
 def _build(spark: SparkSession, args: Args) -> Sequence[build.CheckOutcome] | None:
@@ -84,15 +87,13 @@ def _build(spark: SparkSession, args: Args) -> Sequence[build.CheckOutcome] | No
 
 
 def _store_clean(spark: SparkSession, args: Args) -> None:
-    """Store the clean layer as a table by pickup date, for `update` to keep current."""
+    """Store the clean layer as a table by pickup date, which later loads keep current."""
     incremental.store_clean_trips(_warehouse(spark, args))
 
 
 def _update(spark: SparkSession, args: Args) -> None:
     """Refresh only those dates of the stored tables on which the named loaded months have trips."""
-    warehouse = _warehouse(spark, args)
-    dates = pickup_dates(warehouse.raw.read_months(args.months), warehouse.rules)
-    incremental.refresh_derived(warehouse, warehouse.raw.read_dates, dates)
+    incremental.follow_months(_warehouse(spark, args), args.months)
 
 
 def _refresh(spark: SparkSession, args: Args) -> Sequence[build.CheckOutcome]:

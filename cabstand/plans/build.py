@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.cleaning.trips import CLEAN_VIEW, publish_clean_view
+from cabstand.cleaning.validity import pickup_dates
 from cabstand.functions.sums import decimal_sum
 from cabstand.marts import summaries
 from cabstand.marts.summaries import MARTS, mart_totals
 from cabstand.marts.totals import zone_totals
 from cabstand.operators.unions import union_all
+from cabstand.plans.incremental import has_stored_trips, rebuild_zone_table, refresh_trips
 from cabstand.plans.ingest import ingest, ingest_months, load_zones
 from cabstand.quality.suite import REPORT_COLUMNS, evaluate_models, totals_with_checks
 from cabstand.session import run_together, small_frame
@@ -61,18 +63,25 @@ def read_model(warehouse: Warehouse, model: str) -> DataFrame:
 
 
 def publish_views(warehouse: Warehouse, models: Collection[str] = MODELS) -> dict[str, DataFrame]:
-    """Make the models of a built warehouse readable by name in this session's SQL."""
-    if CLEAN_VIEW in models:
-        publish_clean_view(warehouse.raw.read(), warehouse.zones.read(), warehouse.rules)
-    tables = {model: read_model(warehouse, model) for model in models}
-    for mart in set(tables) - {CLEAN_VIEW}:
-        tables[mart].createOrReplaceTempView(mart)
-    return tables
+    """Name the models of a built warehouse, as a build does, and return them.
 
+    This session reads them by their plain names, and every other one of the application as
+    `global_temp.<name>`. The names of summary tables always give the rows stored at that moment.
+    """
+    for model in models:
+        if model == CLEAN_VIEW:
+            publish_clean_view(warehouse.raw.read(), warehouse.zones.read(), warehouse.rules)
+        else:
+            _publish_mart(warehouse, model)
+    return {model: read_model(warehouse, model) for model in models}
 
-def rebuild_zone_table(warehouse: Warehouse, zones: DataFrame) -> None:
-    """Replace the zone table from the stored monthly totals, without reading a trip."""
-    warehouse.zone_analysis.replace(summaries.zone_analysis(warehouse.zone_totals.read(), zones))
+
+def register_marts(warehouse: Warehouse, database: str) -> None:
+    """Enter the summary tables as views of a catalog database, where they last as the catalog does."""
+    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for mart in MARTS:
+        select = _select_stored(warehouse, mart)
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {database}.{mart} AS {select}")
 
 
 def run_checks(models: Mapping[str, DataFrame]) -> list[CheckOutcome]:
@@ -92,11 +101,14 @@ def build_with_checks(warehouse: Warehouse, raw: DataFrame, zones: DataFrame) ->
 
     A failing check on a summary table is only reported.
     """
-    outcomes = run_checks(build(warehouse, raw, zones, [CLEAN_VIEW]))
+    publish_clean_view(raw, zones, warehouse.rules)
+    totals, on_trips = totals_with_checks(raw, zones, warehouse.rules)
+    outcomes = _collect_outcomes(on_trips)
     if any(outcome.failures for outcome in outcomes):
         log.warning("the clean layer failed its checks, so no summary table was built")
     else:
-        outcomes += run_checks(build(warehouse, raw, zones, MARTS))
+        _replace_marts(warehouse, MARTS, totals, zones)
+        outcomes += run_checks({mart: read_model(warehouse, mart) for mart in MARTS})
     store_quality_report(warehouse, outcomes)
     return outcomes
 
@@ -106,10 +118,12 @@ def monthly_refresh(
 ) -> list[CheckOutcome]:
     """The scheduled run: load the newest available month, rebuild everything, report the checks."""
     zones = warehouse.zones.read()
-    ingest(warehouse.raw, landing, run_at, last_available_in=uploads)
+    month = ingest(warehouse.raw, landing, run_at, last_available_in=uploads).file_month
+    if has_stored_trips(warehouse):
+        dates = pickup_dates(warehouse.raw.read_months([month]), warehouse.rules)
+        refresh_trips(warehouse, warehouse.raw.read_dates, dates)
     raw = warehouse.raw.read()
     publish_clean_view(raw, zones, warehouse.rules)
-    # The checks block nothing here, so the trips are checked in the pass that totals them.
     totals, on_trips = totals_with_checks(raw, zones, warehouse.rules)
     _replace_marts(warehouse, MARTS, totals, zones)
     marts = {mart: read_model(warehouse, mart) for mart in MARTS}
@@ -190,5 +204,22 @@ def _replace_marts(
         else:
             warehouse.zone_totals.replace(zone_totals(totals))
             rebuild_zone_table(warehouse, zones)
+        _publish_mart(warehouse, mart)
 
     run_together(warehouse.spark, [partial(replace, mart) for mart in marts])
+
+
+def _publish_mart(warehouse: Warehouse, mart: str) -> None:
+    spark = warehouse.spark
+    spark.sql(f"CREATE OR REPLACE GLOBAL TEMP VIEW {mart} AS {_select_stored(warehouse, mart)}")
+    shared = spark.conf.get("spark.sql.globalTempDatabase")
+    spark.sql(f"CREATE OR REPLACE TEMP VIEW {mart} AS TABLE {shared}.{mart}")
+
+
+def _select_stored(warehouse: Warehouse, mart: str) -> str:
+    """SQL that lists a table's files anew at each reading. Without files there are only types."""
+    table = warehouse.zone_analysis if mart == "zone_analysis" else warehouse.by_month[mart]
+    if table.read().inputFiles():
+        return f"SELECT {', '.join(table.schema)} FROM parquet.`{table.path.replace('`', '``')}`"
+    nulls = (f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in table.schema.items())
+    return f"SELECT {', '.join(nulls)} WHERE false"

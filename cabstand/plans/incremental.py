@@ -18,7 +18,6 @@ from cabstand.functions.clock import on_dates
 from cabstand.marts import summaries
 from cabstand.marts.totals import zone_totals
 from cabstand.months import days_of, months_of
-from cabstand.plans.build import rebuild_zone_table
 from cabstand.session import run_together
 from cabstand.sources.tables import RowsForDates
 from cabstand.sources.warehouse import Warehouse
@@ -46,9 +45,21 @@ def apply_load(warehouse: Warehouse, rows: DataFrame, loaded_at: datetime) -> se
     return dates
 
 
+def follow_months(warehouse: Warehouse, months: Collection[date]) -> None:
+    """Refresh every stored table on the dates that the loaded files of `months` have trips on."""
+    if has_derived_tables(warehouse):
+        dates = pickup_dates(warehouse.raw.read_months(months), warehouse.rules)
+        refresh_derived(warehouse, warehouse.raw.read_dates, dates)
+
+
+def has_stored_trips(warehouse: Warehouse) -> bool:
+    """Whether the clean layer or the latest trips are kept as a table."""
+    return warehouse.latest.exists() or warehouse.clean.exists()
+
+
 def has_derived_tables(warehouse: Warehouse) -> bool:
     """Whether anything is stored that must follow a change to the raw table."""
-    return warehouse.latest.exists() or warehouse.clean.exists() or bool(stored_marts(warehouse))
+    return has_stored_trips(warehouse) or bool(stored_marts(warehouse))
 
 
 def stored_marts(warehouse: Warehouse) -> list[str]:
@@ -58,6 +69,13 @@ def stored_marts(warehouse: Warehouse) -> list[str]:
 
 def refresh_derived(warehouse: Warehouse, raw_on: RowsForDates, dates: Collection[date]) -> None:
     """Refresh `dates` in every table that is stored, from the raw rows that `raw_on` gives."""
+    refresh_trips(warehouse, raw_on, dates)
+    if stored_marts(warehouse):
+        refresh_marts(warehouse, raw_on, warehouse.zones.read(), dates)
+
+
+def refresh_trips(warehouse: Warehouse, raw_on: RowsForDates, dates: Collection[date]) -> None:
+    """Refresh `dates` in the tables of latest and of clean trips, where they are stored."""
     if not dates:
         return
     rules = warehouse.rules
@@ -66,8 +84,6 @@ def refresh_derived(warehouse: Warehouse, raw_on: RowsForDates, dates: Collectio
     if warehouse.clean.exists():
         clean = partial(clean_trips_by_date, zones=warehouse.zones.read(), rules=rules)
         warehouse.clean.refresh_dates(dates, lambda days: clean(raw_on(days)))
-    if stored_marts(warehouse):
-        refresh_marts(warehouse, raw_on, warehouse.zones.read(), dates)
 
 
 def refresh_marts(
@@ -97,6 +113,11 @@ def refresh_marts(
     run_together(warehouse.spark, [partial(refresh, mart) for mart in marts])
 
 
+def rebuild_zone_table(warehouse: Warehouse, zones: DataFrame) -> None:
+    """Replace the zone table from the stored monthly totals, without reading a trip."""
+    warehouse.zone_analysis.replace(summaries.zone_analysis(warehouse.zone_totals.read(), zones))
+
+
 def clear_vacated(warehouse: Warehouse, raw_on: RowsForDates, dates: Collection[date]) -> None:
     """Empty those of `dates`, and of their months, on which `raw_on` has no valid trip left."""
     months = months_of(dates)

@@ -6,12 +6,10 @@ Where a job needs a stored raw table, that starts with the folder's `raw_trips`.
 
 from collections.abc import Collection
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.cleaning.validity import pickup_dates, pickups_on
 from cabstand.history.loads import billed_per_file
 from cabstand.months import month_range
 from cabstand.plans import build, corrections, incremental, ingest
@@ -31,7 +29,7 @@ def ingest_month(
 ) -> DataFrame:
     """Load one month exactly once, and return the stored rows of its file."""
     data = Dataset(spark, data_dir)
-    raw = Warehouse(spark, location).adopt(data.raw_trips()).raw
+    raw = Warehouse(spark, location).seed(data.raw_trips()).raw
     ingest.ingest(raw, data.landing(), loaded_at, year=month.year, month=month.month)
     return raw.read_months([month])
 
@@ -41,7 +39,7 @@ def ingest_last_available(
 ) -> DataFrame:
     """Load the newest month published in time, and return the outcome with the table's size."""
     data = Dataset(spark, data_dir)
-    raw = Warehouse(spark, location).adopt(data.raw_trips()).raw
+    raw = Warehouse(spark, location).seed(data.raw_trips()).raw
     outcome = ingest.ingest(raw, data.landing(), run_at, last_available_in=data.uploads())
     fields = (F.lit(value).alias(name) for name, value in outcome._asdict().items())
     report = raw.read().select(*fields, F.count("*").alias("table_rows"))
@@ -58,7 +56,7 @@ def ingest_backfill(
 ) -> DataFrame:
     """Load what is pending in a range of months, and report on each month of the range."""
     data = Dataset(spark, data_dir)
-    raw = Warehouse(spark, location).adopt(data.raw_trips()).raw
+    raw = Warehouse(spark, location).seed(data.raw_trips()).raw
     months = month_range(first, last)
     outcomes = ingest.ingest_months(raw, data.landing(), months, loaded_at)
     return ingest.backfill_report(raw.read_months(months), outcomes)
@@ -93,7 +91,7 @@ def monthly_refresh(
 ) -> DataFrame:
     """Do the scheduled run of load, rebuild and checks, and return the stored daily table."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse(spark, location).adopt(data.raw_trips(), data.zones())
+    warehouse = Warehouse(spark, location).seed(data.raw_trips(), data.zones())
     build.monthly_refresh(warehouse, data.landing(), data.uploads(), run_at)
     return build.read_model(warehouse, "daily_summary")
 
@@ -117,7 +115,7 @@ def incremental_clean_trips(
 ) -> DataFrame:
     """Upsert all delivered files into the stored clean table, date by date, and return it."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse(spark, location).adopt(data.raw_trips(), data.zones())
+    warehouse = Warehouse(spark, location).seed(data.raw_trips(), data.zones())
     if not warehouse.clean.is_built():
         incremental.store_clean_trips(warehouse)
     landing = data.landing()
@@ -133,13 +131,11 @@ def incremental_marts(
     loaded_at: datetime = CURRENT_RUN,
 ) -> DataFrame:
     """Merge a new month's file into the stored summary tables, and return the hourly one."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, location)
-    raw, zones = data.raw_trips(), data.zones()
+    data = Dataset(spark, data_dir)
+    warehouse = Warehouse(spark, location).seed(data.raw_trips(), data.zones())
     unbuilt = [mart for mart, table in warehouse.by_month.items() if not table.is_built()]
-    build.build(warehouse, raw, zones, unbuilt)
-    arrived = data.landing().read_as_raw([month], loaded_at)
-    raw_on = partial(pickups_on, raw.unionByName(arrived))
-    incremental.refresh_marts(warehouse, raw_on, zones, pickup_dates(arrived))
+    build.build(warehouse, warehouse.raw.read(), warehouse.zones.read(), unbuilt)
+    incremental.apply_load(warehouse, data.landing().read_as_raw([month], loaded_at), loaded_at)
     return build.read_model(warehouse, "hourly_patterns")
 
 
@@ -152,7 +148,7 @@ def reload_month(
 ) -> DataFrame:
     """Replace a loaded month with its reissued file, and total the raw table per source file."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse(spark, location).adopt(data.raw_trips())
+    warehouse = Warehouse(spark, location).seed(data.raw_trips())
     corrections.reload_month(warehouse, data.landing(), month, loaded_at)
     return billed_per_file(warehouse.raw.read())
 
@@ -160,7 +156,7 @@ def reload_month(
 def rollback_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Undo the folder's newest load in stored copies, and return the trips deleted or restored."""
     raw = Dataset(spark, data_dir).raw_trips()
-    warehouse = Warehouse(spark, location).adopt(raw)
+    warehouse = Warehouse(spark, location).seed(raw)
     if not warehouse.latest.is_built():
         incremental.store_latest_trips(warehouse)
     return corrections.rollback_load(warehouse, corrections.newest_load(raw) or datetime.min)

@@ -1,8 +1,10 @@
 """Folders on whichever file system Spark is configured for.
 
-PySpark has no public call to list or make a folder, so these go through Hadoop's own client.
+PySpark has no public call to list, make or rename a folder, so these go through Hadoop's own client.
 """
 
+from collections.abc import Iterable
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -21,6 +23,22 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def existing(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str]:
+    """The paths of those `names` that `folder` holds, found without listing the rest."""
+    file_system, _ = _locate(spark, folder)
+    as_path = spark._jvm.org.apache.hadoop.fs.Path
+    paths = (f"{folder}/{name}" for name in names)
+    return [path for path in paths if file_system.exists(as_path(path))]
+
+
+def rename_folder(spark: SparkSession, folder: str, new_path: str) -> None:
+    """Give a folder a path that is not in use, on the same file system."""
+    (file_system, old), (_, new) = _locate(spark, folder), _locate(spark, new_path)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"{folder} could not be renamed to {new_path}")
+
+
 def _locate(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObject]:
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

@@ -73,7 +73,7 @@ class Landing:
         """One month's trip records, read with the file's own schema and then conformed."""
         if month not in self.paths:
             raise FileNotFoundError(f"{file_name(month)} has not been delivered")
-        return conform(self.spark.read.parquet(self.paths[month]))
+        return conform(self.spark.read.parquet(self.paths[month], recursiveFileLookup=True))
 
     def read_as_raw(self, months: Sequence[date], loaded_at: datetime) -> DataFrame:
         """The records of `months` as rows of the raw table.

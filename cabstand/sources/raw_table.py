@@ -47,9 +47,12 @@ class RawTable(PartitionedTable):
             self._append(self.scan())
 
     def adopt(self, history: DataFrame) -> None:
-        """Take over raw rows that were loaded elsewhere, except for files that are here already."""
+        """Take over raw rows that were loaded elsewhere, as far as they are not here already."""
         if stored := self.partitions():
-            history = self._lay_out(history).where(~F.col("file_months").isin(*stored))
+            laid_out, is_stored = self._lay_out(history), F.col("file_months").isin(*stored)
+            shared = laid_out.where(is_stored).select(*self.schema)
+            self._append(self._lay_out(shared.exceptAll(self.read())))
+            history = laid_out.where(~is_stored)
         self.replace_partitions(history)
 
     def loaded_months(self, months: Collection[date]) -> set[date]:

@@ -1,22 +1,22 @@
 """Stored tables: folders of Parquet files, written only through Spark's own commit protocol.
 
-A table expects one writer at a time. Replacing partitions stages the new files and swaps them in
-when the job has succeeded, so a job that fails or is stopped while writing changes nothing.
-Replacing a whole table clears it first, so a job that is stopped then must be run again.
+A table expects one writer at a time. New files are staged and swapped in when the job has
+succeeded, so a job that fails or is stopped while writing changes nothing. A table that is replaced
+in full is set aside in the folder `_replaced` beside it.
 """
 
 import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.functions.clock import month_of, on_dates
 from cabstand.months import days_of, months_of
 from cabstand.schemas import Schema, ddl
 from cabstand.session import small_frame
-from cabstand.sources.folders import list_names
+from cabstand.sources.folders import list_names, rename_folder
 
 # Works out the rows that a table should hold for the given dates.
 RowsForDates = Callable[[Collection[date]], DataFrame]
@@ -54,22 +54,29 @@ class Table:
 
     def replace(self, rows: DataFrame) -> "Table":
         """Make `rows` the whole content of the table, and return the table."""
-        self._refuse_foreign_files("part-")
-        rows.write.parquet(self.path, mode="overwrite")
+        self._swap_in(rows.write, "part-")
         return Table(self.spark, self.path, dict(rows.dtypes))
 
-    def _refuse_foreign_files(self, own_prefix: str) -> None:
-        """Keep a mistaken location from costing files that are no part of this table."""
-        for name in list_names(self.spark, self.path):
+    def _swap_in(self, writer: DataFrameWriter, own_prefix: str) -> None:
+        names = list_names(self.spark, self.path)
+        for name in names:
+            # A mistaken location must not displace files that are no part of this table.
             if not name.startswith((own_prefix, *_HIDDEN)):
                 raise ValueError(f"{self.path} holds {name}, so it is not replaced as a table")
+        if not names:
+            writer.parquet(self.path, mode="append")
+            return
+        area, _, name = self.path.rpartition("/")
+        version = f"{name}-{uuid.uuid4().hex}"
+        writer.parquet(f"{area}/_staged/{version}")
+        rename_folder(self.spark, self.path, f"{area}/_replaced/{version}")
+        rename_folder(self.spark, f"{area}/_staged/{version}", self.path)
 
 
 class PartitionedTable(Table):
     """A table whose partitions can be replaced one by one. It is empty until first written."""
 
     partition_column: str
-    subpartition_columns: tuple[str, ...] = ()
     # Columns that are stored to organise the files: those above, and any for skipping row groups.
     layout_columns: Schema
 
@@ -94,13 +101,13 @@ class PartitionedTable(Table):
         return self.scan().select(*self.schema)
 
     def replace(self, rows: DataFrame) -> "PartitionedTable":
-        self._refuse_foreign_files(f"{self.partition_column}=")
-        self._write(rows, "static")
+        self._swap_in(self._writer(rows), f"{self.partition_column}=")
         return self
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions into which `rows` fall, and leave the others unwritten."""
-        self._write(rows, "dynamic")
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite")
 
     def empty_partitions(self, values: Iterable[str | date]) -> None:
         """Replace the named partitions with no rows, which `replace_partitions` cannot express."""
@@ -118,10 +125,8 @@ class PartitionedTable(Table):
             )
         self.spark.catalog.dropTempView(view)
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = self._lay_out(rows).write.option("partitionOverwriteMode", overwrite_mode)
-        writer = writer.partitionBy(self.partition_column, *self.subpartition_columns)
-        writer.parquet(self.path, mode="overwrite")
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return self._lay_out(rows).write.partitionBy(self.partition_column)
 
 
 class TableByDate(PartitionedTable):
@@ -185,5 +190,5 @@ class TripsByMonth(TableByMonth):
     """A table by month that holds single trips, and so is too large for one file per month."""
 
     def _distribute(self, rows: DataFrame) -> DataFrame:
-        # Months are few, so each task writing a file for each is cheaper than another shuffle.
-        return rows
+        # Quiet months share a task and a busy one is split, so files come out near the advised size.
+        return rows.hint("rebalance", "month")

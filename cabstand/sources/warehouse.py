@@ -6,10 +6,12 @@ from cabstand import schemas
 from cabstand.marts.totals import ZONE_TOTALS
 from cabstand.rules import DEFAULT_RULES, CleaningRules
 from cabstand.session import scratch_path
-from cabstand.sources.folders import make_folder
+from cabstand.sources.folders import existing, make_folder
 from cabstand.sources.raw_table import RawTable
 from cabstand.sources.tables import Table, TableByDate, TableByMonth, TripsByMonth
 
+_SEEDED = "_seeded"
+
 
 class Warehouse:
     """The stored tables at `location`, and the rules by which trips get into them.
@@ -66,8 +68,21 @@ class Warehouse:
         return Table(self.spark, f"{self.location}/final/reports/{name}")
 
     def adopt(self, raw: DataFrame, zones: DataFrame | None = None) -> "Warehouse":
-        """Start from raw rows and a lookup that were loaded elsewhere, keeping what is here."""
+        """Take over raw rows and a lookup that were loaded elsewhere, keeping what is here."""
         self.raw.adopt(raw)
+        return self._with_zones(zones)
+
+    def seed(self, raw: DataFrame, zones: DataFrame | None = None) -> "Warehouse":
+        """`adopt` the raw rows once only, so that what is later undone or reloaded stays so.
+
+        A marker records the end of the copy. If that was stopped, the next call completes it.
+        """
+        if not existing(self.spark, self.raw.path, [_SEEDED]):
+            self.raw.adopt(raw)
+            make_folder(self.spark, f"{self.raw.path}/{_SEEDED}")
+        return self._with_zones(zones)
+
+    def _with_zones(self, zones: DataFrame | None) -> "Warehouse":
         if zones is not None and not self.zones.exists():
             self.zones.replace(zones)
         return self

@@ -13,7 +13,7 @@ from cabstand import session
 from cabstand.catalog import QUERIES
 from cabstand.cleaning.trips import clean_trips, clean_trips_by_date
 from cabstand.operators.joins import join_aggregate
-from cabstand.quality.suite import totals_with_checks
+from cabstand.quality.suite import all_violations, totals_with_checks
 from cabstand.schemas import RAW_KEY
 from cabstand.session import CHECKPOINT_DIR, materialize, shared_folder
 from cabstand.sources.dataset import Dataset
@@ -59,6 +59,15 @@ def test_totals_and_checks_share_one_reading_of_the_trips(spark, small_dir, conf
     assert [plan_of(rows).count("raw_trips.parquet") for rows in written] == [1]
 
 
+def test_listing_violations_takes_no_more_scans_when_more_checks_fail(spark, small_dir):
+    data = Dataset(spark, small_dir)
+    trips = clean_trips(data.raw_trips(), data.zones())
+    # Corrupted on purpose: every column is null for the trips of one hour.
+    damaged = trips.selectExpr(*(f"if(pickup_hour = 8, NULL, {c}) AS {c}" for c in trips.columns))
+    plans = (plan_of(all_violations({"clean_trips": rows})) for rows in (trips, damaged))
+    assert [plan.count("raw_trips.parquet") for plan in plans] == [3, 3]
+
+
 def test_report_on_trip_keys_shuffles_only_the_keys(spark, small_dir):
     plan = plan_of(QUERIES["trip_times"](spark, small_dir))
     assert re.findall(r"\) Exchange\nInput \[(\d+)\]", plan) == [str(len(RAW_KEY))]

@@ -4,13 +4,17 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from cabstand.cleaning.trips import clean_trips
 from cabstand.cleaning.versions import latest_trips
 from cabstand.marts.summaries import compute_marts
-from cabstand.plans import build, corrections, incremental
-from cabstand.schemas import CSV_LINES, ROUTE
+from cabstand.plans import build, corrections, incremental, queries
+from cabstand.schedule import CURRENT_RUN
+from cabstand.schemas import CSV_LINES, PUBLISHED_FILES, ROUTE
 from cabstand.session import small_frame
+from cabstand.sources.dataset import Dataset
 from cabstand.sources.landing import Landing
 from tests.comparing import assert_same_rows
 from tests.rows import (
@@ -196,3 +200,60 @@ def test_merging_a_zone_edition_twice_finds_no_further_change(spark, warehouse,
     ]
     assert values(warehouse.zones.read(), "locationid", "zone") == [(2, "New Market"), (7, None)]
     assert corrections.update_zones(warehouse, edition, trips).isEmpty()
+
+
+def test_adopting_another_file_of_a_stored_partition_adds_its_rows_once(spark, warehouse):
+    first, second = (trip(_source_file=name) for name in ("a.parquet", "b.parquet"))
+    for rows in ([first], [first, second], [second]):
+        warehouse.adopt(raw_frame(spark, *rows))
+    assert values(warehouse.raw.read(), "_source_file") == ["a.parquet", "b.parquet"]
+
+
+def test_seed_that_was_stopped_is_completed(spark, warehouse):
+    warehouse.raw.replace_partitions(raw_frame(spark, *HISTORY[:2]))
+    history = raw_frame(spark, *HISTORY)
+    assert_same_rows(warehouse.seed(history).raw.read(), history)
+
+
+def test_undone_load_stays_undone_at_a_lasting_location(spark, small_dir, warehouse):
+    undone = corrections.newest_load(Dataset(spark, small_dir).raw_trips())
+    assert not queries.rollback_load(spark, small_dir, warehouse.location).isEmpty()
+    before = data_files(warehouse.location)
+    assert len(data_files(warehouse.latest.path)) == len(warehouse.latest.partitions())
+    assert queries.rollback_load(spark, small_dir, warehouse.location).isEmpty()
+    assert data_files(warehouse.location) == before
+    queries.ingest_month(spark, small_dir, warehouse.location)
+    assert undone not in values(warehouse.raw.read().select("_loaded_at").distinct(), "_loaded_at")
+
+
+def test_loads_into_the_summary_tables_accumulate(spark, medium_dir, warehouse):
+    data, months = Dataset(spark, medium_dir), [date(2025, 12, 1), date(2025, 11, 1)]
+    for month in months:
+        queries.incremental_marts(spark, medium_dir, warehouse.location, month)
+    raw = data.raw_trips().unionByName(data.landing().read_as_raw(months, CURRENT_RUN))
+    for name, table in compute_marts(raw, data.zones()).items():
+        assert_same_rows(build.read_model(warehouse, name), table, tolerance=0)
+
+
+def test_monthly_run_keeps_stored_trips_and_published_names_current(spark, filled, tmp_path):
+    other = spark.newSession()
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS taxi LOCATION '{tmp_path}/catalog'")
+    build.register_marts(filled, "taxi")
+    names = ("global_temp.clean_trips", "global_temp.daily_summary", "taxi.daily_summary")
+    assert [other.table(name).count() for name in names] == [4, 4, 4]
+
+    deliver(tmp_path / "landing", "2024-03", trip(datetime(2024, 3, 4, 9)), trip(tip_amount=9.0))
+    uploads = [(MARCH_FILE["_source_file"], datetime(2024, 5, 1), 1)]
+    landing = Landing.in_folder(spark, str(tmp_path / "landing"))
+    build.monthly_refresh(filled, landing, small_frame(spark, uploads, PUBLISHED_FILES), THIRD_LOAD)
+    assert_equals_a_full_rebuild(filled)
+    assert [other.table(name).count() for name in names] == [5, 5, 5]
+
+
+def test_failed_replacement_leaves_the_published_table(filled):
+    for table in (filled.daily, filled.zone_analysis):
+        before, rows = table.read().toArrow(), table.read().repartition(2)
+        with pytest.raises(SparkRuntimeException, match="planned failure"):
+            fails = F.assert_true(F.spark_partition_id() == 0, "planned failure")
+            table.replace(rows.union(rows).where(fails.isNull()))
+        assert_same_rows(table.read(), before)
