@@ -39,20 +39,38 @@ TRIP_COLUMNS = (
     "total_amount",
 )
 
-_ZONE_COUNTS = ("trips", "passengers", "minutes", "airport_trips")
+_COUNTS = ("trips", "passengers", "minutes", "airport_trips")
 _ZONE_SUMS = ("km", "fare", "tip_pct", "revenue")
 ZONE_TOTALS: Schema = {
     "grain": "string",
     "pickup_month": "date",
     "location_id": "bigint",
-    **dict.fromkeys(_ZONE_COUNTS, "bigint"),
+    **dict.fromkeys(_COUNTS, "bigint"),
     **dict.fromkeys(_ZONE_SUMS, EXACT_SUM_TYPE),
 }
 
+_DAY_SUMS = (*_ZONE_SUMS, "speed", "fare_per_km", "card_tip")
+_DAY_KEYS = {
+    "grain": "string",
+    "pickup_month": "date",
+    "pickup_date": "date",
+    "pickup_borough": "string",
+}
+DAY_TOTALS: Schema = {
+    **_DAY_KEYS,
+    **dict.fromkeys(_COUNTS, "bigint"),
+    **dict.fromkeys(_DAY_SUMS, EXACT_SUM_TYPE),
+}
 
-def trip_totals(trips: DataFrame, grains: Collection[str] = tuple(GRAINS)) -> DataFrame:
-    """Counts and exact sums per month and group of each grain, told apart by the `grain` column."""
-    sets = [["pickup_month", *GRAINS[grain]] for grain in grains]
+
+def trip_totals(
+    trips: DataFrame, grains: Collection[str] = tuple(GRAINS), within: Collection[str] = ()
+) -> DataFrame:
+    """Counts and exact sums per month and group of each grain, told apart by the `grain` column.
+
+    The columns named by `within` divide every group further.
+    """
+    sets = [["pickup_month", *within, *GRAINS[grain]] for grain in grains]
     keys = dict.fromkeys(column for columns in sets for column in columns)
     grain = F.coalesce(*(F.when(F.grouping(GRAINS[name][0]) == 0, name) for name in grains))
     return trips.groupingSets(sets, *keys).agg(grain.alias("grain"), *_measures())
@@ -67,14 +85,20 @@ def zone_totals(totals: DataFrame) -> DataFrame:
 
 def whole_period(monthly: DataFrame, grain: str) -> DataFrame:
     """The `zone_totals` of one grain, merged over all months."""
-    return monthly.where(F.col("grain") == grain).groupBy("location_id").agg(*_merged_measures())
+    of_grain = monthly.where(F.col("grain") == grain)
+    return of_grain.groupBy("location_id").agg(*_merged_measures(_ZONE_SUMS))
+
+
+def merge_day_totals(parts: DataFrame) -> DataFrame:
+    """The totals of whole days, from `trip_totals` of the day grain over parts of them."""
+    return parts.groupBy(*_DAY_KEYS).agg(*_merged_measures(_DAY_SUMS))
 
 
 @built_once
-def _merged_measures() -> tuple[Column, ...]:
+def _merged_measures(sums: tuple[str, ...], /) -> tuple[Column, ...]:
     return (
-        *(F.sum(name).alias(name) for name in _ZONE_COUNTS),
-        *(merge_sums(F.col(name)).alias(name) for name in _ZONE_SUMS),
+        *(F.sum(name).alias(name) for name in _COUNTS),
+        *(merge_sums(F.col(name)).alias(name) for name in sums),
     )
 
 

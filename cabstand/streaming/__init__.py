@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current as files and trips arrive.
 
 Trips come months late and must still count, so no watermark could ever expire streaming state. The
-jobs keep their memory in partitioned Parquet tables instead, and read back only the dates that a
+jobs keep their memory in partitioned Parquet tables instead, and read back only the buckets that a
 batch touches. Spark's checkpoint records their progress, and every batch can be replayed.
 """

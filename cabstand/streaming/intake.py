@@ -1,17 +1,18 @@
 """Taking data in as it arrives: monthly files into the raw table, and rows through validation."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.cleaning.validity import rejected_trips, valid_trips
 from cabstand.functions.file_names import MONTHLY_FILE
+from cabstand.plans.incremental import follow_months
 from cabstand.plans.ingest import ingest_months
 from cabstand.rules import DEFAULT_RULES, CleaningRules
 from cabstand.schemas import RAW_TRIPS
 from cabstand.session import run_together
-from cabstand.sources.landing import Landing
+from cabstand.sources.landing import Landing, month_in_name
 from cabstand.sources.warehouse import Warehouse
 from cabstand.streaming.job import ANY_FILE_AGE, BatchTable, StreamJob
 
@@ -19,28 +20,43 @@ _COUNTS = ("valid_rows", "rejected_rows", "missing_id_rows")
 
 
 class LandingWatcher(StreamJob):
-    """Appends each monthly file that appears in `folder` to a warehouse's raw table, once.
+    """Loads each monthly file that appears in or below `folder` once, and updates stored tables.
 
     A stream has one schema and the files do not, so the stream carries only their paths. A month
-    must be moved into the folder whole, whether it is one file or a folder of parts.
+    must be moved into the folder whole, whether it is one file or a folder of parts. If rows turn
+    up for a month that is loaded without them, the job fails until the month has been reloaded.
     """
 
     def __init__(self, warehouse: Warehouse, folder: str):
         super().__init__(warehouse.spark, f"{warehouse.location}/streams/landing")
+        self.warehouse = warehouse
         self.raw = warehouse.raw
         self.folder = folder
 
     def arrivals(self) -> DataFrame:
-        """The stream to start this job with: the month of every file that appears."""
+        """The stream to start this job with: the monthly `delivery` of every file that appears."""
         listing = "path string, modificationTime timestamp, length bigint, content binary"
         reader = self.spark.readStream.format("binaryFile").schema(listing)
         files = reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE).load(self.folder)
-        month = F.regexp_extract("path", rf"(?i)/{MONTHLY_FILE}(?:/[^/]*)?\z", 1).try_cast("date")
-        return files.select(month.alias("file_month")).where(F.year("file_month") > 0)
+        delivery = F.regexp_extract("path", rf"(?is)^(.*/{MONTHLY_FILE})(?:/|\z)", 1)
+        return files.select(delivery.alias("delivery")).where("delivery != ''")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        months = [row.file_month for row in batch.distinct().collect()]
-        ingest_months(self.raw, Landing.in_folder(self.spark, self.folder), months, datetime.now())
+        months = set()
+        for (path,) in sorted(batch.distinct().collect()):
+            if month := month_in_name(path.rpartition("/")[2]):
+                self._load(month, path)
+                months.add(month)
+        follow_months(self.warehouse, months)
+
+    def _load(self, month: date, path: str) -> None:
+        landing = Landing(self.spark, {month: path})
+        (outcome,) = ingest_months(self.raw, landing, [month], datetime.now())
+        if outcome.status == "skipped":
+            delivered = landing.read_month(month)
+            stored = self.raw.read_months([month]).select(delivered.columns)
+            if not delivered.exceptAll(stored).isEmpty():
+                raise ValueError(f"{path} has rows that the loaded month lacks; reload that month")
 
     def result(self) -> DataFrame:
         return self.raw.read()

@@ -1,16 +1,15 @@
-"""What all streaming jobs share: a durable location, a trigger, and tables of batches."""
+"""What all streaming jobs share: a durable location, a trigger, and their kinds of table."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Collection
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cabstand.functions.clock import month_of, on_dates
-from cabstand.months import months_of
-from cabstand.schemas import PICKUP, RAW_TRIPS, ddl
+from cabstand.schemas import RAW_TRIPS, Schema, ddl
+from cabstand.session import small_frame
+from cabstand.sources.folders import existing, make_folder
 from cabstand.sources.tables import PartitionedTable
 
 # By default a file source ignores a new file whose timestamp is a week behind the newest it has
@@ -71,18 +70,25 @@ class BatchTable(PartitionedTable):
         return self.scan().where(F.col("batch_id") == batch_id).select(*self.schema)
 
 
-class TripJournal(BatchTable):
-    """Valid rows by pickup month and batch, sorted so that reading a few dates skips the rest."""
+class BucketTable(PartitionedTable):
+    """A table with one partition per `bucket`, the number of a slot of `seconds` of pickup time."""
 
-    partition_column = "month"
-    subpartition_columns = ("batch_id",)
-    layout_columns = {"pickup_date": "date", "month": "date", "batch_id": "bigint"}
+    partition_column = "bucket"
+    layout_columns = {"bucket": "bigint"}
 
-    def _lay_out(self, rows: DataFrame) -> DataFrame:
-        layout = {"pickup_date": F.to_date(PICKUP), "month": month_of(F.col(PICKUP))}
-        return rows.withColumns(layout).sortWithinPartitions("month", "batch_id", "pickup_date")
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, seconds: int):
+        super().__init__(spark, path, schema)
+        self._length_marker = f"_buckets_of_{seconds}_seconds"
+        if not existing(spark, path, [self._length_marker]) and self.exists():
+            raise ValueError(f"{path} was not written in buckets of {seconds} seconds")
 
-    def read_dates(self, dates: Collection[date]) -> DataFrame:
-        """The rows of all batches with a pickup on one of `dates`."""
-        wanted = on_dates("month", months_of(dates)) & on_dates("pickup_date", dates)
-        return self.scan().where(wanted).select(*self.schema)
+    def read_buckets(self, buckets: Collection[int]) -> DataFrame:
+        """The rows of some buckets. The others are neither read nor listed."""
+        paths = existing(self.spark, self.path, (f"bucket={number}" for number in sorted(buckets)))
+        if not paths:
+            return small_frame(self.spark, [], self.schema)
+        return self.spark.read.schema(ddl(self.schema)).parquet(*paths)
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        make_folder(self.spark, f"{self.path}/{self._length_marker}")
+        super().replace_partitions(rows)

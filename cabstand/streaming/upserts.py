@@ -1,63 +1,97 @@
 """Tables kept current from a stream of raw trips that has repeats, corrections and late rows.
 
-All versions of a trip share a pickup date. Each job therefore journals the valid rows of a batch,
-and recomputes the dates on which they fall from the journal. The outcome depends only on which rows
-have arrived, and not on their order or on where batches end.
+All versions of a trip share a pickup time. Each job keeps the current version of every trip in
+buckets of pickup time, and merges a batch into just the buckets that it touches. A batch so costs
+the same however much has arrived before it. The outcome depends only on which rows have arrived,
+and not on their order or on where batches end.
 """
 
 from abc import abstractmethod
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabstand.cleaning.trips import clean_trips_by_date
+from cabstand.cleaning.trips import describe_trips
 from cabstand.cleaning.validity import valid_trips
+from cabstand.cleaning.versions import latest_versions
 from cabstand.cleaning.zones import attach_zone
-from cabstand.functions.clock import HOUR, MINUTE, seconds, slot_of, slot_start
+from cabstand.functions.clock import DAY, HOUR, MINUTE, on_dates, seconds, slot_of, slot_start
 from cabstand.functions.sums import EXACT_SUM_TYPE, exact_sum, merge_sums, total_of
-from cabstand.marts.summaries import compute_marts
+from cabstand.marts.summaries import daily_summary
+from cabstand.marts.totals import DAY_TOTALS, TRIP_COLUMNS, merge_day_totals, trip_totals
 from cabstand.rules import DEFAULT_RULES, CleaningRules
-from cabstand.schemas import CLEAN_TRIPS, DAILY_SUMMARY, PICKUP, RAW_KEY, RAW_TRIPS
-from cabstand.sources.tables import TableByDate, TableByMonth
-from cabstand.streaming.job import StreamJob, TripJournal
+from cabstand.schemas import CLEAN_TRIPS, DAILY_SUMMARY, PICKUP, RAW_KEY, RAW_TRIPS, Schema
+from cabstand.sources.tables import Table, TableByMonth
+from cabstand.streaming.job import BucketTable, StreamJob
 
+_BUCKET_UNIT = 30 * MINUTE
 
-class UpsertByDate(StreamJob):
-    """Keeps `table` equal to what `compute` makes of all valid rows so far."""
 
-    # The raw columns that `compute` needs, which are the ones journaled.
+class Upsert(StreamJob):
+    """Keeps `table` equal to what `compute` makes of the current version of every trip so far.
+
+    `bucket_seconds` is a multiple of half an hour, and is fixed by a location's first batch. Short
+    buckets make batches cheap, and long ones make fewer files.
+    """
+
+    # The raw columns that `compute` needs, and the columns that it returns.
     columns: Collection[str] = tuple(RAW_TRIPS)
+    schema: Schema
 
-    def __init__(self, spark: SparkSession, location: str, rules: CleaningRules = DEFAULT_RULES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        rules: CleaningRules = DEFAULT_RULES,
+        bucket_seconds: int = HOUR,
+    ):
+        if bucket_seconds <= 0 or bucket_seconds % _BUCKET_UNIT:
+            raise ValueError("a bucket must last a whole number of half hours")
         super().__init__(spark, location)
         self.rules = rules
-        journaled = {name: RAW_TRIPS[name] for name in self.columns}
-        self.journal = TripJournal(spark, f"{self.location}/journal", journaled)
-        self.table = self.open_table(f"{self.location}/table")
-
-    @abstractmethod
-    def open_table(self, path: str) -> TableByDate | TableByMonth:
-        """The table that the job maintains."""
+        self.bucket_seconds = bucket_seconds
+        kept = {name: RAW_TRIPS[name] for name in self.columns}
+        self.trips = BucketTable(spark, f"{self.location}/trips", kept, bucket_seconds)
+        self.table = BucketTable(spark, f"{self.location}/table", self.schema, bucket_seconds)
+        numbered = {**kept, "bucket": "bigint", "batch_id": "bigint"}
+        self._merged = Table(spark, f"{self.location}/merged", numbered)
 
     @abstractmethod
-    def compute(self, valid: DataFrame) -> DataFrame:
-        """The table's rows for some dates, from all valid raw rows of those dates."""
+    def compute(self, trips: DataFrame) -> DataFrame:
+        """The table's rows with their `bucket`, from the current trips of some buckets."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         valid = valid_trips(batch, self.rules).select(*self.columns)
-        arrived = self.journal.write_batch(valid, batch_id)
-        # Valid pickups lie in the period, so these are at most as many as it has days.
-        dates = {day for (day,) in arrived.select(F.to_date(PICKUP)).distinct().collect()}
-        if dates:
-            self.table.refresh_dates(dates, lambda on: self.compute(self.journal.read_dates(on)))
+        bucket = slot_of(F.col(PICKUP), self.bucket_seconds)
+        # Valid pickups lie in the period, so these are at most as many as it has buckets.
+        touched = {number for (number,) in valid.select(bucket).distinct().collect()}
+        if not touched:
+            return
+        # The merged buckets are saved before any is swapped, so a replay can finish the swap.
+        if not self._merged.is_built() or self._saved(batch_id).isEmpty():
+            versions = valid.unionByName(self.trips.read_buckets(touched))
+            current = latest_versions(versions, self.columns)
+            stamps = {"bucket": bucket, "batch_id": F.lit(batch_id).cast("bigint")}
+            by_bucket = current.withColumns(stamps).hint("rebalance", "bucket")
+            by_bucket.write.parquet(self._merged.path, mode="overwrite")
+        self.trips.replace_partitions(self._saved(batch_id))
+        self.publish(self._saved(batch_id))
+
+    def publish(self, trips: DataFrame) -> None:
+        """Bring the job's tables into line with the current trips of some buckets."""
+        self.table.replace_partitions(self.compute(trips))
 
     def result(self) -> DataFrame:
         return self.table.read()
 
+    def _saved(self, batch_id: int) -> DataFrame:
+        return self._merged.read().where(F.col("batch_id") == batch_id).drop("batch_id")
 
-class UpsertWithZones(UpsertByDate):
-    """A job that also looks up zones. A date keeps the names it had when it was last refreshed."""
+
+class UpsertWithZones(Upsert):
+    """A job that also looks up zones. A bucket keeps the names it had when it was last merged."""
 
     def __init__(
         self,
@@ -65,57 +99,81 @@ class UpsertWithZones(UpsertByDate):
         location: str,
         zones: DataFrame,
         rules: CleaningRules = DEFAULT_RULES,
+        bucket_seconds: int = HOUR,
     ):
-        super().__init__(spark, location, rules)
+        super().__init__(spark, location, rules, bucket_seconds)
         self.zones = zones
 
+    def _described(self, trips: DataFrame, columns: Collection[str]) -> DataFrame:
+        clean = describe_trips(trips, self.zones, columns)
+        return clean.withColumn("bucket", slot_of(F.col("pickup_datetime"), self.bucket_seconds))
+
 
 class CleanTrips(UpsertWithZones):
     """The clean layer, in which the newest load of a trip wins whenever it arrives."""
 
-    def open_table(self, path: str) -> TableByDate:
-        return TableByDate(self.spark, path, CLEAN_TRIPS)
+    schema = CLEAN_TRIPS
 
-    def compute(self, valid: DataFrame) -> DataFrame:
-        return clean_trips_by_date(valid, self.zones, self.rules)
+    def compute(self, trips: DataFrame) -> DataFrame:
+        return self._described(trips, CLEAN_TRIPS)
 
 
 class DailySummary(UpsertWithZones):
-    """The daily table, in which a correction takes back what the older version had added."""
+    """The daily table, in which a correction takes back what the older version had added.
+
+    Exact totals are kept per bucket, so revising a day reads its totals and not its trips.
+    """
+
+    schema = DAY_TOTALS
 
-    def open_table(self, path: str) -> TableByMonth:
-        return TableByMonth(self.spark, path, DAILY_SUMMARY, "pickup_date")
+    @property
+    def daily(self) -> TableByMonth:
+        """The stored daily table."""
+        return TableByMonth(self.spark, f"{self.location}/daily", DAILY_SUMMARY, "pickup_date")
 
-    def compute(self, valid: DataFrame) -> DataFrame:
-        return compute_marts(valid, self.zones, ["daily_summary"], self.rules)["daily_summary"]
+    def compute(self, trips: DataFrame) -> DataFrame:
+        clean = self._described(trips, ("pickup_datetime", *TRIP_COLUMNS))
+        return trip_totals(clean, ["day"], within=["bucket"]).hint("rebalance", "bucket")
+
+    def publish(self, trips: DataFrame) -> None:
+        super().publish(trips)
+        dates = {day for (day,) in trips.select(F.to_date(PICKUP)).distinct().collect()}
+        self.daily.refresh_dates(dates, self._days)
+
+    def result(self) -> DataFrame:
+        return self.daily.read()
+
+    def _days(self, dates: Collection[date]) -> DataFrame:
+        midnights = ((day - date(1970, 1, 1)).days * DAY for day in dates)
+        moments = (start + passed for start in midnights for passed in range(0, DAY, _BUCKET_UNIT))
+        totals = self.table.read_buckets({moment // self.bucket_seconds for moment in moments})
+        return daily_summary(merge_day_totals(totals.where(on_dates("pickup_date", dates))))
 
 
 class DemandWindows(UpsertWithZones):
     """Trips and fares per borough in sliding windows of pickup time.
 
     The table holds totals per slide. Windows are put together from those on reading, so that a trip
-    is stored once, and a window across midnight needs no neighbouring date to be recomputed.
+    is stored once, and a window across two buckets needs neither to know of the other.
     """
 
     columns = RAW_KEY
+    schema = {
+        "slide_start": "timestamp_ntz",
+        "pickup_borough": "string",
+        "trips": "bigint",
+        "fares": EXACT_SUM_TYPE,
+    }
     length = HOUR
     slide = 15 * MINUTE
 
-    def open_table(self, path: str) -> TableByMonth:
-        schema = {
-            "slide_start": "timestamp_ntz",
-            "pickup_borough": "string",
-            "trips": "bigint",
-            "fares": EXACT_SUM_TYPE,
-        }
-        return TableByMonth(self.spark, path, schema, "slide_start")
-
-    def compute(self, valid: DataFrame) -> DataFrame:
+    def compute(self, trips: DataFrame) -> DataFrame:
         start = slot_start(slot_of(F.col(PICKUP), self.slide), self.slide)
         return (
-            attach_zone(valid.distinct(), self.zones, "pickup")
-            .groupBy(start.alias("slide_start"), "pickup_borough")
+            attach_zone(trips, self.zones, "pickup")
+            .groupBy("bucket", start.alias("slide_start"), "pickup_borough")
             .agg(F.count("*").alias("trips"), exact_sum(F.col("fare_amount")).alias("fares"))
+            .hint("rebalance", "bucket")
         )
 
     def result(self) -> DataFrame:
@@ -130,7 +188,7 @@ class DemandWindows(UpsertWithZones):
         )
 
 
-class ZoneSpells(UpsertByDate):
+class ZoneSpells(Upsert):
     """Unbroken spells of pickups per zone: each pickup comes within `max_gap` of the one before.
 
     The table holds a zone's first and last pickup in each slot as long as that gap. No spell can
@@ -139,29 +197,26 @@ class ZoneSpells(UpsertByDate):
     """
 
     columns = RAW_KEY
+    schema = {
+        "location_id": "bigint",
+        "first_pickup": "timestamp_ntz",
+        "last_pickup": "timestamp_ntz",
+        "trips": "bigint",
+    }
     max_gap = 30 * MINUTE
 
-    def open_table(self, path: str) -> TableByMonth:
-        schema = {
-            "location_id": "bigint",
-            "first_pickup": "timestamp_ntz",
-            "last_pickup": "timestamp_ntz",
-            "trips": "bigint",
-        }
-        return TableByMonth(self.spark, path, schema, "first_pickup")
-
-    def compute(self, valid: DataFrame) -> DataFrame:
-        slot = (F.to_date(PICKUP), slot_of(F.col(PICKUP), self.max_gap))
+    def compute(self, trips: DataFrame) -> DataFrame:
+        slot = slot_of(F.col(PICKUP), self.max_gap)
         return (
-            valid.where(F.isnotnull("pulocationid"))
-            .distinct()
-            .groupBy(F.col("pulocationid").alias("location_id"), *slot)
+            trips.where(F.isnotnull("pulocationid"))
+            .groupBy("bucket", F.col("pulocationid").alias("location_id"), slot)
             .agg(
                 F.min(PICKUP).alias("first_pickup"),
                 F.max(PICKUP).alias("last_pickup"),
                 F.count("*").alias("trips"),
             )
-            .select(*self.table.schema)
+            .select("bucket", *self.schema)
+            .hint("rebalance", "bucket")
         )
 
     def result(self) -> DataFrame:

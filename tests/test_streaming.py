@@ -1,19 +1,30 @@
 """Streaming jobs across batches, restarts, replays and late rows."""
 
 import os
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cabstand.marts.summaries import compute_marts
+from cabstand.plans.corrections import reload_month
 from cabstand.schemas import RAW_TRIPS, TRIP_RECORD
+from cabstand.sources.landing import Landing
 from cabstand.streaming import upserts
 from cabstand.streaming.intake import LandingWatcher, Quarantine
 from cabstand.streaming.job import read_raw_stream
 from tests.comparing import assert_same_rows
-from tests.rows import MONDAY, SECOND_LOAD, arrow_table, deliver, raw_frame, trip, values
+from tests.rows import (
+    MONDAY,
+    SECOND_LOAD,
+    arrow_table,
+    data_files,
+    deliver,
+    raw_frame,
+    trip,
+    values,
+)
 
 
 def after(minutes: float) -> datetime:
@@ -73,12 +84,59 @@ def test_watcher_loads_each_arriving_month_once(warehouse, tmp_path):
     for _ in range(2):
         restarted = LandingWatcher(warehouse, str(folder))
         restarted.catch_up(restarted.arrivals())
-    watcher.process(warehouse.spark.sql("SELECT DATE '2025-01-01' AS file_month"), 0)
+    replayed = folder / "yellow_tripdata_2025-01.parquet"
+    watcher.process(warehouse.spark.sql(f"SELECT '{replayed}' AS delivery"), 0)
 
     assert values(watcher.result(), "passenger_count") == [1.0, 1.0, 3.0]
     assert None not in values(watcher.result(), "_loaded_at")
 
 
+def test_nested_month_is_loaded_and_a_late_part_refused_until_reloaded(spark, warehouse, tmp_path):
+    folder = tmp_path / "landing"
+    parts = folder / "yellow_tripdata_2025-02.parquet"
+    parts.mkdir(parents=True)
+    deliver(folder / "archive", "2025-01", trip())
+    pq.write_table(arrow_table([trip(vendorid=2)], TRIP_RECORD), parts / "first.parquet")
+    watcher = LandingWatcher(warehouse, str(folder))
+    watcher.catch_up(watcher.arrivals())
+    assert values(watcher.result(), "vendorid") == [1, 2]
+
+    pq.write_table(arrow_table([trip(vendorid=3)], TRIP_RECORD), parts / "late.parquet")
+    with pytest.raises(StreamingQueryException, match="reload that month"):
+        watcher.catch_up(watcher.arrivals())
+    reload_month(warehouse, Landing.in_folder(spark, str(folder)), date(2025, 2, 1), SECOND_LOAD)
+    watcher.catch_up(watcher.arrivals())
+    assert values(watcher.result(), "vendorid") == [1, 2, 3]
+
+
+def test_rows_read_and_folders_kept_do_not_grow_with_the_batches(spark, location, monkeypatch):
+    job, rows_read = upserts.ZoneSpells(spark, location), []
+    read_buckets = job.trips.read_buckets
+
+    def counting(buckets):
+        stored = read_buckets(buckets)
+        rows_read.append(sum(pq.read_metadata(file).num_rows for file in stored.inputFiles()))
+        return stored
+
+    monkeypatch.setattr(job.trips, "read_buckets", counting)
+    for batch_id in range(9):
+        job.process(raw_frame(spark, *[trip(after(20 * batch_id))] * 2), batch_id)
+    assert rows_read == [0, 1, 2] * 3
+    assert len(data_files(job.trips.path)) == len(data_files(job.table.path)) == 3
+    assert values(job.result(), "trips") == [9]
+    with pytest.raises(ValueError, match="buckets"):
+        upserts.ZoneSpells(spark, location, bucket_seconds=7_200)
+
+
+def test_replay_restores_a_bucket_lost_while_being_swapped(spark, location):
+    job, second = upserts.ZoneSpells(spark, location), raw_frame(spark, trip(after(5)))
+    job.process(raw_frame(spark, trip()), 0)
+    job.process(second, 1)
+    job.trips.empty_partitions(job.trips.partitions())
+    job.process(second, 1)
+    assert job.trips.read().count() == 2 and values(job.result(), "trips") == [2]
+
+
 def test_every_row_goes_to_exactly_one_table(spark, location, send, send_twice):
     job = Quarantine(spark, location)
     send(job, trip(payment_type=0))
