@@ -4,7 +4,7 @@ The measure is modularity. Starting from the boroughs, zones are moved and areas
 as that raises it, so the result is never worse than the boroughs themselves.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.network.graph import route_counts
@@ -12,6 +12,9 @@ from cabstand.session import materialize
 
 # The least gain in modularity for which a step is taken.
 _MIN_GAIN = 0.0009
+# A zone moves along with others only if it gains this many times what they could cost it. Bolder
+# steps save few passes, and end more often with two natural areas run together.
+_CAUTION = 4
 
 
 def zone_communities(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -20,8 +23,12 @@ def zone_communities(trips: DataFrame, zones: DataFrame) -> DataFrame:
     No move of one zone and no merger of two areas would raise modularity by 0.001.
     """
     routes = route_counts(trips).where("origin != destination")
-    both_ways = "stack(2, origin, destination, destination, origin) AS (origin, destination)"
-    edges = routes.selectExpr(both_ways, "weight").groupBy("origin", "destination")
+    # Each route in both directions, and a loop without weight that ties each zone to its own area.
+    links = (
+        "stack(4, origin, destination, weight, destination, origin, weight, "
+        "origin, origin, 0L, destination, destination, 0L) AS (origin, destination, weight)"
+    )
+    edges = routes.selectExpr(links).groupBy("origin", "destination")
     edges = materialize(edges.agg(F.sum("weight").alias("weight")), "links")
     labelled = (
         edges.groupBy(F.col("origin").alias("locationid"))
@@ -30,82 +37,89 @@ def zone_communities(trips: DataFrame, zones: DataFrame) -> DataFrame:
         .select(F.col("locationid").alias("zone"), "ends", F.struct("borough").alias("label"))
     )
     all_ends = float(edges.agg(F.sum("weight")).first()[0] or 1)
-    moving = True
-    while moving:
-        labelled = materialize(_improve(labelled, edges, all_ends), "areas")
-        moving, modularity = labelled.agg(F.bool_or("moves"), F.round(F.sum("term"), 12)).first()
-    return labelled.select(
+    while True:
+        offers = materialize(_offers(labelled, edges, all_ends), "offers")
+        can_move, can_merge, modularity = offers.agg(
+            F.count("move_gain"), F.count("merge_gain"), F.sum("term")
+        ).first()
+        if not can_move and not can_merge:
+            break
+        # A merger is hard to undo, so areas merge only once no zone wants to move.
+        labelled = _take_steps(offers, merging=not can_move)
+    return offers.where("target = area").select(
         F.col("zone").alias("location_id"),
         F.col("ends").alias("trip_ends"),
         F.col("area").alias("community_id"),
-        F.lit(modularity).cast("double").alias("modularity"),
+        F.lit(round(modularity or 0.0, 12)).alias("modularity"),
     )
 
 
-def _improve(labelled: DataFrame, edges: DataFrame, all_ends: float) -> DataFrame:
-    """One pass: each zone's `area` and `term` of the modularity, and its `label` for the next."""
-    alike = Window.partitionBy("label")
-    members = labelled.select(
-        "zone",
-        "ends",
-        F.min("zone").over(alike).alias("area"),
-        (F.sum("ends").over(alike) / all_ends).alias("area_share"),
-    )
-    ties = _ties(edges, members)
-    steps = _disjoint_steps(_possible_steps(ties, all_ends))
-    moves = F.isnotnull("gain") & (F.coalesce("mover", "zone") == F.col("zone"))
-    label = F.struct(
-        F.when(moves, F.coalesce("target", "zone")).otherwise(F.col("area")).alias("area"),
-        (moves & F.isnull("target")).alias("is_new"),
-    )
-    term = F.col("tie") / all_ends - F.col("ends") / all_ends * F.col("area_share")
-    at_home = ties.where("target = area").drop("target").join(steps, "area", "left")
-    return at_home.withColumns({"term": term, "moves": moves, "label": label}).select(
-        "zone", "ends", "area", "term", "moves", "label"
-    )
-
+def _offers(labelled: DataFrame, edges: DataFrame, all_ends: float) -> DataFrame:
+    """For each zone and `target` area it borders, what a step from its area to that one gains.
 
-def _ties(edges: DataFrame, members: DataFrame) -> DataFrame:
-    """Each zone's `tie`, in trip ends, to its own area and to each that it borders."""
-    with_itself = edges.union(members.selectExpr("zone", "zone", "0L"))
-    targets = members.selectExpr("zone AS destination", "area AS target", "area_share AS size")
-    return (
-        with_itself.join(targets, "destination")
-        .groupBy(F.col("origin").alias("zone"), "target")
-        .agg(F.sum("weight").alias("tie"), F.max("size").alias("target_share"))
-        .join(members, "zone")
+    A step either merges the two areas or moves every zone that `goes`. Its gain is null if it is
+    not worth taking. A zone's own area stands for a new, empty one, and that row also holds the
+    zone's `term` of the modularity.
+    """
+    alike, of_zone = Window.partitionBy("label"), Window.partitionBy("zone")
+    targets = labelled.select(
+        F.col("zone").alias("destination"),
+        F.min("zone").over(alike).alias("target"),
+        (F.sum("ends").over(alike) / all_ends).alias("target_share"),
     )
-
-
-def _possible_steps(ties: DataFrame, all_ends: float) -> DataFrame:
-    """The `gain` of each step. A null `mover` is the whole area, and a null `target` a new one."""
-    share, tie = F.col("ends") / all_ends, F.col("tie") / all_ends
-    abroad = F.col("target") != F.col("area")
-
-    def steps(rows: DataFrame, gain: Column, mover: Column, target: Column) -> DataFrame:
-        return rows.select(2 * gain, "area", mover, target).toDF("gain", "area", "mover", "target")
-
-    at_home = F.when(~abroad, tie - share * (F.col("area_share") - share))
-    held = F.max(at_home).over(Window.partitionBy("zone"))
-    drawn = F.when(abroad, tie - share * F.col("target_share")).otherwise(0)
-    moves = steps(ties, drawn - held, F.col("zone"), F.when(abroad, F.col("target")))
-
-    borders = ties.where(abroad).groupBy("area", "target", "area_share", "target_share")
-    merged = tie - F.col("area_share") * F.col("target_share")
-    mergers = steps(borders.agg(F.sum("tie").alias("tie")), merged, F.lit(None), F.col("target"))
-    return moves.union(mergers).where(F.col("gain") > _MIN_GAIN)
-
-
-def _disjoint_steps(steps: DataFrame) -> DataFrame:
-    """The steps that are the best choice of every area they touch. Their gains simply add up."""
-    touched = F.array_compact(F.array("area", "target"))
-    return (
-        steps.select(F.struct(*steps.columns).alias("step"), F.explode(touched).alias("voter"))
+    ties = (
+        edges.join(targets, "destination")
+        .groupBy(F.col("origin").alias("zone"), "target", "target_share")
+        .agg(F.sum("weight").alias("tie"), F.expr("bool_or(origin = destination) AS home"))
+    )
+    at_home = {
+        new: F.max(F.when(F.col("home"), F.col(name))).over(of_zone)
+        for new, name in (("area", "target"), ("area_share", "target_share"), ("held", "tie"))
+    }
+    ties = ties.withColumns({**at_home, "ends": F.sum("tie").over(of_zone)})
+
+    share, tie, held = (F.col(name) / all_ends for name in ("ends", "tie", "held"))
+    area_share, target_share = F.col("area_share"), F.col("target_share")
+    drawn = F.when(F.col("home"), 0).otherwise(tie - share * target_share)
+    alone = 2 * (drawn - held + share * (area_share - share))
+
+    border = Window.partitionBy("area", "target").orderBy(F.desc(F.col("alone") / share), "zone")
+    whole = border.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Zones that go ahead of this one can lower its gain by no more than this.
+    crowding = 4 * share * (F.sum("ends").over(border) / all_ends - share)
+    moved = F.sum(F.greatest("assured", F.lit(0))).over(whole)
+    merged = 2 * (F.sum("tie").over(whole) / all_ends - area_share * target_share)
+    steps = {
+        "goes": F.col("assured") > 0,
+        "move_gain": F.when(F.greatest(moved, F.max("alone").over(whole)) > _MIN_GAIN, moved),
+        "merge_gain": F.when(~F.col("home") & (merged > _MIN_GAIN), merged),
+        "term": F.when(F.col("home"), tie - share * area_share),
+    }
+    ties = ties.withColumn("alone", alone)
+    ties = ties.withColumn("assured", F.col("alone") - _CAUTION * crowding)
+    return ties.withColumns(steps).select("zone", "ends", "area", "target", *steps)
+
+
+def _take_steps(offers: DataFrame, merging: bool) -> DataFrame:
+    """Each zone's `label` after the steps that every area they touch likes best.
+
+    Such steps share no area, so their gains add up and modularity rises with every pass.
+    """
+    touched = F.array_distinct(F.array("area", "target"))
+    gain = "merge_gain" if merging else "move_gain"
+    step = F.struct(gain, "area", "target").alias("step")
+    chosen = (
+        offers.where(F.isnotnull(gain))
+        .select(step, F.explode(touched).alias("voter"))
         .groupBy("voter")
         .agg(F.max("step").alias("step"))
         .groupBy("step")
         .count()
-        .select("step.*", "count")
-        .where(F.col("count") == F.size(touched))
-        .drop("count")
+        .where("count = 2 OR step.area = step.target")
+        .select("step.area", "step")
     )
+    moves = F.lit(merging) | F.expr("goes AND target = step.target")
+    zones = offers.join(chosen, "area", "left").groupBy("zone", "ends", "area")
+    label = "struct(coalesce(moved_to, area) AS area, moved_to <=> area AS is_new) AS label"
+    moved = zones.agg(F.max(F.when(moves, F.col("step.target"))).alias("moved_to"))
+    return moved.selectExpr("zone", "ends", label)
