@@ -2,8 +2,8 @@
 
 Two fingerprints are within a radius exactly when the balls of half that radius around them share a
 variant. Every distinct fingerprint therefore sends its whole ball to the tasks that own the
-variants, 2,081 of them for a radius of 4. A task owns the variants with a given prefix, and all of a
-fingerprint's variants with that prefix travel as one row, to be spelled out on arrival.
+variants, 2,081 of them for a radius of 4. A task owns the variants with a given prefix, and all of
+a fingerprint's variants with that prefix travel as one row, to be spelled out on arrival.
 """
 
 import math
@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from cabstand.llm.batches import by_bytes, run_starts, whole_groups
 from cabstand.llm.frames import keyed_rows, one_per_key, row_key, store, whole_text
 from cabstand.operators.components import connected_components
+from cabstand.operators.unions import union_all
 
 BITS = 64
 SEED = 42
 
 _BITS_PER_SPLIT = 8
+_ROWS_PER_SENDER = 1 << 21
 _HASHES_PER_STEP = 1 << 15
 
 
@@ -73,9 +75,13 @@ def links(fingerprints: DataFrame, radius: int = 4, bucket_variants: int = 1 <<
     which bounds each task's memory and does not affect the result.
     """
     half = (radius + 1) // 2
-    variants = fingerprints.count() * _ball_size(BITS, half)
+    count = fingerprints.count()
     # Leave room, so that only real clusters make a bucket overflow.
-    depth = min(BITS, max(1, (8 * variants // bucket_variants).bit_length()))
+    buckets = 8 * count * _ball_size(BITS, half) // bucket_variants
+    depth = min(BITS, max(1, buckets.bit_length()))
+    # Each fingerprint becomes hundreds of rows, so the size of their files is no guide to the work.
+    senders = 1 + count * _ball_size(depth, half) // _ROWS_PER_SENDER
+    fingerprints = fingerprints.repartition(senders, "fingerprint")
     rows = _deal(fingerprints.withColumn("variant", F.col("fingerprint")), 0, depth, half)
     found = []
     while depth < BITS:
@@ -88,10 +94,7 @@ def links(fingerprints: DataFrame, radius: int = 4, bucket_variants: int = 1 <<
         deeper = min(BITS, depth + _BITS_PER_SPLIT)
         rest = store(rows.join(crowded, "prefix", "left_semi"), "crowded-variants")
         rows, depth = _deal(rest, depth, deeper, half), deeper
-    edges = _meet(rows, depth, radius)
-    for more in found:
-        edges = edges.union(more)
-    return edges
+    return union_all([*found, _meet(rows, depth, radius)])
 
 
 def _classes(documents: DataFrame, shingle_words: int, radius: int) -> DataFrame:
@@ -132,7 +135,7 @@ def _flips() -> Column:
 
 
 def _deal(rows: DataFrame, depth: int, deeper: int, half: int) -> DataFrame:
-    """Spell out the variants' leading bits from `depth` to `deeper`, with the flips left to each."""
+    """Spell out the variants' leading bits from `depth` to `deeper`, as far as flips are left."""
     bits = range(BITS - deeper, BITS - depth)
     masks = (_masks(bits, half - spent) for spent in range(half + 1))
     table = F.array(*(F.expr(f"array({', '.join(f'{m}L' for m in some)})") for some in masks))
