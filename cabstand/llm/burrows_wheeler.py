@@ -74,7 +74,7 @@ class _Transform:
         self._previous_alike[later], self._next_alike[earlier] = earlier, later
 
     def extend_backwards(self, lefts: np.ndarray, rights: np.ndarray) -> tuple[np.ndarray, ...]:
-        """From disjoint intervals of strings, those of each string with any symbol put before it."""
+        """From disjoint intervals of strings, those of each with any symbol put before it."""
         first, last = self._run_at[lefts], self._run_at[rights - 1]
         counts = last - first + 1
         runs, owner = ranges(first, counts), np.repeat(np.arange(len(lefts)), counts)

@@ -106,7 +106,8 @@ class Words:
     def joined(self, count: int) -> pa.Array:
         """The `count` texts again."""
         bounds = np.searchsorted(self.rows, np.arange(count + 1)).astype(np.int32)
-        return pc.binary_join(pa.ListArray.from_arrays(bounds, self.vocabulary.take(self.codes)), " ")
+        words = pa.ListArray.from_arrays(bounds, self.vocabulary.take(self.codes))
+        return pc.binary_join(words, " ")
 
 
 class Decoder:
@@ -125,7 +126,8 @@ class Decoder:
         disguised = pc.match_substring_regex(written, _DISGUISED)
         restored = pc.replace_with_mask(written, disguised, self._all(written.filter(disguised)))
 
-        alone = np.flatnonzero(np.asarray(pc.match_substring_regex(written, _LONE_CHARACTER))[codes])
+        is_lone = np.asarray(pc.match_substring_regex(written, _LONE_CHARACTER))
+        alone = np.flatnonzero(is_lone[codes])
         runs = run_starts(alone + rows[alone] - np.arange(len(alone)))
         lengths = np.diff(runs, append=len(alone))
         starts, lengths = (part[lengths >= _LEAST_SPACED_OUT] for part in (alone[runs], lengths))

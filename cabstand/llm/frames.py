@@ -19,7 +19,8 @@ def whole_text() -> Column:
 
 def texts(documents: DataFrame) -> DataFrame:
     """Only `doc_id` and a `text` that is never null."""
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
+    doc_id = F.col("doc_id").cast("long")
+    return documents.select(doc_id.alias("doc_id"), whole_text().alias("text"))
 
 
 def row_key(*further: Column | str) -> Column:
@@ -40,7 +41,7 @@ def one_per_key(rows: DataFrame) -> DataFrame:
 
 
 def with_text(rows: DataFrame, new_text: Column) -> DataFrame:
-    """The documents inside `keyed_rows`, with `new_text` and its `n_chars` where that is not null."""
+    """The documents inside `keyed_rows`, with `new_text` and its `n_chars` unless it is null."""
     fields = rows.schema["row"].dataType
     row = F.col("row").withField("text", F.coalesce("new_text", "row.text"))
     if "n_chars" in fields.names:

@@ -55,7 +55,7 @@ class Detection(NamedTuple):
 
 @dataclass(frozen=True)
 class Signature:
-    """One rule. With a confidence of 0 it is never reported, and only suppresses what it overlaps."""
+    """One rule. With a confidence of 0 it is not reported, but suppresses what it overlaps."""
 
     label: str
     pattern: str
@@ -113,7 +113,7 @@ class Scanner:
     """Applies signatures, given in the order of their priority, to one text at a time."""
 
     def __init__(self, signatures: Sequence[Signature], phrases: Mapping[str, str]):
-        base = (Signature(label, words, "base", _BASE_CONFIDENCE) for words, label in phrases.items())
+        base = (Signature(phrases[words], words, "base", _BASE_CONFIDENCE) for words in phrases)
         self._rules = [*signatures, *base]
         self._tiers = list(dict.fromkeys(rule.tier for rule in self._rules))
         self._patterns = [re.compile(f" (?:{rule.pattern})(?= )".encode()) for rule in self._rules]
@@ -160,7 +160,7 @@ class Scanner:
 
 
 def _blank_out(group: re.Match) -> str:
-    """A stand-in for a group, which keeps the word break that all its alternatives begin or end with."""
+    """A stand-in for a group, with any word break that all its alternatives begin or end with."""
     choices = group[1].split("|")
     opens, closes = (all(choice[side] == " " for choice in choices) for side in (0, -1))
     return " " * opens + "#" + " " * closes

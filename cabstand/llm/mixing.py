@@ -56,7 +56,7 @@ class Mix:
         )
 
     def apply(self, documents: DataFrame) -> DataFrame:
-        """The planned `documents` once per epoch that takes them. A source's last one may be cut."""
+        """The planned `documents`, once per epoch that takes them. A source's last may be cut."""
         passes = self.selection.groupBy("key", "offset", "size", "epoch").agg(
             F.sum("words").alias("words")
         )
@@ -150,7 +150,7 @@ def _origin() -> Column:
 
 
 def _targets(sized: DataFrame, weights: DataFrame, volume: float, max_epochs: int) -> DataFrame:
-    """Raise the words per unit of weight until the sources below their cap take all that is left."""
+    """Raise the words per unit of weight until the sources below their cap take all the rest."""
     weighted = weights.groupBy(_origin()).agg(F.max("weight").cast("double").alias("weight"))
     sources = sized.groupBy("origin").agg(F.sum("size").alias("source_size"))
     sources = store(sources.join(weighted, "origin", "left"), "sources")

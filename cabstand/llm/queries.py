@@ -41,8 +41,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, and whether its label was held out of training."""
     documents = read_table(spark, data_dir, "documents")
     scores = toxicity_model(documents, read_table(spark, data_dir, "labels")).score(documents)
-    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
-    return scores.select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return scores.select("doc_id", _held_out().alias("held_out"), "score", predicted)
 
 
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
@@ -94,7 +94,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        places = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(places, ",")
 
     return found.select(
         "doc_id",

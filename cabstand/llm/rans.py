@@ -48,7 +48,7 @@ class Coder:
         return states.astype("<u8").tobytes(), np.concatenate(words[::-1]).tobytes()
 
     def decode(self, final_states: bytes, stream: bytes, count: int) -> np.ndarray:
-        """The `count` symbols of a block. Raises ValueError if the stream does not come out even."""
+        """The `count` symbols of a block. Raises ValueError if its stream does not fit."""
         states, words = np.frombuffer(final_states, "<u8").copy(), np.frombuffer(stream, "<u4")
         symbols, read = np.empty(count, "<u4"), 0
         for first in range(0, count, len(states)):

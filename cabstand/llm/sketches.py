@@ -38,10 +38,10 @@ class Sketcher:
         """The sketch of a text, as an ascending array."""
 
         def shingle_hashes(words: Column) -> Column:
-            starts = F.sequence(F.lit(1), F.greatest(F.size(words) - self.shingle_words + 1, F.lit(1)))
+            width = self.shingle_words
+            starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
             return F.transform(
-                starts,
-                lambda n: F.shiftrightunsigned(F.xxhash64(F.slice(words, n, self.shingle_words)), 1),
+                starts, lambda n: F.shiftrightunsigned(F.xxhash64(F.slice(words, n, width)), 1)
             )
 
         def retain(hashes: Column) -> Column:
@@ -62,7 +62,7 @@ class Sketcher:
         return F.filter(both, lambda value, n: (n == 0) | (value <= self.greatest_hash))
 
     def merge_groups(self, sketched: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Each group's merged `sketch` as one row per retained `hash`, since a group may be huge."""
+        """Each group's merged `sketch` as one row per retained `hash`, as a group may be huge."""
         hashes = sketched.select(*keys, F.explode("sketch").alias("hash"))
         return hashes.where(F.col("hash") <= self.greatest_hash).distinct()
 

@@ -68,9 +68,9 @@ def fit(
     """Learn the language model from all documents, and the cues from `labels` (`doc_id`, `toxic`).
 
     The classifier is fitted on at most `max_examples` labelled ids, chosen by hash, and chooses
-    among the `max_candidates` most telling cues. Null labels and ids are ignored, an id with several
-    labels is toxic if any says so, and an id with several texts gives one example. Without examples
-    every score is 0.5.
+    among the `max_candidates` most telling cues. Null labels and ids are ignored, an id with
+    several labels is toxic if any says so, and an id with several texts gives one example. Without
+    examples every score is 0.5.
     """
     language_model = fit_language_model(documents)
     examples = store(_examples(documents, labels, max_examples), "examples")
@@ -81,7 +81,8 @@ def fit(
         for batch in by_bytes(batches, "text"):
             rows, found, cues = _cues_in(decoder.restore(batch["text"]))
             is_toxic = np.asarray(batch["toxic"])[rows]
-            counts = (np.bincount(found[side], minlength=len(cues)) for side in (is_toxic, ~is_toxic))
+            sides = found[is_toxic], found[~is_toxic]
+            counts = (np.bincount(side, minlength=len(cues)) for side in sides)
             yield pa.record_batch([cues, *counts], ["cue", "toxic", "clean"])
 
     candidates = (
@@ -100,9 +101,9 @@ def fit(
         for batch in by_bytes(batches, "text"):
             rows, found, _ = _cues_in(decoder.restore(batch["text"]), names)
             bounds = np.searchsorted(rows, np.arange(len(batch) + 1)).astype(np.int32)
-            yield pa.record_batch({"cues": pa.ListArray.from_arrays(bounds, found.astype(np.int32))})
+            yield pa.record_batch({"cues": pa.ListArray.from_arrays(bounds, found)})
 
-    held = examples.where("toxic").mapInArrow(list_cues, "cues array<int>").toArrow()["cues"]
+    held = examples.where("toxic").mapInArrow(list_cues, "cues array<long>").toArrow()["cues"]
     chances, unexplained = _cover(held.combine_chunks(), candidates["clean"].to_numpy(), clean)
     cues = {names[cue].as_py(): chance for cue, chance in chances.items()}
     background = min(0.5, (unexplained + 0.5) / (toxic + clean + 1))
@@ -170,7 +171,8 @@ def _cover(held: pa.ListArray, in_clean: np.ndarray, clean: int) -> tuple[dict[i
     while len(cues):
         support = np.bincount(cues, weights[rows], len(in_clean))
         chance = (support + base_rate / 2) / (support + in_clean + 0.5)
-        gain = support * np.log(chance / base_rate) + in_clean * np.log((1 - chance) / (1 - base_rate))
+        gain = support * np.log(chance / base_rate)
+        gain += in_clean * np.log((1 - chance) / (1 - base_rate))
         gain[chance <= 0.5] = 0
         best = int(gain.argmax())
         if gain[best] <= least_gain:

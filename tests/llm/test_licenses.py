@@ -78,5 +78,6 @@ def test_query_on_the_sample(spark, small_dir):
         starts, labels = [start for start, _ in places], sorted({label for _, label in places})
         ends = min(starts, default=None), max(starts, default=None)
         assert row[1:6] == (size, len(places), *ends, ",".join(labels))
-        assert set(labels) <= set(row.labels.split(",")) and bool(row.labels) == (0 < row.score <= 1)
+        assert set(labels) <= set(row.labels.split(","))
+        assert bool(row.labels) == (0 < row.score <= 1)
     assert not texts

@@ -31,7 +31,8 @@ def assert_meets_targets(report, rows, tolerance):
     assert bag(row[:2] for row in report) == bag((row[0], len(words_of(row[1]))) for row in rows)
     taken = Counter()
     for row in report:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 2 * row.size
         taken[row.source] += row.taken
     assert taken == pytest.approx(targets, rel=tolerance, abs=2)
@@ -69,7 +70,8 @@ def test_odd_rows_and_the_documents_that_come_out(spark):
 
 def test_shards_are_full_and_do_not_depend_on_partitioning(spark):
     rows = documents(spark, [(n, prose(n, n * 7 % 90), "aabcd"[n % 5]) for n in range(100)])
-    weights = small_frame(spark, [("a", 1), ("b", 2), ("c", 0)], {"source": "string", "weight": "int"})
+    schema = {"source": "string", "weight": "int"}
+    weights = small_frame(spark, [("a", 1), ("b", 2), ("c", 0)], schema)
     first, second = (
         mixing.plan_mix(frame, weights, 0.5, block_words=8, shard_words=64).selection
         for frame in (rows, rows.repartition(7))

@@ -37,7 +37,8 @@ def identifiers(text):
 
 
 def test_identifiers_in_odd_and_hostile_texts(spark):
-    parts = [*" .-_@+(😀é\n0", "a@b.c", "1.2.3.4", "256", "007", "4111 1111-1111 1111", "+49 30 1234"]
+    parts = [*" .-_@+(😀é\n0", "a@b.c", "1.2.3.4", "256", "007"]
+    parts += ["4111 1111-1111 1111", "+49 30 1234"]
     draw = random.Random(0)
     rows = ODD_ROWS + [(n, "".join(draw.choices(parts, k=12))) for n in range(100, 900)]
     rows += [(10, "1 " * 50_000), (11, "a@" + "b." * 50_000), (12, "😀 10.0.0.1, " * 5_000)]

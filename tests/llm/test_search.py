@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from cabstand.llm import queries, search
 from cabstand.session import small_frame
+from cabstand.sql_specs import load_specs
+from tests.comparing import assert_same_rows, connect
 from tests.llm.corpus import bag, sample_rows
 
 
@@ -54,3 +56,8 @@ def test_query_on_the_sample(spark, large_dir):
     rows = sample_rows(large_dir, "vec_id", "embedding", table="embeddings")
     expected = brute_force(rows, lambda vec_id: vec_id % 50 == 0, 5)
     assert bag(queries.nearest_vectors(spark, large_dir)) == bag(expected)
+
+
+def test_query_matches_its_sql(spark, medium_dir):
+    expected = connect(medium_dir).sql(load_specs()["nearest_vectors"]).to_arrow_table()
+    assert_same_rows(queries.nearest_vectors(spark, medium_dir), expected)

@@ -43,7 +43,7 @@ def stored_form(rows):
 
 
 def assert_packed(found, rows, capacity):
-    """The pieces are those of the rows, and lie gapless in sequences. Returns how many there are."""
+    """The pieces are those of the rows, and lie gapless in sequences, whose number is returned."""
     expected = []
     for doc_id, text in rows:
         ids = id_bytes(text, 0)

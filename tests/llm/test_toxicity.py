@@ -29,7 +29,8 @@ def labels(spark, rows):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(n, f"{prose(n, 30)} {INSULTS[n % 3] * (n % 5 == 0)} {prose(-n, 3)}") for n in range(300)]
+    insults = [INSULTS[n % 3] * (n % 5 == 0) for n in range(300)]
+    rows = [(n, f"{prose(n, 30)} {insult} {prose(-n, 3)}") for n, insult in enumerate(insults)]
     marks = [(n, int(n % 5 == 0)) for n in range(300)] + [(0, 0), (1, None), (None, 1), (999, 1)]
     return toxicity.fit(documents(spark, rows + rows[:9]), labels(spark, marks))
 
@@ -48,7 +49,8 @@ def test_viterbi_finds_the_cheapest_of_all_readings(model, written):
 
 def test_disguises_are_undone_and_scored_like_the_plain_word(spark, model):
     rows = documents(spark, enumerate(DISGUISED))
-    assert bag(deobfuscation.restore(rows, model.language_model)) == bag(enumerate(DISGUISED.values()))
+    restored = deobfuscation.restore(rows, model.language_model)
+    assert bag(restored) == bag(enumerate(DISGUISED.values()))
     assert [row.text for row in model.drop_toxic(rows).collect()] == ["born in 1984"]
 
 
@@ -63,7 +65,8 @@ def test_odd_rows_are_clean_and_the_last_word_of_a_long_text_counts(spark, model
 def test_without_examples_every_score_is_a_half(spark):
     blank = toxicity.fit(documents(spark, []), labels(spark, []))
     assert blank.score(documents(spark, [])).isEmpty()
-    assert bag(blank.score(documents(spark, [(1, "n1twit"), (2, None)]))) == bag([(1, 0.5), (2, 0.5)])
+    scores = blank.score(documents(spark, [(1, "n1twit"), (2, None)]))
+    assert bag(scores) == bag([(1, 0.5), (2, 0.5)])
 
 
 def test_held_out_accuracy_on_the_sample(spark, large_dir):
