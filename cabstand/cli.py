@@ -69,7 +69,7 @@ def _ingest(spark: SparkSession, args: Args) -> None:
 
 
 def _backfill(spark: SparkSession, args: Args) -> None:
-    """Load every month of a range that is delivered and not loaded yet, and update stored tables."""
+    """Load the delivered months of a range that are not loaded yet, and update stored tables."""
     landing, months = Landing.in_folder(spark, args.landing), month_range(args.first, args.last)
     warehouse = _warehouse(spark, args)
     ingest.ingest_months(warehouse.raw, landing, months, args.run_at)

@@ -103,8 +103,8 @@ def score_rows(
 ) -> DataFrame:
     """Every raw row with its signed deviation per aspect, their combined size, and the largest.
 
-    An aspect whose value is missing or impossible deviates by -10 or more. One that nothing has been
-    learned about is null, and adds nothing to the `anomaly_score`.
+    An aspect whose value is missing or impossible deviates by -10 or more. One that nothing has
+    been learned about is null, and adds nothing to the `anomaly_score`.
     """
     overall = {row.aspect: row for row in norms.where(F.isnull("context")).collect()}
     rows, deviations = _describe(raw, zones), {}

@@ -37,7 +37,8 @@ def zone_centrality(trips: DataFrame, damping: float = 0.85) -> DataFrame:
         totals = (F.sum(name).alias(name) for name in ("share", "before"))
         shares = materialize(both.agg(*totals), "shares")
         change, in_zones = shares.selectExpr(
-            "coalesce(sum(abs(share - before)), 0)", "sum(share) FILTER (WHERE node.zone IS NOT NULL)"
+            "coalesce(sum(abs(share - before)), 0)",
+            "sum(share) FILTER (WHERE node.zone IS NOT NULL)",
         ).first()
     return shares.join(zones, F.col("node.zone") == F.col("zone")).select(
         F.col("zone").alias("location_id"),

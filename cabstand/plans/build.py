@@ -77,7 +77,7 @@ def publish_views(warehouse: Warehouse, models: Collection[str] = MODELS) -> dic
 
 
 def register_marts(warehouse: Warehouse, database: str) -> None:
-    """Enter the summary tables as views of a catalog database, where they last as the catalog does."""
+    """Enter the summary tables as views of a database, where they last as long as its catalog."""
     warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for mart in MARTS:
         select = _select_stored(warehouse, mart)

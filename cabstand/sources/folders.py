@@ -1,6 +1,6 @@
 """Folders on whichever file system Spark is configured for.
 
-PySpark has no public call to list, make or rename a folder, so these go through Hadoop's own client.
+PySpark has no public call to list, make or rename a folder, so these go through Hadoop's client.
 """
 
 from collections.abc import Iterable

@@ -190,5 +190,5 @@ class TripsByMonth(TableByMonth):
     """A table by month that holds single trips, and so is too large for one file per month."""
 
     def _distribute(self, rows: DataFrame) -> DataFrame:
-        # Quiet months share a task and a busy one is split, so files come out near the advised size.
+        # Quiet months share a task and a busy one is split, so files are near the advised size.
         return rows.hint("rebalance", "month")
