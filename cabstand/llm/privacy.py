@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.llm import spans
-from cabstand.llm.frames import keyed_rows, let, row_key, store, texts, with_text
+from cabstand.llm.frames import keyed_rows, let, store, texts, with_text
 from cabstand.operators.joins import join_aggregate
 
 IDENTIFIERS = ("email", "ip", "card", "phone")
@@ -75,9 +75,11 @@ def sanitize(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def _marked(documents: DataFrame, policy: Policy) -> DataFrame:
-    """`keyed_rows` with their sorted `spans`."""
-    corpus = texts(documents)
-    mentions = store(_mentions(corpus, policy), "mentions")
+    """`keyed_rows` with their sorted `spans`. Only texts with an entity are stored or shuffled."""
+    rows, corpus = keyed_rows(documents), texts(documents)
+    has_entity = F.size(_entities(F.coalesce("row.text", F.lit("")), policy)) > 0
+    sensitive = store(rows.where(has_entity), "sensitive")
+    mentions = store(_mentions(sensitive, policy), "mentions")
     nearby = mentions.select("key", "serial", "entity", "context", F.explode("terms").alias("term"))
     revealing = _disclosures(corpus, mentions, nearby, policy.min_contexts)
     revealing = store(revealing.where(F.col("disclosure") >= policy.generalise_from), "revealing")
@@ -90,17 +92,16 @@ def _marked(documents: DataFrame, policy: Policy) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("risks"))
     )
     entities = mentions.groupBy("key").agg(F.collect_set("span").alias("entities"))
-    findings = store(entities.join(risks, "key", "left"), "findings")
-
     with_terms = _outside_entities(F.concat("entities", _term_spans(F.col("row.text"), policy)))
     found = F.when(F.col("risks").isNotNull(), with_terms).otherwise(F.sort_array("entities"))
-    marked = keyed_rows(documents).join(findings, "key", "left")
-    return marked.select("key", "row", F.coalesce(found, F.array()).alias("spans"))
+    marked = sensitive.join(store(entities.join(risks, "key", "left"), "findings"), "key")
+    untouched = rows.where(~has_entity).withColumn("spans", F.array())
+    return marked.select("key", "row", found.alias("spans")).unionByName(untouched)
 
 
-def _mentions(corpus: DataFrame, policy: Policy) -> DataFrame:
-    """Each occurrence of an entity, with the terms around it. The entity itself is only hashed."""
-    text = F.col("text")
+def _mentions(sensitive: DataFrame, policy: Policy) -> DataFrame:
+    """Each occurrence of an entity, with the terms around it."""
+    text = F.col("row.text")
 
     def describe(pages: Column, found: Column) -> Column:
         start, end, reach = found.span.start, found.span.end, policy.reach
@@ -121,7 +122,7 @@ def _mentions(corpus: DataFrame, policy: Policy) -> DataFrame:
         pages = F.when(F.size(found) > 0, spans.paginate(text))
         return let(pages, lambda pages: F.transform(found, lambda one: describe(pages, one)))
 
-    numbered = corpus.withColumns({"key": row_key(), "serial": F.monotonically_increasing_id()})
+    numbered = sensitive.withColumn("serial", F.monotonically_increasing_id())
     return numbered.select("key", "serial", F.inline(let(_entities(text, policy), describe_all)))
 
 
