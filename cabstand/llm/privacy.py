@@ -67,8 +67,8 @@ def find_personal_data(documents: DataFrame, policy: Policy = Policy()) -> DataF
 def sanitize(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """All rows and columns, with the spans of `find_personal_data` rewritten.
 
-    An entity becomes its kind, as in `[EMAIL]`, a generalised term `[NAME]`, `[NUMBER]` or `[WORD]`,
-    and a removed term nothing. Texts without spans, null ones included, stay as they are.
+    An entity becomes its kind, as in `[EMAIL]`, a generalised term `[NAME]`, `[NUMBER]` or
+    `[WORD]`, and a removed term nothing. Texts without spans, null ones included, stay as they are.
     """
     rewritten = spans.replace(F.col("row.text"), F.col("spans"), lambda span: span.substitute)
     return with_text(_marked(documents, policy), F.when(F.size("spans") > 0, rewritten))
@@ -195,18 +195,19 @@ def _terms(text: Column) -> Column:
 def _disclosures(
     corpus: DataFrame, mentions: DataFrame, nearby: DataFrame, min_contexts: int
 ) -> DataFrame:
-    """The `disclosure` of each `entity` by each `term` that occurs with it, from document counts."""
+    """The `disclosure` of each `entity` by each `term` that occurs with it, by document counts."""
     documents = float(corpus.count())
-    with_term = corpus.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").count()
+    terms = corpus.select(F.explode(_terms(F.col("text"))).alias("term"))
+    with_term = terms.groupBy("term").agg(F.count("*").alias("with_term"))
     with_entity = mentions.groupBy("entity").agg(F.count_distinct("serial").alias("with_entity"))
     pairs = (
         nearby.groupBy("entity", "term")
-        .agg(F.count_distinct("serial").alias("both"), F.count_distinct("context").alias("contexts"))
-        .where(F.col("contexts") >= min_contexts)
+        .agg(F.count_distinct("serial").alias("both"), F.count_distinct("context").alias("varied"))
+        .where(F.col("varied") >= min_contexts)
     )
     pairs = join_aggregate(join_aggregate(pairs, with_entity, "entity"), with_term, "term")
     content = F.log(documents / F.col("with_entity"))
-    mutual = content + F.log(F.col("both") / F.col("count"))
+    mutual = content + F.log(F.col("both") / F.col("with_term"))
     return pairs.select("entity", "term", F.try_divide(mutual, content).alias("disclosure"))
 
 
@@ -237,7 +238,7 @@ def _outside_entities(found: Column) -> Column:
 
         return F.filter(ordered, stays)
 
-    return let(
-        F.sort_array(found),
-        lambda ordered: let(spans.running(ordered.end, F.greatest), lambda ends: sift(ordered, ends)),
-    )
+    def with_reach(ordered: Column) -> Column:
+        return let(spans.running(ordered.end, F.greatest), lambda reached: sift(ordered, reached))
+
+    return let(F.sort_array(found), with_reach)
