@@ -10,7 +10,7 @@ from cabstand.session import materialize
 # A chain's weight is its minutes in these units plus its number of legs. The least weight then
 # means the least time and, among equally fast chains, the fewest legs.
 _MINUTE = 2**28
-_LEGS_PER_CHECK = 3
+_LEGS_PER_CHECK = 4
 _PAIR = ["origin", "destination"]
 
 
@@ -21,9 +21,14 @@ def zone_fastest_paths(trips: DataFrame, min_trips: int = 3) -> DataFrame:
     """
     legs = materialize(_legs(trips, min_trips), "legs")
     chains = legs.withColumn("improved", F.lit(True))
+    # A chain that has just improved may go on by any leg, and every chain may stay where it ends.
+    stays = legs.select("destination").distinct()
+    stays = stays.selectExpr("destination", "destination", "0L", "explode(array(true, false))")
+    moves = chains.union(stays).toDF("destination", "next", "cost", "improved")
+    moves = materialize(moves, "moves")
     while not chains.where("improved").isEmpty():
         for _ in range(_LEGS_PER_CHECK):
-            chains = _extend(chains, legs)
+            chains = _extend(chains, moves)
         chains = materialize(chains, "chains")
     return chains.join(legs.withColumnRenamed("weight", "direct"), _PAIR, "left").selectExpr(
         "origin AS origin_id",
@@ -44,14 +49,13 @@ def _legs(trips: DataFrame, min_trips: int) -> DataFrame:
     )
 
 
-def _extend(chains: DataFrame, legs: DataFrame) -> DataFrame:
-    """Add one leg to each chain that has just `improved`, and keep the best for every pair."""
-    longer = (
-        chains.where("improved")
-        .join(legs.toDF("destination", "next_stop", "leg_weight"), "destination")
-        .where("origin != next_stop")
-        .selectExpr("origin", "next_stop", "weight + leg_weight", "NULL")
+def _extend(chains: DataFrame, moves: DataFrame) -> DataFrame:
+    """Make every move that is open to each chain, and keep the best outcome for every pair."""
+    best = F.min(F.col("weight") + F.col("cost"))
+    before = F.min(F.when(F.col("cost") == 0, F.col("weight")))
+    return (
+        chains.join(moves, ["destination", "improved"])
+        .where("origin != next")
+        .groupBy("origin", F.col("next").alias("destination"))
+        .agg(best.alias("weight"), (~best.eqNullSafe(before)).alias("improved"))
     )
-    best = chains.selectExpr(*_PAIR, "weight", "weight AS before").union(longer).groupBy(*_PAIR)
-    improved = ~F.min("weight").eqNullSafe(F.min("before"))
-    return best.agg(F.min("weight").alias("weight"), improved.alias("improved"))
