@@ -5,11 +5,12 @@ spaces out or repeats its neighbours. That makes a lattice of readings. Viterbi
 reading that is cheapest under the channel and a character language model of the corpus.
 """
 
+import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import groupby
+from itertools import groupby, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +28,13 @@ DISGUISES = {
     "а": "a", "с": "c", "е": "e", "і": "i", "о": "o", "р": "p", "х": "x", "у": "y",
 }
 # Channel costs in nats.
-_SUBSTITUTION_COST, _SPACING_COST, _STRETCH_COST, _DOUBLING_COST = 1.0, 0.1, 1.0, 5.0
-_SEPARATORS = " ._-*"
-# The model reads every sign as a word break, but these seldom end a word.
-_LITERAL_COSTS = {"$": 4.0, "@": 4.0}
+_SUBSTITUTION_COST, _SPACING_COST, _STRETCH_COST, _DOUBLING_COST = 1.0, 0.1, 1.0, 8.0
+# The model has one symbol for all digits and one for all signs, so a reading that keeps such a
+# character also pays for saying which it is.
+_WHICH_DIGIT_COST, _WHICH_SIGN_COST = math.log(10), math.log(len(string.punctuation))
+# The soft hyphen and the characters of zero width.
+_INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
+_SEPARATORS = f" ._-*{_INVISIBLE}"
 
 # The model's alphabet: a word break, a to z, any digit and any other letter.
 _BREAK, _DIGIT, _OTHER = 0, 27, 28
@@ -41,14 +45,17 @@ _SYMBOL_OF_BYTE[list(string.ascii_letters.encode())] = np.tile(np.arange(1, 27),
 _SYMBOL_OF_BYTE[list(string.digits.encode())] = _DIGIT
 _SYMBOL_OF_BYTE[0x80:] = _OTHER
 
-# Words with a sign of disguise. All others have a single reading and need no decoding.
+_LETTERS = [letter for letter in map(chr, range(0x100)) if letter.islower()]
+# Words with a sign of disguise. All others are read as they are written.
 _DISGUISED = "|".join(
     [
         rf"[{''.join(DISGUISES)}][a-z]",
         r"[a-z][0-9\p{Cyrillic}]",
         r"[a-z][$@]{1,2}\pP?$",
         r"^\pP*[\pL\pN]([._*-][\pL\pN]){2}",
-        *(3 * letter for letter in string.ascii_lowercase),
+        f"[{_INVISIBLE}]",
+        f"({'|'.join(2 * letter for letter in _LETTERS)}){{3}}",
+        *(3 * letter for letter in _LETTERS),
     ]
 )
 _LONE_CHARACTER = r"^[\pL\pN@$!]\pP*$"
@@ -170,15 +177,19 @@ class Decoder:
 
 def lattice(written: str) -> Iterator[list[tuple[str, float]]]:
     """For each character, what it may stand for and at what cost."""
-    for character, run in groupby(written):
-        options = [(character, _LITERAL_COSTS.get(character, 0.0))]
-        options += [(letter, _SUBSTITUTION_COST) for letter in DISGUISES.get(character, "")]
+    runs = [(character, sum(1 for _ in run)) for character, run in groupby(written)]
+    # A double letter is ordinary spelling, unless most letters are doubled.
+    stuttered = 2 * sum(length > 1 for _, length in runs) > len(runs)
+    for character, length in runs:
+        options = [(letter, _SUBSTITUTION_COST) for letter in DISGUISES.get(character, "")]
         if character in _SEPARATORS:
             options.append(("", _SPACING_COST))
+        if character not in _INVISIBLE:
+            which = _WHICH_DIGIT_COST if character.isdigit() else _WHICH_SIGN_COST
+            options.append((character, 0.0 if character.isalpha() else which))
         yield options
-        repeats = sum(1 for _ in run) - 1
-        for _ in range(repeats):
-            yield [*options, ("", _STRETCH_COST if repeats > 1 else _DOUBLING_COST)]
+        dropped = "", _STRETCH_COST if length > 2 or stuttered else _DOUBLING_COST
+        yield from repeat([*options, dropped], length - 1)
 
 
 def _grams(data: np.ndarray) -> np.ndarray:

@@ -22,6 +22,8 @@ from cabstand.llm.frames import store, texts, whole_text
 THRESHOLD = 0.7
 
 _STEM_LENGTHS = range(3, 10)
+# Among equally telling cues, shorter ones catch innocent words and longer ones miss other endings.
+_SUREST_LENGTH = 7
 # An example counts this much less for each cue that explains it already.
 _EXPLAINED = 0.25
 
@@ -90,7 +92,7 @@ def fit(
         .groupBy("cue")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where("toxic > clean + 1")
-        .orderBy(F.col("clean") - F.col("toxic"), F.desc(F.length("cue")), "cue")
+        .orderBy(F.col("clean") - F.col("toxic"), F.abs(F.length("cue") - _SUREST_LENGTH), "cue")
         .limit(max_candidates)
         .toArrow()
     )
@@ -104,8 +106,8 @@ def fit(
             yield pa.record_batch({"cues": pa.ListArray.from_arrays(bounds, found)})
 
     held = examples.where("toxic").mapInArrow(list_cues, "cues array<long>").toArrow()["cues"]
-    chances, unexplained = _cover(held.combine_chunks(), candidates["clean"].to_numpy(), clean)
-    cues = {names[cue].as_py(): chance for cue, chance in chances.items()}
+    in_clean = candidates["clean"].to_numpy()
+    cues, unexplained = _cover(held.combine_chunks(), names.to_pylist(), in_clean, clean)
     background = min(0.5, (unexplained + 0.5) / (toxic + clean + 1))
     return ToxicityModel(language_model, cues, background)
 
@@ -156,7 +158,9 @@ def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray,
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _cover(held: pa.ListArray, in_clean: np.ndarray, clean: int) -> tuple[dict[int, float], int]:
+def _cover(
+    held: pa.ListArray, names: list[str], in_clean: np.ndarray, clean: int
+) -> tuple[dict[str, float], int]:
     """Choose cues for the toxic examples, given the candidates that each holds.
 
     Each turn takes the cue with the highest likelihood ratio and then discounts the examples it
@@ -177,8 +181,11 @@ def _cover(held: pa.ListArray, in_clean: np.ndarray, clean: int) -> tuple[dict[i
         best = int(gain.argmax())
         if gain[best] <= least_gain:
             break
-        chosen[best] = float(chance[best])
-        weights[rows[cues == best]] *= _EXPLAINED
-        hopeful = (gain[cues] > least_gain) & (cues != best)
+        chosen[names[best]] = float(chance[best])
+        explained = np.isin(np.arange(len(held)), rows[cues == best])
+        weights[explained] *= _EXPLAINED
+        # Other stems of the same word are no further evidence in these examples.
+        akin = np.array([name.startswith(names[best][: len(name)]) for name in names])
+        hopeful = (gain[cues] > least_gain) & ~(akin[cues] & explained[rows])
         rows, cues = rows[hopeful], cues[hopeful]
     return chosen, int((weights == 1).sum())

@@ -19,6 +19,8 @@ DISGUISED = {
     "n.i.t.w.i.t": "nitwit",
     "scoooooundrellll": "scoundrel",
     "h 4 l f b r 4 1 n": "halfbrain",
+    "nniittwwiitt": "nitwit",
+    "scoun\u200bdrel": "scoundrel",
     "born in 1984": "born in 1984",
 }
 
