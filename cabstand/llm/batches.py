@@ -16,6 +16,8 @@ def by_bytes(
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for first, end in pairwise([*run_starts(offsets(lengths)[:-1] // size), len(batch)]):
             yield batch.slice(first, end - first)
+    # Workers outlive their tasks, and would otherwise each keep their largest working set.
+    pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.llm.batches import by_bytes, joined_bytes, offsets, ranges, run_starts
-from cabstand.llm.frames import texts
+from cabstand.llm.frames import in_small_batches, texts
 
 # The letters that each leetspeak character or Cyrillic look-alike may stand for.
 DISGUISES = {
@@ -76,7 +76,7 @@ def fit_language_model(documents: DataFrame) -> np.ndarray:
         seen = np.flatnonzero(totals)
         yield pa.record_batch({"gram": seen, "n": totals[seen]})
 
-    ended = texts(documents).select(F.concat("text", F.lit(" ")).alias("text"))
+    ended = in_small_batches(texts(documents)).select(F.concat("text", F.lit(" ")).alias("text"))
     table = ended.mapInArrow(count, "gram long, n long").groupBy("gram").sum("n").toArrow()
     counts = np.zeros(size)
     counts[table[0].to_numpy()] = table[1].to_numpy()
@@ -99,7 +99,7 @@ def restore(documents: DataFrame, language_model: np.ndarray) -> DataFrame:
             text = decoder.restore(batch["text"]).joined(len(batch))
             yield pa.record_batch({"doc_id": batch["doc_id"], "text": text})
 
-    return texts(documents).mapInArrow(decode, "doc_id long, text string")
+    return in_small_batches(texts(documents)).mapInArrow(decode, "doc_id long, text string")
 
 
 @dataclass(frozen=True)

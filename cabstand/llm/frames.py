@@ -10,6 +10,7 @@ from cabstand.session import scratch_path
 WORD = r"[^\x20\x09-\x0D]+"
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text() -> Column:
@@ -55,6 +56,18 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """`rows`, with their session sending Python 4 MB at a time unless it has a limit of its own.
+
+    Spark's default suits short rows. Batches of whole documents would take several hundred MB of an
+    executor's memory outside its heap.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, "4m")
+    return rows
+
+
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` into the shared folder, where they survive lost executors, and read them back.
 

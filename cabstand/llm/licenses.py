@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cabstand.llm.batches import by_bytes
-from cabstand.llm.frames import texts
+from cabstand.llm.frames import in_small_batches, texts
 
 # Phrases that are reported wherever they stand, whatever the signatures make of the place.
 BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -106,7 +106,7 @@ def scan_licenses(
             yield pa.record_batch([batch["doc_id"], sizes, found], schema=_RESULT)
 
     encoded = texts(documents).withColumn("text", F.col("text").cast("binary"))
-    return encoded.mapInArrow(scan, from_arrow_schema(_RESULT))
+    return in_small_batches(encoded).mapInArrow(scan, from_arrow_schema(_RESULT))
 
 
 class Scanner:

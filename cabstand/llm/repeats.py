@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cabstand.llm.batches import by_bytes, joined_bytes, ranges, run_starts, whole_groups
 from cabstand.llm.burrows_wheeler import bounded_prefixes
-from cabstand.llm.frames import store, texts
+from cabstand.llm.frames import in_small_batches, store, texts
 
 _DOCUMENT = ["doc_id", "digest"]
 _SEGMENTS_PER_SHARD = 1_000
@@ -88,7 +88,7 @@ def _suspect_segments(corpus: DataFrame, min_length: int, anchor_length: int) ->
                 }
                 yield pa.record_batch(found)
 
-    segments = corpus.mapInArrow(
+    segments = in_small_batches(corpus).mapInArrow(
         find,
         "doc_id long, digest long, start int, windows int, lead int, anchor long, "
         "repeated boolean, delegate boolean",

@@ -17,7 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.llm.batches import by_bytes, run_starts, whole_groups
-from cabstand.llm.frames import keyed_rows, one_per_key, row_key, store, whole_text
+from cabstand.llm.frames import (
+    in_small_batches,
+    keyed_rows,
+    one_per_key,
+    row_key,
+    store,
+    whole_text,
+)
 from cabstand.operators.components import connected_components
 from cabstand.operators.unions import union_all
 
@@ -106,8 +113,8 @@ def _classes(documents: DataFrame, shingle_words: int, radius: int) -> DataFrame
             yield pa.record_batch({"key": batch["key"], "fingerprint": prints})
 
     keyed = documents.select(row_key().alias("key"), whole_text().cast("binary").alias("text"))
-    signed = keyed.mapInArrow(sign, "key struct<doc_id: long, digest: long>, fingerprint long")
-    signed = store(signed, "fingerprints")
+    schema = "key struct<doc_id: long, digest: long>, fingerprint long"
+    signed = store(in_small_batches(keyed).mapInArrow(sign, schema), "fingerprints")
     rank = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key")
     distinct = store(signed.groupBy("fingerprint").agg(F.min(rank).alias("rank")), "distinct")
 

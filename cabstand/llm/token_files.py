@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cabstand.llm import rans
 from cabstand.llm.batches import by_bytes, joined_bytes, offsets
-from cabstand.llm.frames import store, sums_before
+from cabstand.llm.frames import in_small_batches, store, sums_before
 from cabstand.llm.tokens import ID, id_column, narrowest_id_type, tokenize
 
 _FREQUENCIES = "id long, frequency long"
@@ -37,9 +37,9 @@ def write_tokens(
 ) -> None:
     """Tokenize every row and write a token store at `path`, which must not hold one yet.
 
-    A block holds whole documents and about `block_tokens` ids. A null or empty text is stored as
-    the end id alone. Every row is stored: those that share an id are neighbours, the shorter
-    first, and null ids come last.
+    A block takes whole documents, and no more once it has `block_tokens` ids. A null or empty text
+    is stored as the end id alone. Every row is stored: those that share an id are neighbours, the
+    shorter first, and null ids come last.
     """
     spark = documents.sparkSession
     narrow = narrowest_id_type(tokenizer_path, end_id)
@@ -100,7 +100,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
             }
             yield pa.record_batch(decoded)
 
-    blocks = spark.read.schema(_BLOCKS).parquet(f"{path}/blocks")
+    blocks = in_small_batches(spark.read.schema(_BLOCKS).parquet(f"{path}/blocks"))
     checkpoints = spark.read.schema(_CHECKPOINTS).parquet(f"{path}/checkpoints")
     return blocks.join(checkpoints, "block", "left").mapInArrow(decode, _DOCUMENTS)
 

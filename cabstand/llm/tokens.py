@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from cabstand.llm.batches import by_bytes, offsets
-from cabstand.llm.frames import texts
+from cabstand.llm.frames import in_small_batches, texts
 
 ID = np.dtype("<u4")
 
@@ -55,7 +55,8 @@ def tokenize(
             columns = [batch["doc_id"], counts, id_column(ids, counts)]
             yield pa.record_batch(columns, ["doc_id", "n_tokens", "ids"])
 
-    return texts(documents).mapInArrow(encode, "doc_id long, n_tokens long, ids binary")
+    corpus = in_small_batches(texts(documents))
+    return corpus.mapInArrow(encode, "doc_id long, n_tokens long, ids binary")
 
 
 def id_column(ids: np.ndarray, counts: np.ndarray) -> pa.Array:

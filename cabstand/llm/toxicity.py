@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cabstand.llm.batches import by_bytes, offsets, ranges, run_starts
 from cabstand.llm.deobfuscation import Decoder, Words, fit_language_model
-from cabstand.llm.frames import store, texts, whole_text
+from cabstand.llm.frames import in_small_batches, store, texts, whole_text
 
 THRESHOLD = 0.7
 
@@ -41,11 +41,12 @@ class ToxicityModel:
 
         Null and empty texts get the background chance. Repeated rows get equal scores.
         """
-        return texts(documents).select("doc_id", self._score(F.col("text")).alias("score"))
+        corpus = in_small_batches(texts(documents))
+        return corpus.select("doc_id", self._score(F.col("text")).alias("score"))
 
     def drop_toxic(self, documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows that score below `threshold`, with all their columns."""
-        return documents.where(self._score(whole_text()) < threshold)
+        return in_small_batches(documents).where(self._score(whole_text()) < threshold)
 
     def _score(self, text: Column) -> Column:
         @F.arrow_udf("double")
