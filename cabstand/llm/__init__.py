@@ -1,8 +1,14 @@
 """Preparing text corpora for training language models.
 
-Operators take DataFrames with an integer `doc_id` and a `text`, unless they say otherwise. A null
-text counts as empty, further columns never disturb them, and an empty table gives an empty result.
-Nothing else in the library depends on this subpackage.
+Operators take DataFrames with an integer `doc_id` and a `text`, unless they say otherwise. For all
+of them:
+
+- a null text counts as empty, and a text of any length is processed whole;
+- an empty table gives an empty result;
+- further columns are ignored or carried along unchanged, whatever their names and nulls.
+
+Each operator says what becomes of ties, repeated rows and null ids. Nothing else in the library
+depends on this subpackage.
 """
 
 import sys

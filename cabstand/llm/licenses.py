@@ -96,6 +96,7 @@ def scan_licenses(
     Words are runs of ASCII letters, digits and characters beyond ASCII. Every place of one of the
     `phrases` is a detection of the tier `base`. Null and empty texts have no words or detections.
     Repeated rows and null ids each get their row.
+    Long texts count whole, further columns are ignored, and an empty table gives no rows.
     """
     signatures = read_signatures() if signatures is None else signatures
 

@@ -89,6 +89,7 @@ def plan_mix(
     others. A null source is a source of its own. A source without a positive weight gets nothing,
     and so do null and blank texts, whose size is 0. Repeated rows and null ids count as documents.
     Equal quotients favour the earlier source. The result does not depend on partitioning.
+    Long texts count whole, further columns are ignored, and an empty table gives no rows.
 
     By default a block is a 500th of the least target, from 1 to 2,048 words.
     """

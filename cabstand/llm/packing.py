@@ -40,7 +40,8 @@ def pack(pieces: DataFrame, capacity: int, shard_pieces: int = 10_000) -> DataFr
 
     Other columns are carried along, and any under these two names are replaced. Rows are dealt
     evenly into shards of about `shard_pieces`, which are packed independently. Between equally
-    good places the tighter one wins. A length that is null or out of range fails the job.
+    good places the tighter one wins. A length that is null or out of range fails the job, and an
+    empty table gives no rows.
     """
     pieces = pieces.drop("sequence_id", "offset")
     numbered = pieces.select(

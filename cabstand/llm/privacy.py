@@ -58,6 +58,7 @@ def find_personal_data(documents: DataFrame, policy: Policy = Policy()) -> DataF
     marked throughout those documents in which it occurs with the entity it reveals, so a document
     without an entity is never touched. Null and empty texts have no spans. Repeated rows and null
     ids count as documents, and each gets its row.
+    Long texts count whole, further columns are ignored, and an empty table gives no rows.
     """
     marked = _marked(texts(documents), policy)
     public = F.transform("spans", lambda span: F.struct(span.kind, span.start, span.end))

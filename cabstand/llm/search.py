@@ -50,7 +50,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = 4
     """Per query its `k` best candidates, or all if fewer: `query_id`, `rank`, `vec_id`, `score`.
 
     A candidate with the query's own id is left out. Ties go to the smaller id. Candidates that
-    share no term with a query score 0 and compete like any other.
+    share no term with a query score 0 and compete like any other. If either side is empty, there
+    are no rows.
     """
     query_blocks, candidate_blocks = (
         max(1, -(-side.count() // block_rows)) for side in (queries, candidates)

@@ -60,6 +60,7 @@ def near_duplicate_classes(
     Fingerprints link at `radius` or fewer differing bits. Null, empty and blank texts have the
     fingerprint 0 and link like any other. Rows that share an id are judged each by its own text.
     A null id never names a class, unless the class has no other id.
+    Long texts count whole, further columns are ignored, and an empty table gives no rows.
     """
     classes = _classes(documents, shingle_words, radius)
     return classes.select("key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))

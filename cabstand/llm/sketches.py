@@ -53,7 +53,10 @@ class Sketcher:
         return F.sort_array(F.array_distinct(let(hashes, retain)))
 
     def sketch_documents(self, documents: DataFrame) -> DataFrame:
-        """`doc_id` and `sketch` of every row, repeated rows and null ids included."""
+        """`doc_id` and `sketch` of every row, repeated rows and null ids included.
+
+        Long texts count whole, further columns are ignored, and an empty table gives no rows.
+        """
         return texts(documents).select("doc_id", self.sketch(F.col("text")).alias("sketch"))
 
     def merge(self, first: Column, second: Column) -> Column:

@@ -39,7 +39,8 @@ def write_tokens(
 
     A block takes whole documents, and no more once it has `block_tokens` ids. A null or empty text
     is stored as the end id alone. Every row is stored: those that share an id are neighbours, the
-    shorter first, and null ids come last.
+    shorter first, and null ids come last. A long text is never cut, further columns are ignored,
+    and an empty table gives a store without blocks.
     """
     spark = documents.sparkSession
     narrow = narrowest_id_type(tokenizer_path, end_id)

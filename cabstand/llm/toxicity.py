@@ -40,6 +40,7 @@ class ToxicityModel:
         """`doc_id` and a `score` from 0 to 1 for every row, from its text alone.
 
         Null and empty texts get the background chance. Repeated rows get equal scores.
+        Long texts count whole, further columns are ignored, and an empty table gives no rows.
         """
         corpus = in_small_batches(texts(documents))
         return corpus.select("doc_id", self._score(F.col("text")).alias("score"))
