@@ -30,9 +30,7 @@ _SEGMENTS_PER_SHARD = 1_000
 _WINDOWS_PER_STEP = 1 << 15
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-_RESULT = (
-    "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
-)
+_RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 
 def remove_repeats(
@@ -57,6 +55,8 @@ def remove_repeats(
     suspects = store(_suspect_segments(corpus, min_length, anchor_length), "suspects")
     corpus = corpus.select(F.struct(*_DOCUMENT).alias("key"), "bytes")
     segments = store(_distinct(_cut_out(corpus.join(suspects, "key"), min_length)), "segments")
+    anchor = F.substring("bytes", F.col("lead") + 1, anchor_length)
+    segments = segments.withColumn("anchor", F.xxhash64(anchor))
     segments = _split_crowds(segments, min_length, min_length - anchor_length + 1, crowd_size)
     originals = store(_earliest_windows(segments, min_length), "originals")
     marked = corpus.join(suspects, "key", "left").join(originals, "key", "left")
@@ -102,7 +102,7 @@ def _suspect_segments(corpus: DataFrame, min_length: int, anchor_length: int) ->
         .withColumn("suspect", F.col("repeated") | met)
         .where("suspect")
         .groupBy(F.struct(*_DOCUMENT).alias("key"))
-        .agg(F.collect_set(F.struct("start", "windows", "lead", "anchor")).alias("suspects"))
+        .agg(F.collect_set(F.struct("start", "windows", "lead")).alias("suspects"))
     )
 
 
@@ -161,7 +161,6 @@ def _cut_out(documents: DataFrame, min_length: int) -> DataFrame:
     segment = documents.select("key", "bytes", F.inline("suspects"))
     unnamed = F.col("key.doc_id").isNull().alias("unnamed")
     return segment.select(
-        "anchor",
         "lead",
         F.substring("bytes", F.col("start") + 1, F.col("windows") + min_length - 1).alias("bytes"),
         F.struct(unnamed, "key.doc_id", "key.digest", "start").alias("place"),
@@ -169,7 +168,7 @@ def _cut_out(documents: DataFrame, min_length: int) -> DataFrame:
 
 
 def _distinct(segments: DataFrame) -> DataFrame:
-    return segments.groupBy("anchor", "lead", "bytes").agg(F.min("place").alias("place"))
+    return segments.groupBy(segments.drop("place").columns).agg(F.min("place").alias("place"))
 
 
 def _split_crowds(segments: DataFrame, min_length: int, leads: int, crowd_size: int) -> DataFrame:
@@ -249,27 +248,28 @@ def _earliest_windows(segments: DataFrame, min_length: int) -> DataFrame:
 
 def _remove(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[pa.RecordBatch]:
     """Cut the bytes under every suspect window that is not an original."""
-
-    def windows_of(runs: pa.ListScalar) -> np.ndarray:
-        if not runs.is_valid:
-            return np.empty(0, np.int64)
-        return ranges(*(runs.values.field(name).to_numpy() for name in ("start", "windows")))
-
     for batch in by_bytes(batches, "bytes"):
         kept = batch["bytes"].to_pylist()
         sizes, removed = [len(text) for text in kept], [[] for _ in kept]
-        suspects, originals = batch["suspects"], batch["originals"]
+        suspects, originals = batch["suspects"], batch["originals"].fill_null([])
         for row in np.flatnonzero(suspects.is_valid()):
-            repeats = np.zeros(sizes[row], bool)
-            repeats[windows_of(suspects[row])] = True
-            repeats[windows_of(originals[row])] = False
-            windows = np.flatnonzero(repeats)
-            if len(windows):
-                gaps = np.flatnonzero(np.diff(windows) > min_length)
-                starts = windows[np.append(0, gaps + 1)].tolist()
-                ends = (windows[np.append(gaps, -1)] + min_length).tolist()
-                removed[row] = list(zip(starts, ends))
-                between = zip([0, *ends], [*starts, sizes[row]])
-                kept[row] = b"".join(kept[row][first:end] for first, end in between)
+            starts, ends = _covered(suspects[row].values, originals[row].values, min_length)
+            removed[row] = list(zip(starts, ends))
+            between = zip([0, *ends], [*starts, sizes[row]])
+            kept[row] = b"".join(kept[row][first:end] for first, end in between)
         columns = [batch["doc_id"], sizes, pa.array(removed, _SPANS), pa.array(kept, pa.binary())]
         yield pa.record_batch(columns, ["doc_id", "n_bytes", "removed", "kept"])
+
+
+def _covered(suspects: pa.Array, originals: pa.Array, min_length: int) -> tuple[list, list]:
+    """Starts and ends of the maximal byte spans under the suspect windows less the originals."""
+    starts, counts = (
+        np.concatenate([suspects.field(name), originals.field(name)])
+        for name in ("start", "windows")
+    )
+    # Originals lie within suspects, so a repeat begins or ends where an odd number of runs do.
+    bounds, meeting = np.unique(np.append(starts, starts + counts), return_counts=True)
+    starts, ends = bounds[meeting % 2 == 1].reshape(-1, 2).T
+    ends = ends + min_length - 1
+    joins = np.flatnonzero(starts[1:] <= ends[:-1])
+    return np.delete(starts, joins + 1).tolist(), np.delete(ends, joins).tolist()
