@@ -3,8 +3,7 @@
 import os
 import re
 import string
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -13,15 +12,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from cabstand.llm.batches import by_bytes, offsets
+from cabstand.llm.batches import by_bytes, offsets, ranges
 from cabstand.llm.frames import in_small_batches, texts
 
 ID = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 1_000_000
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = re.compile(f"[{_LETTERS}]+")
 _MARKS = ".,"
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]?)")
 _PROBE = f" It's  two\tWords,\r\n12 .. é\x0b'll\x0cend. {_LETTERS} camelCase "
 
 
@@ -66,10 +65,11 @@ def id_column(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
 
 
 class _Encoder:
-    """Gives the tokenizer's own ids, by two shortcuts if a probe shows that they suit it.
+    """Gives the tokenizer's own ids, by shortcuts if a probe shows that they suit it.
 
-    A tokenizer that drops white space need only see each distinct word once. A word of plain
-    letters can skip its normalising and splitting, which cost several times more than the merges.
+    A tokenizer that drops white space and case, and splits off punctuation, need only see each
+    distinct word once. A word of plain letters can also skip its normalising and splitting, which
+    cost several times more than the merges.
     """
 
     def __init__(self, definition: str):
@@ -77,42 +77,53 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._merge = self._tokenizer.model.tokenize
-        self._spelling = {ord(letter): self._prepared(letter) for letter in _LETTERS}
-        self._mark_ids = {mark: self._text_ids(mark) for mark in ("", *_MARKS)}
-        by_words = chain.from_iterable(map(self._word_ids, _PROBE.split()))
-        self._by_word = self._text_ids(_PROBE) == list(by_words)
-        self._known_words, self._known_ids = pa.array([], pa.string()), _id_lists([])
+        self._spelling = [self._prepared(chr(code)) for code in range(0x100)]
+        # The empty word and the marks take the first places among the known words.
+        self._known_words = pa.array(["", *_MARKS])
+        self._known_ids, self._known_lengths = _flatten(map(self._text_ids, ["", *_MARKS]))
+        self._suits = self._by_words(pa.array([_PROBE]))[0].tolist() == self._text_ids(_PROBE)
 
     def encode(self, text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that bound each text."""
-        if not self._by_word:
-            ids = _id_lists(map(self._text_ids, text.to_pylist()))
-            return ids.flatten().to_numpy(), ids.offsets.to_numpy()
-        words = pc.ascii_split_whitespace(text.cast(pa.string()))
-        coded = words.flatten().dictionary_encode()
-        ids = self._look_up(coded.dictionary).take(coded.indices)
-        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()]
-
-    def _look_up(self, distinct: pa.Array) -> pa.ListArray:
-        wanted_as = pc.index_in(self._known_words, value_set=distinct).fill_null(-1).to_numpy()
+        if self._suits:
+            return self._by_words(text.cast(pa.string()))
+        ids, lengths = _flatten(map(self._text_ids, text.to_pylist()))
+        return ids, offsets(lengths)
+
+    def _by_words(self, text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        split = pc.ascii_split_whitespace(text)
+        written = split.flatten().dictionary_encode()
+        words, marks = _bare_words(written.dictionary)
+        places = np.stack([self._learn(words.dictionary)[words.indices], marks], axis=1)
+        starts, lengths = offsets(self._known_lengths)[places], self._known_lengths[places]
+        spelled = self._known_ids[ranges(starts.ravel(), lengths.ravel())]
+        ids = pa.LargeListArray.from_arrays(offsets(lengths.ravel())[::2], spelled)
+        ids = ids.take(written.indices)
+        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[split.offsets.to_numpy()]
+
+    def _learn(self, distinct: pa.Array) -> np.ndarray:
+        """The place of each word among the known ones, to which the new ones are added."""
+        # The words met first stay, and the frequent ones are among them.
+        kept = self._known_words[:_REMEMBERED_WORDS]
+        lengths = self._known_lengths[:_REMEMBERED_WORDS]
+        wanted_as = pc.index_in(kept, value_set=distinct).fill_null(-1).to_numpy()
         known = np.flatnonzero(wanted_as >= 0)
         places = np.full(len(distinct), -1)
         places[wanted_as[known]] = known
         new = np.flatnonzero(places < 0)
-        places[new] = len(self._known_words) + np.arange(len(new))
-        words = distinct.take(new)
-        ids = pa.concat_arrays([self._known_ids, _id_lists(map(self._word_ids, words.to_pylist()))])
-        # The words met first stay, and the frequent ones are among them.
-        self._known_words = pa.concat_arrays([self._known_words, words])[:_REMEMBERED_WORDS]
-        self._known_ids = ids[:_REMEMBERED_WORDS]
-        return ids.take(places)
+        places[new] = len(kept) + np.arange(len(new))
+
+        new_words = distinct.take(new)
+        new_ids, new_lengths = _flatten(map(self._word_ids, np.asarray(new_words)))
+        self._known_words = pa.concat_arrays([kept, new_words])
+        self._known_ids = np.append(self._known_ids[: lengths.sum()], new_ids)
+        self._known_lengths = np.append(lengths, new_lengths)
+        return places
 
     def _word_ids(self, word: str) -> list[int]:
-        plain = _PLAIN_WORD.fullmatch(word)
-        if not plain:
-            return self._text_ids(word)
-        merged = self._merge(plain[1].translate(self._spelling))
-        return [token.id for token in merged] + self._mark_ids[plain[2]]
+        if _PLAIN_WORD.fullmatch(word):
+            return [token.id for token in self._merge(word.translate(self._spelling))]
+        return self._text_ids(word)
 
     def _text_ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -127,9 +138,17 @@ class _Encoder:
         return "".join(piece for piece, _ in splitter.pre_tokenize_str(text))
 
 
-def _id_lists(lists: Iterator[list[int]]) -> pa.ListArray:
-    ids, bounds = [], [0]
+def _bare_words(written: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Plain words without capitals or a closing mark, others as they are, and the marks' places."""
+    plain = pc.match_substring_regex(written, f"^{_PLAIN_WORD.pattern}[{_MARKS}]?$")
+    bare = pc.if_else(plain, pc.ascii_lower(pc.ascii_rtrim(written, _MARKS)), written)
+    marks = sum(place * np.asarray(pc.ends_with(written, m)) for place, m in enumerate(_MARKS, 1))
+    return bare.dictionary_encode(), marks * np.asarray(plain)
+
+
+def _flatten(lists: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    ids, lengths = [], []
     for some in lists:
         ids += some
-        bounds.append(len(ids))
-    return pa.ListArray.from_arrays(np.array(bounds, np.int32), np.array(ids, np.uint32))
+        lengths.append(len(some))
+    return np.array(ids, np.uint32), np.array(lengths, np.int64)
