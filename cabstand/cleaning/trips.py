@@ -121,6 +121,11 @@ def describe_trips(
     return trips.select("*", *_derive(_LABELS, needed)).select(*columns)
 
 
+def derived_columns() -> tuple[list[Column], list[Column]]:
+    """The clean columns made from a raw row, and the labels made from those and its zones."""
+    return _derive(_FROM_RAW, CLEAN_TRIPS), _derive(_LABELS, CLEAN_TRIPS)
+
+
 def _needed_for(columns: Collection[str]) -> set[str]:
     """The clean columns together with those that they are made from."""
     zone_ids = {f"{end}_location_id" for end in ends_looked_up(columns)}

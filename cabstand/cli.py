@@ -4,21 +4,25 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.catalog import QUERIES
+from cabstand.marts.comparison import compare_candidate
+from cabstand.marts.summaries import MARTS
 from cabstand.months import month_range
-from cabstand.plans import build, corrections, incremental, ingest
+from cabstand.plans import build, catch_up, corrections, deploy, incremental, ingest
 from cabstand.quality.raw_audits import source_freshness
 from cabstand.quality.suite import violations
 from cabstand.rules import DEFAULT_RULES, CleaningRules
 from cabstand.session import session_builder
+from cabstand.sources.compaction import TARGET_BYTES, compact
 from cabstand.sources.landing import Landing
 from cabstand.sources.publications import NoMonthAvailable, uploads_in_folder
 from cabstand.sources.warehouse import Warehouse
-from cabstand.sources.zone_csv import read_csv_lines
+from cabstand.sources.zone_csv import parse_zones, read_csv_lines
 from cabstand.streaming.intake import LandingWatcher
 
 log = logging.getLogger("cabstand")
@@ -102,6 +106,33 @@ def _refresh(spark: SparkSession, args: Args) -> Sequence[build.CheckOutcome]:
     return build.monthly_refresh(warehouse, landing, _uploads(spark, args), args.run_at)
 
 
+def _catch_up(spark: SparkSession, args: Args) -> None:
+    """Load every pending or reissued month, and refresh only what those loads touch."""
+    warehouse, landing = _warehouse(spark, args), Landing.in_folder(spark, args.landing)
+    catch_up.catch_up(warehouse, landing, _uploads(spark, args), args.run_at)
+
+
+def _deploy(spark: SparkSession, args: Args) -> None:
+    """Publish the clean view and the summary tables in the catalog, for one environment."""
+    deploy.deploy(_warehouse(spark, args), args.target, args.user)
+
+
+def _compare(spark: SparkSession, args: Args) -> None:
+    """Show what other limits or another zone CSV would change in the stored summary tables."""
+    warehouse = _warehouse(spark, args)
+    rules = replace(warehouse.rules, max_km=args.max_km, max_minutes=args.max_minutes)
+    zones = parse_zones(read_csv_lines(spark, args.csv)) if args.csv else warehouse.zones.read()
+    marts = [args.rows] if args.rows else MARTS
+    stored = {mart: build.read_model(warehouse, mart) for mart in marts}
+    comparison = compare_candidate(stored, warehouse.raw.read(), zones, rules)
+    _deliver(comparison.differences(args.rows) if args.rows else comparison.summary(), args.output)
+
+
+def _compact(spark: SparkSession, args: Args) -> None:
+    """Merge the small files of a stored trip table, and leave compact partitions as they are."""
+    compact(getattr(_warehouse(spark, args), args.table), args.target_mib << 20)
+
+
 def _check(spark: SparkSession, args: Args) -> Sequence[build.CheckOutcome]:
     """Run the checks on what has been built, and store their report."""
     warehouse = _warehouse(spark, args)
@@ -209,6 +240,18 @@ def _parser() -> argparse.ArgumentParser:
     add("store-clean", _store_clean, *stored)
     add("update", _update, *stored).add_argument("months", nargs="+", **month)
     add("refresh", _refresh, *loading, "--uploads")
+    add("catch-up", _catch_up, *loading, "--uploads")
+    command = add("deploy", _deploy, *stored)
+    command.add_argument("--target", choices=deploy.NAMESPACES, default="dev")
+    command.add_argument("--user", default="dev", help="whose development environment it is")
+    command = add("compare", _compare, *stored, "--output")
+    command.add_argument("--max-km", type=float, default=DEFAULT_RULES.max_km)
+    command.add_argument("--max-minutes", type=int, default=DEFAULT_RULES.max_minutes)
+    command.add_argument("--csv", help="the candidate's zone lookup; default: the stored one")
+    command.add_argument("--rows", choices=MARTS, help="show this table's differing rows")
+    command = add("compact", _compact, *stored)
+    command.add_argument("table", choices=("raw", "clean", "latest"))
+    command.add_argument("--target-mib", type=int, default=TARGET_BYTES >> 20, help="file size")
     add("check", _check, *stored, "--models")
     command = add("violations", _violations, *stored, "--output")
     command.add_argument("model", choices=build.MODELS)

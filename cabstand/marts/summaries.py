@@ -25,6 +25,11 @@ _GRAINS = {
 }
 MARTS = tuple(_GRAINS)
 HOURLY_ORDER = ("pickup_month", "is_weekend", "pickup_hour")
+MART_KEYS = {
+    "daily_summary": ("pickup_date", "pickup_borough"),
+    "hourly_patterns": HOURLY_ORDER,
+    "zone_analysis": ("location_id",),
+}
 
 
 def mart_totals(

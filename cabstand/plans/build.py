@@ -51,6 +51,12 @@ def build(
     return {model: read_model(warehouse, model) for model in MODELS if model in models}
 
 
+def build_missing_marts(warehouse: Warehouse) -> None:
+    """Build from the stored raw table those summary tables that have never been built in full."""
+    unbuilt = [mart for mart, table in warehouse.by_month.items() if not table.is_built()]
+    build(warehouse, warehouse.raw.read(), warehouse.zones.read(), unbuilt)
+
+
 def read_model(warehouse: Warehouse, model: str) -> DataFrame:
     """A built model, in its reading order."""
     if model == "daily_summary":
@@ -220,6 +226,6 @@ def _select_stored(warehouse: Warehouse, mart: str) -> str:
     """SQL that lists a table's files anew at each reading. Without files there are only types."""
     table = warehouse.zone_analysis if mart == "zone_analysis" else warehouse.by_month[mart]
     if table.read().inputFiles():
-        return f"SELECT {', '.join(table.schema)} FROM parquet.`{table.path.replace('`', '``')}`"
+        return table.as_query()
     nulls = (f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in table.schema.items())
     return f"SELECT {', '.join(nulls)} WHERE false"

@@ -11,13 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.history.loads import billed_per_file
+from cabstand.marts.comparison import compare_candidate
+from cabstand.marts.summaries import compute_marts
 from cabstand.months import month_range
-from cabstand.plans import build, corrections, incremental, ingest
+from cabstand.operators.unions import union_all
+from cabstand.plans import build, catch_up, corrections, deploy, incremental, ingest
+from cabstand.rules import CleaningRules
 from cabstand.schedule import CURRENT_RUN
 from cabstand.schemas import ROUTE, ZONE_ANALYSIS
 from cabstand.session import small_frame
 from cabstand.sources.dataset import Dataset
 from cabstand.sources.warehouse import Warehouse
+from cabstand.sources.zone_csv import parse_zones
 
 
 def ingest_month(
@@ -133,12 +138,54 @@ def incremental_marts(
     """Merge a new month's file into the stored summary tables, and return the hourly one."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse(spark, location).seed(data.raw_trips(), data.zones())
-    unbuilt = [mart for mart, table in warehouse.by_month.items() if not table.is_built()]
-    build.build(warehouse, warehouse.raw.read(), warehouse.zones.read(), unbuilt)
+    build.build_missing_marts(warehouse)
     incremental.apply_load(warehouse, data.landing().read_as_raw([month], loaded_at), loaded_at)
     return build.read_model(warehouse, "hourly_patterns")
 
 
+def catch_up_refresh(
+    spark: SparkSession, data_dir: str, location: str | None = None, run_at: datetime = CURRENT_RUN
+) -> DataFrame:
+    """Load all pending and reissued months, refresh what they touch, and return the daily table."""
+    data = Dataset(spark, data_dir)
+    warehouse = Warehouse(spark, location).seed(data.raw_trips(), data.zones())
+    if not warehouse.clean.is_built():
+        incremental.store_clean_trips(warehouse)
+    build.build_missing_marts(warehouse)
+    catch_up.catch_up(warehouse, data.landing(), data.uploads(), run_at)
+    return build.read_model(warehouse, "daily_summary")
+
+
+def deploy_environments(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    user: str = "dev",
+    loaded_at: datetime = CURRENT_RUN,
+) -> DataFrame:
+    """Deploy the three targets with a load between each two, and total what a new session reads."""
+    data = Dataset(spark, data_dir)
+    warehouse = Warehouse(spark, location).seed(data.raw_trips(), data.zones())
+    environments = [deploy.deploy(warehouse, "prod")]
+    for target, month in (("preprod", date(2025, 12, 1)), ("dev", date(2024, 8, 1))):
+        ingest.ingest(warehouse.raw, data.landing(), loaded_at, year=month.year, month=month.month)
+        environments.append(deploy.deploy(warehouse, target, user))
+    reader = spark.newSession()
+    seen = union_all(deploy.describe_published(reader, each) for each in environments)
+    return small_frame(spark, seen.collect(), dict(seen.dtypes))
+
+
+def compare_builds(
+    spark: SparkSession,
+    data_dir: str,
+    rules: CleaningRules = CleaningRules(max_km=32.0, max_minutes=71),
+) -> DataFrame:
+    """Per summary table and column, what other limits and the CSV lookup together would change."""
+    data = Dataset(spark, data_dir)
+    raw, new_zones = data.raw_trips(), parse_zones(data.zone_csv())
+    return compare_candidate(compute_marts(raw, data.zones()), raw, new_zones, rules).summary()
+
+
 def reload_month(
     spark: SparkSession,
     data_dir: str,

@@ -39,6 +39,12 @@ def rename_folder(spark: SparkSession, folder: str, new_path: str) -> None:
         raise OSError(f"{folder} could not be renamed to {new_path}")
 
 
+def qualified(spark: SparkSession, folder: str) -> str:
+    """The absolute path of `folder` with its file system, which means the same in any session."""
+    file_system, path = _locate(spark, folder)
+    return file_system.makeQualified(path).toString()
+
+
 def _locate(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObject]:
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

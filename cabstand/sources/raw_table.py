@@ -28,6 +28,7 @@ class RawTable(PartitionedTable):
 
     partition_column = "file_months"
     layout_columns = {"pickup_date": "date", "file_months": "string"}
+    file_order = ("pickup_date",)
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, RAW_TRIPS)
@@ -39,19 +40,25 @@ class RawTable(PartitionedTable):
             "pickup_date": F.to_date(PICKUP),
             "file_months": F.regexp_replace(named, "^$", _NO_MONTH),
         }
-        return rows.withColumns(layout).sortWithinPartitions("file_months", "pickup_date")
+        return rows.withColumns(layout).sortWithinPartitions("file_months", *self.file_order)
 
     def create_if_absent(self) -> None:
         """Store the table without rows, unless it is there already."""
         if not self.exists():
-            self._append(self.scan())
+            self.append(self.read())
+
+    def ensure_a_file(self) -> None:
+        """Give a table without files one without rows, from which SQL can learn its columns."""
+        if not self.scan().inputFiles():
+            no_rows = self.scan().drop("file_months")
+            no_rows.write.parquet(f"{self.path}/file_months={_NO_MONTH}", mode="append")
 
     def adopt(self, history: DataFrame) -> None:
         """Take over raw rows that were loaded elsewhere, as far as they are not here already."""
         if stored := self.partitions():
             laid_out, is_stored = self._lay_out(history), F.col("file_months").isin(*stored)
             shared = laid_out.where(is_stored).select(*self.schema)
-            self._append(self._lay_out(shared.exceptAll(self.read())))
+            self.append(shared.exceptAll(self.read()))
             history = laid_out.where(~is_stored)
         self.replace_partitions(history)
 
@@ -78,7 +85,7 @@ class RawTable(PartitionedTable):
         attempted = stored.where(F.col("_loaded_at") == wall_clock(loaded_at))
         if not attempted.isEmpty():
             rows = rows.select(*self.schema).exceptAll(attempted)
-        self._append(self._lay_out(rows))
+        self.append(rows)
 
     def replace_month(self, month: date, rows: DataFrame) -> None:
         """Put `rows` in the place of everything that came from the month's file."""
@@ -113,9 +120,6 @@ class RawTable(PartitionedTable):
     def _release_saved(self) -> None:
         self._saved.replace(small_frame(self.spark, [], self.schema))
 
-    def _append(self, laid_out: DataFrame) -> None:
-        laid_out.write.parquet(self.path, mode="append", partitionBy=self.partition_column)
-
     def _read_partitions(self, partitions: Collection[str]) -> DataFrame:
         return self.scan().where(F.col("file_months").isin(*partitions)).select(*self.schema)
 

@@ -9,14 +9,14 @@ import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.functions.clock import month_of, on_dates
 from cabstand.months import days_of, months_of
 from cabstand.schemas import Schema, ddl
 from cabstand.session import small_frame
-from cabstand.sources.folders import list_names, rename_folder
+from cabstand.sources.folders import list_names, qualified, rename_folder
 
 # Works out the rows that a table should hold for the given dates.
 RowsForDates = Callable[[Collection[date]], DataFrame]
@@ -24,6 +24,7 @@ RowsForDates = Callable[[Collection[date]], DataFrame]
 # Spark writes the marker last in a commit, and its readers ignore hidden names.
 _MARKER = "_SUCCESS"
 _HIDDEN = ("_", ".")
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _MONTH_WRITERS = 8
 
@@ -35,6 +36,8 @@ class Table:
         self.spark = spark
         self.path = path
         self.schema = schema
+        area, _, self.name = path.rpartition("/")
+        self.staging_area, self.replaced_area = f"{area}/_staged", f"{area}/_replaced"
 
     def exists(self) -> bool:
         """Whether anything has been committed. Leftovers of an unfinished write do not count."""
@@ -52,6 +55,11 @@ class Table:
         reader = self.spark.read.schema(ddl(self.schema)) if self.schema else self.spark.read
         return reader.parquet(self.path)
 
+    def as_query(self) -> str:
+        """SQL for the rows, which lists the files anew at each reading and needs at least one."""
+        path = qualified(self.spark, self.path).replace("`", "``")
+        return f"SELECT {', '.join(self.schema)} FROM parquet.`{path}`"
+
     def replace(self, rows: DataFrame) -> "Table":
         """Make `rows` the whole content of the table, and return the table."""
         self._swap_in(rows.write, "part-")
@@ -66,11 +74,10 @@ class Table:
         if not names:
             writer.parquet(self.path, mode="append")
             return
-        area, _, name = self.path.rpartition("/")
-        version = f"{name}-{uuid.uuid4().hex}"
-        writer.parquet(f"{area}/_staged/{version}")
-        rename_folder(self.spark, self.path, f"{area}/_replaced/{version}")
-        rename_folder(self.spark, f"{area}/_staged/{version}", self.path)
+        version = f"{self.name}-{uuid.uuid4().hex}"
+        writer.parquet(f"{self.staging_area}/{version}")
+        rename_folder(self.spark, self.path, f"{self.replaced_area}/{version}")
+        rename_folder(self.spark, f"{self.staging_area}/{version}", self.path)
 
 
 class PartitionedTable(Table):
@@ -79,6 +86,8 @@ class PartitionedTable(Table):
     partition_column: str
     # Columns that are stored to organise the files: those above, and any for skipping row groups.
     layout_columns: Schema
+    # The columns by which the rows of each file are sorted.
+    file_order: Sequence[str] = ()
 
     def _lay_out(self, rows: DataFrame) -> DataFrame:
         """Add any layout columns that the rows lack, and arrange the rows for writing."""
@@ -90,6 +99,10 @@ class PartitionedTable(Table):
         names = list_names(self.spark, self.path)
         return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
 
+    def partition_value(self) -> Column:
+        """For a row of `scan`, its partition as `partitions` spells it."""
+        return F.coalesce(F.col(self.partition_column).cast("string"), F.lit(_NULL_PARTITION))
+
     def scan(self) -> DataFrame:
         """The stored rows together with the layout columns, on which filters skip files."""
         stored = {**self.schema, **self.layout_columns}
@@ -104,6 +117,10 @@ class PartitionedTable(Table):
         self._swap_in(self._writer(rows), f"{self.partition_column}=")
         return self
 
+    def append(self, rows: DataFrame) -> None:
+        """Add `rows` as new files beside those that their partitions hold."""
+        self._writer(rows).parquet(self.path, mode="append")
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions into which `rows` fall, and leave the others unwritten."""
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
@@ -159,11 +176,11 @@ class TableByMonth(PartitionedTable):
     ):
         super().__init__(spark, path, schema)
         self.dated_by = dated_by
-        self.sorted_by = sorted_by
+        self.file_order = (dated_by, *sorted_by)
 
     def _lay_out(self, rows: DataFrame) -> DataFrame:
         by_month = self._distribute(rows.withColumn("month", month_of(F.col(self.dated_by))))
-        return by_month.sortWithinPartitions("month", self.dated_by, *self.sorted_by)
+        return by_month.sortWithinPartitions("month", *self.file_order)
 
     def _distribute(self, rows: DataFrame) -> DataFrame:
         # One file per month. The stated number of tasks keeps Spark from writing them one by one.

@@ -9,6 +9,7 @@ from cabstand.session import scratch_path
 from cabstand.sources.folders import existing, make_folder
 from cabstand.sources.raw_table import RawTable
 from cabstand.sources.tables import Table, TableByDate, TableByMonth, TripsByMonth
+from cabstand.sources.versioned import VersionedTable
 
 _SEEDED = "_seeded"
 
@@ -16,7 +17,6 @@ _SEEDED = "_seeded"
 class Warehouse:
     """The stored tables at `location`, and the rules by which trips get into them.
 
-    Separate locations give separate environments, such as one per developer beside production.
     Without a location, the tables go to a new folder in the session's shared scratch space.
     """
 
@@ -37,6 +37,8 @@ class Warehouse:
         self.latest = TripsByMonth(spark, f"{clean}/latest", schemas.RAW_TRIPS, schemas.PICKUP)
         self.quarantine = Table(spark, f"{clean}/quarantine")
         self.versions = Table(spark, f"{clean}/versions")
+        # The pickup dates on which the derived tables may lag behind the raw table.
+        self.stale_dates = VersionedTable(spark, f"{clean}/stale_dates", {"pickup_date": "date"})
 
         self.daily = TableByMonth(
             spark, f"{final}/daily_summary", schemas.DAILY_SUMMARY, "pickup_date"

@@ -44,6 +44,13 @@ def test_life_of_a_warehouse(spark, run, warehouse, tmp_path, capsys):
     publish_views(warehouse)
     assert values(spark.sql("SELECT * FROM zone_analysis"), "trips_as_origin") == [3]
 
+    assert run(f"catch-up --landing {landing} --uploads {log}") == 0
+    assert run("compact raw") == 0
+    assert run("compare --max-minutes 10 --rows zone_analysis") == 0
+    assert "removed" in capsys.readouterr().out
+    assert run("deploy --user kim") == 0
+    assert spark.newSession().table("dbt_kim.clean_trips").count() == 3
+
 
 @pytest.mark.parametrize(
     "arguments", ["", "--year 2024", "--last-available --month 1", "--year 2030 --month 1"]

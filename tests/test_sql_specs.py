@@ -49,6 +49,34 @@ def test_job_equals_a_full_build_over_old_and_new_rows_and_can_be_repeated(
         assert_same_rows(stored, expected(connection, model), tolerance=0)
 
 
+def test_catching_up_equals_a_full_build_over_the_current_files(spark, small_dir):
+    connection = connect(small_dir)
+    in_time = "FROM published_files WHERE published_at <= '2026-02-15 06:00'"
+    replace_table(connection, "published_files", in_time)
+    due = f"SELECT file_name FROM ({SPECS['pending_files']}) WHERE status != 'loaded'"
+    landed = f"FROM ({SPECS['conform_landed_files']}) WHERE _source_file IN ({due})"
+    connection.execute(f"CREATE TABLE arrivals AS {landed}")
+    replaced = "FROM arrivals WHERE contains(lower(raw_trips._source_file), arrivals._source_file)"
+    kept = f"FROM raw_trips WHERE NOT EXISTS ({replaced})"
+    replace_table(connection, "raw_trips", f"{kept} UNION ALL FROM arrivals")
+    stored = QUERIES["catch_up_refresh"](spark, small_dir)
+    assert_same_rows(stored, expected(connection, "daily_summary"), tolerance=0)
+
+
+def test_each_environment_shows_the_raw_table_of_its_deployment(spark, small_dir):
+    connection, built = connect(small_dir), {}
+    for target, month in (("prod", "none"), ("preprod", "2025-12"), ("dev", "2024-08")):
+        landed = f"FROM ({SPECS['conform_landed_files']}) WHERE _source_file LIKE '%{month}%'"
+        connection.execute(f"CREATE TABLE raw_{target} AS FROM raw_trips UNION ALL {landed}")
+        connection.execute(f"CREATE OR REPLACE VIEW raw_trips AS FROM raw_{target}")
+        built[target] = {row[0]: row[1:] for row in connection.sql(SPECS["build_marts"]).fetchall()}
+    seen = QUERIES["deploy_environments"](spark, small_dir).collect()
+    assert len({row[:2] for row in seen}) == len(seen) == 12
+    for row in seen:
+        as_of = "dev" if row.model == "clean_trips" else row.target
+        assert row[3:] == pytest.approx(built[as_of][row.model], rel=1e-9)
+
+
 def test_setup_builds_the_zone_table_from_files_alone(spark, small_dir, tmp_path):
     connection = connect(small_dir)
     replace_table(connection, "raw_trips", SPECS["conform_landed_files"])

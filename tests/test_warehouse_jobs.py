@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cabstand.cleaning.trips import clean_trips
 from cabstand.cleaning.versions import latest_trips
 from cabstand.marts.summaries import compute_marts
-from cabstand.plans import build, corrections, incremental, queries
+from cabstand.plans import build, catch_up, corrections, incremental, queries
 from cabstand.schedule import CURRENT_RUN
 from cabstand.schemas import CSV_LINES, PUBLISHED_FILES, ROUTE
 from cabstand.session import small_frame
@@ -187,6 +187,54 @@ def test_reissue_replaces_its_files_rows_everywhere(spark, filled, tmp_path):
     assert_equals_a_full_rebuild(filled)
 
 
+@pytest.fixture
+def backlog(spark, tmp_path):
+    """January is current, February reissued, March new, April undelivered and May not yet due."""
+    folder = tmp_path / "landing"
+    deliver(folder, "2024-01", trip(datetime(2024, 1, 2, 9)))
+    deliver(folder, "2024-02", trip(datetime(2024, 1, 26, 9)))
+    deliver(folder, "2024-03", trip(datetime(2024, 3, 4, 9)), trip(datetime(2024, 3, 5, 9)))
+    deliver(folder, "2024-05", trip(datetime(2024, 5, 6, 9)))
+    uploaded_in = {1: 3, 2: 5, 3: 5, 4: 5, 5: 6}
+    uploads = [
+        (f"yellow_tripdata_2024-0{month}.parquet", datetime(2024, uploaded, 1), 1)
+        for month, uploaded in uploaded_in.items()
+    ]
+    return Landing.in_folder(spark, str(folder)), small_frame(spark, uploads, PUBLISHED_FILES)
+
+
+def test_catching_up_takes_what_is_due_and_then_has_nothing_to_do(filled, backlog):
+    untouched = data_files(f"{filled.clean.path}/pickup_date=2024-01-20")
+    outcomes = catch_up.catch_up(filled, *backlog, THIRD_LOAD)
+    assert [outcome[2:] for outcome in outcomes] == [
+        ("skipped", 0),
+        ("replaced", 1),
+        ("loaded", 2),
+        ("missing", 0),
+    ]
+    assert_equals_a_full_rebuild(filled)
+    days = [(1, 8), (1, 20), (1, 26), (3, 4), (3, 5)]
+    daily = values(filled.daily.read(), "pickup_date", "total_revenue")
+    assert daily == [(date(2024, *day), 24.0) for day in days]
+    assert data_files(f"{filled.clean.path}/pickup_date=2024-01-20") == untouched
+
+    before = data_files(filled.location)
+    catch_up.catch_up(filled, *backlog, THIRD_LOAD)
+    assert data_files(filled.location) == before
+
+
+def test_catching_up_completes_the_refresh_of_a_stopped_run(spark, filled, backlog, monkeypatch):
+    landing, uploads = backlog
+    february = Landing(spark, {date(2024, 2, 1): landing.paths[date(2024, 2, 1)]})
+    with monkeypatch.context() as patch, pytest.raises(PlannedStop):
+        patch.setattr(catch_up, "clear_vacated", stop)
+        catch_up.catch_up(filled, february, uploads, THIRD_LOAD)
+
+    outcomes = catch_up.catch_up(filled, landing, uploads, THIRD_LOAD)
+    assert [outcome.status for outcome in outcomes] == ["skipped", "skipped", "loaded", "missing"]
+    assert_equals_a_full_rebuild(filled)
+
+
 def test_merging_a_zone_edition_twice_finds_no_further_change(spark, warehouse, zones):
     warehouse.zones.replace(zones.where("locationid IN (2, 4)"))
     edition = small_frame(spark, [(1, "2,Manhattan,New Market,Core Zone"), (2, "7,,,")], CSV_LINES)
