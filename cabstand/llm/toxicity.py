@@ -1,8 +1,9 @@
 """Toxicity scores for whole texts, after undoing leetspeak, spacing and repetition.
 
 One abusive word makes a text toxic, however long the text is. So the classifier is a noisy OR over
-cues, which are words and word stems of the restored text. They are learned from labelled examples
-by weighted covering, and no word list is built in.
+cues, which are words and word stems of the restored text. A stem that innocent words share can be
+made to count only where two different words have it. Cues are learned from labelled examples by
+weighted covering, and no word list is built in.
 """
 
 import math
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from cabstand.llm.batches import by_bytes, offsets, ranges, run_starts
 from cabstand.llm.deobfuscation import Decoder, Words, fit_language_model
 from cabstand.llm.frames import in_small_batches, store, texts, whole_text
+from cabstand.llm.sketches import Sketcher
 
 THRESHOLD = 0.7
 
@@ -26,14 +28,21 @@ _STEM_LENGTHS = range(3, 10)
 _SUREST_LENGTH = 7
 # An example counts this much less for each cue that explains it already.
 _EXPLAINED = 0.25
+# A log likelihood ratio that at most one in a million innocent cues reaches.
+_BEYOND_CHANCE = math.log(1e6)
+# So many of an example's least shingle hashes tell how often it has been copied.
+_COPY_PROBES = 15
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The chance that each cue makes a text toxic, and that a text is toxic without any."""
+    """The chances that cues make a text toxic, and that a text is toxic without any.
+
+    Each cue has one chance for the first word that shows it, and one for a second, different word.
+    """
 
     language_model: np.ndarray
-    cues: dict[str, float]
+    cues: dict[str, tuple[float, float]]
     background: float
 
     def score(self, documents: DataFrame) -> DataFrame:
@@ -53,10 +62,10 @@ class ToxicityModel:
         @F.arrow_udf("double")
         def toxicity(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             decoder, cues = Decoder(self.language_model), pa.array(self.cues, pa.string())
-            harmless = np.log1p(-np.array(list(self.cues.values())))
+            harmless = np.log1p(-np.ravel(list(self.cues.values())))
             for column in columns:
                 for batch in by_bytes([pa.record_batch({"text": column})], "text"):
-                    rows, found, _ = _cues_in(decoder.restore(batch["text"]), cues)
+                    rows, found, _ = _signs_in(decoder.restore(batch["text"]), cues)
                     spared = np.exp(np.bincount(rows, harmless[found], len(batch)))
                     yield pa.array(1 - (1 - self.background) * spared)
 
@@ -73,8 +82,8 @@ def fit(
 
     The classifier is fitted on at most `max_examples` labelled ids, chosen by hash, and chooses
     among the `max_candidates` most telling cues. Null labels and ids are ignored, an id with
-    several labels is toxic if any says so, and an id with several texts gives one example. Without
-    examples every score is 0.5.
+    several labels is toxic if any says so, and an id with several texts gives one example. Exact
+    and near copies of a toxic example share its weight. Without examples every score is 0.5.
     """
     language_model = fit_language_model(documents)
     examples = store(_examples(documents, labels, max_examples), "examples")
@@ -83,33 +92,42 @@ def fit(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = Decoder(language_model)
         for batch in by_bytes(batches, "text"):
-            rows, found, cues = _cues_in(decoder.restore(batch["text"]))
+            rows, found, cues = _signs_in(decoder.restore(batch["text"]))
             is_toxic = np.asarray(batch["toxic"])[rows]
-            sides = found[is_toxic], found[~is_toxic]
-            counts = (np.bincount(side, minlength=len(cues)) for side in sides)
-            yield pa.record_batch([cues, *counts], ["cue", "toxic", "clean"])
+            counts = np.bincount(2 * found + is_toxic, minlength=4 * len(cues)).reshape(-1, 4)
+            yield pa.record_batch([cues, *counts.T], ["cue", *tallies])
 
+    tallies = ("clean", "toxic", "clean_twice", "toxic_twice")
+    lead = F.expr("greatest(toxic - clean, toxic_twice - clean_twice)")
     candidates = (
-        examples.mapInArrow(count, "cue string, toxic long, clean long")
+        examples.mapInArrow(count, ", ".join(["cue string", *(f"{n} long" for n in tallies)]))
         .groupBy("cue")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where("toxic > clean + 1")
-        .orderBy(F.col("clean") - F.col("toxic"), F.abs(F.length("cue") - _SUREST_LENGTH), "cue")
+        .agg(*(F.sum(name).alias(name) for name in tallies))
+        .where(lead > 1)
+        .orderBy(-lead, F.abs(F.length("cue") - _SUREST_LENGTH), "cue")
         .limit(max_candidates)
         .toArrow()
     )
     names = candidates["cue"].combine_chunks().cast(pa.string())
 
-    def list_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = Decoder(language_model)
         for batch in by_bytes(batches, "text"):
-            rows, found, _ = _cues_in(decoder.restore(batch["text"]), names)
+            rows, found, _ = _signs_in(decoder.restore(batch["text"]), names)
             bounds = np.searchsorted(rows, np.arange(len(batch) + 1)).astype(np.int32)
-            yield pa.record_batch({"cues": pa.ListArray.from_arrays(bounds, found)})
-
-    held = examples.where("toxic").mapInArrow(list_cues, "cues array<long>").toArrow()["cues"]
-    in_clean = candidates["clean"].to_numpy()
-    cues, unexplained = _cover(held.combine_chunks(), names.to_pylist(), in_clean, clean)
+            signs = pa.ListArray.from_arrays(bounds, found)
+            yield pa.record_batch({"signs": signs, "probes": batch["probes"]})
+
+    probes = F.slice(Sketcher(scale=1).sketch(F.col("text")), 1, _COPY_PROBES)
+    probed = examples.where("toxic").withColumn("probes", probes)
+    held = probed.mapInArrow(list_signs, "signs array<long>, probes array<long>").toArrow()
+    in_clean = np.stack([candidates["clean"], candidates["clean_twice"]], axis=1).ravel()
+    shares = _shares_among_copies(held["probes"].combine_chunks())
+    chances, unexplained = _cover(
+        held["signs"].combine_chunks(), shares, names.to_pylist(), in_clean, clean
+    )
+    by_cue = zip(names.to_pylist(), chances.reshape(-1, 2).tolist())
+    cues = {name: tuple(both) for name, both in by_cue if any(both)}
     background = min(0.5, (unexplained + 0.5) / (toxic + clean + 1))
     return ToxicityModel(language_model, cues, background)
 
@@ -127,31 +145,54 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
     return labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")).drop("doc_id")
 
 
-def _cues_in(words: Words, cues: pa.Array | None = None) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Distinct pairs of a row and an index into `cues`, by row. By default all cues that occur.
+def _shares_among_copies(probes: pa.ListArray) -> np.ndarray:
+    """For each example, one over the number of examples that have most of its probes."""
+    _, which, counts = np.unique(probes.flatten(), return_inverse=True, return_counts=True)
+    rows, bounds = pc.list_parent_indices(probes).to_numpy(), probes.offsets.to_numpy()
+    ascending = counts[which][np.lexsort((counts[which], rows))]
+    return 1 / ascending[(bounds[:-1] + bounds[1:] - 1) // 2]
+
 
-    A cue is a whole word followed by a space, or the first few characters of that.
+def _signs_in(
+    words: Words, cues: pa.Array | None = None
+) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Distinct pairs of a row and a sign, by row, and the `cues`: by default all that occur.
+
+    A cue is a whole word followed by a space, or the first few characters of that. The cue at
+    index n gives the sign 2n, and also 2n + 1 if different words of the row show it.
     """
     parts = pc.split_pattern(pc.replace_substring_regex(words.vocabulary, r"[^\pL\pM]+", " "), " ")
     present = pc.not_equal(parts.flatten(), "")
-    whole = pc.binary_join_element_wise(parts.flatten().filter(present), "", " ")
-    owner, length = pc.list_parent_indices(parts).filter(present), pc.utf8_length(whole)
-    forms, owners = [whole], [owner]
+    plain = parts.flatten().filter(present).dictionary_encode()
+    whole = pc.binary_join_element_wise(plain.dictionary, "", " ")
+    forms, owners, length = [whole], [np.arange(len(whole))], pc.utf8_length(whole)
     stems = None if cues is None else cues.filter(pc.invert(pc.ends_with(cues, " ")))
     for cut in _STEM_LENGTHS if stems is None else pc.unique(pc.utf8_length(stems)).to_pylist():
         longer = pc.greater(length, cut)
         forms.append(pc.utf8_slice_codeunits(whole.filter(longer), 0, cut))
-        owners.append(owner.filter(longer))
-    forms, owners = pa.concat_arrays(forms), pa.concat_arrays(owners).to_numpy()
+        owners.append(np.flatnonzero(longer))
+    forms, owners = pa.concat_arrays(forms), np.concatenate(owners)
     cues = pc.unique(forms) if cues is None else cues
     found = pc.index_in(forms, value_set=cues).fill_null(-1).to_numpy()
     owners, found = _distinct_pairs(owners[found >= 0], found[found >= 0])
 
-    counts = np.bincount(owners, minlength=len(words.vocabulary))
-    telling = counts[words.codes] > 0
-    rows, codes = _distinct_pairs(words.rows[telling], words.codes[telling])
-    places = ranges(offsets(counts)[codes], counts[codes])
-    return *_distinct_pairs(np.repeat(rows, counts[codes]), found[places]), cues
+    entries, bare = pc.list_parent_indices(parts).filter(present), plain.indices.to_numpy()
+    telling = np.isin(bare, owners)
+    rows, bare = _follow(words.rows, words.codes, entries.to_numpy()[telling], bare[telling])
+    rows, found = _follow(rows, bare, owners, found)
+    pairs = np.sort(rows << 32 | 2 * found)
+    pairs[1:] += pairs[1:] == pairs[:-1]
+    return *np.divmod(pairs[run_starts(pairs)], 1 << 32), cues
+
+
+def _follow(
+    rows: np.ndarray, keys: np.ndarray, owners: np.ndarray, items: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each row with every item that one of its distinct keys owns. `owners` must be ascending."""
+    counts = np.bincount(owners, minlength=keys.max(initial=0) + 1)
+    owning = counts[keys] > 0
+    rows, keys = _distinct_pairs(rows[owning], keys[owning])
+    return np.repeat(rows, counts[keys]), items[ranges(offsets(counts)[keys], counts[keys])]
 
 
 def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -161,33 +202,41 @@ def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray,
 
 
 def _cover(
-    held: pa.ListArray, names: list[str], in_clean: np.ndarray, clean: int
-) -> tuple[dict[str, float], int]:
-    """Choose cues for the toxic examples, given the candidates that each holds.
-
-    Each turn takes the cue with the highest likelihood ratio and then discounts the examples it
-    explains. So the incidental words of a much copied example lose out to the cue that it shares
-    with others. Returns the cues' chances and how many examples have none.
+    held: pa.ListArray, shares: np.ndarray, names: list[str], in_clean: np.ndarray, clean: int
+) -> tuple[np.ndarray, int]:
+    """Choose signs for the toxic examples, given those that each holds and what share it counts.
+
+    Each turn takes the sign with the highest likelihood ratio and then discounts the examples it
+    explains, so that their incidental words lose out. That would also lose an insult that only
+    ever occurs beside others. So the discount is lifted at the end, for those signs that are too
+    frequent in toxic examples to be chance. Returns each sign's chance, which is 0 unless it was
+    chosen, and how many examples have none.
     """
-    rows, cues = pc.list_parent_indices(held).to_numpy(), held.flatten().to_numpy()
-    weights, chosen = np.ones(len(held)), {}
-    base_rate = (len(held) + 0.5) / (len(held) + clean + 1)
+    rows, signs = pc.list_parent_indices(held).to_numpy(), held.flatten().to_numpy()
+    chances, unexplained = np.zeros(len(in_clean)), np.ones(len(held), bool)
+    examples = shares.sum() + clean + 1
+    base_rate = (shares.sum() + 0.5) / examples
     # The Bayesian information criterion's price for one more parameter.
-    least_gain = math.log(len(held) + clean + 1) / 2
-    while len(cues):
-        support = np.bincount(cues, weights[rows], len(in_clean))
-        chance = (support + base_rate / 2) / (support + in_clean + 0.5)
-        gain = support * np.log(chance / base_rate)
-        gain += in_clean * np.log((1 - chance) / (1 - base_rate))
-        gain[chance <= 0.5] = 0
-        best = int(gain.argmax())
-        if gain[best] <= least_gain:
-            break
-        chosen[names[best]] = float(chance[best])
-        explained = np.isin(np.arange(len(held)), rows[cues == best])
-        weights[explained] *= _EXPLAINED
-        # Other stems of the same word are no further evidence in these examples.
-        akin = np.array([name.startswith(names[best][: len(name)]) for name in names])
-        hopeful = (gain[cues] > least_gain) & ~(akin[cues] & explained[rows])
-        rows, cues = rows[hopeful], cues[hopeful]
-    return chosen, int((weights == 1).sum())
+    price = math.log(examples) / 2
+    for least_gain, discount in ((price, _EXPLAINED), (price + _BEYOND_CHANCE, 1.0)):
+        weights, hopeful = shares.copy(), np.arange(len(signs))
+        spent = np.zeros(len(signs), bool)
+        while len(hopeful):
+            support = np.bincount(signs[hopeful], weights[rows[hopeful]], len(in_clean))
+            chance = (support + base_rate / 2) / (support + in_clean + 0.5)
+            gain = support * np.log(chance / base_rate)
+            gain += in_clean * np.log((1 - chance) / (1 - base_rate))
+            gain[chance <= 0.5] = 0
+            best = int(gain.argmax())
+            if gain[best] <= least_gain:
+                break
+            chances[best] = chance[best]
+            explained = np.isin(np.arange(len(held)), rows[signs == best])
+            weights[explained] *= discount
+            unexplained &= ~explained
+            # Other stems of the same word are no further evidence in these examples.
+            akin = np.array([name.startswith(names[best // 2][: len(name)]) for name in names])
+            spent |= akin[signs // 2] & explained[rows]
+            hopeful = hopeful[(gain[signs[hopeful]] > least_gain) & ~spent[hopeful]]
+        rows, signs = rows[~spent], signs[~spent]
+    return chances, int(unexplained.sum())

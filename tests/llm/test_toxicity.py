@@ -64,6 +64,36 @@ def test_odd_rows_are_clean_and_the_last_word_of_a_long_text_counts(spark, model
     assert model.drop_toxic(rows).columns == rows.columns
 
 
+def flagged(spark, toxic_texts, clean_texts, probes):
+    """Those of `probes` that a model of these texts, and of plain clean ones, rejects."""
+    texts = [*toxic_texts, *clean_texts, *(prose(1_000 + n, 30) for n in range(300))]
+    marks = [(n, int(n < len(toxic_texts))) for n in range(len(texts))]
+    fitted = toxicity.fit(documents(spark, enumerate(texts)), labels(spark, marks))
+    kept = fitted.drop_toxic(documents(spark, enumerate(probes))).collect()
+    return set(probes) - {row.text for row in kept}
+
+
+def test_insult_that_only_occurs_beside_others_is_learned(spark):
+    insults = [*INSULTS, "oaf", "jackanapes", "wastrel"]
+    tirades = [f"{prose(n, 30)} {' '.join(insults)}" for n in range(30)]
+    assert flagged(spark, tirades, [], [*insults, prose(999, 500)]) == set(insults)
+
+
+def test_other_words_of_a_much_copied_example_stay_innocent(spark):
+    copies = [f"{prose(500, 200)} xylophone nitwit {prose(n, 2)}" for n in range(200)]
+    others = [f"{prose(n, 30)} nitwit" for n in range(30)]
+    probes = ["nitwit", "xylophone", prose(500, 200)]
+    assert flagged(spark, copies + others, [], probes) == {"nitwit"}
+
+
+def test_stem_with_innocent_uses_needs_two_different_words(spark):
+    family = [f"zork{ending}" for ending in "abcdefghij"]
+    abusive = [f"{prose(n, 30)} {family[n % 10]} {family[(n + 3) % 10]}" for n in range(40)]
+    innocent = [f"{prose(100 + n, 30)} {family[n % 8]}" for n in range(24)]
+    probes = ["zorka", "zorkj", "Zorka, zorka zorka!", "zorka zorkb"]
+    assert flagged(spark, abusive, innocent, probes) == {"zorka zorkb"}
+
+
 def test_without_examples_every_score_is_a_half(spark):
     blank = toxicity.fit(documents(spark, []), labels(spark, []))
     assert blank.score(documents(spark, [])).isEmpty()
