@@ -45,7 +45,7 @@ def clean_trips_sql(
 
 
 def _spelled(rows: DataFrame, columns: Sequence[Column], named: bool = True) -> str:
-    """The SQL of expressions over `rows`. PySpark has no public call for it, so the JVM is asked."""
+    """The SQL of expressions over `rows`, from the JVM, as PySpark has no public call for it."""
     resolved = rows.select(*columns)._jdf.queryExecution().analyzed().projectList()
     aliases = (resolved.apply(index) for index in range(len(columns)))
     return ", ".join((alias if named else alias.child()).sql() for alias in aliases)

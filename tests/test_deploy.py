@@ -28,8 +28,8 @@ def trips_by_kind(spark, environment):
 
 def test_view_equals_the_clean_layer_under_the_warehouses_rules(spark, awkward_dir, tmp_path):
     data, rules = Dataset(spark, awkward_dir), CleaningRules(max_km=20.5, max_minutes=60)
-    warehouse = Warehouse(spark, f"{tmp_path}/it's here", rules).seed(data.raw_trips(), data.zones())
-    deploy.deploy(warehouse, user="Ann")
+    warehouse = Warehouse(spark, f"{tmp_path}/it's here", rules)
+    deploy.deploy(warehouse.seed(data.raw_trips(), data.zones()), user="Ann")
     reader = spark.newSession()
     reader.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
     expected = clean_trips(data.raw_trips(), data.zones(), rules=rules)
