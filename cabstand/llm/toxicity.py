@@ -20,6 +20,7 @@ from cabstand.llm.batches import by_bytes, offsets, ranges, run_starts
 from cabstand.llm.deobfuscation import Decoder, Words, fit_language_model
 from cabstand.llm.frames import in_small_batches, store, texts, whole_text
 from cabstand.llm.sketches import Sketcher
+from cabstand.operators.joins import join_aggregate
 
 THRESHOLD = 0.7
 
@@ -32,6 +33,8 @@ _EXPLAINED = 0.25
 _BEYOND_CHANCE = math.log(1e6)
 # So many of an example's least shingle hashes tell how often it has been copied.
 _COPY_PROBES = 15
+# Shares are multiples of this, so that their sums are exact in any order and ties stay ties.
+_SHARE_UNIT = 2.0**-30
 
 
 @dataclass(frozen=True)
@@ -72,60 +75,28 @@ class ToxicityModel:
         return toxicity(text)
 
 
-def fit(
-    documents: DataFrame,
-    labels: DataFrame,
-    max_examples: int = 50_000,
-    max_candidates: int = 20_000,
-) -> ToxicityModel:
+def fit(documents: DataFrame, labels: DataFrame, max_examples: int = 50_000) -> ToxicityModel:
     """Learn the language model from all documents, and the cues from `labels` (`doc_id`, `toxic`).
 
     The classifier is fitted on at most `max_examples` labelled ids, chosen by hash, and chooses
-    among the `max_candidates` most telling cues. Null labels and ids are ignored, an id with
-    several labels is toxic if any says so, and an id with several texts gives one example. Exact
-    and near copies of a toxic example share its weight. Without examples every score is 0.5.
+    among all their cues. Null labels and ids are ignored, an id with several labels is toxic if
+    any says so, and an id with several texts gives one example. Exact and near copies with the
+    same label share the weight of one example. Without examples every score is 0.5.
     """
     language_model = fit_language_model(documents)
-    examples = store(_examples(documents, labels, max_examples), "examples")
-    toxic, clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = Decoder(language_model)
-        for batch in by_bytes(batches, "text"):
-            rows, found, cues = _signs_in(decoder.restore(batch["text"]))
-            is_toxic = np.asarray(batch["toxic"])[rows]
-            counts = np.bincount(2 * found + is_toxic, minlength=4 * len(cues)).reshape(-1, 4)
-            yield pa.record_batch([cues, *counts.T], ["cue", *tallies])
+    examples = _with_shares(store(_examples(documents, labels, max_examples), "examples"))
+    totals = dict(examples.groupBy("toxic").sum("share").collect())
+    toxic, clean = totals.get(True, 0.0), totals.get(False, 0.0)
+    base_rate = (toxic + 0.5) / (toxic + clean + 1)
+    # The Bayesian information criterion's price for one more parameter.
+    price = math.log(toxic + clean + 1) / 2
 
-    tallies = ("clean", "toxic", "clean_twice", "toxic_twice")
-    lead = F.expr("greatest(toxic - clean, toxic_twice - clean_twice)")
-    candidates = (
-        examples.mapInArrow(count, ", ".join(["cue string", *(f"{n} long" for n in tallies)]))
-        .groupBy("cue")
-        .agg(*(F.sum(name).alias(name) for name in tallies))
-        .where(lead > 1)
-        .orderBy(-lead, F.abs(F.length("cue") - _SUREST_LENGTH), "cue")
-        .limit(max_candidates)
-        .toArrow()
-    )
+    candidates = _candidates(examples, language_model, base_rate, price).toArrow()
     names = candidates["cue"].combine_chunks().cast(pa.string())
-
-    def list_signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = Decoder(language_model)
-        for batch in by_bytes(batches, "text"):
-            rows, found, _ = _signs_in(decoder.restore(batch["text"]), names)
-            bounds = np.searchsorted(rows, np.arange(len(batch) + 1)).astype(np.int32)
-            signs = pa.ListArray.from_arrays(bounds, found)
-            yield pa.record_batch({"signs": signs, "probes": batch["probes"]})
-
-    probes = F.slice(Sketcher(scale=1).sketch(F.col("text")), 1, _COPY_PROBES)
-    probed = examples.where("toxic").withColumn("probes", probes)
-    held = probed.mapInArrow(list_signs, "signs array<long>, probes array<long>").toArrow()
     in_clean = np.stack([candidates["clean"], candidates["clean_twice"]], axis=1).ravel()
-    shares = _shares_among_copies(held["probes"].combine_chunks())
-    chances, unexplained = _cover(
-        held["signs"].combine_chunks(), shares, names.to_pylist(), in_clean, clean
-    )
+    held = _sign_lists(examples.where("toxic"), language_model, names).toArrow()
+    signs, shares = held["signs"].combine_chunks(), held["share"].to_numpy()
+    chances, unexplained = _cover(signs, shares, names.to_pylist(), in_clean, base_rate, price)
     by_cue = zip(names.to_pylist(), chances.reshape(-1, 2).tolist())
     cues = {name: tuple(both) for name, both in by_cue if any(both)}
     background = min(0.5, (unexplained + 0.5) / (toxic + clean + 1))
@@ -142,15 +113,67 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
         .limit(max_examples)
     )
     labelled = texts(documents).join(F.broadcast(sample), "doc_id")
-    return labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")).drop("doc_id")
+    return labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+
+
+def _with_shares(examples: DataFrame) -> DataFrame:
+    """Add a `share`: one over the number of examples that have the label and most of the probes."""
+    least = F.slice(Sketcher(scale=1).sketch(F.col("text")), 1, _COPY_PROBES)
+    probes = examples.select("doc_id", "toxic", F.explode(least).alias("hash"))
+    probes = store(probes.select("doc_id", F.xxhash64("toxic", "hash").alias("probe")), "probes")
+    copies = (
+        join_aggregate(probes, probes.groupBy("probe").count(), "probe")
+        .groupBy("doc_id")
+        .agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY count)").alias("copies"))
+    )
+    share = F.ceil(1 / _SHARE_UNIT / F.col("copies")) * _SHARE_UNIT
+    return store(examples.join(copies.select("doc_id", share.alias("share")), "doc_id"), "weighted")
+
 
+def _candidates(
+    examples: DataFrame, language_model: np.ndarray, base_rate: float, price: float
+) -> DataFrame:
+    """Every `cue` that `_cover` could choose, with its weighted counts, in the order for ties."""
+    tallies = ("clean", "toxic", "clean_twice", "toxic_twice")
+    schema = ", ".join(["cue string", *(f"{name} double" for name in tallies)])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decoder = Decoder(language_model)
+        for batch in by_bytes(batches, "text"):
+            rows, found, cues = _signs_in(decoder.restore(batch["text"]))
+            is_toxic, shares = (np.asarray(batch[name])[rows] for name in ("toxic", "share"))
+            counts = np.bincount(2 * found + is_toxic, shares, 4 * len(cues)).astype(float)
+            yield pa.record_batch([cues, *counts.reshape(-1, 4).T], ["cue", *tallies])
+
+    def worth_the_price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = np.stack([batch[name] for name in tallies])
+            _, gain = _evidence(counts[1::2], counts[::2], base_rate)
+            yield batch.filter(gain.max(axis=0) > price)
+
+    lead = F.expr("greatest(toxic - clean, toxic_twice - clean_twice)")
+    return (
+        examples.mapInArrow(count, schema)
+        .groupBy("cue")
+        .agg(*(F.sum(name).alias(name) for name in tallies))
+        .where("toxic > 0")
+        .mapInArrow(worth_the_price, schema)
+        .orderBy(-lead, F.abs(F.length("cue") - _SUREST_LENGTH), "cue")
+    )
 
-def _shares_among_copies(probes: pa.ListArray) -> np.ndarray:
-    """For each example, one over the number of examples that have most of its probes."""
-    _, which, counts = np.unique(probes.flatten(), return_inverse=True, return_counts=True)
-    rows, bounds = pc.list_parent_indices(probes).to_numpy(), probes.offsets.to_numpy()
-    ascending = counts[which][np.lexsort((counts[which], rows))]
-    return 1 / ascending[(bounds[:-1] + bounds[1:] - 1) // 2]
+
+def _sign_lists(examples: DataFrame, language_model: np.ndarray, cues: pa.Array) -> DataFrame:
+    """The `signs` of `cues` that each example holds, and its `share`."""
+
+    def list_signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decoder = Decoder(language_model)
+        for batch in by_bytes(batches, "text"):
+            rows, found, _ = _signs_in(decoder.restore(batch["text"]), cues)
+            bounds = np.searchsorted(rows, np.arange(len(batch) + 1)).astype(np.int32)
+            signs = pa.ListArray.from_arrays(bounds, found)
+            yield pa.record_batch({"signs": signs, "share": batch["share"]})
+
+    return examples.mapInArrow(list_signs, "signs array<long>, share double")
 
 
 def _signs_in(
@@ -201,32 +224,41 @@ def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray,
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
+def _evidence(
+    support: np.ndarray, in_clean: np.ndarray, base_rate: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The chance and log likelihood ratio of signs with these toxic and clean weights."""
+    chance = (support + base_rate / 2) / (support + in_clean + 0.5)
+    gain = support * np.log(chance / base_rate)
+    gain += in_clean * np.log((1 - chance) / (1 - base_rate))
+    gain[chance <= 0.5] = 0
+    return chance, gain
+
+
 def _cover(
-    held: pa.ListArray, shares: np.ndarray, names: list[str], in_clean: np.ndarray, clean: int
-) -> tuple[np.ndarray, int]:
+    held: pa.ListArray,
+    shares: np.ndarray,
+    names: list[str],
+    in_clean: np.ndarray,
+    base_rate: float,
+    price: float,
+) -> tuple[np.ndarray, float]:
     """Choose signs for the toxic examples, given those that each holds and what share it counts.
 
     Each turn takes the sign with the highest likelihood ratio and then discounts the examples it
     explains, so that their incidental words lose out. That would also lose an insult that only
     ever occurs beside others. So the discount is lifted at the end, for those signs that are too
     frequent in toxic examples to be chance. Returns each sign's chance, which is 0 unless it was
-    chosen, and how many examples have none.
+    chosen, and the weight of the examples that have none.
     """
     rows, signs = pc.list_parent_indices(held).to_numpy(), held.flatten().to_numpy()
     chances, unexplained = np.zeros(len(in_clean)), np.ones(len(held), bool)
-    examples = shares.sum() + clean + 1
-    base_rate = (shares.sum() + 0.5) / examples
-    # The Bayesian information criterion's price for one more parameter.
-    price = math.log(examples) / 2
     for least_gain, discount in ((price, _EXPLAINED), (price + _BEYOND_CHANCE, 1.0)):
         weights, hopeful = shares.copy(), np.arange(len(signs))
         spent = np.zeros(len(signs), bool)
         while len(hopeful):
             support = np.bincount(signs[hopeful], weights[rows[hopeful]], len(in_clean))
-            chance = (support + base_rate / 2) / (support + in_clean + 0.5)
-            gain = support * np.log(chance / base_rate)
-            gain += in_clean * np.log((1 - chance) / (1 - base_rate))
-            gain[chance <= 0.5] = 0
+            chance, gain = _evidence(support, in_clean, base_rate)
             best = int(gain.argmax())
             if gain[best] <= least_gain:
                 break
@@ -239,4 +271,4 @@ def _cover(
             spent |= akin[signs // 2] & explained[rows]
             hopeful = hopeful[(gain[signs[hopeful]] > least_gain) & ~spent[hopeful]]
         rows, signs = rows[~spent], signs[~spent]
-    return chances, int(unexplained.sum())
+    return chances, float(shares[unexplained].sum())

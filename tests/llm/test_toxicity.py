@@ -86,6 +86,13 @@ def test_other_words_of_a_much_copied_example_stay_innocent(spark):
     assert flagged(spark, copies + others, [], probes) == {"nitwit"}
 
 
+def test_much_copied_long_example_does_not_crowd_out_other_insults(spark):
+    tirade = f"{prose(500, 20_000)} wastrel"
+    copies = [f"{tirade} {prose(n, n % 3)}" for n in range(150)]
+    others = [f"{prose(n, 30)} {INSULTS[n % 3]}" for n in range(60)]
+    assert flagged(spark, copies + others, [], [*INSULTS, prose(500, 200)]) == set(INSULTS)
+
+
 def test_stem_with_innocent_uses_needs_two_different_words(spark):
     family = [f"zork{ending}" for ending in "abcdefghij"]
     abusive = [f"{prose(n, 30)} {family[n % 10]} {family[(n + 3) % 10]}" for n in range(40)]
