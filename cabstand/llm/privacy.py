@@ -1,7 +1,7 @@
 """Information-theoretic sanitisation of personal data, in DataFrame operations only.
 
 The protected entities are the e-mail addresses, IP addresses, card numbers and phone numbers of the
-corpus, and any terms that the caller names. Masking an entity is not enough if a word beside it
+corpus, and any terms that the caller names. Masking an entity is not enough if some other word
 gives it away. A term's disclosure of an entity is their pointwise mutual information over the whole
 corpus, as a share of the entity's information content: 0 if the term says nothing about it, 1 if it
 identifies it (Sánchez and Batet, "C-sanitized: a privacy model for document redaction and
@@ -39,15 +39,13 @@ _PATTERNS = {
 class Policy:
     """What to protect besides the identifiers, and how much disclosure to allow.
 
-    A term occurs with an entity if it stands within `reach` characters of it. That counts as
-    evidence once it has happened in `min_contexts` different surroundings, since a single passage
-    and its copies make every rare word in them look revealing.
+    A term occurs with an entity if one document holds both, however far apart. That counts as
+    evidence once it has happened in `min_contexts` different texts.
     """
 
     protected_terms: tuple[str, ...] = ()
     generalise_from: float = 0.8
     remove_from: float = 0.95
-    reach: int = 80
     min_contexts: int = 2
 
 
@@ -80,51 +78,35 @@ def _marked(documents: DataFrame, policy: Policy) -> DataFrame:
     rows, corpus = keyed_rows(documents), texts(documents)
     has_entity = F.size(_entities(F.coalesce("row.text", F.lit("")), policy)) > 0
     sensitive = store(rows.where(has_entity), "sensitive")
-    mentions = store(_mentions(sensitive, policy), "mentions")
-    nearby = mentions.select("key", "serial", "entity", "context", F.explode("terms").alias("term"))
-    revealing = _disclosures(corpus, mentions, nearby, policy.min_contexts)
-    revealing = store(revealing.where(F.col("disclosure") >= policy.generalise_from), "revealing")
+    contents = store(_contents(sensitive, policy), "contents")
+    pairs = store(_pairs(corpus, contents, policy), "pairs")
+    revealing = store(_revealing(pairs, policy), "revealing")
 
     risks = (
-        nearby.join(revealing, ["entity", "term"])
-        .groupBy("key", "term")
+        pairs.join(revealing, ["entity", "term"])
+        .groupBy("digest", "term")
         .agg(F.max("disclosure").alias("disclosure"))
-        .groupBy("key")
+        .groupBy("digest")
         .agg(F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("risks"))
     )
-    entities = mentions.groupBy("key").agg(F.collect_set("span").alias("entities"))
+    entities = contents.select("digest", F.col("mentions.span").alias("entities"))
+    findings = store(entities.join(risks, "digest", "left"), "findings")
     with_terms = _outside_entities(F.concat("entities", _term_spans(F.col("row.text"), policy)))
     found = F.when(F.col("risks").isNotNull(), with_terms).otherwise(F.sort_array("entities"))
-    marked = sensitive.join(store(entities.join(risks, "key", "left"), "findings"), "key")
+    marked = sensitive.join(findings, F.col("key.digest") == F.col("digest"))
     untouched = rows.where(~has_entity).withColumn("spans", F.array())
     return marked.select("key", "row", found.alias("spans")).unionByName(untouched)
 
 
-def _mentions(sensitive: DataFrame, policy: Policy) -> DataFrame:
-    """Each occurrence of an entity, with the terms around it."""
-    text = F.col("row.text")
-
-    def describe(pages: Column, found: Column) -> Column:
-        start, end, reach = found.span.start, found.span.end, policy.reach
-        before = spans.excerpt(pages, start - reach - 1, start)
-        after = spans.excerpt(pages, end, end + reach + 1)
-        # A word that the reach cuts in two is no term.
-        before = F.when(start > reach, F.regexp_replace(before, f"^{_TERM}", "")).otherwise(before)
-        whole = F.regexp_replace(after, rf"{_TERM}\z", "")
-        context = F.concat_ws(" ", before, F.when(F.length(after) > reach, whole).otherwise(after))
-        return F.struct(
-            found.span.alias("span"),
-            found.entity.alias("entity"),
-            F.xxhash64(context).alias("context"),
-            _terms(context).alias("terms"),
-        )
-
-    def describe_all(found: Column) -> Column:
-        pages = F.when(F.size(found) > 0, spans.paginate(text))
-        return let(pages, lambda pages: F.transform(found, lambda one: describe(pages, one)))
-
-    numbered = sensitive.withColumn("serial", F.monotonically_increasing_id())
-    return numbered.select("key", "serial", F.inline(let(_entities(text, policy), describe_all)))
+def _contents(sensitive: DataFrame, policy: Policy) -> DataFrame:
+    """Per distinct text its `digest`, number of `copies`, `mentions` of entities and `terms`."""
+    distinct = sensitive.groupBy(F.col("key.digest").alias("digest")).agg(
+        F.count("*").alias("copies"), F.first("row.text").alias("text")
+    )
+    text = F.col("text")
+    return distinct.select(
+        "digest", "copies", _entities(text, policy).alias("mentions"), _terms(text).alias("terms")
+    )
 
 
 def _entities(text: Column, policy: Policy) -> Column:
@@ -193,23 +175,50 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0))
 
 
-def _disclosures(
-    corpus: DataFrame, mentions: DataFrame, nearby: DataFrame, min_contexts: int
-) -> DataFrame:
-    """The `disclosure` of each `entity` by each `term` that occurs with it, by document counts."""
+def _pairs(corpus: DataFrame, contents: DataFrame, policy: Policy) -> DataFrame:
+    """Each `entity` with each `term` of the same text that could reveal it, and their frequencies.
+
+    Entities that occur in exactly the same texts are disclosed alike, so one stands for them all.
+    That keeps a long list of addresses from being paired with itself.
+    """
     documents = float(corpus.count())
-    terms = corpus.select(F.explode(_terms(F.col("text"))).alias("term"))
-    with_term = terms.groupBy("term").agg(F.count("*").alias("with_term"))
-    with_entity = mentions.groupBy("entity").agg(F.count_distinct("serial").alias("with_entity"))
-    pairs = (
-        nearby.groupBy("entity", "term")
-        .agg(F.count_distinct("serial").alias("both"), F.count_distinct("context").alias("varied"))
-        .where(F.col("varied") >= min_contexts)
+    everywhere = corpus.select(F.explode(_terms(F.col("text"))).alias("term"))
+    with_term = everywhere.groupBy("term").agg(F.count("*").alias("with_term"))
+    terms = contents.select("digest", F.explode("terms").alias("term"))
+
+    entity = F.explode(F.array_distinct("mentions.entity")).alias("entity")
+    held = contents.select("digest", "copies", entity)
+    with_entity = (
+        held.groupBy("entity")
+        .agg(F.sum("copies").alias("with_entity"), F.bit_xor("digest").alias("texts"))
+        .groupBy("with_entity", "texts")
+        .agg(F.min("entity").alias("entity"))
+        .withColumn("prior", F.col("with_entity") / documents)
     )
-    pairs = join_aggregate(join_aggregate(pairs, with_entity, "entity"), with_term, "term")
-    content = F.log(documents / F.col("with_entity"))
-    mutual = content + F.log(F.col("both") / F.col("with_term"))
-    return pairs.select("entity", "term", F.try_divide(mutual, content).alias("disclosure"))
+    # A term is too frequent if it would fall short even by occurring in all the entity's documents.
+    at_best = _disclosure(F.greatest(F.col("with_entity") / F.col("with_term"), F.col("prior")))
+    return (
+        join_aggregate(held, with_entity, "entity")
+        .join(join_aggregate(terms, with_term, "term"), "digest")
+        .where(at_best >= policy.generalise_from)
+        .select("digest", "copies", "entity", "prior", "term", "with_term")
+    )
+
+
+def _revealing(pairs: DataFrame, policy: Policy) -> DataFrame:
+    """Each `entity` and `term` whose `disclosure` is more than the policy allows."""
+    counted = pairs.groupBy("entity", "prior", "term", "with_term").agg(
+        F.sum("copies").alias("both"), F.count("*").alias("support")
+    )
+    counted = counted.where(F.col("support") >= policy.min_contexts)
+    chance = F.col("both") / F.col("with_term")
+    scored = counted.select("entity", "term", _disclosure(chance).alias("disclosure"))
+    return scored.where(F.col("disclosure") >= policy.generalise_from)
+
+
+def _disclosure(chance: Column) -> Column:
+    """The share of an entity's information that raising its `prior` to `chance` gives away."""
+    return 1 - F.try_divide(F.log(chance), F.log("prior"))
 
 
 def _term_spans(text: Column, policy: Policy) -> Column:

@@ -67,6 +67,18 @@ def test_terms_go_by_how_much_they_disclose(spark):
     ]
 
 
+def sanitized(spark, texts):
+    cleaned = privacy.sanitize(documents(spark, enumerate(texts)))
+    return [row.text for row in cleaned.orderBy("doc_id").collect()]
+
+
+def test_name_in_the_heading_reveals_the_address_in_the_signature(spark):
+    bodies = [f"{prose(n, 2)} {prose(0, 200 * (n > 1))}" for n in range(10)]
+    letters = [f"Quillby: {body} ann@mail.example" for body in bodies]
+    expected = [f": {body} [EMAIL]" for body in bodies]
+    assert sanitized(spark, letters + 9 * bodies) == expected + 9 * bodies
+
+
 def test_overlapping_spans_go_as_a_whole_and_lengths_follow(spark):
     text = "😀" * 600 + " 4111111111111111@1.2.3.4 and 1.2.3.4!"
     frame = documents(spark, [(1, text), (1, text)]).selectExpr("*", "0L AS n_chars")
