@@ -39,14 +39,15 @@ _PATTERNS = {
 class Policy:
     """What to protect besides the identifiers, and how much disclosure to allow.
 
-    A term occurs with an entity if one document holds both, however far apart. That counts as
-    evidence once it has happened in `min_contexts` different texts.
+    A term occurs with an entity if one document holds both, however far apart. Every such pair is
+    scored. To damp thin evidence, the entity's chance given the term is estimated as if there were
+    `smoothing` more texts in which the term says nothing. Copies of a text are no further support.
     """
 
     protected_terms: tuple[str, ...] = ()
     generalise_from: float = 0.8
     remove_from: float = 0.95
-    min_contexts: int = 2
+    smoothing: float = 0.5
 
 
 def find_personal_data(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -210,8 +211,9 @@ def _revealing(pairs: DataFrame, policy: Policy) -> DataFrame:
     counted = pairs.groupBy("entity", "prior", "term", "with_term").agg(
         F.sum("copies").alias("both"), F.count("*").alias("support")
     )
-    counted = counted.where(F.col("support") >= policy.min_contexts)
-    chance = F.col("both") / F.col("with_term")
+    # The neutral texts have as many copies as the real ones, so copying cannot outweigh them.
+    neutral = policy.smoothing * F.col("both") / F.col("support")
+    chance = (F.col("both") + neutral * F.col("prior")) / (F.col("with_term") + neutral)
     scored = counted.select("entity", "term", _disclosure(chance).alias("disclosure"))
     return scored.where(F.col("disclosure") >= policy.generalise_from)
 

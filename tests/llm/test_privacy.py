@@ -59,10 +59,11 @@ def test_terms_go_by_how_much_they_disclose(spark):
     cleaned = privacy.sanitize(frame, privacy.Policy(protected_terms=("marsh fever",)))
     assert cleaned.columns == frame.columns
     assert [row.text for row in cleaned.orderBy("doc_id").collect()] == [
-        *(f"w{n}a the  [EMAIL] [WORD] w{n}b" for n in range(3)),
-        *["the Zorn wrote from [IP] once"] * 3,
+        # Words with the support of a single text are generalised, not removed like "Quillby".
+        *["[WORD] the  [EMAIL] [WORD] [WORD]"] * 3,
+        *["the [NAME] [WORD] [WORD] [IP] [WORD]"] * 3,
         "a lighthouse",
-        "call [PHONE] or see [PROTECTED]",
+        "[WORD] [PHONE] [WORD] [WORD] [PROTECTED]",
         *texts[8:],
     ]
 
@@ -79,6 +80,42 @@ def test_name_in_the_heading_reveals_the_address_in_the_signature(spark):
     assert sanitized(spark, letters + 9 * bodies) == expected + 9 * bodies
 
 
+def test_single_mention_and_shared_footer_are_scored_and_thin_evidence_is_damped(spark):
+    signed = [f"note{n} {'write to us ' * 10}Quillby ann@mail.example" for n in range(30)]
+    plain = ["write to us"] * 69
+    assert sanitized(spark, ["write to Zorn z@mail.test", *signed, *plain]) == [
+        "write to [NAME] [EMAIL]",
+        *(f"note{n} {'write to us ' * 10} [EMAIL]" for n in range(30)),
+        *plain,
+    ]
+
+
+def test_marked_terms_are_those_of_scoring_every_pair(spark):
+    draw = random.Random(1)
+    addresses = [f"10.0.0.{n}" for n in range(12)]
+    ends = [" ".join(draw.sample(addresses, n % 3 * (n < 20))) for n in range(150)]
+    texts = [f"{prose(n % 140, 40)} {end}" for n, end in enumerate(ends)]
+    texts += [*texts[:5], f"{prose(999, 40)} 10.0.1.1 10.0.1.2"]
+    terms = {text: set(re.findall(r"\w+", text)) for text in texts}
+
+    def disclosure(entity, term):
+        holding = [text for text in texts if entity in text.split()]
+        both = [text for text in holding if term in terms[text]]
+        prior, neutral = len(holding) / len(texts), 0.5 * len(both) / len(set(both))
+        chance = (len(both) + neutral * prior) / (sum(term in terms[t] for t in texts) + neutral)
+        return math.log(chance / prior) / -math.log(prior)
+
+    expected = [
+        (n, "removed" if risk >= 0.95 else "generalised", *word.span())
+        for n, text in enumerate(texts)
+        for word in re.finditer(r"[^\W\d]+", text)
+        if (risk := max((disclosure(e, word[0]) for e in text.split()[40:]), default=0)) >= 0.8
+    ]
+    found = privacy.find_personal_data(documents(spark, enumerate(texts))).collect()
+    marked = [(row.doc_id, *span) for row in found for span in row.spans if span.kind != "ip"]
+    assert expected and bag(marked) == bag(expected)
+
+
 def test_overlapping_spans_go_as_a_whole_and_lengths_follow(spark):
     text = "😀" * 600 + " 4111111111111111@1.2.3.4 and 1.2.3.4!"
     frame = documents(spark, [(1, text), (1, text)]).selectExpr("*", "0L AS n_chars")
