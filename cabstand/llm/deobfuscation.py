@@ -7,7 +7,7 @@ reading that is cheapest under the channel and a character language model of the
 
 import math
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import groupby, repeat
@@ -29,6 +29,8 @@ DISGUISES = {
 }
 # Channel costs in nats.
 _SUBSTITUTION_COST, _SPACING_COST, _STRETCH_COST, _DOUBLING_COST = 1.0, 0.1, 1.0, 8.0
+# A space between short words is ordinary spelling too.
+_JOINING_COST = 4.0
 # The model has one symbol for all digits and one for all signs, so a reading that keeps such a
 # character also pays for saying which it is.
 _WHICH_DIGIT_COST, _WHICH_SIGN_COST = math.log(10), math.log(len(string.punctuation))
@@ -46,7 +48,7 @@ _SYMBOL_OF_BYTE[list(string.digits.encode())] = _DIGIT
 _SYMBOL_OF_BYTE[0x80:] = _OTHER
 
 _LETTERS = [letter for letter in map(chr, range(0x100)) if letter.islower()]
-# Words with a sign of disguise. All others are read as they are written.
+# Words with a clear sign of disguise.
 _DISGUISED = "|".join(
     [
         rf"[{''.join(DISGUISES)}][a-z]",
@@ -60,6 +62,9 @@ _DISGUISED = "|".join(
 )
 _LONE_CHARACTER = r"^[\pL\pN@$!]\pP*$"
 _LEAST_SPACED_OUT = 3
+# Words, and parts of runs, that may as well be ordinary spelling as a disguise.
+_PADDED = "|".join([r"\pL[._*-]+\pL", *(2 * letter for letter in _LETTERS)])
+_FRAGMENT = r"^\pP*\pL{1,3}\pP*$"
 
 
 def fit_language_model(documents: DataFrame) -> np.ndarray:
@@ -125,25 +130,60 @@ class Decoder:
         self._remembered = lru_cache(maxsize=1 << 16)(self.decode)
 
     def restore(self, text: pa.Array) -> Words:
-        """Decode every disguised word, and every run of characters that stand alone."""
+        """Decode every disguised or padded word, and every run of lone characters or fragments."""
         split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(text.cast(pa.string())))
         coded = split.flatten().dictionary_encode()
-        written, codes = pc.utf8_lower(coded.dictionary), coded.indices.to_numpy().copy()
+        written, codes = pc.utf8_lower(coded.dictionary), coded.indices.to_numpy()
         rows = pc.list_parent_indices(split).to_numpy()
         disguised = pc.match_substring_regex(written, _DISGUISED)
         restored = pc.replace_with_mask(written, disguised, self._all(written.filter(disguised)))
-
-        is_lone = np.asarray(pc.match_substring_regex(written, _LONE_CHARACTER))
-        alone = np.flatnonzero(is_lone[codes])
-        runs = run_starts(alone + rows[alone] - np.arange(len(alone)))
-        lengths = np.diff(runs, append=len(alone))
-        starts, lengths = (part[lengths >= _LEAST_SPACED_OUT] for part in (alone[runs], lengths))
-        letters = written.take(codes[ranges(starts, lengths)])
-        spaced = pa.ListArray.from_arrays(offsets(lengths).astype(np.int32), letters)
-        codes[starts] = len(restored) + np.arange(len(starts))
-        absorbed = ranges(starts + 1, lengths - 1)
-        vocabulary = pa.concat_arrays([restored, self._all(pc.binary_join(spaced, " "))])
-        return Words(vocabulary, np.delete(rows, absorbed), np.delete(codes, absorbed))
+        padded = pc.and_not(pc.match_substring_regex(written, _PADDED), disguised)
+        restored = pc.replace_with_mask(restored, padded, self.close_up(written.filter(padded)))
+
+        is_lone = pc.match_substring_regex(written, _LONE_CHARACTER)
+        words = _decode_runs(Words(restored, rows, codes), is_lone, _LEAST_SPACED_OUT, self._all)
+        is_fragment = pc.match_substring_regex(words.vocabulary, _FRAGMENT)
+        return _decode_runs(words, is_fragment, 2, self.close_up)
+
+    def close_up(self, stretches: pa.Array) -> pa.Array:
+        """The cheapest readings where only separators and doubled letters may be left out.
+
+        Ordinary text is full of such stretches, so Viterbi takes each step for all of them at once.
+        """
+        ended = pc.binary_join_element_wise(stretches, "", " ")
+        bounds = offsets(pc.utf8_length(ended).to_numpy())
+        points = np.frombuffer("".join(ended.to_pylist()).encode("utf-32-le"), "<u4")
+        symbols = _SYMBOL_OF_BYTE[np.minimum(points, 0xFF)]
+        doubled = (points == np.roll(points, 1)) & (symbols != _BREAK) & (symbols != _DIGIT)
+        omission = np.where(doubled, _DOUBLING_COST, np.inf)
+        omission[np.isin(points, list(map(ord, _SEPARATORS)))] = _SPACING_COST
+        omission[points == ord(" ")] = _JOINING_COST
+        last = np.zeros(len(points), bool)
+        last[bounds[1:] - 1] = True
+        omission[last] = np.inf
+
+        at, steps = bounds[:-1], []
+        history, cost = np.zeros_like(at), np.zeros(len(at))
+        going = np.arange(len(at))
+        while len(at):
+            gram, may = history << _BITS | symbols[at], np.flatnonzero(omission[at] < np.inf)
+            read = cost + np.asarray(self._cost)[gram] * (gram != 0)
+            cost = np.append(read, cost[may] + omission[at[may]])
+            history = np.append((gram & _HISTORY) * (symbols[at] != _BREAK), history[may])
+            at, parents = np.append(at, at[may]), np.append(going, going[may])
+            state = at << 32 | history
+            order = np.lexsort((cost, state))
+            best = order[run_starts(state[order])]
+            steps.append((at[best], parents[best], best < len(read)))
+            going = np.flatnonzero(~last[at[best]])
+            at, history, cost = (part[best[going]] for part in (at + 1, history, cost))
+
+        kept, paths = np.zeros(len(points), bool), np.zeros(0, np.int64)
+        for at, parents, was_read in reversed(steps):
+            paths = np.append(paths, np.flatnonzero(last[at]))
+            kept[at[paths]], paths = was_read[paths], parents[paths]
+        lines = np.where(last, ord("\n"), points)[kept].astype("<u4").tobytes().decode("utf-32-le")
+        return pa.array(lines.split("\n")[:-1], pa.string())
 
     def decode(self, written: str) -> str:
         """The cheapest reading of a stretch of lower-case text."""
@@ -175,6 +215,24 @@ class Decoder:
         return pa.array(map(self._remembered, stretches.to_pylist()), pa.string())
 
 
+def _decode_runs(
+    words: Words, is_part: pa.Array, least: int, decode: Callable[[pa.Array], pa.Array]
+) -> Words:
+    """`words` with each run of `least` or more of the marked entries decoded as a whole."""
+    rows, codes = words.rows, words.codes.copy()
+    parts = np.flatnonzero(np.asarray(is_part)[codes])
+    runs = run_starts(parts + rows[parts] - np.arange(len(parts)))
+    lengths = np.diff(runs, append=len(parts))
+    starts, lengths = (part[lengths >= least] for part in (parts[runs], lengths))
+    pieces = words.vocabulary.take(codes[ranges(starts, lengths)])
+    spaced = pa.ListArray.from_arrays(offsets(lengths).astype(np.int32), pieces)
+    distinct = pc.binary_join(spaced, " ").dictionary_encode()
+    codes[starts] = len(words.vocabulary) + distinct.indices.to_numpy()
+    absorbed = ranges(starts + 1, lengths - 1)
+    vocabulary = pa.concat_arrays([words.vocabulary, decode(distinct.dictionary)])
+    return Words(vocabulary, np.delete(rows, absorbed), np.delete(codes, absorbed))
+
+
 def lattice(written: str) -> Iterator[list[tuple[str, float]]]:
     """For each character, what it may stand for and at what cost."""
     runs = [(character, sum(1 for _ in run)) for character, run in groupby(written)]

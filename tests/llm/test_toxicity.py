@@ -56,6 +56,23 @@ def test_disguises_are_undone_and_scored_like_the_plain_word(spark, model):
     assert [row.text for row in model.drop_toxic(rows).collect()] == ["born in 1984"]
 
 
+def test_partly_spaced_and_doubled_words_are_restored(spark, model):
+    padded = {
+        "nit.wit": "nitwit",
+        "scoun-drel": "scoundrel",
+        "half_brain!": "halfbrain!",
+        "ni tw it": "nitwit",
+        "sco und rel": "scoundrel",
+        "nittwit": "nitwit",
+        "scoounddrel": "scoundrel",
+        "nitwit-scoundrel": "nitwit-scoundrel",
+    }
+    rows = documents(spark, enumerate(padded))
+    restored = deobfuscation.restore(rows, model.language_model)
+    assert bag(restored) == bag(enumerate(padded.values()))
+    assert model.drop_toxic(rows).isEmpty()
+
+
 def test_odd_rows_are_clean_and_the_last_word_of_a_long_text_counts(spark, model):
     rows = documents(spark, [*ODD_ROWS, (50, prose(50, 500_000) + " nitwit")])
     scores = model.score(rows).collect()
