@@ -163,7 +163,7 @@ def _candidates(
 
 
 def _sign_lists(examples: DataFrame, language_model: np.ndarray, cues: pa.Array) -> DataFrame:
-    """The `signs` of `cues` that each example holds, and its `share`."""
+    """Each distinct list of `signs` of `cues` that examples hold, and their summed `share`."""
 
     def list_signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = Decoder(language_model)
@@ -173,7 +173,8 @@ def _sign_lists(examples: DataFrame, language_model: np.ndarray, cues: pa.Array)
             signs = pa.ListArray.from_arrays(bounds, found)
             yield pa.record_batch({"signs": signs, "share": batch["share"]})
 
-    return examples.mapInArrow(list_signs, "signs array<long>, share double")
+    lists = examples.mapInArrow(list_signs, "signs array<long>, share double")
+    return lists.groupBy("signs").agg(F.sum("share").alias("share")).orderBy("signs")
 
 
 def _signs_in(

@@ -110,6 +110,19 @@ def test_much_copied_long_example_does_not_crowd_out_other_insults(spark):
     assert flagged(spark, copies + others, [], [*INSULTS, prose(500, 200)]) == set(INSULTS)
 
 
+def test_examples_with_equal_cues_are_collected_as_one_weighted_list(spark, monkeypatch):
+    cover, collected = toxicity._cover, []
+
+    def watched(held, shares, *rest):
+        collected.extend(shares)
+        return cover(held, shares, *rest)
+
+    monkeypatch.setattr(toxicity, "_cover", watched)
+    abusive = [f"{n} nitwit" for n in range(20)] * 10
+    assert flagged(spark, abusive, [], ["nitwit", prose(1, 30)]) == {"nitwit"}
+    assert collected == [pytest.approx(20)]
+
+
 def test_stem_with_innocent_uses_needs_two_different_words(spark):
     family = [f"zork{ending}" for ending in "abcdefghij"]
     abusive = [f"{prose(n, 30)} {family[n % 10]} {family[(n + 3) % 10]}" for n in range(40)]
