@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cabstand.functions.clock import month_of, on_dates
 from cabstand.months import days_of, months_of
 from cabstand.schemas import Schema, ddl
-from cabstand.session import small_frame
+from cabstand.session import TRIP_SPLIT_BYTES, small_frame
 from cabstand.sources.folders import list_names, qualified, rename_folder
 
 # Works out the rows that a table should hold for the given dates.
@@ -28,6 +28,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _MONTH_WRITERS = 8
 
+# A row group is the least that a task can read. Snappy would leave the hex trip ids uncompressed.
+FILE_OPTIONS = {"compression": "zstd", "parquet.block.size": TRIP_SPLIT_BYTES}
+
 
 class Table:
     """A table that is always replaced in full."""
@@ -143,7 +146,7 @@ class PartitionedTable(Table):
         self.spark.catalog.dropTempView(view)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return self._lay_out(rows).write.partitionBy(self.partition_column)
+        return self._lay_out(rows).write.options(**FILE_OPTIONS).partitionBy(self.partition_column)
 
 
 class TableByDate(PartitionedTable):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cabstand.schemas import RAW_TRIPS, Schema, ddl
-from cabstand.session import small_frame
+from cabstand.session import limit_splits, small_frame
 from cabstand.sources.folders import existing, make_folder
 from cabstand.sources.tables import PartitionedTable
 
@@ -49,6 +49,7 @@ class StreamJob(ABC):
         With an interval such as `"5 minutes"` the job keeps watching. Without one it works through
         what has arrived and then ends.
         """
+        limit_splits(stream.sparkSession)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = stream.writeStream.option("checkpointLocation", f"{self.location}/progress")
         return writer.foreachBatch(self.process).trigger(**trigger).start()
@@ -84,10 +85,15 @@ class BucketTable(PartitionedTable):
 
     def read_buckets(self, buckets: Collection[int]) -> DataFrame:
         """The rows of some buckets. The others are neither read nor listed."""
+        return self.scan_buckets(buckets).select(*self.schema)
+
+    def scan_buckets(self, buckets: Collection[int]) -> DataFrame:
+        """`read_buckets`, with each row's `bucket`."""
+        stored = {**self.schema, **self.layout_columns}
         paths = existing(self.spark, self.path, (f"bucket={number}" for number in sorted(buckets)))
         if not paths:
-            return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(ddl(self.schema)).parquet(*paths)
+            return small_frame(self.spark, [], stored)
+        return self.spark.read.schema(ddl(stored)).option("basePath", self.path).parquet(*paths)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         make_folder(self.spark, f"{self.path}/{self._length_marker}")

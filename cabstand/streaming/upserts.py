@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cabstand.cleaning.trips import describe_trips
 from cabstand.cleaning.validity import valid_trips
-from cabstand.cleaning.versions import latest_versions
+from cabstand.cleaning.versions import latest_by_period
 from cabstand.cleaning.zones import attach_zone
 from cabstand.functions.clock import DAY, HOUR, MINUTE, on_dates, seconds, slot_of, slot_start
 from cabstand.functions.sums import EXACT_SUM_TYPE, exact_sum, merge_sums, total_of
@@ -23,7 +23,7 @@ from cabstand.marts.summaries import daily_summary
 from cabstand.marts.totals import DAY_TOTALS, TRIP_COLUMNS, merge_day_totals, trip_totals
 from cabstand.rules import DEFAULT_RULES, CleaningRules
 from cabstand.schemas import CLEAN_TRIPS, DAILY_SUMMARY, PICKUP, RAW_KEY, RAW_TRIPS, Schema
-from cabstand.sources.tables import Table, TableByMonth
+from cabstand.sources.tables import FILE_OPTIONS, Table, TableByMonth
 from cabstand.streaming.job import BucketTable, StreamJob
 
 _BUCKET_UNIT = 30 * MINUTE
@@ -55,7 +55,7 @@ class Upsert(StreamJob):
         kept = {name: RAW_TRIPS[name] for name in self.columns}
         self.trips = BucketTable(spark, f"{self.location}/trips", kept, bucket_seconds)
         self.table = BucketTable(spark, f"{self.location}/table", self.schema, bucket_seconds)
-        numbered = {**kept, "bucket": "bigint", "batch_id": "bigint"}
+        numbered = {**kept, "batch_id": "bigint"}
         self._merged = Table(spark, f"{self.location}/merged", numbered)
 
     @abstractmethod
@@ -69,15 +69,15 @@ class Upsert(StreamJob):
         touched = {number for (number,) in valid.select(bucket).distinct().collect()}
         if not touched:
             return
-        # The merged buckets are saved before any is swapped, so a replay can finish the swap.
+        # What the buckets hold is saved before any is swapped, so a replay can merge it again.
         if not self._merged.is_built() or self._saved(batch_id).isEmpty():
-            versions = valid.unionByName(self.trips.read_buckets(touched))
-            current = latest_versions(versions, self.columns)
-            stamps = {"bucket": bucket, "batch_id": F.lit(batch_id).cast("bigint")}
-            by_bucket = current.withColumns(stamps).hint("rebalance", "bucket")
-            by_bucket.write.parquet(self._merged.path, mode="overwrite")
-        self.trips.replace_partitions(self._saved(batch_id))
-        self.publish(self._saved(batch_id))
+            held = self.trips.read_buckets(touched)
+            writer = held.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write
+            writer.options(**FILE_OPTIONS).parquet(self._merged.path, mode="overwrite")
+        versions = valid.unionByName(self._saved(batch_id))
+        current = latest_by_period(versions, self.columns, bucket)
+        self.trips.replace_partitions(current.withColumn("bucket", bucket))
+        self.publish(self.trips.scan_buckets(touched))
 
     def publish(self, trips: DataFrame) -> None:
         """Bring the job's tables into line with the current trips of some buckets."""
