@@ -11,6 +11,7 @@ from cabstand.cleaning.trips import derived_columns
 from cabstand.cleaning.validity import is_valid
 from cabstand.cleaning.versions import GROUPING_KEY, PRECEDENCE
 from cabstand.cleaning.zones import ENDS, ZONE_ATTRIBUTES, attach_zone
+from cabstand.operators.dedup import BLOCK, IS_MARKED, MARKS, short_hash
 from cabstand.rules import DEFAULT_RULES, CleaningRules
 from cabstand.schemas import CLEAN_TRIPS, RAW_TRIPS, ZONES
 from cabstand.session import small_frame
@@ -19,7 +20,10 @@ from cabstand.session import small_frame
 def clean_trips_sql(
     spark: SparkSession, raw_query: str, zones_query: str, rules: CleaningRules = DEFAULT_RULES
 ) -> str:
-    """A query with the rows and columns of `clean_trips`, over two queries for its inputs."""
+    """A query with the rows and columns of `clean_trips`, over two queries for its inputs.
+
+    As in `clean_trips_in_place`, only the trips that may have several versions are shuffled.
+    """
     raw, zones = small_frame(spark, [], RAW_TRIPS), small_frame(spark, [], ZONES)
     measures, labels = derived_columns()
     located = raw.select(*measures)
@@ -30,12 +34,25 @@ def clean_trips_sql(
     lookups = (f"LEFT JOIN lookup {end} ON {end}.locationid = {end}_location_id" for end in ENDS)
     return f"""
         WITH lookup AS ({zones_query}),
+        hashed AS (
+            SELECT *, {_spelled(raw, [short_hash(GROUPING_KEY).alias("_hash")])}
+            FROM ({raw_query})
+            WHERE {_spelled(raw, [is_valid(rules)], named=False)}
+        ),
+        repeated AS (SELECT _hash FROM hashed GROUP BY _hash HAVING count(*) > 1),
+        marks AS (SELECT {BLOCK} AS _block, {MARKS} AS _marks FROM repeated GROUP BY {BLOCK}),
+        flagged AS (
+            SELECT /*+ BROADCAST(marks) */ {", ".join(RAW_TRIPS)}, {IS_MARKED} AS _repeats
+            FROM hashed LEFT JOIN marks ON ({BLOCK}) = _block
+        ),
         ranked AS (
+            SELECT *, 1 AS _rank FROM flagged WHERE NOT _repeats
+            UNION ALL
             SELECT *, row_number() OVER (
                 PARTITION BY {", ".join(GROUPING_KEY)} ORDER BY {", ".join(newest_first)}
             ) AS _rank
-            FROM ({raw_query})
-            WHERE {_spelled(raw, [is_valid(rules)], named=False)}
+            FROM flagged
+            WHERE _repeats
         ),
         measured AS (SELECT {_spelled(raw, measures)} FROM ranked WHERE _rank = 1),
         located AS (SELECT measured.*, {", ".join(attributes)} FROM measured {" ".join(lookups)}),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cabstand.functions.clock import month_of, on_dates
 from cabstand.months import days_of, months_of
 from cabstand.schemas import Schema, ddl
-from cabstand.session import TRIP_SPLIT_BYTES, small_frame
+from cabstand.session import TRIP_SPLIT_BYTES, limit_splits, small_frame
 from cabstand.sources.folders import list_names, qualified, rename_folder
 
 # Works out the rows that a table should hold for the given dates.
@@ -111,6 +111,7 @@ class PartitionedTable(Table):
         stored = {**self.schema, **self.layout_columns}
         if not self.exists():
             return small_frame(self.spark, [], stored)
+        limit_splits(self.spark)
         return self.spark.read.schema(ddl(stored)).parquet(self.path)
 
     def read(self) -> DataFrame:

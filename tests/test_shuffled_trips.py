@@ -8,7 +8,10 @@ import pytest
 
 from cabstand.cleaning import versions
 from cabstand.cleaning.trips import clean_trips
+from cabstand.cleaning.view import clean_trips_sql
+from cabstand.marts.summaries import compute_marts
 from cabstand.operators import dedup
+from cabstand.plans import deploy
 from cabstand.schemas import RAW_TRIPS
 from cabstand.streaming import upserts
 from tests.comparing import assert_same_rows
@@ -68,3 +71,21 @@ def test_stream_batch_shuffles_only_repeated_trips(spark, zones, tmp_path, store
     job.process(stored(*more), 1)
     assert ranked[1:] == [2, 2]
     assert_same_rows(job.result(), clean_trips(stored(*SINGLES, *REPEATS, *more), zones))
+
+
+def test_summary_tables_shuffle_only_repeated_trips(warehouse, zones, stored, ranked):
+    raw = stored(*SINGLES, *REPEATS)
+    marts = deploy.fresh_marts(warehouse.adopt(raw, zones))
+    assert ranked == [len(REPEATS)]
+    for name, table in marts.items():
+        assert_same_rows(table, compute_marts(raw, zones, [name])[name], tolerance=0)
+
+
+def test_clean_view_leaves_single_trips_in_their_task(spark, warehouse, zones, stored, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    raw = stored(*SINGLES, *REPEATS)
+    warehouse.adopt(raw, zones)
+    view = spark.sql(clean_trips_sql(spark, warehouse.raw.as_query(), warehouse.zones.as_query()))
+    assert_same_rows(view, clean_trips(raw, zones), tolerance=0)
+    tasks = view.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(row["count"] for row in tasks.collect()) == len(SINGLES)

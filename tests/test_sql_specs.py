@@ -74,7 +74,9 @@ def test_each_environment_shows_the_raw_table_of_its_deployment(spark, small_dir
     assert len({row[:2] for row in seen}) == len(seen) == 12
     for row in seen:
         as_of = "dev" if row.model == "clean_trips" else row.target
-        assert row[3:] == pytest.approx(built[as_of][row.model], rel=1e-9)
+        kind, *figures = built[as_of][row.model]
+        assert row.kind == kind
+        assert row[4:] == pytest.approx(tuple(figures), rel=1e-9)
 
 
 def test_setup_builds_the_zone_table_from_files_alone(spark, small_dir, tmp_path):
