@@ -11,7 +11,7 @@ from cabstand.cleaning.trips import clean_trips
 from cabstand.cleaning.view import clean_trips_sql
 from cabstand.marts.summaries import compute_marts
 from cabstand.operators import dedup
-from cabstand.plans import deploy
+from cabstand.plans import deploy, incremental
 from cabstand.schemas import RAW_TRIPS
 from cabstand.streaming import upserts
 from tests.comparing import assert_same_rows
@@ -89,3 +89,12 @@ def test_clean_view_leaves_single_trips_in_their_task(spark, warehouse, zones, s
     assert_same_rows(view, clean_trips(raw, zones), tolerance=0)
     tasks = view.selectExpr("spark_partition_id() AS task").groupBy("task").count()
     assert max(row["count"] for row in tasks.collect()) == len(SINGLES)
+
+
+def test_clean_table_gathers_a_quiet_date_and_leaves_a_busy_one(warehouse, zones, stored, ranked):
+    quiet = [trip(MONDAY + timedelta(days=1), vendorid=vendor) for vendor in (1, 1, 2)]
+    raw = stored(*SINGLES, *REPEATS, *quiet)
+    incremental.store_clean_trips(warehouse.adopt(raw, zones))
+    assert ranked == [len(REPEATS) + len(quiet)]
+    assert len(data_files(f"{warehouse.clean.path}/pickup_date=2024-01-09")) == 1
+    assert_same_rows(warehouse.clean.read(), clean_trips(raw, zones))
