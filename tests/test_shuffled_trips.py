@@ -98,3 +98,10 @@ def test_clean_table_gathers_a_quiet_date_and_leaves_a_busy_one(warehouse, zones
     assert ranked == [len(REPEATS) + len(quiet)]
     assert len(data_files(f"{warehouse.clean.path}/pickup_date=2024-01-09")) == 1
     assert_same_rows(warehouse.clean.read(), clean_trips(raw, zones))
+
+
+def test_load_shuffles_only_late_and_repeated_trips(warehouse, zones, stored, ranked):
+    incremental.store_clean_trips(warehouse.adopt(stored(*SINGLES), zones))
+    incremental.apply_load(warehouse, stored(*LATE), THIRD_LOAD)
+    assert ranked == [0, len(LATE) + 1]
+    assert_same_rows(warehouse.clean.read(), clean_trips(stored(*SINGLES, *LATE), zones))
