@@ -105,3 +105,12 @@ def test_load_shuffles_only_late_and_repeated_trips(warehouse, zones, stored, ra
     incremental.apply_load(warehouse, stored(*LATE), THIRD_LOAD)
     assert ranked == [0, len(LATE) + 1]
     assert_same_rows(warehouse.clean.read(), clean_trips(stored(*SINGLES, *LATE), zones))
+
+
+def test_publishing_again_shuffles_only_corrected_trips(spark, warehouse, zones, stored, ranked):
+    environment = deploy.Environment(user="bulk")
+    for rows in (SINGLES, LATE):
+        warehouse.adopt(stored(*rows), zones)
+        deploy.publish_tables(warehouse, environment, deploy.fresh_marts(warehouse))
+    assert ranked == [0, 2]
+    assert spark.table(environment.name("daily_summary")).first().total_trips == len(SINGLES) + 1
