@@ -10,14 +10,17 @@ from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cabstand.cleaning.trips import clean_trips_by_date
 from cabstand.cleaning.validity import pickup_dates
-from cabstand.cleaning.versions import latest_trips
-from cabstand.functions.clock import on_dates
+from cabstand.cleaning.versions import latest_trips_by
+from cabstand.functions.clock import month_of, on_dates
 from cabstand.marts import summaries
 from cabstand.marts.totals import zone_totals
 from cabstand.months import days_of, months_of
+from cabstand.rules import CleaningRules
+from cabstand.schemas import PICKUP
 from cabstand.session import run_together
 from cabstand.sources.tables import RowsForDates
 from cabstand.sources.warehouse import Warehouse
@@ -31,7 +34,7 @@ def store_clean_trips(warehouse: Warehouse) -> None:
 
 def store_latest_trips(warehouse: Warehouse) -> None:
     """Store each trip's winning raw row. Later loads then keep the table current."""
-    warehouse.latest.replace(latest_trips(warehouse.raw.read(), rules=warehouse.rules))
+    warehouse.latest.replace(_latest_by_month(warehouse.raw.read(), warehouse.rules))
 
 
 def apply_load(warehouse: Warehouse, rows: DataFrame, loaded_at: datetime) -> set[date]:
@@ -80,7 +83,7 @@ def refresh_trips(warehouse: Warehouse, raw_on: RowsForDates, dates: Collection[
         return
     rules = warehouse.rules
     if warehouse.latest.exists():
-        warehouse.latest.refresh_dates(dates, lambda days: latest_trips(raw_on(days), rules=rules))
+        warehouse.latest.refresh_dates(dates, lambda days: _latest_by_month(raw_on(days), rules))
     if warehouse.clean.exists():
         clean = partial(clean_trips_by_date, zones=warehouse.zones.read(), rules=rules)
         warehouse.clean.refresh_dates(dates, lambda days: clean(raw_on(days)))
@@ -125,3 +128,7 @@ def clear_vacated(warehouse: Warehouse, raw_on: RowsForDates, dates: Collection[
     warehouse.clean.empty_partitions(set(dates) - remaining)
     for table in (warehouse.latest, warehouse.daily, warehouse.hourly, warehouse.zone_totals):
         table.empty_partitions(months - months_of(remaining))
+
+
+def _latest_by_month(raw: DataFrame, rules: CleaningRules) -> DataFrame:
+    return latest_trips_by(raw, month_of(F.col(PICKUP)), rules)

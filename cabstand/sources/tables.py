@@ -213,3 +213,10 @@ class TripsByMonth(TableByMonth):
     def _distribute(self, rows: DataFrame) -> DataFrame:
         # Quiet months share a task and a busy one is split, so files are near the advised size.
         return rows.hint("rebalance", "month")
+
+
+class ArrangedTripsByMonth(TripsByMonth):
+    """A table of trips that come with each month's in few tasks, and so need no shuffle."""
+
+    def _distribute(self, rows: DataFrame) -> DataFrame:
+        return rows

@@ -8,7 +8,7 @@ from cabstand.rules import DEFAULT_RULES, CleaningRules
 from cabstand.session import scratch_path
 from cabstand.sources.folders import existing, make_folder
 from cabstand.sources.raw_table import RawTable
-from cabstand.sources.tables import Table, TableByDate, TableByMonth, TripsByMonth
+from cabstand.sources.tables import ArrangedTripsByMonth, Table, TableByDate, TableByMonth
 from cabstand.sources.versioned import VersionedTable
 
 _SEEDED = "_seeded"
@@ -34,7 +34,9 @@ class Warehouse:
         self.malformed_zone_lines = Table(spark, f"{raw}/malformed_zone_lines", schemas.CSV_LINES)
 
         self.clean = TableByDate(spark, f"{clean}/trips", schemas.CLEAN_TRIPS)
-        self.latest = TripsByMonth(spark, f"{clean}/latest", schemas.RAW_TRIPS, schemas.PICKUP)
+        self.latest = ArrangedTripsByMonth(
+            spark, f"{clean}/latest", schemas.RAW_TRIPS, schemas.PICKUP
+        )
         self.quarantine = Table(spark, f"{clean}/quarantine")
         self.versions = Table(spark, f"{clean}/versions")
         # The pickup dates on which the derived tables may lag behind the raw table.

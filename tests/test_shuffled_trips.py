@@ -11,7 +11,7 @@ from cabstand.cleaning.trips import clean_trips
 from cabstand.cleaning.view import clean_trips_sql
 from cabstand.marts.summaries import compute_marts
 from cabstand.operators import dedup
-from cabstand.plans import deploy, incremental
+from cabstand.plans import corrections, deploy, incremental
 from cabstand.schemas import RAW_TRIPS
 from cabstand.streaming import upserts
 from tests.comparing import assert_same_rows
@@ -114,3 +114,10 @@ def test_publishing_again_shuffles_only_corrected_trips(spark, warehouse, zones,
         deploy.publish_tables(warehouse, environment, deploy.fresh_marts(warehouse))
     assert ranked == [0, 2]
     assert spark.table(environment.name("daily_summary")).first().total_trips == len(SINGLES) + 1
+
+
+def test_rollback_shuffles_only_late_and_repeated_trips(warehouse, stored, ranked):
+    incremental.store_latest_trips(warehouse.adopt(stored(*SINGLES, *REPEATS, *LATE)))
+    assert corrections.rollback_load(warehouse, THIRD_LOAD).count() == len(LATE)
+    assert ranked == [len(REPEATS) + len(LATE) + 1, len(REPEATS)]
+    assert_same_rows(warehouse.latest.read(), versions.latest_trips(stored(*SINGLES, *REPEATS)))
