@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from cabstand.catalog import QUERIES
 from cabstand.schemas import RAW_TRIPS
 from cabstand.session import SPLIT_SIZE, limit_splits
 from cabstand.sources.dataset import Dataset
@@ -43,3 +44,21 @@ def test_smaller_split_size_of_the_session_is_kept(spark, configure, size):
     configure(SPLIT_SIZE, size)
     limit_splits(spark)
     assert spark.conf.get(SPLIT_SIZE) == size
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "refund_matching",
+    ],
+)
+def test_query_sorts_one_split_of_trips_per_task(spark, folder, monkeypatch, name):
+    opened, raw_trips = [], Dataset.raw_trips
+
+    def recording(data):
+        opened.append(raw_trips(data))
+        return opened[-1]
+
+    monkeypatch.setattr(Dataset, "raw_trips", recording)
+    QUERIES[name](spark, folder).collect()
+    assert set(map(most_in_a_task, opened)) == {FILES_PER_SPLIT}
