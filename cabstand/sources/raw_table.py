@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cabstand.functions.clock import on_dates, wall_clock
 from cabstand.functions.file_names import months_named
 from cabstand.schemas import PICKUP, RAW_TRIPS
-from cabstand.session import small_frame
+from cabstand.session import limit_splits, small_frame
 from cabstand.sources.tables import PartitionedTable, Table
 
 _NO_MONTH = "other"
@@ -35,6 +35,7 @@ class RawTable(PartitionedTable):
         self._saved = Table(spark, f"{path}_saved", RAW_TRIPS)
 
     def _lay_out(self, rows: DataFrame) -> DataFrame:
+        limit_splits(rows.sparkSession)
         named = F.array_join(months_named(F.col("_source_file")), "_")
         layout = {
             "pickup_date": F.to_date(PICKUP),

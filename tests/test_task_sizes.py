@@ -10,7 +10,7 @@ from cabstand.catalog import QUERIES
 from cabstand.schemas import RAW_TRIPS
 from cabstand.session import SPLIT_SIZE, limit_splits
 from cabstand.sources.dataset import Dataset
-from tests.rows import arrow_table, trip
+from tests.rows import arrow_table, data_files, trip
 
 # Spark counts each file as 4 MiB more than its size, so four tiny files fill a split.
 FILES, FILES_PER_SPLIT = 12, 4
@@ -62,3 +62,24 @@ def test_query_sorts_one_split_of_trips_per_task(spark, folder, monkeypatch, nam
     monkeypatch.setattr(Dataset, "raw_trips", recording)
     QUERIES[name](spark, folder).collect()
     assert set(map(most_in_a_task, opened)) == {FILES_PER_SPLIT}
+
+
+def rows_per_file(warehouse) -> list[int]:
+    january = f"{warehouse.raw.path}/file_months=2024-01"
+    return [pq.read_metadata(f"{january}/{name}").num_rows for name in data_files(january)]
+
+
+def test_rows_from_any_reader_are_stored_one_split_per_task(spark, folder, warehouse):
+    warehouse.adopt(spark.read.parquet(f"{folder}/raw_trips.parquet"))
+    assert rows_per_file(warehouse) == [FILES_PER_SPLIT] * 3
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "incremental_marts",
+    ],
+)
+def test_job_stores_one_split_of_raw_trips_per_task(spark, folder, warehouse, name):
+    QUERIES[name](spark, folder, warehouse.location)
+    assert rows_per_file(warehouse) == [FILES_PER_SPLIT] * 3
