@@ -78,6 +78,7 @@ def test_rows_from_any_reader_are_stored_one_split_per_task(spark, folder, wareh
     "name",
     [
         "incremental_marts",
+        "ingest_backfill",
     ],
 )
 def test_job_stores_one_split_of_raw_trips_per_task(spark, folder, warehouse, name):
