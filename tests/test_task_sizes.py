@@ -82,6 +82,7 @@ def test_rows_from_any_reader_are_stored_one_split_per_task(spark, folder, wareh
         "ingest_last_available",
         "ingest_month",
         "monthly_refresh",
+        "reload_month",
     ],
 )
 def test_job_stores_one_split_of_raw_trips_per_task(spark, folder, warehouse, name):
