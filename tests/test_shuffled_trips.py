@@ -121,3 +121,12 @@ def test_rollback_shuffles_only_late_and_repeated_trips(warehouse, stored, ranke
     assert corrections.rollback_load(warehouse, THIRD_LOAD).count() == len(LATE)
     assert ranked == [len(REPEATS) + len(LATE) + 1, len(REPEATS)]
     assert_same_rows(warehouse.latest.read(), versions.latest_trips(stored(*SINGLES, *REPEATS)))
+
+
+def test_daily_stream_shuffles_only_repeated_trips(spark, zones, tmp_path, stored, ranked):
+    job = upserts.DailySummary(spark, f"{tmp_path}/job", zones, bucket_seconds=86_400)
+    raw = stored(*SINGLES, *REPEATS)
+    job.process(raw, 0)
+    assert ranked == [len(REPEATS)]
+    wanted = compute_marts(raw, zones, ["daily_summary"])
+    assert_same_rows(job.result(), wanted["daily_summary"], tolerance=0)
