@@ -50,6 +50,7 @@ def test_smaller_split_size_of_the_session_is_kept(spark, configure, size):
     "name",
     [
         "refund_matching",
+        "build_with_checks",
     ],
 )
 def test_query_sorts_one_split_of_trips_per_task(spark, folder, monkeypatch, name):
