@@ -53,6 +53,7 @@ def test_smaller_split_size_of_the_session_is_kept(spark, configure, size):
         "build_with_checks",
         "check_card_tip_floor",
         "check_not_null",
+        "check_zone_activity",
     ],
 )
 def test_query_sorts_one_split_of_trips_per_task(spark, folder, monkeypatch, name):
