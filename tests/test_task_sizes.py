@@ -54,6 +54,7 @@ def test_smaller_split_size_of_the_session_is_kept(spark, configure, size):
         "check_card_tip_floor",
         "check_not_null",
         "check_zone_activity",
+        "compare_builds",
     ],
 )
 def test_query_sorts_one_split_of_trips_per_task(spark, folder, monkeypatch, name):
