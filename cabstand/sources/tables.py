@@ -218,5 +218,12 @@ class TripsByMonth(TableByMonth):
 class ArrangedTripsByMonth(TripsByMonth):
     """A table of trips that come with each month's in few tasks, and so need no shuffle."""
 
+    def refresh_dates(self, dates: Collection[date], rows_for: RowsForDates) -> None:
+        """Fresh and carried-over days come from different tasks, so their months are gathered."""
+        gathering = TripsByMonth(
+            self.spark, self.path, self.schema, self.dated_by, self.file_order[1:]
+        )
+        gathering.refresh_dates(dates, rows_for)
+
     def _distribute(self, rows: DataFrame) -> DataFrame:
         return rows
