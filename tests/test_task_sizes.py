@@ -1,5 +1,6 @@
 """No task reads, and so sorts, more trips than a small split holds."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 from cabstand.catalog import QUERIES
 from cabstand.schemas import RAW_TRIPS
 from cabstand.session import SPLIT_SIZE, limit_splits
+from cabstand.sources import sizing
 from cabstand.sources.dataset import Dataset
-from tests.rows import arrow_table, data_files, trip
+from tests.rows import MONDAY, arrow_table, data_files, trip
 
 # Spark counts each file as 4 MiB more than its size, so four tiny files fill a split.
 FILES, FILES_PER_SPLIT = 12, 4
@@ -93,3 +95,59 @@ def test_rows_from_any_reader_are_stored_one_split_per_task(spark, folder, wareh
 def test_job_stores_one_split_of_raw_trips_per_task(spark, folder, warehouse, name):
     QUERIES[name](spark, folder, warehouse.location)
     assert rows_per_file(warehouse) == [FILES_PER_SPLIT] * 3
+
+
+TRIPS = [trip(MONDAY + timedelta(seconds=n)) for n in range(2_000)]
+
+
+def tables_with(source: str, target: Path, name: str, schema=RAW_TRIPS) -> Path:
+    """Link the tables of `source`, but for one whose file holds `TRIPS` as a single row group."""
+    file = target / f"{name}.parquet"
+    for table in Path(source).iterdir():
+        if table.name != file.name:
+            (target / table.name).symlink_to(table)
+    pq.write_table(arrow_table(TRIPS, schema), file)
+    return file
+
+
+SPLITS = 20
+
+
+@pytest.fixture
+def many_splits(spark, awkward_dir, tmp_path, configure, monkeypatch):
+    """Tables whose raw trips count as `SPLITS` splits, in a session with two shuffle partitions."""
+    raw = tables_with(awkward_dir, tmp_path, "raw_trips")
+    monkeypatch.setattr(sizing, "TRIP_SPLIT_BYTES", raw.stat().st_size // SPLITS + 1)
+    configure(sizing.SHUFFLE_PARTITIONS, "2")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return str(tmp_path)
+
+
+def widest_stage(spark, name: str, folder: str, *arguments) -> int:
+    """Run a query, and return the most tasks that one of its stages had."""
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", folder)
+    try:
+        QUERIES[name](spark, folder, *arguments).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(folder))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    return max(stage.numTasks for stage in stages if stage)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "refund_matching",
+    ],
+)
+def test_query_sorts_shuffled_trips_in_one_task_per_split(spark, many_splits, name):
+    assert widest_stage(spark, name, many_splits) >= SPLITS
+
+
+def test_more_shuffle_partitions_of_the_session_are_kept(spark, many_splits, configure):
+    configure(sizing.SHUFFLE_PARTITIONS, "500")
+    Dataset(spark, many_splits).raw_trips()
+    assert spark.conf.get(sizing.SHUFFLE_PARTITIONS) == "500"
