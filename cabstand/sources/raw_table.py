@@ -10,6 +10,7 @@ from cabstand.functions.clock import on_dates, wall_clock
 from cabstand.functions.file_names import months_named
 from cabstand.schemas import PICKUP, RAW_TRIPS
 from cabstand.session import limit_splits, small_frame
+from cabstand.sources.sizing import in_small_tasks
 from cabstand.sources.tables import PartitionedTable, Table
 
 _NO_MONTH = "other"
@@ -36,12 +37,7 @@ class RawTable(PartitionedTable):
 
     def _lay_out(self, rows: DataFrame) -> DataFrame:
         limit_splits(rows.sparkSession)
-        named = F.array_join(months_named(F.col("_source_file")), "_")
-        layout = {
-            "pickup_date": F.to_date(PICKUP),
-            "file_months": F.regexp_replace(named, "^$", _NO_MONTH),
-        }
-        return rows.withColumns(layout).sortWithinPartitions("file_months", *self.file_order)
+        return _with_layout(rows).sortWithinPartitions("file_months", *self.file_order)
 
     def create_if_absent(self) -> None:
         """Store the table without rows, unless it is there already."""
@@ -57,11 +53,11 @@ class RawTable(PartitionedTable):
     def adopt(self, history: DataFrame) -> None:
         """Take over raw rows that were loaded elsewhere, as far as they are not here already."""
         if stored := self.partitions():
-            laid_out, is_stored = self._lay_out(history), F.col("file_months").isin(*stored)
+            laid_out, is_stored = _with_layout(history), F.col("file_months").isin(*stored)
             shared = laid_out.where(is_stored).select(*self.schema)
             self.append(shared.exceptAll(self.read()))
             history = laid_out.where(~is_stored)
-        self.replace_partitions(history)
+        self.replace_partitions(in_small_tasks(history))
 
     def loaded_months(self, months: Collection[date]) -> set[date]:
         """Those of `months` whose file name occurs in the source of some stored row."""
@@ -129,5 +125,14 @@ class RawTable(PartitionedTable):
         return {partition for partition in self.partitions() if labels & set(partition.split("_"))}
 
 
+def _with_layout(rows: DataFrame) -> DataFrame:
+    named = F.array_join(months_named(F.col("_source_file")), "_")
+    layout = {
+        "pickup_date": F.to_date(PICKUP),
+        "file_months": F.regexp_replace(named, "^$", _NO_MONTH),
+    }
+    return rows.withColumns(layout)
+
+
 def _label(month: date) -> str:
     return f"{month.year:04d}-{month.month:02d}"

@@ -1,6 +1,6 @@
 """No task reads, and so sorts, more trips than a small split holds."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,6 +12,7 @@ from cabstand.schemas import RAW_TRIPS
 from cabstand.session import SPLIT_SIZE, limit_splits
 from cabstand.sources import sizing
 from cabstand.sources.dataset import Dataset
+from tests.comparing import assert_same_rows
 from tests.rows import MONDAY, arrow_table, data_files, trip
 
 # Spark counts each file as 4 MiB more than its size, so four tiny files fill a split.
@@ -151,3 +152,28 @@ def test_more_shuffle_partitions_of_the_session_are_kept(spark, many_splits, con
     configure(sizing.SHUFFLE_PARTITIONS, "500")
     Dataset(spark, many_splits).raw_trips()
     assert spark.conf.get(sizing.SHUFFLE_PARTITIONS) == "500"
+
+
+TASK_ROWS = 800
+
+
+def stored_per_file(warehouse, month: str) -> list[int]:
+    partition = f"{warehouse.raw.path}/file_months={month}"
+    return [pq.read_metadata(f"{partition}/{name}").num_rows for name in data_files(partition)]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "ingest_backfill",
+    ],
+)
+def test_job_divides_a_large_row_group_of_history(
+    spark, awkward_dir, tmp_path, warehouse, monkeypatch, name
+):
+    monkeypatch.setattr(sizing, "MAX_TASK_ROWS", TASK_ROWS)
+    history = tables_with(awkward_dir, tmp_path, "raw_trips")
+    QUERIES[name](spark, str(tmp_path), warehouse.location)
+    assert max(stored_per_file(warehouse, "2024-01")) <= TASK_ROWS
+    stored = warehouse.raw.read_months([date(2024, 1, 1)])
+    assert_same_rows(stored, spark.read.parquet(str(history)), tolerance=0)
