@@ -144,6 +144,7 @@ def widest_stage(spark, name: str, folder: str, *arguments) -> int:
         "refund_matching",
         "build_with_checks",
         "check_card_tip_floor",
+        "check_not_null",
     ],
 )
 def test_query_sorts_shuffled_trips_in_one_task_per_split(spark, many_splits, name):
