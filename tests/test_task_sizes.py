@@ -181,3 +181,11 @@ def test_job_divides_a_large_row_group_of_history(
     assert max(stored_per_file(warehouse, "2024-01")) <= TASK_ROWS
     stored = warehouse.raw.read_months([date(2024, 1, 1)])
     assert_same_rows(stored, spark.read.parquet(str(history)), tolerance=0)
+
+
+def test_comparison_counts_trip_keys_in_partitions_of_a_split(spark, many_splits, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    configure("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b")
+    key_bytes = 5 * len(TRIPS)
+    assert widest_stage(spark, "compare_builds", many_splits) > key_bytes / sizing.TRIP_SPLIT_BYTES
