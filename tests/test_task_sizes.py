@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabstand.catalog import QUERIES
-from cabstand.schemas import RAW_TRIPS
+from cabstand.schemas import RAW_TRIPS, TRIP_RECORD
 from cabstand.session import SPLIT_SIZE, limit_splits
 from cabstand.sources import sizing
 from cabstand.sources.dataset import Dataset
@@ -184,6 +184,23 @@ def test_job_divides_a_large_row_group_of_history(
     assert_same_rows(stored, spark.read.parquet(str(history)), tolerance=0)
 
 
+@pytest.mark.parametrize(
+    ("name", "month"),
+    [
+        ("ingest_month", date(2024, 8, 1)),
+    ],
+)
+def test_job_divides_a_month_delivered_as_one_row_group(
+    spark, awkward_dir, tmp_path, warehouse, monkeypatch, name, month
+):
+    monkeypatch.setattr(sizing, "MAX_TASK_ROWS", TASK_ROWS)
+    delivered = tables_with(awkward_dir, tmp_path, f"landed_{month:%Y_%m}", TRIP_RECORD)
+    QUERIES[name](spark, str(tmp_path), warehouse.location)
+    assert max(stored_per_file(warehouse, f"{month:%Y-%m}")) <= TASK_ROWS
+    stored = warehouse.raw.read_months([month]).select(*TRIP_RECORD)
+    assert_same_rows(stored, spark.read.parquet(str(delivered)), tolerance=0)
+
+
 def test_comparison_counts_trip_keys_in_partitions_of_a_split(spark, many_splits, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "true")
     configure("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
