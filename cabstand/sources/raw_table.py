@@ -10,7 +10,7 @@ from cabstand.functions.clock import on_dates, wall_clock
 from cabstand.functions.file_names import months_named
 from cabstand.schemas import PICKUP, RAW_TRIPS
 from cabstand.session import limit_splits, small_frame
-from cabstand.sources.sizing import in_small_tasks
+from cabstand.sources.sizing import fit_shuffles, in_small_tasks
 from cabstand.sources.tables import PartitionedTable, Table
 
 _NO_MONTH = "other"
@@ -39,6 +39,10 @@ class RawTable(PartitionedTable):
         limit_splits(rows.sparkSession)
         return _with_layout(rows).sortWithinPartitions("file_months", *self.file_order)
 
+    def scan(self) -> DataFrame:
+        fit_shuffles(self.spark, self.path)
+        return super().scan()
+
     def create_if_absent(self) -> None:
         """Store the table without rows, unless it is there already."""
         if not self.exists():

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabstand.catalog import QUERIES
+from cabstand.cleaning.versions import latest_trips
 from cabstand.schemas import RAW_TRIPS, TRIP_RECORD
 from cabstand.session import SPLIT_SIZE, limit_splits
 from cabstand.sources import sizing
@@ -201,6 +202,13 @@ def test_job_divides_a_month_delivered_as_one_row_group(
     assert_same_rows(stored, spark.read.parquet(str(delivered)), tolerance=0)
 
 
+def test_stored_raw_table_is_shuffled_in_one_task_per_split(spark, many_splits, warehouse):
+    warehouse.adopt(spark.read.parquet(f"{many_splits}/raw_trips.parquet"))
+    size = sum(file.stat().st_size for file in Path(warehouse.raw.path).rglob("*.parquet"))
+    latest = latest_trips(warehouse.raw.read())
+    assert latest.rdd.getNumPartitions() >= size / sizing.TRIP_SPLIT_BYTES > 2
+
+
 def test_comparison_counts_trip_keys_in_partitions_of_a_split(spark, many_splits, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "true")
     configure("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
