@@ -189,6 +189,7 @@ def test_job_divides_a_large_row_group_of_history(
     ("name", "month"),
     [
         ("ingest_month", date(2024, 8, 1)),
+        ("reload_month", date(2025, 11, 1)),
     ],
 )
 def test_job_divides_a_month_delivered_as_one_row_group(
