@@ -86,8 +86,8 @@ def build_marts(
 
 def build_with_checks(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Build and check layer by layer, keeping a failing clean layer out of the summary tables."""
-    data = Dataset(spark, data_dir)
-    outcomes = build.build_with_checks(Warehouse(spark, location), data.raw_trips(), data.zones())
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, location)
+    outcomes = build.build_with_checks(warehouse, data.divided_trips(), data.zones())
     return build.describe_checked_build(spark, outcomes)
 
 

@@ -21,13 +21,13 @@ _FRESHNESS_CHECKS = tuple(scheduled_run(date(2026, month, 1)) for month in (2, 3
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of all 35 checks. `quality_violations` gives the rows behind them."""
     data = Dataset(spark, data_dir)
-    return suite.full_quality_report(data.raw_trips(), data.zones())
+    return suite.full_quality_report(data.divided_trips(), data.zones())
 
 
 def quality_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row, group or month that makes one of the 35 checks fail, for someone to look at."""
     data = Dataset(spark, data_dir)
-    raw, zones = data.raw_trips(), data.zones()
+    raw, zones = data.divided_trips(), data.zones()
     return suite.all_violations({CLEAN_VIEW: clean_trips(raw, zones), **compute_marts(raw, zones)})
 
 

@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabstand.catalog import QUERIES
+from cabstand.cleaning import versions
 from cabstand.cleaning.versions import latest_trips
 from cabstand.schemas import RAW_TRIPS, TRIP_RECORD
 from cabstand.session import SPLIT_SIZE, limit_splits
 from cabstand.sources import sizing
 from cabstand.sources.dataset import Dataset
 from tests.comparing import assert_same_rows
-from tests.rows import MONDAY, arrow_table, data_files, trip
+from tests.rows import MONDAY, SECOND_LOAD, arrow_table, data_files, trip
 
 # Spark counts each file as 4 MiB more than its size, so four tiny files fill a split.
 FILES, FILES_PER_SPLIT = 12, 4
@@ -216,3 +217,37 @@ def test_comparison_counts_trip_keys_in_partitions_of_a_split(spark, many_splits
     configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b")
     key_bytes = 5 * len(TRIPS)
     assert widest_stage(spark, "compare_builds", many_splits) > key_bytes / sizing.TRIP_SPLIT_BYTES
+
+
+CORRECTIONS = [row | {"tip_amount": 5.0, "_loaded_at": SECOND_LOAD} for row in TRIPS[::50]]
+
+
+@pytest.fixture
+def most_held(spark, many_splits, monkeypatch):
+    """Runs a query on one large row group, and gives the most trips that a task brings to a step.
+
+    The result must be the same as when that row group counts as small.
+    """
+
+    def run(name: str, module=versions, step: str = "keep_greatest", extra=()) -> int:
+        raw = arrow_table([*TRIPS, *CORRECTIONS, *extra], RAW_TRIPS)
+        pq.write_table(raw, f"{many_splits}/raw_trips.parquet")
+        undivided = QUERIES[name](spark, many_splits).toArrow()
+        assert undivided.num_rows
+        held, original = [], getattr(module, step)
+
+        def recording(rows, *arguments):
+            held.append(most_in_a_task(rows))
+            return original(rows, *arguments)
+
+        monkeypatch.setattr(module, step, recording)
+        monkeypatch.setattr(sizing, "MAX_TASK_ROWS", TASK_ROWS)
+        assert_same_rows(QUERIES[name](spark, many_splits), undivided, tolerance=0)
+        return max(held)
+
+    return run
+
+
+@pytest.mark.parametrize("name", ["build_with_checks", "quality_report"])
+def test_checked_build_sorts_a_large_row_group_in_parts(most_held, name):
+    assert most_held(name) <= TASK_ROWS
