@@ -24,4 +24,4 @@ def zone_analysis(spark: SparkSession, data_dir: str, location: str | None = Non
 
 def _built(spark: SparkSession, data_dir: str, location: str | None, mart: str) -> DataFrame:
     data = Dataset(spark, data_dir)
-    return build(Warehouse(spark, location), data.raw_trips(), data.zones(), [mart])[mart]
+    return build(Warehouse(spark, location), data.divided_trips(), data.zones(), [mart])[mart]

@@ -251,3 +251,8 @@ def most_held(spark, many_splits, monkeypatch):
 @pytest.mark.parametrize("name", ["build_with_checks", "quality_report"])
 def test_checked_build_sorts_a_large_row_group_in_parts(most_held, name):
     assert most_held(name) <= TASK_ROWS
+
+
+@pytest.mark.parametrize("name", ["check_card_tip_floor", "check_zone_activity", "daily_summary"])
+def test_summary_table_sorts_a_large_row_group_in_parts(most_held, name):
+    assert most_held(name) <= TASK_ROWS
