@@ -60,7 +60,7 @@ def airport_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips from and to each airport, by the borough at the other end and the time of day."""
     data = Dataset(spark, data_dir)
     zones = data.zones()
-    raw = places.touching_airports(data.raw_trips(), zones)
+    raw = places.touching_airports(data.divided_trips(), zones)
     return places.airport_traffic(clean_trips(raw, zones))
 
 

@@ -23,7 +23,7 @@ def rejected_trips(spark: SparkSession, data_dir: str, location: str | None = No
 
 def latest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recently loaded valid raw row of each trip."""
-    return versions.latest_trips(Dataset(spark, data_dir).raw_trips())
+    return versions.latest_trips(Dataset(spark, data_dir).divided_trips())
 
 
 def typed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,12 +59,12 @@ def trip_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole clean layer, which is also published as the view `clean_trips`."""
     data = Dataset(spark, data_dir)
-    return publish_clean_view(data.raw_trips(), data.zones())
+    return publish_clean_view(data.divided_trips(), data.zones())
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the rows of each source file went: kept, superseded, or dropped by which rule."""
-    return audit.cleaning_funnel(Dataset(spark, data_dir).raw_trips())
+    return audit.cleaning_funnel(Dataset(spark, data_dir).divided_trips())
 
 
 def outlier_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:

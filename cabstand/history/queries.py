@@ -21,7 +21,7 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_versions(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store and return the history of every trip across loads."""
-    history = changes.trip_versions(Dataset(spark, data_dir).raw_trips())
+    history = changes.trip_versions(Dataset(spark, data_dir).divided_trips())
     return Warehouse(spark, location).versions.replace(history).read()
 
 
@@ -37,12 +37,12 @@ def daily_restatements(
 ) -> DataFrame:
     """The daily figures known before `cut_off` that late trips and corrections have changed."""
     data = Dataset(spark, data_dir)
-    return changes.daily_restatements(data.raw_trips(), data.zones(), cut_off)
+    return changes.daily_restatements(data.divided_trips(), data.zones(), cut_off)
 
 
 def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each refund, which cleaning drops, with the clean trip that it reverses."""
-    return changes.match_refunds(Dataset(spark, data_dir).raw_trips())
+    return changes.match_refunds(Dataset(spark, data_dir).divided_trips())
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,7 @@ def zone_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row, scored by how unlike comparable trips it is, with the main cause."""
     data = Dataset(spark, data_dir)
-    return anomalies.anomaly_scores(data.raw_trips(), data.zones())
+    return anomalies.anomaly_scores(data.divided_trips(), data.zones())
 
 
 def _publish(scored: DataFrame, location: str | None, name: str) -> DataFrame:

@@ -128,7 +128,7 @@ def fare_total_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that cost more than twice the median fare of their route."""
-    return trip_audits.route_fare_outliers(Dataset(spark, data_dir).raw_trips())
+    return trip_audits.route_fare_outliers(Dataset(spark, data_dir).divided_trips())
 
 
 def mart_reconciliation(
@@ -136,8 +136,9 @@ def mart_reconciliation(
 ) -> DataFrame:
     """Whether each summary table, once built, has the trips and passengers of the clean layer."""
     data = Dataset(spark, data_dir)
-    marts = build(Warehouse(spark, location), data.raw_trips(), data.zones(), MARTS)
-    return trip_audits.mart_reconciliation(data.clean_trips("passenger_count"), marts)
+    raw = data.divided_trips()
+    marts = build(Warehouse(spark, location), raw, data.zones(), MARTS)
+    return trip_audits.mart_reconciliation(clean_trips(raw, None, ["passenger_count"]), marts)
 
 
 def _trip_counts(spark: SparkSession, data_dir: str, mart: Schema, *columns: str) -> DataFrame:

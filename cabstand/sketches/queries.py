@@ -32,5 +32,5 @@ def exploration_sample(
 ) -> DataFrame:
     """Store and return a weighted one-percent sample that covers every month and borough."""
     data = Dataset(spark, data_dir)
-    sample = sampling.stratified_sample(data.raw_trips(), data.zones())
+    sample = sampling.stratified_sample(data.divided_trips(), data.zones())
     return Warehouse(spark, location).report("exploration_sample").replace(sample).read()

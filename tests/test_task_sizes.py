@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cabstand.catalog import QUERIES
 from cabstand.cleaning import versions
 from cabstand.cleaning.versions import latest_trips
+from cabstand.history import changes
 from cabstand.schemas import RAW_TRIPS, TRIP_RECORD
 from cabstand.session import SPLIT_SIZE, limit_splits
 from cabstand.sources import sizing
@@ -256,3 +257,14 @@ def test_checked_build_sorts_a_large_row_group_in_parts(most_held, name):
 @pytest.mark.parametrize("name", ["check_card_tip_floor", "check_zone_activity", "daily_summary"])
 def test_summary_table_sorts_a_large_row_group_in_parts(most_held, name):
     assert most_held(name) <= TASK_ROWS
+
+
+@pytest.mark.parametrize("name", ["check_not_null", "clean_trips", "latest_trips"])
+def test_cleaning_sorts_a_large_row_group_in_parts(most_held, name):
+    no_vendor = [trip(vendorid=None), trip(vendorid=None, _loaded_at=SECOND_LOAD)]
+    assert most_held(name, extra=no_vendor) <= TASK_ROWS
+
+
+def test_refunds_are_matched_in_parts_of_a_large_row_group(most_held):
+    refund = trip(fare_amount=-20.0, total_amount=-24.0)
+    assert most_held("refund_matching", changes, "match_refunds", [refund]) <= TASK_ROWS
