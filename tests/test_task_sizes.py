@@ -268,3 +268,9 @@ def test_cleaning_sorts_a_large_row_group_in_parts(most_held, name):
 def test_refunds_are_matched_in_parts_of_a_large_row_group(most_held):
     refund = trip(fare_amount=-20.0, total_amount=-24.0)
     assert most_held("refund_matching", changes, "match_refunds", [refund]) <= TASK_ROWS
+
+
+def test_shuffle_follows_the_number_of_well_compressed_trips(spark, many_splits, monkeypatch):
+    partitions = 2 * SPLITS
+    monkeypatch.setattr(sizing, "PARTITION_ROWS", len(TRIPS) // partitions)
+    assert widest_stage(spark, "check_zone_activity", many_splits) >= partitions
