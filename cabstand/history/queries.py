@@ -47,4 +47,4 @@ def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean trips that are resends of each other, stamped up to ten seconds apart."""
-    return resends.near_duplicate_groups(Dataset(spark, data_dir).raw_trips())
+    return resends.near_duplicate_groups(Dataset(spark, data_dir).divided_trips())

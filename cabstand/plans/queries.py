@@ -80,7 +80,7 @@ def build_marts(
 ) -> DataFrame:
     """Rebuild the clean view and the summary tables without checks, and total what they hold."""
     data = Dataset(spark, data_dir)
-    built = build.build(Warehouse(spark, location), data.raw_trips(), data.zones(), models)
+    built = build.build(Warehouse(spark, location), data.divided_trips(), data.zones(), models)
     return build.describe_models(built)
 
 
@@ -182,7 +182,7 @@ def compare_builds(
 ) -> DataFrame:
     """Per summary table and column, what other limits and the CSV lookup together would change."""
     data = Dataset(spark, data_dir)
-    raw, new_zones = data.raw_trips(), parse_zones(data.zone_csv())
+    raw, new_zones = data.divided_trips(), parse_zones(data.zone_csv())
     return compare_candidate(compute_marts(raw, data.zones()), raw, new_zones, rules).summary()
 
 

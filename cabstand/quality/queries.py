@@ -46,7 +46,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip keys that the raw table holds more than once."""
-    return raw_audits.repeated_trips(Dataset(spark, data_dir).raw_trips())
+    return raw_audits.repeated_trips(Dataset(spark, data_dir).divided_trips())
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -274,3 +274,8 @@ def test_shuffle_follows_the_number_of_well_compressed_trips(spark, many_splits,
     partitions = 2 * SPLITS
     monkeypatch.setattr(sizing, "PARTITION_ROWS", len(TRIPS) // partitions)
     assert widest_stage(spark, "check_zone_activity", many_splits) >= partitions
+
+
+@pytest.mark.parametrize("name", ["compare_builds", "build_marts"])
+def test_trip_keys_of_a_large_row_group_are_counted_in_parts(most_held, name):
+    assert most_held(name, step="flag_repeats") <= TASK_ROWS
